@@ -1,0 +1,106 @@
+"""Exact ranks, running totals and medians for groups that may be too large for one task."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from fitrate.operators.joins import join_on
+from fitrate.sources.scratch import materialize
+
+CROWDED_ROWS_SETTING = "spark.fitrate.crowdedRows"
+DEFAULT_CROWDED_ROWS = 2_000_000
+
+_MONTHS_IN_CALENDAR = 12 * 9999
+
+
+def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """Fetch a list of settings or keys, failing if it is longer than such a list can be."""
+    fetched = rows.limit(limit + 1).collect()
+    if len(fetched) > limit:
+        raise ValueError(f"expected at most {limit:,} {what}")
+    return fetched
+
+
+def months_present(rows: DataFrame, month: Column) -> list[int]:
+    """The distinct values of ``month``, earliest first."""
+    months = collect_bounded(rows.select(month).distinct(), _MONTHS_IN_CALENDAR, "months")
+    return sorted(value for (value,) in months)
+
+
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Split rows into those of groups that fit one task and those of crowded groups.
+
+    The second part is ``None`` if no group is crowded. Groups are counted at once, in
+    ``sized_by`` if that holds the same keys and is cheaper to read than ``rows``.
+    """
+    limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
+    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
+    crowded = materialize(sizes.where(F.col("count") > limit).select(*keys), "crowded")
+    if crowded.isEmpty():
+        return rows, None
+    return (
+        join_on(rows, crowded, keys, "left_anti", null_safe=keys),
+        join_on(rows, crowded, keys, "left_semi", null_safe=keys),
+    )
+
+
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add ``running_<name>`` (up to and including the row) and ``total_<name>`` per group.
+
+    ``order`` must tell a group's rows apart. The rows are cut into ranges of about equal size,
+    so a large group spans many tasks, and only one subtotal per group and range meets in one
+    place. The ranges are written down because Spark draws their bounds at random.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, "ranges")
+    piece = [*keys, "_range"]
+
+    group = Window.partitionBy(*keys)
+    earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    subtotals = ranged.groupBy(*piece).agg(*(F.sum(a).alias(n) for n, a in amounts.items()))
+    offsets = subtotals.select(
+        *piece,
+        *(F.sum(name).over(earlier_ranges).alias(f"running_{name}") for name in amounts),
+        *(F.sum(name).over(group).alias(f"total_{name}") for name in amounts),
+    )
+
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {
+        f"running_{name}": F.coalesce(f"running_{name}", F.lit(0)) + F.sum(amount).over(so_far)
+        for name, amount in amounts.items()
+    }
+    return join_on(ranged, offsets, piece, null_safe=keys).withColumns(running).drop("_range")
+
+
+def medians(
+    rows: DataFrame, keys: Sequence[str], value: str, copies: Column | None = None
+) -> DataFrame:
+    """The exact, interpolated ``median`` and the ``size`` of each group's known values.
+
+    A row counts ``copies`` times, once by default. No task holds a whole large group.
+    """
+    known = rows.where(F.col(value).isNotNull()).groupBy(*keys, value)
+    tallies = known.agg(F.sum(F.lit(1) if copies is None else copies).alias("copies"))
+    counted = with_running_totals(tallies, keys, [value], {"copies": F.col("copies")})
+    upto, size = F.col("running_copies"), F.col("total_copies")
+    middle = counted.where((2 * upto >= size) & (2 * (upto - F.col("copies")) <= size))
+    return middle.groupBy(*keys).agg(F.avg(value).alias("median"), F.max(size).alias("size"))
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered in ``place`` from 1.
+
+    Spark applies this limit in every task before the shuffle, so a hot group sends at most
+    ``count`` rows per task.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)

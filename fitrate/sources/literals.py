@@ -1,0 +1,16 @@
+"""Small tables of settings, built from Python values."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A table of ``rows``. Going through Arrow tells Spark its size and starts no Python worker."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
