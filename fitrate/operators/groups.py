@@ -35,14 +35,17 @@ def split_crowded(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split rows into those of groups that fit one task and those of crowded groups.
 
-    The second part is ``None`` if no group is crowded. Groups are counted at once, in
-    ``sized_by`` if that holds the same keys and is cheaper to read than ``rows``.
+    The second part is ``None`` if no group is crowded. Groups are counted at once. If ``rows``
+    are costly to compute, pass the same keys in a cheaper table as ``sized_by``; ``rows`` are
+    then computed only once.
     """
     limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
     sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
     crowded = materialize(sizes.where(F.col("count") > limit).select(*keys), "crowded")
     if crowded.isEmpty():
         return rows, None
+    if sized_by is not None:
+        rows = materialize(rows, "unsplit")
     return (
         join_on(rows, crowded, keys, "left_anti", null_safe=keys),
         join_on(rows, crowded, keys, "left_semi", null_safe=keys),

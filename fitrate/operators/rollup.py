@@ -159,17 +159,12 @@ def split_by_threshold(groups: DataFrame, threshold: float) -> DataFrame:
     return groups.withColumn("below_threshold", F.col(RATE) < threshold)
 
 
-def _with_pooled_rate(
-    rules: DataFrame, name: str, window: WindowSpec, rate: Column, weight: Column
-) -> DataFrame:
-    """Add the ``<name>_weight`` and ``<name>_rate`` of each row's window."""
-    totals = {
-        f"{name}_weight": F.sum(weight).over(window),
+def _window_totals(window: WindowSpec, rate: Column, weight: Column) -> dict[str, Column]:
+    return {
         "_installs": F.sum(rate * weight).over(window),
+        "_sales": F.sum(weight).over(window),
         "_median": F.percentile(rate, 0.5).over(window),
     }
-    pooled = weighted_rate(F.col("_installs"), F.col(f"{name}_weight"), F.col("_median"))
-    return rules.withColumns(totals).withColumn(f"{name}_rate", pooled).drop("_installs", "_median")
 
 
 def gather_pools(rules: DataFrame) -> DataFrame:
@@ -190,21 +185,22 @@ def _pool_in_place(rules: DataFrame) -> DataFrame:
     pool = Window.partitionBy(*keys)
     group = Window.partitionBy(*keys, SEGMENT, CORRELATION_SIDE, QUARTILE).orderBy(RATE)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pooled = {
+        "_rate": weighted_rate(F.col("_installs"), F.col("_sales"), F.col("_median")),
+        "_weight": F.col("_sales"),
+    }
 
-    rules = rules.withColumns(pool_keys).withColumn("_place", F.row_number().over(group))
-    rules = _with_pooled_rate(rules, "_group", whole_group, F.col(RATE), F.col(WEIGHT))
+    totals = _window_totals(whole_group, F.col(RATE), F.col(WEIGHT))
+    totals["_place"] = F.row_number().over(group)
+    grouped = rules.withColumns(pool_keys).withColumns(totals).withColumns(pooled)
 
     # A weak group enters its pool once, through its first rule.
-    rate, weight = F.col("_group_rate"), F.col("_group_weight")
-    weak = level.isin(*COARSE_LEVELS) & (rate < F.col("threshold"))
-    enters = weak & (F.col("_place") == 1)
-    rules = _with_pooled_rate(rules, "_pool", pool, F.when(enters, rate), F.when(enters, weight))
-    return rules.select(
-        *(name for name in rules.columns if not name.startswith("_")),
-        F.when(weak, F.col("_pool_rate")).otherwise(rate).alias("_rate"),
-        F.when(weak, F.col("_pool_weight")).otherwise(weight).alias("_weight"),
-        F.when(weak, level).otherwise(DISTRICT_LEVEL).alias("_level"),
-    )
+    weak = level.isin(*COARSE_LEVELS) & (F.col("_rate") < F.col("threshold"))
+    entry = (F.when(weak & (F.col("_place") == 1), F.col(name)) for name in ("_rate", "_weight"))
+    outcome = {name: F.when(weak, value).otherwise(F.col(name)) for name, value in pooled.items()}
+    outcome["_level"] = F.when(weak, level).otherwise(DISTRICT_LEVEL)
+    repooled = grouped.withColumns(_window_totals(pool, *entry)).withColumns(outcome)
+    return repooled.drop(POOL_HASH, *pool_keys, *totals)
 
 
 def _group_outcomes(groups: DataFrame) -> DataFrame:

@@ -238,8 +238,14 @@ SELECT DISTINCT {CELL}, business_month, {DEALER}, '{FALLBACK_CATEGORY}' AS categ
     if(tier = 3, 'No', 'Yes') AS rules_created
 FROM ({UNCOVERED_ALLOCATIONS}) ANTI JOIN ({NEW_MODELS}) USING (model_number)"""
 
-APPENDED_LOG = f"""
-FROM audit_log
-UNION ALL
-SELECT series_name, model_number, category, rules_created, business_month, {DEALER}, NULL
-FROM ({NEW_AUDIT_ENTRIES})"""
+
+def appended_log(units: str) -> str:
+    """The log followed by the new entries of ``units``."""
+    return f"""
+    FROM audit_log
+    UNION ALL
+    SELECT series_name, model_number, category, rules_created, business_month, {DEALER}, NULL
+    FROM ({NEW_AUDIT_ENTRIES}) SEMI JOIN ({units}) USING ({UNIT})"""
+
+
+APPENDED_LOG = appended_log(RUN_UNITS)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from fitrate.operators.assignment import conform_recommendations
 from fitrate.plans.audit_job import mark_stored_log, store_updated_log
-from fitrate.plans.monthly_run import stored_summary
-from fitrate.plans.rollup_job import prepare_rules, roll_up_rules
+from fitrate.plans.monthly_run import stored_summary, unit_outcomes
+from fitrate.plans.rollup_job import RolledUpRules, prepare_rules, roll_up_rules
 from fitrate.presets import LITE, MAXI, RUN_VERSION, standard_plan, standard_run
 from fitrate.sources import schemas
 from fitrate.sources.inputs import Inputs
@@ -25,6 +25,7 @@ from fitrate.terms import (
     DEALER_LEVEL,
     DISTRICT_LEVEL,
     PRODUCT,
+    QUARANTINE_REASON,
     QUARTILE,
     RATE,
     SEGMENT,
@@ -61,6 +62,18 @@ def recommend_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_summary(run.resume())
 
 
+def run_unit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a run would make of each listed unit, with the reasons; nothing is stored."""
+    plan = standard_plan(spark, data_dir)
+    outcomes = unit_outcomes(plan.inputs["run_manifest"].distinct(), plan, plan.rolled_up([]))
+    return outcomes.withColumn("reasons", F.array_join("reasons", ", "))
+
+
+def write_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit log as the run stores it: updated for the units that pass their checks."""
+    return standard_run(spark, data_dir).run_all().audit_log.read()
+
+
 def apply_rules_lite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each allocated dealer's rates before the roll-up: the next better quartile's, or its own."""
     plan = standard_plan(spark, data_dir, LITE)
@@ -97,33 +110,39 @@ def prepare_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.union(parts.to_pool.withColumn("kept", F.lit(False)))
 
 
-def _rolled_up(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
+def _rolled_up(spark: SparkSession, data_dir: str, level: str) -> RolledUpRules:
     inputs = Inputs.from_folder(spark, data_dir)
     rules = inputs["dealer_rules"].select(*_RULE)
     output_dir = scratch_folder(spark, "rolled-up")
-    return roll_up_rules(rules, inputs, LITE.threshold, level, output_dir).rules
+    return roll_up_rules(rules, inputs, LITE.threshold, level, output_dir)
 
 
 def rollup_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dealer rules with their sales and level, unpooled."""
-    return _rolled_up(spark, data_dir, DEALER_LEVEL)
+    return _rolled_up(spark, data_dir, DEALER_LEVEL).rules
 
 
 def rollup_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dealer rules smoothed into district groups, strong dealers keeping their own rates."""
-    return _rolled_up(spark, data_dir, DISTRICT_LEVEL)
+    return _rolled_up(spark, data_dir, DISTRICT_LEVEL).rules
 
 
 def rollup_district_segment_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dealer rules in district groups, with weak groups pooled across quartiles."""
-    return _rolled_up(spark, data_dir, SEGMENT_CORRELATION_LEVEL)
+    return _rolled_up(spark, data_dir, SEGMENT_CORRELATION_LEVEL).rules
 
 
 def rollup_district_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dealer rules in district groups, with weak groups pooled within their segment."""
-    return _rolled_up(spark, data_dir, SEGMENT_LEVEL)
+    return _rolled_up(spark, data_dir, SEGMENT_LEVEL).rules
 
 
 def rollup_district_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dealer rules in district groups, with weak groups pooled across the district."""
-    return _rolled_up(spark, data_dir, WHOLE_DISTRICT_LEVEL)
+    return _rolled_up(spark, data_dir, WHOLE_DISTRICT_LEVEL).rules
+
+
+def quarantined_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dealer rules that the coarsest roll-up sets aside, each with its reason."""
+    quarantined = _rolled_up(spark, data_dir, WHOLE_DISTRICT_LEVEL).quarantined
+    return quarantined.select(*_RULE, QUARANTINE_REASON)

@@ -1,13 +1,13 @@
 """What this package's queries return, in DuckDB's SQL. The tests compare the two."""
 
 from fitrate.operators.sql import (
-    APPENDED_LOG,
     DISTRICT_GROUP,
     LOCATED_RULES,
     NEW_AUDIT_ENTRIES,
     POOL_KEYS,
     THRESHOLD,
     UNCOVERED_ALLOCATIONS,
+    appended_log,
     assignment_steps,
     located,
     weighted_groups,
@@ -112,18 +112,55 @@ LEFT JOIN (SELECT {UNIT}, count(*) AS entries FROM ({NEW_AUDIT_ENTRIES}) GROUP B
     USING ({UNIT})"""
 
 
-def _marked(log: str) -> str:
+def _with_reasons(rules: str) -> str:
+    return f"""
+    SELECT *, CASE
+        WHEN geography_rows = 0 THEN 'missing geography'
+        WHEN geography_rows > 1 THEN 'repeated geography'
+        WHEN region_code IS NULL OR district_code IS NULL THEN 'incomplete geography'
+        WHEN sales_rows > 1 THEN 'repeated sales history'
+        WHEN count({RATE}) OVER peers = 0 AND sum(quantity_retail_grain) OVER peers = 0
+            THEN 'no group rate' END AS quarantine_reason
+    FROM ({located(rules)}) WINDOW peers AS (PARTITION BY {DISTRICT_GROUP}, sound, kept)"""
+
+
+QUARANTINED_RULES = f"""
+SELECT {_RULE}, quarantine_reason FROM ({_with_reasons(DEALER_RULES)})
+WHERE quarantine_reason IS NOT NULL"""
+
+UNIT_OUTCOMES = f"""
+SELECT {UNIT},
+    CASE WHEN grain IN ('series', 'model', 'grade') IS NOT TRUE THEN 'skipped'
+        WHEN n IS NULL THEN 'empty' WHEN q > 0 THEN 'failed' ELSE 'written' END AS status,
+    CASE WHEN grain IS NULL THEN 'no grain' WHEN status = 'skipped' THEN 'unknown grain'
+        ELSE coalesce(found, '') END AS reasons,
+    coalesce(n, 0) AS rows_in, coalesce(q, 0) AS quarantined_rows
+FROM (SELECT DISTINCT {UNIT} FROM run_manifest) LEFT JOIN series_settings USING (series_name)
+LEFT JOIN (
+    SELECT {UNIT}, count(*) AS n, count(quarantine_reason) AS q,
+        string_agg(DISTINCT quarantine_reason, ', ' ORDER BY quarantine_reason) AS found
+    FROM ({_with_reasons(LITE_DEALER_RATES)}) GROUP BY ALL) USING ({UNIT})"""
+
+
+def _marked(log: str, units: str = RUN_UNITS) -> str:
     entry = f"series_name, model_number, business_month, {DEALER}"
     return f"""
     SELECT l.* REPLACE (if(u.{DEALER} IS NULL, rules_created, 'No') AS rules_created)
     FROM ({log}) l
-    LEFT JOIN (SELECT DISTINCT {entry} FROM ({UNCOVERED_ALLOCATIONS}) WHERE tier = 3) u
-        ON {same("l", "u", entry)}"""
+    LEFT JOIN (
+        SELECT DISTINCT {entry} FROM ({UNCOVERED_ALLOCATIONS}) SEMI JOIN ({units}) USING ({UNIT})
+        WHERE tier = 3) u ON {same("l", "u", entry)}"""
+
+
+def _updated_log(units: str) -> str:
+    return f"SELECT * REPLACE ('Orvessa' AS brand) FROM ({_marked(appended_log(units), units)})"
 
 
 MARKED_LOG = _marked("FROM audit_log")
 
-UPDATED_LOG = f"SELECT * REPLACE ('Orvessa' AS brand) FROM ({_marked(APPENDED_LOG)})"
+UPDATED_LOG = _updated_log(RUN_UNITS)
+
+LOG_OF_PASSING_UNITS = _updated_log(f"FROM ({UNIT_OUTCOMES}) WHERE status <> 'failed'")
 
 PREPARED_RULES = f"""
 SELECT {_RULE}, {_LOOKED_UP}, if(kept, quantity_retail_grain, NULL) AS quantity_retail_group,

@@ -11,7 +11,7 @@ SELECT * EXCLUDE (accessories), len(accessories)::INT AS pieces,
 FROM retail_reports
 QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY report_id DESC) = 1"""
 
-SOLD_VEHICLES = f"SELECT * EXCLUDE (codes) FROM ({STANDING_REPORTS})"
+SOLD_VEHICLES = f"SELECT vehicle_id, * EXCLUDE (vehicle_id, codes) FROM ({STANDING_REPORTS})"
 
 EQUIPPED_VEHICLES = f"FROM ({STANDING_REPORTS}) WHERE pieces IS NOT NULL"
 

@@ -18,9 +18,14 @@ from fitrate.terms import SEGMENT, TARGET_MONTH
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give ``rows`` exactly the columns of ``schema``: absent ones are null, and so is NaN."""
-    doubles = [column.name for column in schema if column.dataType == schemas.DOUBLE]
-    typed = rows.to(schema)
-    return typed.withColumns({n: nan_to_null(F.col(n)) for n in doubles}) if doubles else typed
+    present = set(rows.columns)
+    fixes = {}
+    for column in schema:
+        if column.name not in present:
+            fixes[column.name] = F.lit(None).cast(column.dataType)
+        elif column.dataType == schemas.DOUBLE:
+            fixes[column.name] = nan_to_null(F.col(column.name))
+    return (rows.withColumns(fixes) if fixes else rows).to(schema)
 
 
 @dataclass(frozen=True)

@@ -29,13 +29,14 @@ def month_number(month: str) -> str:
     return f"({month} // 100 * 12 + {month} % 100)"
 
 
-ALLOCATIONS = "SELECT * REPLACE (nullif(correl, 'NaN') AS correl) FROM allocations"
+_KNOWN_RATE = f"if(isnan({RATE}), NULL, {RATE}) AS {RATE}"
+_KNOWN_CORREL = "if(isnan(correl), NULL, correl) AS correl"
 
-PEER_RULES = f"SELECT * REPLACE (nullif({RATE}, 'NaN') AS {RATE}) FROM peer_rules"
+ALLOCATIONS = f"SELECT * REPLACE ({_KNOWN_CORREL}) FROM allocations"
 
-DEALER_RULES = f"""
-SELECT * REPLACE (nullif({RATE}, 'NaN') AS {RATE}, nullif(correl, 'NaN') AS correl)
-FROM dealer_rules"""
+PEER_RULES = f"SELECT * REPLACE ({_KNOWN_RATE}) FROM peer_rules"
+
+DEALER_RULES = f"SELECT * REPLACE ({_KNOWN_RATE}, {_KNOWN_CORREL}) FROM dealer_rules"
 
 TAGGED_RULES = f"""
 SELECT rule_kind, quartile AS source_quartile, {UNIT}, label, model_number, {DEALER},

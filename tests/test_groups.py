@@ -1,0 +1,58 @@
+"""Ranks and medians stay exact when a group is spread over many tasks."""
+
+import random
+import statistics
+from itertools import accumulate
+
+import pytest
+from pyspark.sql import functions as F
+
+from fitrate.operators import groups
+from fitrate.sources.literals import literal_table
+from fitrate.sources.schemas import DOUBLE, LONG, schema
+from tests.builders import bag, rows_of
+
+DRAW = random.Random(3)
+KEYS = [None, 1, 2, 3]
+VALUES = [
+    (DRAW.choice([None, 1, 1, 1, 2]), number, DRAW.choice([None, 0.0, 0.0, DRAW.random()]))
+    for number in range(900)
+] + [(3, 900, None)]
+
+
+@pytest.fixture
+def rows(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return literal_table(spark, VALUES, schema(key=LONG, id=LONG, value=DOUBLE))
+
+
+def test_running_totals_continue_across_ranges(rows):
+    expected = []
+    for key in KEYS:
+        ids = [number for owner, number, _ in VALUES if owner == key]
+        expected += [(number, upto, sum(ids)) for number, upto in zip(ids, accumulate(ids))]
+    totals = groups.with_running_totals(rows, ["key"], ["id"], {"ids": F.col("id")})
+    assert rows_of(totals, "id running_ids total_ids") == bag(*expected)
+
+
+def test_medians_count_copies_and_ignore_missing_values(rows):
+    expected = []
+    for key in KEYS[:-1]:
+        known = [(number, v) for owner, number, v in VALUES if owner == key and v is not None]
+        values = [value for number, value in known for _ in range(1 + int(value * 9))]
+        expected.append((key, statistics.median(values), len(values)))
+    copies = 1 + F.floor(F.col("value") * 9)
+    assert rows_of(groups.medians(rows, ["key"], "value", copies)) == bag(*expected)
+
+
+def test_only_groups_over_the_limit_are_crowded(rows, configure):
+    assert groups.split_crowded(rows, ["key"])[1] is None
+    configure(groups.CROWDED_ROWS_SETTING, 1)
+    small, crowded = groups.split_crowded(rows, ["key"])
+    assert rows_of(small) == bag(VALUES[-1])
+    assert rows_of(crowded) == bag(*VALUES[:-1])
+
+
+def test_a_list_beyond_its_bound_is_an_error_and_not_cut_short(rows):
+    with pytest.raises(ValueError, match="at most 900 values"):
+        groups.collect_bounded(rows, 900, "values")
