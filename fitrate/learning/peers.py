@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import logging
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ from fitrate.terms import DEALER, RATE
 
 logger = logging.getLogger(__name__)
 
+# Tasks get this module's few helpers with their closure, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _PAIRS = schemas.schema(
     dealer_number_latest=schemas.LONG, peer_dealer=schemas.LONG, similarity=schemas.DOUBLE
 )

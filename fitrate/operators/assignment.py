@@ -16,6 +16,7 @@ from fitrate.operators.fallback import retarget_fallback, tag_rules
 from fitrate.operators.joins import join_on
 from fitrate.settings import RunSettings
 from fitrate.sources import schemas
+from fitrate.sources.scratch import materialize
 from fitrate.terms import (
     ACCESSORY,
     BUSINESS_MONTH,
@@ -67,9 +68,12 @@ def match_dealer_rules(
 def shared_rates(
     cells: DataFrame, peer_rules: DataFrame, rule_totals: DataFrame, settings: RunSettings
 ) -> DataFrame:
-    """The rates that all dealers of a cell share: its exact peer rules or its fallback."""
+    """The rates that all dealers of a cell share: its exact peer rules or its fallback.
+
+    They do not grow with the dealers. Writing them down lets Spark see that and broadcast them.
+    """
     exact = match_peer_rules(cells, peer_rules, settings)
-    return exact.unionByName(retarget_fallback(cells, rule_totals))
+    return materialize(exact.unionByName(retarget_fallback(cells, rule_totals)), "cell-rates")
 
 
 def fan_out_shared_rates(members: DataFrame, cell_rates: DataFrame) -> DataFrame:

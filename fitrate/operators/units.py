@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitrate.operators.groups import collect_bounded
 from fitrate.terms import GRAINS, MODEL, SEGMENT, SERIES, SERIES_GRAIN, TARGET_MONTH, UNIT
 
 Unit = tuple[str, int]
@@ -29,6 +30,12 @@ def is_among(units: Iterable[Unit]) -> Column:
     return F.expr(" OR ".join(months) or "false")
 
 
+def units_present(rows: DataFrame) -> list[Unit]:
+    """The distinct units of ``rows``, in order."""
+    units = collect_bounded(rows.select(*UNIT).distinct(), MAX_UNITS, "units")
+    return sorted(tuple(unit) for unit in units)
+
+
 def listed_units(manifest: DataFrame, series_settings: DataFrame) -> DataFrame:
     """Each unit of the manifest once, with its series' ``grain``, valid or not."""
     return manifest.select(*UNIT).distinct().join(series_settings, SERIES, "left")

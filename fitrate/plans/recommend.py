@@ -14,6 +14,7 @@ from fitrate.operators import assignment, audit, fallback, rollup, routing
 from fitrate.operators.joins import join_on
 from fitrate.operators.lookups import attach_lookups
 from fitrate.operators.units import eligible_allocations, in_units, run_units
+from fitrate.session import side_by_side
 from fitrate.settings import RunSettings
 from fitrate.sources import schemas
 from fitrate.sources.inputs import Inputs
@@ -70,8 +71,7 @@ class RunPlan:
     def cell_rates(self) -> DataFrame:
         """The rates that all dealers of a cell share: its peer rules or its fallback."""
         peer_rules = self.inputs["peer_rules"]
-        rates = assignment.shared_rates(self.cells, peer_rules, self.rule_totals, self.settings)
-        return materialize(rates, "cell-rates")
+        return assignment.shared_rates(self.cells, peer_rules, self.rule_totals, self.settings)
 
     def own_rates(self, members: DataFrame) -> DataFrame:
         """The recommendations of those ``members`` who follow their own rules."""
@@ -91,14 +91,15 @@ class RunPlan:
 
         The lookups are joined to the allocation rows, before accessories multiply them.
         """
-        members = attach_lookups(
-            self.allocations.distinct(),
-            self.inputs["sales_history"],
-            self.inputs["dealer_geography"],
+        spark = self.inputs.spark
+        lookups = self.inputs["sales_history"], self.inputs["dealer_geography"]
+        located = attach_lookups(self.allocations.distinct(), *lookups)
+        members, _ = side_by_side(spark, lambda: materialize(located, "members"), lambda: self.cells)
+        shared, own = side_by_side(
+            spark,
+            lambda: assignment.fan_out_shared_rates(members, self.cell_rates),
+            lambda: materialize(self.own_rates(members), "own-rates"),
         )
-        members = materialize(members, "members")
-        own = materialize(self.own_rates(members), "own-rates")
-        shared = assignment.fan_out_shared_rates(members, self.cell_rates)
         return assignment.union_recommendations(shared, own)
 
     def rolled_up(self, columns: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitrate.functions.months import utc_month
+from fitrate.functions.months import in_utc_month, utc_month
 from fitrate.operators.groups import months_present
 from fitrate.retail import rule_building
 from fitrate.retail.bundles import frequent_bundles
@@ -23,9 +23,9 @@ def merge_retail_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of sold vehicles after upserting each month's reports in turn."""
     reports = Inputs.from_folder(spark, data_dir)["retail_reports"]
     vehicles = VehicleTable(spark, scratch_folder(spark, "vehicles"))
-    arrival = utc_month(F.col("reported_at"))
-    for month in months_present(reports, arrival):
-        vehicles.merge(reports.where(arrival == month))
+    arrival = F.col("reported_at")
+    for month in months_present(reports, utc_month(arrival)):
+        vehicles.merge(reports.where(in_utc_month(arrival, month)))
     return vehicles.read().drop("codes")
 
 

@@ -1,9 +1,13 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and how to keep it busy."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONFIG = {
@@ -30,3 +34,11 @@ def build_session(
     """
     settings = {**RECOMMENDED_CONFIG, **(config or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit independent steps together, so that a small one does not leave executors idle."""
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(copy_context().run, inheriting(step)) for step in steps]
+        return [step.result() for step in running]

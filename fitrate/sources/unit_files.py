@@ -7,7 +7,7 @@ separate tables. Loading turns both into the single typed tables that the jobs w
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from fitrate.operators.groups import collect_bounded
 from fitrate.operators.units import MAX_UNITS, is_among, run_units
+from fitrate.session import side_by_side
 from fitrate.sources import schemas
 from fitrate.sources.catalog import Catalog, TableEntry, restore_empty_series
 from fitrate.sources.filesystem import exists
@@ -47,12 +48,14 @@ def write_unit_files(rows: DataFrame, series_settings: DataFrame, entry: TableEn
 
 def write_rule_files(inputs: Inputs, catalog: Catalog) -> None:
     """Store the peer and dealer rules of ``inputs`` as the seven rule tables of ``catalog``."""
-    series_settings = inputs["series_settings"]
-    for table, entries in RULE_ENTRIES.items():
-        rules = inputs[table]
-        for quartile, name in entries.items():
-            rule_set = rules.where(F.col(QUARTILE) == quartile).drop(QUARTILE)
-            write_unit_files(rule_set, series_settings, catalog[name])
+
+    def write(table: str, quartile: str) -> None:
+        rule_set = inputs[table].where(F.col(QUARTILE) == quartile).drop(QUARTILE)
+        entry = catalog[RULE_ENTRIES[table][quartile]]
+        write_unit_files(rule_set, inputs["series_settings"], entry)
+
+    writes = [partial(write, table, name) for table in RULE_ENTRIES for name in RULE_ENTRIES[table]]
+    side_by_side(inputs.spark, *writes)
 
 
 def read_unit_files(

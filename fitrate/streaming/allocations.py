@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fitrate.operators import assignment, audit, routing
 from fitrate.operators.joins import join_on
-from fitrate.operators.units import eligible_allocations
+from fitrate.operators.units import eligible_allocations, units_present
 from fitrate.plans.recommend import RunPlan
 from fitrate.sources import schemas
 from fitrate.sources.scratch import materialize
@@ -37,6 +37,8 @@ _MONTHS = schemas.schema(*(_RATES[name] for name in _STORED_CELL), first_month=s
 class _AllocationJob(StreamJob, ABC):
     """A job on streamed allocations; ``plan`` supplies the settings and all other tables."""
 
+    stateful = True
+
     def __init__(self, plan: RunPlan, root: str) -> None:
         super().__init__(plan.inputs.spark, root)
         self.plan = plan
@@ -77,7 +79,6 @@ class RecommendationStream(_AllocationJob):
         return rows.withColumns(relevant).dropDuplicates()
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        plan, inputs = self.plan, self.plan.inputs
         first_month = F.min(BUSINESS_MONTH).alias("first_month")
         cells = materialize(changes.groupBy(*CELL, *PROVENANCE).agg(first_month), "cells")
         months = cells.where(assignment.follows_own_rules())
@@ -86,10 +87,9 @@ class RecommendationStream(_AllocationJob):
         members = changes.where(~F.col("month_only")).select(
             *schemas.ALLOCATIONS.names, F.col(CORRELATION).alias("cell_correlation")
         )
-        shared = assignment.shared_rates(
-            cells, inputs["peer_rules"], plan.rule_totals, plan.settings
-        )
-        own = assignment.match_dealer_rules(cells, inputs["dealer_rules"], plan.settings)
+        inputs, settings = self.plan.inputs.only(units_present(cells)), self.plan.settings
+        shared = assignment.shared_rates(cells, inputs["peer_rules"], self.plan.rule_totals, settings)
+        own = assignment.match_dealer_rules(cells, inputs["dealer_rules"], settings)
         rates = assignment.union_recommendations(
             assignment.fan_out_shared_rates(members, shared),
             assignment.assign_dealer_rules(members, own),

@@ -12,7 +12,7 @@ from fitrate.sources import schemas
 from fitrate.sources.inputs import Inputs
 from fitrate.sources.versioned import VersionedTable
 from fitrate.streaming.job import StreamJob, add_once
-from fitrate.terms import RATE, WEIGHT
+from fitrate.terms import ACCESSORY, CELL, DEALER, RATE, WEIGHT
 
 _GROUP_FIELDS = [schemas.RECOMMENDATIONS[name] for name in DISTRICT_GROUP]
 _TALLIES = schemas.schema(
@@ -38,6 +38,8 @@ class DistrictRateStream(StreamJob):
     again from their tallies.
     """
 
+    stateful = False
+
     def __init__(self, inputs: Inputs, threshold: float, root: str) -> None:
         super().__init__(inputs.spark, root)
         self.inputs = inputs
@@ -46,7 +48,8 @@ class DistrictRateStream(StreamJob):
         self._rates = VersionedTable(self.spark, f"{root}/rates", DISTRICT_RATES, DISTRICT_GROUP)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return self.inputs.replacing(dealer_rules=stream)["dealer_rules"]
+        rules = self.inputs.replacing(dealer_rules=stream)["dealer_rules"]
+        return rules.select(*CELL, DEALER, ACCESSORY, RATE)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         # Joined here and not in the stream, where Spark would not split a hot dealer.

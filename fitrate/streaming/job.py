@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +25,9 @@ def add_once(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
 class StreamJob(ABC):
     """Keeps the tables under ``root`` current. No row is too late, so there is no watermark."""
 
+    # Whether ``changes`` keeps state in Spark, as a deduplication or an aggregation does.
+    stateful: ClassVar[bool]
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
@@ -57,9 +61,11 @@ class StreamJob(ABC):
         )
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        # A stateful batch must be computed exactly once and in full, even if it is then skipped.
         with scratch_scope(self.spark):
-            self.store(materialize(batch, "batch", self.spark), batch_id)
+            if self.stateful:
+                # State is saved only if the batch is computed in full, and should be only once.
+                batch = materialize(batch, "batch", self.spark)
+            self.store(batch, batch_id)
 
 
 def backfill(job: StreamJob, table: DataFrame, month: Column, deliveries: int = 3) -> DataFrame:

@@ -42,6 +42,8 @@ class InstallRateStream(StreamJob):
     A batch adds its new standing reports to the counts and subtracts those they replace.
     """
 
+    stateful = False
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self._vehicles = VehicleTable(spark, f"{root}/vehicles")
@@ -78,6 +80,8 @@ class ReportDelayStream(StreamJob):
     Spark's state holds every report id seen, since a copy may follow at any distance.
     """
 
+    stateful = True
+
     def __init__(self, spark: SparkSession, root: str, late_after_hours: int = 48) -> None:
         super().__init__(spark, root)
         self.late_after_hours = late_after_hours

@@ -76,7 +76,11 @@ def test_only_passing_units_are_stored_and_logged(spark, output):
 
 
 def test_running_again_changes_nothing(spark, output):
-    assert contents(run_in(spark, output).run_all()) == (RATES, ENTRIES)
+    first_commit = next(output.glob("recommendations/*/*/commit=*"))
+    store = run_in(spark, output).run_all()
+    assert contents(store) == (RATES, ENTRIES)
+    superseded = store.superseded_folders()
+    assert len(superseded) == 3 and f"file:{first_commit}" in superseded
 
 
 def test_a_unit_is_replaced_even_by_nothing_and_the_others_stay_untouched(spark, output):
