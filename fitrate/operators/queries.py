@@ -26,7 +26,6 @@ from fitrate.terms import (
     PROVENANCE,
     QUARTILE,
     RATE,
-    SEGMENT,
     SEGMENT_CORRELATION_LEVEL,
     SEGMENT_LEVEL,
     WEIGHT,

@@ -94,7 +94,11 @@ class RunPlan:
         spark = self.inputs.spark
         lookups = self.inputs["sales_history"], self.inputs["dealer_geography"]
         located = attach_lookups(self.allocations.distinct(), *lookups)
-        members, _ = side_by_side(spark, lambda: materialize(located, "members"), lambda: self.cells)
+        members, _ = side_by_side(
+            spark,
+            lambda: materialize(located, "members"),
+            lambda: self.cells,
+        )
         shared, own = side_by_side(
             spark,
             lambda: assignment.fan_out_shared_rates(members, self.cell_rates),

@@ -96,6 +96,9 @@ def with_unit_files(inputs: Inputs, catalog: Catalog) -> Inputs:
     for table, entries in RULE_ENTRIES.items():
         if any(name in catalog for name in entries.values()):
             schema = schemas.without(schemas.INPUT_TABLES[table], QUARTILE)
-            sets = [load(name, schema).withColumn(QUARTILE, F.lit(q)) for q, name in entries.items()]
+            sets = [
+                load(name, schema).withColumn(QUARTILE, F.lit(quartile))
+                for quartile, name in entries.items()
+            ]
             tables[table] = reduce(DataFrame.unionByName, sets)
     return inputs.replacing(**tables)

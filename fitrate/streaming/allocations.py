@@ -88,7 +88,8 @@ class RecommendationStream(_AllocationJob):
             *schemas.ALLOCATIONS.names, F.col(CORRELATION).alias("cell_correlation")
         )
         inputs, settings = self.plan.inputs.only(units_present(cells)), self.plan.settings
-        shared = assignment.shared_rates(cells, inputs["peer_rules"], self.plan.rule_totals, settings)
+        totals = self.plan.rule_totals
+        shared = assignment.shared_rates(cells, inputs["peer_rules"], totals, settings)
         own = assignment.match_dealer_rules(cells, inputs["dealer_rules"], settings)
         rates = assignment.union_recommendations(
             assignment.fan_out_shared_rates(members, shared),

@@ -67,7 +67,8 @@ class InstallRateStream(StreamJob):
         before = join_on(self._rates.read(), deltas, _PRODUCT_MONTH, "left_semi")
         counts = before.select(*deltas.columns).union(deltas).groupBy(*key).agg(net)
         all_vehicles = F.max(F.when(F.col(ACCESSORY).isNull(), F.col("fitted")))
-        sized = counts.withColumn("vehicles", all_vehicles.over(Window.partitionBy(*_PRODUCT_MONTH)))
+        product_month = Window.partitionBy(*_PRODUCT_MONTH)
+        sized = counts.withColumn("vehicles", all_vehicles.over(product_month))
         return sized.withColumn("install_rate", F.try_divide("fitted", "vehicles"))
 
     def read(self) -> DataFrame:

@@ -99,7 +99,8 @@ class _Generator:
         for report_id in range(1500):
             series, month = self.random.choice(list(GRAINS)), self.random.choice(MONTHS)
             sold = datetime(month // 100, month % 100, 28, 23, 59, 59, 999_999, tzinfo=UTC)
-            delay = timedelta(hours=self.random.choice([-2, 0, 48, 900]), microseconds=report_id % 2)
+            hours = self.random.choice([-2, 0, 48, 900])
+            delay = timedelta(hours=hours, microseconds=report_id % 2)
             codes = self.random.choices([*CODES, None], k=self.random.randrange(6))
             pieces = [{"accessory_code": c, "msrp_cents": self.mostly(500, None, 7)} for c in codes]
             reports.append(
@@ -124,7 +125,8 @@ class _Generator:
         keys = ("series_name", "target_month_min", "model_number", "dealer_number_latest")
         sellers = list({tuple(m[key] for key in keys): m for m in members}.values())
         quantities = [None, 0, 0, -2, 2, 2, 9, 30]
-        sales = [m | row(sales=self.random.choice(quantities)) for m in sellers[::2] + sellers[1::4]]
+        with_history = sellers[::2] + sellers[1::4]
+        sales = [m | row(sales=self.random.choice(quantities)) for m in with_history]
         geography = [
             row(dealer=d, region=100 + d % 2, district=d // 20, dealer_name=name)
             for d, name in zip(DEALERS, itertools.cycle([' "Zoë" & Sons\n', None, "", "007"]))

@@ -67,7 +67,8 @@ def test_a_late_allocation_moves_the_month_of_its_cells_own_rules(spark, tmp_pat
 
 def test_no_rules_wins_in_the_register_whichever_comes_first(spark, tmp_path, feed):
     first = [row(dealer=1), row(dealer=2, quartile="lowest"), row(dealer=3)]
-    second = [row(dealer=1, quartile="lowest"), row(dealer=2), row(dealer=3), row(label=1, dealer=4)]
+    second = [row(dealer=1, quartile="lowest"), row(dealer=2), row(dealer=3)]
+    second.append(row(dealer=4, label=1))
     given = inputs(spark, allocations=first, peer_rules=[row(quartile="medium", label=1)])
     job = AuditRegisterStream(RunPlan(given, SETTINGS), str(tmp_path / "job"))
     before, after = feed(job, "allocations", first, second)
@@ -77,7 +78,8 @@ def test_no_rules_wins_in_the_register_whichever_comes_first(spark, tmp_path, fe
 
 def test_district_medians_span_batches_and_give_way_to_sales(spark, tmp_path, feed):
     first = [row(code=code, rate=0.1) for code in "ABC"]
-    second = [*[row(code="A", rate=0.7)] * 2, row(code="A", rate=NAN), row(code="B", dealer=2, rate=0.4)]
+    second = [*[row(code="A", rate=0.7)] * 2, row(code="A", rate=NAN)]
+    second.append(row(code="B", dealer=2, rate=0.4))
     given = inputs(
         spark,
         sales_history=[row(dealer=2, sales=5)],
@@ -102,7 +104,7 @@ def test_a_correction_withdraws_what_the_replaced_report_added(spark, tmp_path,
     job = InstallRateStream(spark, str(tmp_path / "job"))
     before, after = feed(job, "retail_reports", first, second)
     assert len(before) == 4
-    assert rows_of(after, "model code vehicles fitted install_rate") == bag((None, "A", 3, 2, 2 / 3))
+    assert rows_of(after) == bag(("A", None, MONTH, "A", 3, 2, 2 / 3))
 
 
 def test_a_report_counts_once_towards_its_days_delays(spark, tmp_path, feed):

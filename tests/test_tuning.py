@@ -33,6 +33,7 @@ def test_custom_routes_are_checked_and_can_move_a_rule_to_another_level(spark):
     with pytest.raises(ValueError, match="is repeated"):
         compare_routes(plan, routes.union(routes))
     impact = compare_routes(plan, routes.replace("boost", "keep"))
-    assert rows_of(impact, "level standard_rows custom_rows standard_installs custom_installs") == bag(
+    columns = "level standard_rows custom_rows standard_installs custom_installs"
+    assert rows_of(impact, columns) == bag(
         ("dealer-grain-segment-corr-quartile", 1, 0, 6.0, 0.0), ("district-grain", 0, 1, 0.0, 4.0)
     )
