@@ -61,8 +61,10 @@ def _closest(seekers: pa.Table, candidates: pa.Table | pa.RecordBatch, count: in
     return pa.table(columns, names=_PAIRS.names).filter(np.isfinite(similarity))
 
 
-def _draw(profiles: DataFrame, size: int, seed: int) -> pa.Table:
-    return profiles.orderBy(F.xxhash64(DEALER, F.lit(seed))).limit(size).toArrow()
+def _draw(profiles: DataFrame, dealers: int, size: int, seed: int) -> pa.Table:
+    """A repeatable sample. Thinning first keeps each task from sending ``size`` rows of its own."""
+    lot = F.xxhash64(F.lit(seed), DEALER) / 2.0**64 + 0.5
+    return profiles.where(lot <= 2 * size / dealers).orderBy(lot).limit(size).toArrow()
 
 
 def _best_pairs(pairs: DataFrame, count: int) -> DataFrame:
@@ -91,9 +93,8 @@ def _sort_keys(profiles: DataFrame, drawn: pa.Table) -> DataFrame:
     return profiles.mapInArrow(keys, f"{DEALER} long, ordering long, sort_key long")
 
 
-def _peers_in_blocks(profiles: DataFrame, blocks: int, count: int, seed: int) -> DataFrame:
-    pivots = min(max(blocks, _MIN_PIVOTS), _MAX_PIVOTS)
-    keys = _sort_keys(profiles, _draw(profiles, pivots * _ORDERS_PER_PASS, seed))
+def _peers_in_blocks(profiles: DataFrame, pivots: pa.Table, blocks: int, count: int) -> DataFrame:
+    keys = _sort_keys(profiles, pivots)
     ranked = with_running_totals(keys, ["ordering"], ["sort_key", DEALER], {"dealers": F.lit(1)})
     block = F.expr(f"(running_dealers - 1) * {blocks} DIV total_dealers").alias("block")
     members = ranked.select(DEALER, "ordering", block).join(profiles, DEALER)
@@ -142,10 +143,13 @@ def closest_peers(
     if dealers < 2:
         return found
 
-    audited = _draw(profiles, _AUDITED_DEALERS, seed=0)
+    audited = _draw(profiles, dealers, _AUDITED_DEALERS, seed=0)
     exact = materialize(_exact_peers(audited, profiles, count), "exact-peers")
+    blocks = math.ceil(dealers / block_size)
+    pivots_per_pass = min(max(blocks, _MIN_PIVOTS), _MAX_PIVOTS) * _ORDERS_PER_PASS
     for seed in range(1, _MAX_PASSES + 1):
-        pairs = _peers_in_blocks(profiles, math.ceil(dealers / block_size), count, seed)
+        pivots = _draw(profiles, dealers, pivots_per_pass, seed)
+        pairs = _peers_in_blocks(profiles, pivots, blocks, count)
         found = materialize(_best_pairs(pairs.union(found.drop("place")), count), "peers")
         share = _share_within(found, exact, tolerance)
         logger.info("%.1f%% of audited peers are close enough after pass %d", 100 * share, seed)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fitrate.operators.joins import join_on
 from fitrate.operators.routing import uncovered_cells
 from fitrate.sources import schemas
+from fitrate.sources.scratch import materialize
 from fitrate.terms import (
     BUSINESS_MONTH,
     CELL,
@@ -29,9 +30,9 @@ def rules_created(tier: Column) -> Column:
 
 def flag_new_models(rows: DataFrame, log: DataFrame) -> DataFrame:
     """Add ``new_model``: whether the log notes the row's model as new, under any series."""
-    noted = log.where(F.col("category") == NEW_MODEL_CATEGORY).select(MODEL).distinct()
-    flags = noted.withColumn("new_model", F.lit(True))
-    return join_on(rows, flags.dropna(), [MODEL], "left").fillna(False, "new_model")
+    noted = log.where(F.col("category") == NEW_MODEL_CATEGORY).select(MODEL).dropna().distinct()
+    flags = materialize(noted, "new-models").withColumn("new_model", F.lit(True))
+    return join_on(rows, flags, [MODEL], "left").fillna(False, "new_model")
 
 
 def audit_events(allocations: DataFrame, cells: DataFrame, log: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def audit_events(allocations: DataFrame, cells: DataFrame, log: DataFrame) -> Da
         *CELL, rules_created(F.col("tier")).alias("rules_created")
     )
     members = allocations.select(*CELL, BUSINESS_MONTH, DEALER)
-    events = join_on(members, flag_new_models(outcomes, log), CELL)
+    events = flag_new_models(join_on(members, outcomes, CELL), log)
     return events.select(*schemas.AUDIT_EVENTS.names).distinct()
 
 

@@ -62,24 +62,26 @@ def with_running_totals(
     place. The ranges are written down because Spark draws their bounds at random.
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged, "ranges")
     piece = [*keys, "_range"]
+    running = {f"running_{name}": f"total_{name}" for name in amounts}
+    steps = materialize(ranged, "ranges").withColumns(dict(zip(running, amounts.values())))
 
+    # Each range of a group opens with an extra row that carries over all earlier ranges.
     group = Window.partitionBy(*keys)
-    earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    subtotals = ranged.groupBy(*piece).agg(*(F.sum(a).alias(n) for n, a in amounts.items()))
-    offsets = subtotals.select(
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    subtotals = steps.groupBy(*piece).agg(*(F.sum(name).alias(name) for name in running))
+    openings = subtotals.select(
         *piece,
-        *(F.sum(name).over(earlier_ranges).alias(f"running_{name}") for name in amounts),
-        *(F.sum(name).over(group).alias(f"total_{name}") for name in amounts),
+        F.lit(True).alias("_opening"),
+        *(F.sum(name).over(earlier).alias(name) for name in running),
+        *(F.sum(name).over(group).alias(total) for name, total in running.items()),
     )
 
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        f"running_{name}": F.coalesce(f"running_{name}", F.lit(0)) + F.sum(amount).over(so_far)
-        for name, amount in amounts.items()
-    }
-    return join_on(ranged, offsets, piece, null_safe=keys).withColumns(running).drop("_range")
+    in_order = Window.partitionBy(*piece).orderBy(F.desc_nulls_last("_opening"), *order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: F.sum(name).over(so_far) for name in (*running, *running.values())}
+    summed = steps.unionByName(openings, allowMissingColumns=True).withColumns(sums)
+    return summed.where(F.col("_opening").isNull()).drop("_range", "_opening")
 
 
 def medians(

@@ -142,16 +142,21 @@ def pool_groups(
         F.sum(copies).alias("rule_rows"),
         F.sum(WEIGHT).alias(GROUP_WEIGHT),
         F.sum(F.col(RATE) * F.col(WEIGHT)).alias("installs"),
-        F.min(RATE).alias("least"),
-        F.max(RATE).alias("greatest"),
+        F.max(WEIGHT).alias("heaviest"),
+        F.min(RATE).alias("median"),
+        ((F.sum(WEIGHT) == 0) & ~F.min(RATE).eqNullSafe(F.max(RATE))).alias("undecided"),
     )
     totals = materialize(totals, "group-totals")
-    undecided = totals.where((F.col(GROUP_WEIGHT) == 0) & (F.col("least") < F.col("greatest")))
-    found = medians(join_on(rules, undecided, keys, "left_semi"), keys, RATE, copies)
-    rate = weighted_rate(F.col("installs"), F.col(GROUP_WEIGHT), F.coalesce("median", "least"))
-    return join_on(totals, found, keys, "left").select(
-        *keys, "rule_rows", GROUP_WEIGHT, rate.alias(RATE)
-    )
+
+    undecided = totals.where("undecided").drop("median")
+    (heaviest,) = undecided.agg(F.max("heaviest")).first()
+    if heaviest is not None:
+        # Unless returns cancel out sales, this leaves only the rules of dealers without any.
+        unsold = join_on(rules.where(F.col(WEIGHT) <= heaviest), undecided, keys, "left_semi")
+        decided = join_on(undecided, medians(unsold, keys, RATE, copies).drop("size"), keys)
+        totals = totals.where("NOT undecided").unionByName(decided)
+    rate = weighted_rate(F.col("installs"), F.col(GROUP_WEIGHT), F.col("median"))
+    return totals.select(*keys, "rule_rows", GROUP_WEIGHT, rate.alias(RATE))
 
 
 def split_by_threshold(groups: DataFrame, threshold: float) -> DataFrame:

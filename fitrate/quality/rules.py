@@ -91,7 +91,7 @@ def _spread_by_ranges(rates: DataFrame) -> DataFrame:
     centred = join_on(rates, materialize(centres, "centres"), WIDEST_POOL)
     measured = centred.withColumn("distance", F.abs(F.col(RATE) - F.col("median_rate")))
     spreads = medians(measured, WIDEST_POOL, "distance").withColumnRenamed("median", "spread")
-    return join_on(measured, spreads.drop("size"), WIDEST_POOL)
+    return join_on(measured, materialize(spreads.drop("size"), "spreads"), WIDEST_POOL)
 
 
 def rate_outliers(

@@ -10,6 +10,7 @@ from fitrate.functions.months import shift_month
 from fitrate.functions.rates import rate_percent
 from fitrate.operators.best_rates import RATE_KEY
 from fitrate.operators.units import in_units
+from fitrate.sources.scratch import materialize
 from fitrate.terms import (
     ACCESSORY,
     DEALER,
@@ -34,7 +35,7 @@ def rate_changes(recommendations: DataFrame, min_points: int) -> DataFrame:
 
     Units are compared only if both have recommendations, so a failed unit drops nothing.
     """
-    units = recommendations.select(*UNIT).distinct()
+    units = materialize(recommendations.select(*UNIT).distinct(), "units")
     percents = recommendations.select(*RATE_KEY, rate_percent(F.col(RATE)).alias("percent"))
     new = percents.withColumnRenamed("percent", "new_percent")
     old = _shifted(percents, 1).withColumnRenamed("percent", "old_percent")

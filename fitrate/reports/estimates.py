@@ -39,7 +39,7 @@ def rate_quantiles(rules: DataFrame, percents: Sequence[int] = (10, 50, 90, 99))
 
 
 def reach_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Stored sketches; adding those of a new month or a rerun unit leaves the others."""
+    """Stored sketches, to which each month's run adds its own."""
     return VersionedTable(spark, path, REACH_SKETCHES, key=(*UNIT, ACCESSORY))
 
 

@@ -2,7 +2,9 @@
 
 A result that several steps read is written once as Parquet. Unlike a cached result it
 survives the loss of any executor, readers fetch only the columns they need, and Spark knows
-its real size when it decides whether to broadcast it.
+its real size when it decides whether to broadcast it. For that last reason a small summary of
+a large table is written too before it is joined: Spark would take it for large, and shuffle
+the other side before finding out.
 """
 
 from __future__ import annotations

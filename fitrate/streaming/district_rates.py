@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fitrate.operators.joins import join_on
 from fitrate.operators.rollup import DISTRICT_GROUP, pool_groups, rules_to_pool, split_by_threshold
+from fitrate.operators.units import is_among, units_present
 from fitrate.plans.rollup_job import classified_rules
 from fitrate.sources import schemas
 from fitrate.sources.inputs import Inputs
@@ -61,7 +62,8 @@ class DistrictRateStream(StreamJob):
 
         arrived = self._tallies.read_versions(self._tallies.versions()[-1:])
         groups = arrived.select(*DISTRICT_GROUP).distinct()
-        touched = join_on(self._tallies.read(), groups, DISTRICT_GROUP, "left_semi")
+        of_same_units = self._tallies.read().where(is_among(units_present(arrived)))
+        touched = join_on(of_same_units, groups, DISTRICT_GROUP, "left_semi")
         rates = pool_groups(touched, copies=F.col("copies"))
         add_once(self._rates, split_by_threshold(rates, self.threshold), batch_id)
 

@@ -1,13 +1,14 @@
-"""What the streaming jobs hold in the end, in DuckDB's SQL. The tests compare the two.
+"""What the streaming jobs hold in the end, in DuckDB's SQL. The tests compare the two."""
 
-Streamed recommendations and district rates equal those of the batch jobs, whose statements
-serve for both.
-"""
-
-from fitrate.operators.sql import NEW_AUDIT_ENTRIES
+from fitrate.operators.sql import DISTRICT_GROUP_RATES, NEW_AUDIT_ENTRIES
+from fitrate.plans.sql import LITE_DEALER_RATES
 from fitrate.retail.sql import EQUIPPED_VEHICLES
 from fitrate.sources.sql import DEALER
 
+# However their input is cut into batches, these two end up equal to the batch jobs.
+DEALER_RATES = LITE_DEALER_RATES
+DISTRICT_RATES = DISTRICT_GROUP_RATES
+
 AUDIT_REGISTER = f"""
 SELECT series_name, model_number, category, min(rules_created) AS rules_created, business_month,
     {DEALER}, 'Orvessa' AS brand
