@@ -11,7 +11,7 @@ from fitrate.operators.joins import join_on
 from fitrate.sources.scratch import materialize
 
 CROWDED_ROWS_SETTING = "spark.fitrate.crowdedRows"
-DEFAULT_CROWDED_ROWS = 2_000_000
+DEFAULT_CROWDED_ROWS = 200_000
 
 _MONTHS_IN_CALENDAR = 12 * 9999
 
@@ -36,20 +36,17 @@ def split_crowded(
     """Split rows into those of groups that fit one task and those of crowded groups.
 
     The second part is ``None`` if no group is crowded. Groups are counted at once. If ``rows``
-    are costly to compute, pass the same keys in a cheaper table as ``sized_by``; ``rows`` are
-    then computed only once.
+    are costly to compute, pass the same keys in a cheaper table as ``sized_by``; the crowded
+    part, which takes several passes, is then written down.
     """
     limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
     sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
     crowded = materialize(sizes.where(F.col("count") > limit).select(*keys), "crowded")
     if crowded.isEmpty():
         return rows, None
-    if sized_by is not None:
-        rows = materialize(rows, "unsplit")
-    return (
-        join_on(rows, crowded, keys, "left_anti", null_safe=keys),
-        join_on(rows, crowded, keys, "left_semi", null_safe=keys),
-    )
+    small = join_on(rows, crowded, keys, "left_anti", null_safe=keys)
+    large = join_on(rows, crowded, keys, "left_semi", null_safe=keys)
+    return small, large if sized_by is None else materialize(large, "crowded-rows")
 
 
 def with_running_totals(

@@ -53,7 +53,7 @@ def attach_geography(rows: DataFrame, geography: DataFrame) -> DataFrame:
 
 def attach_lookups(rows: DataFrame, sales_history: DataFrame, geography: DataFrame) -> DataFrame:
     """Add all that the roll-up needs to know about a row's dealer."""
-    return attach_geography(attach_sales_weight(rows, sales_history), geography)
+    return attach_sales_weight(attach_geography(rows, geography), sales_history)
 
 
 def geography_problem() -> Column:

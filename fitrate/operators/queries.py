@@ -6,8 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitrate.functions import classes, rates
-from fitrate.operators import assignment, audit, fallback, lookups, rollup, routing
-from fitrate.plans.rollup_job import classified_rules, district_groups
+from fitrate.operators import (
+    assignment,
+    audit,
+    districts,
+    fallback,
+    lookups,
+    rollup,
+    routing,
+    screening,
+)
+from fitrate.plans.rollup_job import district_groups, screened_rules
 from fitrate.presets import LITE, MAXI, standard_plan
 from fitrate.settings import RunSettings
 from fitrate.sources import schemas
@@ -168,20 +177,20 @@ def attach_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.attach_geography(rules, inputs["dealer_geography"])
 
 
-def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
+def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs.from_folder(spark, data_dir)
-    return classified_rules(inputs["dealer_rules"], inputs, LITE.threshold)
+    return screened_rules(inputs["dealer_rules"], inputs, LITE.threshold)
 
 
 def keep_dealer_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dealer rules that are strong enough to escape pooling, tagged with their level."""
-    kept = rollup.tag_dealer_level(rollup.keep_dealer_rules(_classified(spark, data_dir)))
+    kept = rollup.tag_dealer_level(screening.keep_dealer_rules(_screened(spark, data_dir)))
     return kept.select(*_RULE, GROUP_WEIGHT, LEVEL)
 
 
 def rules_to_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dealer rules that feed district groups, with their district and weight."""
-    return rollup.rules_to_pool(_classified(spark, data_dir)).select(*_RULE, *DISTRICT, WEIGHT)
+    return screening.rules_to_pool(_screened(spark, data_dir)).select(*_RULE, *DISTRICT, WEIGHT)
 
 
 def _district_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +200,7 @@ def _district_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_group_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sales-weighted rate per district group, flagged where it needs further pooling."""
-    return rollup.split_by_threshold(_district_groups(spark, data_dir), LITE.threshold)
+    return districts.split_by_threshold(_district_groups(spark, data_dir), LITE.threshold)
 
 
 def pool_district_segment_corr(spark: SparkSession, data_dir: str) -> DataFrame:

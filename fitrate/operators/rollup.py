@@ -1,15 +1,10 @@
 """Smooth dealer rates into sales-weighted district rates.
 
-A rule ends at one of three tiers:
+A sound rule ends at one of three tiers:
 
 * A dealer in the best quartile whose rate reaches the threshold keeps it.
-* Other rules take the rate of their *district group*: the rules of one product, district and
-  accessory that share segment, side of the correlation and quartile.
-* At a coarse level, groups still under the threshold are merged into *pools* across quartiles,
-  and at coarser ones also across correlations and segments.
-
-Rules that cannot be rolled up are quarantined: they stay in the result with a reason, and
-influence no other rule.
+* Other rules take the rate of their district group.
+* At a coarse level, *weak* groups, those still under the threshold, take the rate of their pool.
 
 Districts are independent and most are small, so their rules are pooled in place, with one
 shuffle and one sort. A crowded district is first condensed to one row per group by partial
@@ -23,17 +18,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fitrate.functions.classes import collapse_correlation, in_best_quartile
 from fitrate.functions.rates import weighted_rate
-from fitrate.operators.groups import medians, split_crowded
+from fitrate.operators.districts import (
+    DISTRICT_GROUP,
+    POOL_HASH,
+    WIDEST_POOL,
+    gather_pools,
+    group_rates,
+    key_at_level,
+    pool_keys,
+)
+from fitrate.operators.groups import split_crowded
 from fitrate.operators.joins import join_on
-from fitrate.operators.lookups import geography_problem
+from fitrate.operators.screening import is_pooled, rules_to_pool, sales_problem, screen_rules
 from fitrate.settings import require_one_of
 from fitrate.sources.scratch import materialize
 from fitrate.terms import (
-    ACCESSORY,
     COARSE_LEVELS,
-    CORRELATION,
     CORRELATION_SIDE,
     DEALER_LEVEL,
     DISTRICT,
@@ -41,80 +42,45 @@ from fitrate.terms import (
     GROUP_WEIGHT,
     LEVEL,
     LEVELS,
-    PRODUCT,
     QUARANTINE_REASON,
     QUARTILE,
     RATE,
     SEGMENT,
-    SEGMENT_CORRELATION_LEVEL,
-    SEGMENT_LEVEL,
     WEIGHT,
 )
 
-WIDEST_POOL = (*PRODUCT, *DISTRICT, ACCESSORY)
-DISTRICT_GROUP = (*WIDEST_POOL, SEGMENT, CORRELATION_SIDE, QUARTILE)
-POOL_HASH = "_pool_hash"
-
-# The pooled levels at which each column still tells rates apart.
-_SEPARATED_AT = {
-    SEGMENT: (DISTRICT_LEVEL, SEGMENT_CORRELATION_LEVEL, SEGMENT_LEVEL),
-    CORRELATION_SIDE: (DISTRICT_LEVEL, SEGMENT_CORRELATION_LEVEL),
-    QUARTILE: (DISTRICT_LEVEL,),
-}
-_SCENARIO = ("threshold", "level")
-_OUTCOME = ("_rate", "_weight", "_level")
-
-
-def key_at_level(name: str, level: Column) -> Column:
-    """A rule's segment, side or quartile; null where ``level`` pools across it."""
-    return F.when(level.isin(*_SEPARATED_AT[name]), F.col(name))
-
-
-def accepted(rules: DataFrame) -> DataFrame:
-    """The rules that are not quarantined."""
-    return rules.where(F.col(QUARANTINE_REASON).isNull())
+# A roll-up's two parameters travel with the rules as columns, so they can differ between rules.
+THRESHOLD, COARSEST_LEVEL = "threshold", "coarsest_level"
+_SCENARIO = (THRESHOLD, COARSEST_LEVEL)
+_OUTCOME = ("pooled_rate", "pooled_sales", "pooled_level")
 
 
-def quarantined(rules: DataFrame) -> DataFrame:
-    """The rules that could not be rolled up, with their reason."""
-    return rules.where(F.col(QUARANTINE_REASON).isNotNull())
-
-
-def _sales_problem() -> Column:
-    return F.when(F.col("sales_rows") > 1, "repeated sales history")
-
+def roll_up(
+    rules: DataFrame, threshold: float, level: str | Column, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Roll up rules that have sales and geography attached; every rule comes back once.
 
-def classify_rules(rules: DataFrame, threshold: float | Column, level: Column) -> DataFrame:
-    """Decide which rules are ``kept`` at dealer level and which are quarantined from the start.
+    The result has the final rate, the sales behind it, the level it was pooled at, the former
+    rate as ``dealer_rate``, and a ``quarantine_reason`` that is null for sound rules.
 
-    ``rules`` must have sales and geography attached. At dealer level geography is not checked.
+    Args:
+        rules: Dealer-level rules. They are read twice, first to size the districts.
+        threshold: The rate that a dealer or group must reach to escape further pooling.
+        level: The coarsest level to pool at; a column if it differs between units.
+        sized_by: The same rows with their district, if those are cheaper to count.
     """
-    pools = level != DEALER_LEVEL
-    side = collapse_correlation(F.col(CORRELATION))
-    strong = (F.col(RATE) >= threshold) & in_best_quartile(side, F.col(QUARTILE))
-    kept = F.coalesce(~pools | strong, F.lit(False))
-    keyless = F.col(ACCESSORY).isNull() | F.col(SEGMENT).isNull() | F.col(QUARTILE).isNull()
-    reason = F.coalesce(
-        F.when(level.isNull(), "no roll-up level"),
-        F.when(pools, F.concat(geography_problem(), F.lit(" geography"))),
-        _sales_problem(),
-        F.when(~kept & keyless, "missing group key"),
-    )
-    return rules.withColumns({CORRELATION_SIDE: side, "kept": kept, QUARANTINE_REASON: reason})
-
-
-def _to_pool() -> Column:
-    return ~F.col("kept") & F.col(QUARANTINE_REASON).isNull()
-
+    return _roll_up(rules, _scenario(threshold, level), sized_by).drop(*_SCENARIO)
 
-def keep_dealer_rules(classified: DataFrame) -> DataFrame:
-    """The classified rules that stay at dealer level."""
-    return accepted(classified).where("kept")
 
+def roll_up_scenarios(
+    rules: DataFrame, scenarios: Sequence[tuple[float, str]], sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Roll rules up once per ``(threshold, coarsest_level)``, which the result has as columns.
 
-def rules_to_pool(classified: DataFrame) -> DataFrame:
-    """The classified rules that feed district groups."""
-    return classified.where(_to_pool())
+    Rules are copied for the scenarios after the shuffle, so they cross the network once.
+    """
+    each = (F.struct(*_scenario(*scenario)) for scenario in dict.fromkeys(scenarios))
+    return _roll_up(rules, [F.inline(F.array(*each))], sized_by)
 
 
 def tag_dealer_level(rules: DataFrame) -> DataFrame:
@@ -126,42 +92,33 @@ def finish_at_dealer_level(rules: DataFrame) -> DataFrame:
     """Give rules with sales attached the columns of a roll-up, without geography or shuffle."""
     unused = {code: F.lit(None).cast("long") for code in DISTRICT}
     unused[CORRELATION_SIDE] = F.lit(None).cast("string")
-    return tag_dealer_level(rules).withColumns({**unused, QUARANTINE_REASON: _sales_problem()})
+    return tag_dealer_level(rules).withColumns({**unused, QUARANTINE_REASON: sales_problem()})
 
 
-def pool_groups(
-    rules: DataFrame, keys: Sequence[str] = DISTRICT_GROUP, copies: Column | None = None
-) -> DataFrame:
-    """One row per group of any size, with its ``rule_rows``, total sales and rate.
+def pool_weak_groups(groups: DataFrame, threshold: float, level: str) -> DataFrame:
+    """One row per pool that the district groups under ``threshold`` form at a coarse ``level``."""
+    require_one_of(level, COARSE_LEVELS, "coarse roll-up level")
+    outcomes = _group_outcomes(groups.select("*", *_scenario(threshold, level)))
+    keys = pool_keys(level)
+    pools = outcomes.where(F.col("pooled_level") == level).dropDuplicates([POOL_HASH, *keys])
+    return pools.select(*keys, "pooled_sales", "pooled_rate").toDF(*keys, GROUP_WEIGHT, RATE)
 
-    A row may stand for several ``copies`` of a rate; its weight is then their total. Only
-    groups that sold nothing and disagree on the rate need a second look, for their median.
-    """
-    copies = F.lit(1) if copies is None else copies
-    totals = rules.groupBy(*keys).agg(
-        F.sum(copies).alias("rule_rows"),
-        F.sum(WEIGHT).alias(GROUP_WEIGHT),
-        F.sum(F.col(RATE) * F.col(WEIGHT)).alias("installs"),
-        F.max(WEIGHT).alias("heaviest"),
-        F.min(RATE).alias("median"),
-        ((F.sum(WEIGHT) == 0) & ~F.min(RATE).eqNullSafe(F.max(RATE))).alias("undecided"),
-    )
-    totals = materialize(totals, "group-totals")
-
-    undecided = totals.where("undecided").drop("median")
-    (heaviest,) = undecided.agg(F.max("heaviest")).first()
-    if heaviest is not None:
-        # Unless returns cancel out sales, this leaves only the rules of dealers without any.
-        unsold = join_on(rules.where(F.col(WEIGHT) <= heaviest), undecided, keys, "left_semi")
-        decided = join_on(undecided, medians(unsold, keys, RATE, copies).drop("size"), keys)
-        totals = totals.where("NOT undecided").unionByName(decided)
-    rate = weighted_rate(F.col("installs"), F.col(GROUP_WEIGHT), F.col("median"))
-    return totals.select(*keys, "rule_rows", GROUP_WEIGHT, rate.alias(RATE))
-
-
-def split_by_threshold(groups: DataFrame, threshold: float) -> DataFrame:
-    """Flag the groups whose rate is ``below_threshold``; null where it is unknown."""
-    return groups.withColumn("below_threshold", F.col(RATE) < threshold)
+
+def _scenario(threshold: float, level: str | Column) -> list[Column]:
+    if isinstance(level, str):
+        require_one_of(level, LEVELS, "roll-up level")
+    return [F.lit(float(threshold)).alias(THRESHOLD), F.lit(level).alias(COARSEST_LEVEL)]
+
+
+def _roll_up(rules: DataFrame, scenario: Sequence[Column], sized_by: DataFrame | None) -> DataFrame:
+    def screened(part: DataFrame) -> DataFrame:
+        return screen_rules(part.select("*", *scenario), F.col(THRESHOLD), F.col(COARSEST_LEVEL))
+
+    small, crowded = split_crowded(rules, DISTRICT, sized_by)
+    pooled = _pool_in_place(screened(gather_pools(small))).drop(POOL_HASH)
+    if crowded is not None:
+        pooled = pooled.unionByName(_pool_condensed(screened(crowded)))
+    return _apply_outcomes(pooled)
 
 
 def _window_totals(window: WindowSpec, rate: Column, weight: Column) -> dict[str, Column]:
@@ -172,40 +129,39 @@ def _window_totals(window: WindowSpec, rate: Column, weight: Column) -> dict[str
     }
 
 
-def gather_pools(rules: DataFrame) -> DataFrame:
-    """Bring each pool's rules together. Sorting on the hash first spares most key comparisons."""
-    return rules.withColumn(POOL_HASH, F.xxhash64(*WIDEST_POOL)).repartition(POOL_HASH)
-
-
 def _pool_in_place(rules: DataFrame) -> DataFrame:
-    """Add the pooled ``_rate``, ``_weight`` and ``_level`` to gathered, classified rules."""
-    level = F.col("level")
-    pool_keys = {
-        "_to_pool": _to_pool(),
+    """Add the outcome of pooling to gathered, screened rules."""
+    level = F.col(COARSEST_LEVEL)
+    divisions = {
+        "_is_pooled": is_pooled(),
         "_pool_segment": key_at_level(SEGMENT, level),
         "_pool_side": key_at_level(CORRELATION_SIDE, level),
     }
     # A group's keys extend its pool's, so one sort serves both windows.
-    keys = (POOL_HASH, *_SCENARIO, *pool_keys, *WIDEST_POOL)
+    keys = (POOL_HASH, *_SCENARIO, *divisions, *WIDEST_POOL)
     pool = Window.partitionBy(*keys)
     group = Window.partitionBy(*keys, SEGMENT, CORRELATION_SIDE, QUARTILE).orderBy(RATE)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pooled = {
-        "_rate": weighted_rate(F.col("_installs"), F.col("_sales"), F.col("_median")),
-        "_weight": F.col("_sales"),
-    }
+    sales = F.col("_sales")
+    rate = weighted_rate(F.col("_installs"), sales, F.col("_median"))
 
     totals = _window_totals(whole_group, F.col(RATE), F.col(WEIGHT))
     totals["_place"] = F.row_number().over(group)
-    grouped = rules.withColumns(pool_keys).withColumns(totals).withColumns(pooled)
+    of_group = {"_group_rate": rate, "_group_sales": sales}
+    grouped = rules.withColumns(divisions).withColumns(totals).withColumns(of_group)
 
+    group_rate, group_sales = F.col("_group_rate"), F.col("_group_sales")
+    weak = level.isin(*COARSE_LEVELS) & (group_rate < F.col(THRESHOLD))
     # A weak group enters its pool once, through its first rule.
-    weak = level.isin(*COARSE_LEVELS) & (F.col("_rate") < F.col("threshold"))
-    entry = (F.when(weak & (F.col("_place") == 1), F.col(name)) for name in ("_rate", "_weight"))
-    outcome = {name: F.when(weak, value).otherwise(F.col(name)) for name, value in pooled.items()}
-    outcome["_level"] = F.when(weak, level).otherwise(DISTRICT_LEVEL)
-    repooled = grouped.withColumns(_window_totals(pool, *entry)).withColumns(outcome)
-    return repooled.drop(POOL_HASH, *pool_keys, *totals)
+    enters = weak & (F.col("_place") == 1)
+    pool_totals = _window_totals(pool, F.when(enters, group_rate), F.when(enters, group_sales))
+    outcome = {
+        "pooled_rate": F.when(weak, rate).otherwise(group_rate),
+        "pooled_sales": F.when(weak, sales).otherwise(group_sales),
+        "pooled_level": F.when(weak, level).otherwise(DISTRICT_LEVEL),
+    }
+    pooled = grouped.withColumns(pool_totals).withColumns(outcome)
+    return pooled.drop(*divisions, *totals, *of_group)
 
 
 def _group_outcomes(groups: DataFrame) -> DataFrame:
@@ -215,76 +171,23 @@ def _group_outcomes(groups: DataFrame) -> DataFrame:
 
 
 def _pool_condensed(rules: DataFrame) -> DataFrame:
-    """As :func:`_pool_in_place`, for rules whose groups may be too large for one task."""
+    """Add the outcome of pooling to screened rules whose groups may not fit one task."""
     keys = (*DISTRICT_GROUP, *_SCENARIO)
-    outcomes = _group_outcomes(pool_groups(rules_to_pool(rules), keys)).select(*keys, *_OUTCOME)
-    return join_on(rules, materialize(outcomes, "group-rates"), keys, "left")
+    outcomes = _group_outcomes(group_rates(rules_to_pool(rules), keys)).select(*keys, *_OUTCOME)
+    return join_on(rules, materialize(outcomes, "group-outcomes"), keys, "left")
 
 
 def _apply_outcomes(rules: DataFrame) -> DataFrame:
-    level = F.col("level")
-    rateless = _to_pool() & F.col("_rate").isNull() & level.isin(*COARSE_LEVELS)
+    """Give pooled rules their outcome and all others their own rate and sales."""
+    level, pooled = F.col(COARSEST_LEVEL), is_pooled()
+    rateless = pooled & F.col("pooled_rate").isNull() & level.isin(*COARSE_LEVELS)
     final = {
         "dealer_rate": F.col(RATE),
-        RATE: F.when(_to_pool(), F.col("_rate")).otherwise(F.col(RATE)),
-        GROUP_WEIGHT: F.when(_to_pool(), F.col("_weight")).otherwise(F.col(WEIGHT)),
-        LEVEL: F.when(_to_pool(), F.col("_level")).otherwise(DEALER_LEVEL),
+        RATE: F.when(pooled, F.col("pooled_rate")).otherwise(F.col(RATE)),
+        GROUP_WEIGHT: F.when(pooled, F.col("pooled_sales")).otherwise(F.col(WEIGHT)),
+        LEVEL: F.when(pooled, F.col("pooled_level")).otherwise(DEALER_LEVEL),
         QUARANTINE_REASON: F.when(rateless, "no group rate").otherwise(F.col(QUARANTINE_REASON)),
     }
     for name in (CORRELATION_SIDE, *DISTRICT):
         final[name] = F.when(level != DEALER_LEVEL, F.col(name))
     return rules.withColumns(final).drop("kept", "sales_rows", "geography_rows", *_OUTCOME)
-
-
-def _roll_up(rules: DataFrame, scenario: Sequence[Column], sized_by: DataFrame | None) -> DataFrame:
-    def classified(part: DataFrame) -> DataFrame:
-        return classify_rules(part.select("*", *scenario), F.col("threshold"), F.col("level"))
-
-    small, crowded = split_crowded(rules, DISTRICT, sized_by)
-    pooled = _pool_in_place(classified(gather_pools(small)))
-    if crowded is not None:
-        pooled = pooled.unionByName(_pool_condensed(classified(crowded)))
-    return _apply_outcomes(pooled)
-
-
-def _scenario(threshold: float, level: str | Column) -> list[Column]:
-    if isinstance(level, str):
-        require_one_of(level, LEVELS, "roll-up level")
-    return [F.lit(float(threshold)).alias("threshold"), F.lit(level).alias("level")]
-
-
-def pool_weak_groups(groups: DataFrame, threshold: float, level: str) -> DataFrame:
-    """One row per pool that the district groups under ``threshold`` form at a coarse ``level``."""
-    require_one_of(level, COARSE_LEVELS, "coarse roll-up level")
-    outcomes = _group_outcomes(groups.select("*", *_scenario(threshold, level)))
-    keys = [*WIDEST_POOL, *(name for name, levels in _SEPARATED_AT.items() if level in levels)]
-    pools = outcomes.where(F.col("_level") == level).select(*keys, "_weight", "_rate")
-    return pools.distinct().toDF(*keys, GROUP_WEIGHT, RATE)
-
-
-def roll_up(
-    rules: DataFrame, threshold: float, level: str | Column, sized_by: DataFrame | None = None
-) -> DataFrame:
-    """Roll up rules that have sales and geography attached; every rule comes back once.
-
-    The result has the final rate, the sales behind it, the level it was pooled at, the former
-    rate as ``dealer_rate``, and a ``quarantine_reason`` that is null for sound rules.
-
-    Args:
-        rules: Dealer-level rules. They are read twice, first to size the districts.
-        threshold: The rate that a dealer or group must reach to escape further pooling.
-        level: The coarsest level to pool at; a column if it differs between units.
-        sized_by: The same rows with their district, if those are cheaper to count.
-    """
-    return _roll_up(rules, _scenario(threshold, level), sized_by).drop(*_SCENARIO)
-
-
-def roll_up_scenarios(
-    rules: DataFrame, scenarios: Sequence[tuple[float, str]], sized_by: DataFrame | None = None
-) -> DataFrame:
-    """Roll rules up once per ``(threshold, level)``, which the result has as columns.
-
-    Rules are copied for the scenarios after the shuffle, so they cross the network once.
-    """
-    each = (F.struct(*_scenario(*scenario)) for scenario in dict.fromkeys(scenarios))
-    return _roll_up(rules, [F.inline(F.array(*each))], sized_by)

@@ -13,6 +13,7 @@ from fitrate.functions.classes import translate
 from fitrate.operators import assignment, audit, fallback, rollup, routing
 from fitrate.operators.joins import join_on
 from fitrate.operators.lookups import attach_lookups
+from fitrate.operators.screening import quarantined
 from fitrate.operators.units import eligible_allocations, in_units, run_units
 from fitrate.session import side_by_side
 from fitrate.settings import RunSettings
@@ -120,7 +121,7 @@ class RunPlan:
         """
         columns = columns or schemas.RECOMMENDATIONS.names
         rolled = self.rolled_up(columns)
-        failed = materialize(rollup.quarantined(rolled).select(*UNIT).distinct(), "failed-units")
+        failed = materialize(quarantined(rolled).select(*UNIT).distinct(), "failed-units")
         return join_on(rolled, failed, UNIT, "left_anti").select(*columns)
 
     def audit_events(self) -> DataFrame:

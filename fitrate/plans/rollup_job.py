@@ -10,8 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitrate.operators import rollup
+from fitrate.operators.districts import DISTRICT_GROUP, group_rates
 from fitrate.operators.lookups import attach_geography, attach_lookups, attach_sales_weight
+from fitrate.operators.rollup import finish_at_dealer_level, roll_up
+from fitrate.operators.screening import rules_to_pool, screen_rules
 from fitrate.settings import require_one_of
 from fitrate.sources import schemas
 from fitrate.sources.inputs import Inputs
@@ -72,10 +74,10 @@ def _part(stored: DataFrame, name: str) -> DataFrame:
     return rows if name == "quarantined" else rows.drop(QUARANTINE_REASON)
 
 
-def classified_rules(rules: DataFrame, inputs: Inputs, threshold: float) -> DataFrame:
-    """Attach the sales and geography of ``inputs`` and classify the rules for pooling."""
+def screened_rules(rules: DataFrame, inputs: Inputs, threshold: float) -> DataFrame:
+    """Attach the sales and geography of ``inputs`` and screen the rules for pooling."""
     located = attach_lookups(rules, inputs["sales_history"], inputs["dealer_geography"])
-    return rollup.classify_rules(located, threshold, F.lit(DISTRICT_LEVEL))
+    return screen_rules(located, threshold, F.lit(DISTRICT_LEVEL))
 
 
 def prepare_rules(
@@ -84,7 +86,7 @@ def prepare_rules(
     """Split rules the way the roll-up would, and store the three parts under ``output_dir``."""
     kept = F.col("kept")
     tags = {GROUP_WEIGHT: F.when(kept, F.col(WEIGHT)), LEVEL: F.when(kept, DEALER_LEVEL)}
-    tagged = classified_rules(rules, inputs, threshold).withColumns(tags)
+    tagged = screened_rules(rules, inputs, threshold).withColumns(tags)
     stored = _store_parts(rules, tagged, F.when(kept, "kept").otherwise("to_pool"), output_dir)
     return PreparedRules(*(_part(stored, name) for name in ("kept", "to_pool", "quarantined")))
 
@@ -97,19 +99,18 @@ def roll_up_rules(
     ``inputs`` supplies the sales history and, except at dealer level, the geography.
     """
     require_one_of(level, LEVELS, "roll-up level")
-    weighted = attach_sales_weight(rules, inputs["sales_history"])
+    sales = inputs["sales_history"]
     if level == DEALER_LEVEL:
-        result = rollup.finish_at_dealer_level(weighted)
+        result = finish_at_dealer_level(attach_sales_weight(rules, sales))
     else:
-        geography = inputs["dealer_geography"]
-        located = attach_geography(weighted, geography)
-        result = rollup.roll_up(located, threshold, level, attach_geography(rules, geography))
+        placed = attach_geography(rules, inputs["dealer_geography"])
+        result = roll_up(attach_sales_weight(placed, sales), threshold, level, sized_by=placed)
     stored = _store_parts(rules, result, F.lit("rules"), output_dir)
     return RolledUpRules(_part(stored, "rules"), _part(stored, "quarantined"))
 
 
 def district_groups(rules: DataFrame, inputs: Inputs, threshold: float) -> DataFrame:
     """The sales-weighted rate of every district group that the rules feed."""
-    pooled = rollup.rules_to_pool(classified_rules(rules, inputs, threshold))
-    narrow = pooled.select(*rollup.DISTRICT_GROUP, RATE, WEIGHT)
-    return rollup.pool_groups(materialize(narrow, "rules-to-pool"))
+    pooled = rules_to_pool(screened_rules(rules, inputs, threshold))
+    narrow = pooled.select(*DISTRICT_GROUP, RATE, WEIGHT)
+    return group_rates(materialize(narrow, "rules-to-pool"))

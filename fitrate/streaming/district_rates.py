@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitrate.operators.districts import DISTRICT_GROUP, group_rates, split_by_threshold
 from fitrate.operators.joins import join_on
-from fitrate.operators.rollup import DISTRICT_GROUP, pool_groups, rules_to_pool, split_by_threshold
+from fitrate.operators.screening import rules_to_pool
 from fitrate.operators.units import is_among, units_present
-from fitrate.plans.rollup_job import classified_rules
+from fitrate.plans.rollup_job import screened_rules
 from fitrate.sources import schemas
 from fitrate.sources.inputs import Inputs
 from fitrate.sources.versioned import VersionedTable
@@ -54,7 +55,7 @@ class DistrictRateStream(StreamJob):
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         # Joined here and not in the stream, where Spark would not split a hot dealer.
-        pooled = rules_to_pool(classified_rules(changes, self.inputs, self.threshold))
+        pooled = rules_to_pool(screened_rules(changes, self.inputs, self.threshold))
         tallies = pooled.groupBy(*DISTRICT_GROUP, RATE).agg(
             F.count("*").alias("copies"), F.sum(WEIGHT).alias(WEIGHT)
         )
@@ -64,7 +65,7 @@ class DistrictRateStream(StreamJob):
         groups = arrived.select(*DISTRICT_GROUP).distinct()
         of_same_units = self._tallies.read().where(is_among(units_present(arrived)))
         touched = join_on(of_same_units, groups, DISTRICT_GROUP, "left_semi")
-        rates = pool_groups(touched, copies=F.col("copies"))
+        rates = group_rates(touched, copies=F.col("copies"))
         add_once(self._rates, split_by_threshold(rates, self.threshold), batch_id)
 
     def read(self) -> DataFrame:

@@ -11,7 +11,8 @@ from fitrate.functions.classes import translate
 from fitrate.functions.rates import safe_rate
 from fitrate.operators.fallback import fallback_denominator, fallback_numerator
 from fitrate.operators.joins import join_on
-from fitrate.operators.rollup import accepted, roll_up_scenarios
+from fitrate.operators.rollup import COARSEST_LEVEL, THRESHOLD, roll_up_scenarios
+from fitrate.operators.screening import accepted
 from fitrate.reports.tiers import count_rates_in_force
 from fitrate.terms import (
     ACCESSORIES_SOLD,
@@ -52,7 +53,7 @@ def sweep_thresholds(
     rolled = roll_up_scenarios(rules, [(threshold, level) for threshold in thresholds], sized_by)
     totals = (
         accepted(rolled)
-        .groupBy("threshold", SERIES, LEVEL)
+        .groupBy(THRESHOLD, SERIES, LEVEL)
         .agg(
             F.count("*").alias("rule_rows"),
             F.sum(WEIGHT).alias("quantity"),
@@ -60,7 +61,7 @@ def sweep_thresholds(
         )
     )
     numbers = {threshold: number for number, threshold in enumerate(thresholds, start=1)}
-    return totals.select(translate(F.col("threshold"), numbers).alias("scenario"), "*")
+    return totals.select(translate(F.col(THRESHOLD), numbers).alias("scenario"), "*")
 
 
 def compare_levels(rules: DataFrame, threshold: float, min_move: float) -> DataFrame:
@@ -76,8 +77,8 @@ def compare_levels(rules: DataFrame, threshold: float, min_move: float) -> DataF
         "moved_rows": sound & (F.abs(F.col(RATE) - F.col("dealer_rate")) > min_move),
     }
     in_force = rolled.withColumn(LEVEL, F.when(sound, F.col(LEVEL)))
-    setting = translate(F.col("level"), SETTING_NAMES).alias("setting")
-    return count_rates_in_force(in_force, [*UNIT, "level"], counts).select(
+    setting = translate(F.col(COARSEST_LEVEL), SETTING_NAMES).alias("setting")
+    return count_rates_in_force(in_force, [*UNIT, COARSEST_LEVEL], counts).select(
         *UNIT, setting, "rule_rows", "quarantined_rows", "rate_groups", "moved_rows"
     )
 

@@ -15,8 +15,9 @@ from tests.builders import MONTH, NAN, NOON, SETTINGS, bag, inputs, report, row,
 
 
 @pytest.fixture
-def feed(spark, tmp_path, monkeypatch):
+def feed(spark, tmp_path, monkeypatch, configure):
     """Deliver two batches. The job is stopped after every write of the second and restarted."""
+    configure("spark.sql.shuffle.partitions", 2)
     add = VersionedTable.add
 
     def add_then_stop(*arguments):
