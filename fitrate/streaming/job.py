@@ -14,6 +14,8 @@ from fitrate.sources.catalog import TableEntry
 from fitrate.sources.scratch import materialize, scratch_folder, scratch_scope
 from fitrate.sources.versioned import VersionedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def add_once(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
     """Add a batch's rows unless they are there. Spark repeats a batch that a stop interrupted."""
@@ -44,21 +46,36 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last stored batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Start, or continue from the checkpoint.
 
-        With an interval such as ``"5 minutes"`` the query keeps running; without one it stops
-        when it has processed what has arrived.
+        Args:
+            stream: The arriving input rows.
+            every: An interval such as ``"5 minutes"`` at which to keep running. Without one the
+                query stops when it has processed what has arrived.
+            state_partitions: How many parts to keep the state in, by default the session's
+                shuffle partitions. The first start fixes it, and Spark never coalesces them.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.changes(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .foreachBatch(self._process)
             .trigger(**trigger)
-            .start()
         )
+        if not (self.stateful and state_partitions):
+            return writer.start()
+
+        # The query copies the session's settings as it starts.
+        for_batch_jobs = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, state_partitions)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, for_batch_jobs)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
@@ -71,13 +88,15 @@ class StreamJob(ABC):
 def backfill(job: StreamJob, table: DataFrame, month: Column, deliveries: int = 3) -> DataFrame:
     """Feed a stored table to a job by ``month`` of arrival and return the job's result.
 
-    The job stops after each delivery and restarts from its checkpoint for the next.
+    The job stops after each delivery and restarts from its checkpoint for the next. Its state
+    gets as many partitions as the table has splits, and at least one per core.
     """
     inbox = TableEntry(scratch_folder(job.spark, "inbox"))
     stream = inbox.read_stream(job.spark, table.schema)
+    partitions = max(table.rdd.getNumPartitions(), job.spark.sparkContext.defaultParallelism)
     months = months_present(table, month)
     step = max(1, math.ceil(len(months) / deliveries))
     for start in range(0, len(months), step):
         inbox.write(table.where(month.isin(months[start : start + step])), append=True)
-        job.start(stream).awaitTermination()
+        job.start(stream, state_partitions=partitions).awaitTermination()
     return job.read()

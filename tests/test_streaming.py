@@ -15,9 +15,8 @@ from tests.builders import MONTH, NAN, NOON, SETTINGS, bag, inputs, report, row,
 
 
 @pytest.fixture
-def feed(spark, tmp_path, monkeypatch, configure):
+def feed(spark, tmp_path, monkeypatch):
     """Deliver two batches. The job is stopped after every write of the second and restarted."""
-    configure("spark.sql.shuffle.partitions", 2)
     add = VersionedTable.add
 
     def add_then_stop(*arguments):
@@ -28,7 +27,8 @@ def feed(spark, tmp_path, monkeypatch, configure):
         inbox = TableEntry(str(tmp_path / "inbox"))
         inbox.write(table(spark, name, first))
         stream = inbox.read_stream(spark, schemas.INPUT_TABLES[name])
-        job.start(stream).awaitTermination()
+        job.start(stream, state_partitions=2).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
         after_first = job.read().collect()
 
         inbox.write(table(spark, name, second), append=True)
