@@ -81,14 +81,19 @@ def fan_out_shared_rates(members: DataFrame, cell_rates: DataFrame) -> DataFrame
     return join_on(members, cell_rates.select(*CELL, ACCESSORY, RATE, *PROVENANCE), CELL)
 
 
-def assign_dealer_rules(members: DataFrame, matched: DataFrame) -> DataFrame:
-    """Keep the matched dealer rules whose dealer is a member of the cell.
+def assign_dealer_rules(
+    members: DataFrame, cells: DataFrame, dealer_rules: DataFrame, settings: RunSettings
+) -> DataFrame:
+    """Give the ``members`` of cells that follow a dealer set their own, adjusted rules.
 
-    They keep their own correlation and take the cell's first month. Columns that ``members``
+    These keep their own correlation and take the cell's first month. Columns that ``members``
     has beyond an allocation's are passed on, and must depend on dealer and product alone.
     """
+    own_cells = cells.where(follows_own_rules())
+    matched = match_dealer_rules(own_cells, dealer_rules, settings)
     carried = [name for name in members.columns if name not in schemas.ALLOCATIONS.names]
-    dealers = members.select(DEALER, *CELL, *carried).distinct()
+    owners = join_on(members, own_cells, CELL, "left_semi")
+    dealers = owners.select(DEALER, *CELL, *carried).distinct()
     return (
         join_on(matched, dealers, [DEALER, *CELL])
         .drop(CORRELATION)

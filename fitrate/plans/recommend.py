@@ -77,8 +77,7 @@ class RunPlan:
     def own_rates(self, members: DataFrame) -> DataFrame:
         """The recommendations of those ``members`` who follow their own rules."""
         rules = self.inputs["dealer_rules"]
-        matched = assignment.match_dealer_rules(self.cells, rules, self.settings)
-        return assignment.assign_dealer_rules(members, matched)
+        return assignment.assign_dealer_rules(members, self.cells, rules, self.settings)
 
     def dealer_recommendations(self) -> DataFrame:
         """A rate per allocated dealer and accessory before the roll-up, with its provenance."""

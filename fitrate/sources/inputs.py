@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from fitrate.functions.rates import nan_to_null
 from fitrate.operators.units import Unit, is_among
 from fitrate.sources import schemas
-from fitrate.sources.catalog import Catalog, folder_catalog
+from fitrate.sources.catalog import Catalog, TableEntry, folder_catalog
 from fitrate.terms import SEGMENT, TARGET_MONTH
 
 
@@ -51,19 +51,14 @@ class Inputs:
         return cls(spark, folder_catalog(data_dir))
 
     def __getitem__(self, name: str) -> DataFrame:
-        schema = schemas.INPUT_TABLES[name]
         if name in self.given:
-            rows = self.given[name]
-        elif name in self.catalog:
-            stored = schemas.renamed(schema, SEGMENT, self.segment_column)
-            rows = self.catalog[name].read(self.spark, stored)
-        else:
-            raise KeyError(f"the catalog has no entry for {name}")
-        if self.segment_column != SEGMENT and self.segment_column in rows.columns:
-            rows = rows.withColumn(SEGMENT, F.col(self.segment_column))
-        if self.units is not None and TARGET_MONTH in schema.names:
-            rows = rows.where(is_among(self.units))
-        return conform(rows, schema)
+            return self._cleaned(name, self.given[name])
+        return self._cleaned(name, self._entry(name).read(self.spark, self._stored_schema(name)))
+
+    def stream(self, name: str) -> DataFrame:
+        """A table as a stream of the files that arrive in its folder."""
+        arriving = self._entry(name).read_stream(self.spark, self._stored_schema(name))
+        return self._cleaned(name, arriving)
 
     def replacing(self, **tables: DataFrame) -> Inputs:
         """The same inputs with some tables swapped for the given DataFrames."""
@@ -75,3 +70,19 @@ class Inputs:
     def only(self, units: Collection[Unit]) -> Inputs:
         """The same inputs, limited to ``units``."""
         return replace(self, units=tuple(units))
+
+    def _entry(self, name: str) -> TableEntry:
+        if name not in self.catalog:
+            raise KeyError(f"the catalog has no entry for {name}")
+        return self.catalog[name]
+
+    def _stored_schema(self, name: str) -> StructType:
+        return schemas.renamed(schemas.INPUT_TABLES[name], SEGMENT, self.segment_column)
+
+    def _cleaned(self, name: str, rows: DataFrame) -> DataFrame:
+        schema = schemas.INPUT_TABLES[name]
+        if self.segment_column != SEGMENT and self.segment_column in rows.columns:
+            rows = rows.withColumn(SEGMENT, F.col(self.segment_column))
+        if self.units is not None and TARGET_MONTH in schema.names:
+            rows = rows.where(is_among(self.units))
+        return conform(rows, schema)

@@ -45,10 +45,8 @@ class _AllocationJob(StreamJob, ABC):
         self._coverage = materialize(routing.rule_set_coverage(plan.rule_totals), "coverage")
 
     def _routed(self, stream: DataFrame) -> DataFrame:
-        inputs = self.plan.inputs.replacing(allocations=stream)
-        eligible = eligible_allocations(
-            inputs["allocations"], inputs["run_manifest"], inputs["series_settings"]
-        )
+        inputs = self.plan.inputs
+        eligible = eligible_allocations(stream, inputs["run_manifest"], inputs["series_settings"])
         return routing.with_tier(routing.route(eligible, self.plan.routes), self._coverage)
 
 
@@ -90,10 +88,9 @@ class RecommendationStream(_AllocationJob):
         inputs, settings = self.plan.inputs.only(units_present(cells)), self.plan.settings
         totals = self.plan.rule_totals
         shared = assignment.shared_rates(cells, inputs["peer_rules"], totals, settings)
-        own = assignment.match_dealer_rules(cells, inputs["dealer_rules"], settings)
         rates = assignment.union_recommendations(
             assignment.fan_out_shared_rates(members, shared),
-            assignment.assign_dealer_rules(members, own),
+            assignment.assign_dealer_rules(members, cells, inputs["dealer_rules"], settings),
         )
         add_once(self._rates, rates, batch_id)
 

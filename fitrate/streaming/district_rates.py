@@ -50,8 +50,7 @@ class DistrictRateStream(StreamJob):
         self._rates = VersionedTable(self.spark, f"{root}/rates", DISTRICT_RATES, DISTRICT_GROUP)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        rules = self.inputs.replacing(dealer_rules=stream)["dealer_rules"]
-        return rules.select(*CELL, DEALER, ACCESSORY, RATE)
+        return stream.select(*CELL, DEALER, ACCESSORY, RATE)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         # Joined here and not in the stream, where Spark would not split a hot dealer.

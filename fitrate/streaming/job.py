@@ -3,18 +3,34 @@
 from __future__ import annotations
 
 import math
+import threading
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fitrate.operators.groups import months_present
 from fitrate.sources.catalog import TableEntry
+from fitrate.sources.inputs import Inputs
 from fitrate.sources.scratch import materialize, scratch_folder, scratch_scope
 from fitrate.sources.versioned import VersionedTable
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_changing_partitions = threading.Lock()
+
+
+def _start_with_partitions(
+    spark: SparkSession, writer: DataStreamWriter, partitions: int
+) -> StreamingQuery:
+    """A query copies the session's settings as it starts, so change them for that long."""
+    with _changing_partitions:
+        for_batch_jobs = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, partitions)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_PARTITIONS, for_batch_jobs)
 
 
 def add_once(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
@@ -52,7 +68,7 @@ class StreamJob(ABC):
         """Start, or continue from the checkpoint.
 
         Args:
-            stream: The arriving input rows.
+            stream: The arriving input rows, as ``Inputs.stream`` gives them.
             every: An interval such as ``"5 minutes"`` at which to keep running. Without one the
                 query stops when it has processed what has arrived.
             state_partitions: How many parts to keep the state in, by default the session's
@@ -66,16 +82,9 @@ class StreamJob(ABC):
             .foreachBatch(self._process)
             .trigger(**trigger)
         )
-        if not (self.stateful and state_partitions):
-            return writer.start()
-
-        # The query copies the session's settings as it starts.
-        for_batch_jobs = self.spark.conf.get(_PARTITIONS)
-        self.spark.conf.set(_PARTITIONS, state_partitions)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(_PARTITIONS, for_batch_jobs)
+        if self.stateful and state_partitions:
+            return _start_with_partitions(self.spark, writer, state_partitions)
+        return writer.start()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
@@ -85,14 +94,16 @@ class StreamJob(ABC):
             self.store(batch, batch_id)
 
 
-def backfill(job: StreamJob, table: DataFrame, month: Column, deliveries: int = 3) -> DataFrame:
-    """Feed a stored table to a job by ``month`` of arrival and return the job's result.
+def backfill(
+    job: StreamJob, inputs: Inputs, name: str, month: Column, deliveries: int = 3
+) -> DataFrame:
+    """Feed the input table ``name`` to a job by ``month`` of arrival and return the job's result.
 
     The job stops after each delivery and restarts from its checkpoint for the next. Its state
     gets as many partitions as the table has splits, and at least one per core.
     """
-    inbox = TableEntry(scratch_folder(job.spark, "inbox"))
-    stream = inbox.read_stream(job.spark, table.schema)
+    table, inbox = inputs[name], TableEntry(scratch_folder(job.spark, "inbox"))
+    stream = Inputs(job.spark, {name: inbox}).stream(name)
     partitions = max(table.rdd.getNumPartitions(), job.spark.sparkContext.defaultParallelism)
     months = months_present(table, month)
     step = max(1, math.ceil(len(months) / deliveries))

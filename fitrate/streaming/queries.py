@@ -20,32 +20,32 @@ def stream_apply_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dealer recommendations after all allocations have arrived."""
     plan = standard_plan(spark, data_dir)
     job = RecommendationStream(plan, scratch_folder(spark, "recommendation-stream"))
-    return backfill(job, plan.inputs["allocations"], F.col(BUSINESS_MONTH))
+    return backfill(job, plan.inputs, "allocations", F.col(BUSINESS_MONTH))
 
 
 def stream_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of dealers who need a fallback, after all allocations have arrived."""
     plan = standard_plan(spark, data_dir)
     job = AuditRegisterStream(plan, scratch_folder(spark, "audit-stream"))
-    return backfill(job, plan.inputs["allocations"], F.col(BUSINESS_MONTH))
+    return backfill(job, plan.inputs, "allocations", F.col(BUSINESS_MONTH))
 
 
 def stream_district_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district groups' rates after all dealer rules have arrived."""
     inputs = Inputs.from_folder(spark, data_dir)
     job = DistrictRateStream(inputs, LITE.threshold, scratch_folder(spark, "district-stream"))
-    return backfill(job, inputs["dealer_rules"], F.col(TARGET_MONTH))
+    return backfill(job, inputs, "dealer_rules", F.col(TARGET_MONTH))
 
 
 def stream_install_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual install rates after all retail reports and their corrections have arrived."""
-    reports = Inputs.from_folder(spark, data_dir)["retail_reports"]
+    inputs = Inputs.from_folder(spark, data_dir)
     job = InstallRateStream(spark, scratch_folder(spark, "install-stream"))
-    return backfill(job, reports, utc_month(F.col("reported_at")))
+    return backfill(job, inputs, "retail_reports", utc_month(F.col("reported_at")))
 
 
 def stream_report_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late and early reports per series and day of sale, after all have arrived."""
-    reports = Inputs.from_folder(spark, data_dir)["retail_reports"]
+    inputs = Inputs.from_folder(spark, data_dir)
     job = ReportDelayStream(spark, scratch_folder(spark, "delay-stream"))
-    return backfill(job, reports, utc_month(F.col("reported_at")))
+    return backfill(job, inputs, "retail_reports", utc_month(F.col("reported_at")))

@@ -5,8 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fitrate import RunPlan, TableEntry
-from fitrate.sources import schemas
+from fitrate import Inputs, RunPlan, TableEntry
 from fitrate.sources.versioned import VersionedTable
 from fitrate.streaming.allocations import AuditRegisterStream, RecommendationStream
 from fitrate.streaming.district_rates import DistrictRateStream
@@ -26,7 +25,7 @@ def feed(spark, tmp_path, monkeypatch):
     def deliver(job, name, first, second):
         inbox = TableEntry(str(tmp_path / "inbox"))
         inbox.write(table(spark, name, first))
-        stream = inbox.read_stream(spark, schemas.INPUT_TABLES[name])
+        stream = Inputs(spark, {name: inbox}).stream(name)
         job.start(stream, state_partitions=2).awaitTermination()
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
         after_first = job.read().collect()
