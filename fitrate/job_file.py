@@ -13,7 +13,7 @@ from fitrate.settings import RunSettings
 from fitrate.sources import schemas
 from fitrate.sources.catalog import configured_catalog
 from fitrate.sources.inputs import Inputs
-from fitrate.sources.literals import literal_table
+from fitrate.sources.small_tables import literal_table
 from fitrate.sources.unit_files import with_unit_files
 
 
@@ -27,7 +27,7 @@ def open_run(spark: SparkSession, job: Mapping[str, Any], run_version: str) -> M
     * ``catalog``: each input table's ``path``, ``format`` and ``options``. Without
       ``rule_routes`` the standard routes apply.
     * ``unit_files`` (optional): the same for inputs that come as one folder per unit.
-    * ``output``: the folder for the results.
+    * ``output``: the folder for the results, and optionally their ``output_format``.
 
     Input paths may contain ``{run_version}``, ``{mode}`` and ``{brand}``.
     """
@@ -42,4 +42,5 @@ def open_run(spark: SparkSession, job: Mapping[str, Any], run_version: str) -> M
         inputs = inputs.replacing(rule_routes=standard_routes(spark))
     if "unit_files" in job:
         inputs = with_unit_files(inputs, configured_catalog(job["unit_files"], **address))
-    return MonthlyRun(inputs, settings, job["output"], run_version)
+    output_format = job.get("output_format", "parquet")
+    return MonthlyRun(inputs, settings, job["output"], run_version, output_format)

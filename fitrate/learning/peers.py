@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitrate.learning.profiles import profile_vectors, typical_rates
-from fitrate.operators.groups import top_per_group, with_running_totals
+from fitrate.operators.large_groups import top_per_group, with_running_totals
 from fitrate.sources import schemas
-from fitrate.sources.literals import literal_table
 from fitrate.sources.scratch import materialize
+from fitrate.sources.small_tables import literal_table
 from fitrate.terms import DEALER, RATE
 
 logger = logging.getLogger(__name__)

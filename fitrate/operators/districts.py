@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitrate.functions.rates import weighted_rate
-from fitrate.operators.groups import medians
 from fitrate.operators.joins import join_on
+from fitrate.operators.large_groups import medians
 from fitrate.sources.scratch import materialize
 from fitrate.terms import (
     ACCESSORY,

@@ -28,8 +28,8 @@ from fitrate.operators.districts import (
     key_at_level,
     pool_keys,
 )
-from fitrate.operators.groups import split_crowded
 from fitrate.operators.joins import join_on
+from fitrate.operators.large_groups import split_crowded
 from fitrate.operators.screening import is_pooled, rules_to_pool, sales_problem, screen_rules
 from fitrate.settings import require_one_of
 from fitrate.sources.scratch import materialize

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fitrate.operators.joins import join_on
 from fitrate.settings import require_one_of
 from fitrate.sources import schemas
-from fitrate.sources.literals import literal_table
+from fitrate.sources.small_tables import literal_table
 from fitrate.terms import (
     ADJUSTMENTS,
     BUSINESS_MONTH,

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitrate.operators.groups import collect_bounded
+from fitrate.sources.small_tables import collect_bounded
 from fitrate.terms import GRAINS, MODEL, SEGMENT, SERIES, SERIES_GRAIN, TARGET_MONTH, UNIT
 
 Unit = tuple[str, int]

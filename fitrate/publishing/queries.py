@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitrate.operators.best_rates import RATE_COLUMNS
-from fitrate.operators.groups import months_present
 from fitrate.presets import standard_plan
 from fitrate.publishing.history import RateHistory
 from fitrate.publishing.rate_sheets import SHEET_INPUT, publish_rate_sheets
 from fitrate.sources.scratch import scratch_folder
+from fitrate.sources.small_tables import months_present
 from fitrate.terms import TARGET_MONTH
 
 

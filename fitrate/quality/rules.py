@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fitrate.functions.totals import total_if
 from fitrate.operators.best_rates import best_rates
 from fitrate.operators.districts import POOL_HASH, WIDEST_POOL, gather_pools
-from fitrate.operators.groups import medians, split_crowded
 from fitrate.operators.joins import join_on
+from fitrate.operators.large_groups import medians, split_crowded
 from fitrate.operators.lookups import attach_geography, has_district
 from fitrate.sources.scratch import materialize
 from fitrate.terms import (

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fitrate.functions.rates import stable_round
 from fitrate.operators.best_rates import best_rates
-from fitrate.operators.groups import top_per_group
 from fitrate.operators.joins import join_on
+from fitrate.operators.large_groups import top_per_group
 from fitrate.retail.vehicles import equipped_vehicles, fitting_profiles
 from fitrate.terms import (
     ACCESSORY,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fitrate.functions.classes import translate
 from fitrate.functions.rates import stable_round
 from fitrate.operators.best_rates import RATE_COLUMNS, best_rates
-from fitrate.operators.groups import top_per_group
+from fitrate.operators.large_groups import top_per_group
 from fitrate.sources.scratch import materialize
 from fitrate.terms import ACCESSORY, DEALER, DISTRICT, RATE, TARGET_MONTH, WEIGHT
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitrate.operators.districts import DISTRICT_GROUP, WIDEST_POOL, key_at_level
-from fitrate.operators.groups import top_per_group
+from fitrate.operators.large_groups import top_per_group
 from fitrate.sources.scratch import materialize
 from fitrate.terms import (
     ACCESSORY,

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitrate.functions.months import in_utc_month, utc_month
-from fitrate.operators.groups import months_present
 from fitrate.retail import rule_building
 from fitrate.retail.bundles import frequent_bundles
 from fitrate.retail.history import months_after_sales, sales_history
@@ -15,6 +14,7 @@ from fitrate.retail.vehicles import VehicleTable, equipped_vehicles, standing_re
 from fitrate.sources import schemas
 from fitrate.sources.inputs import Inputs
 from fitrate.sources.scratch import materialize, scratch_folder
+from fitrate.sources.small_tables import months_present
 from fitrate.sources.versioned import VersionedTable
 from fitrate.terms import DEALER, MODEL, QUARTILE, SEGMENT, SERIES, UNIT
 

@@ -21,14 +21,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def literal(path: str) -> str:
+def escape_wildcards(path: str) -> str:
     """Keep readers from taking characters of ``path`` for wildcards."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a wildcard ``pattern``."""
-    filesystem, location = resolve(spark, f"{literal(folder)}/{pattern}")
+    filesystem, location = resolve(spark, f"{escape_wildcards(folder)}/{pattern}")
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 

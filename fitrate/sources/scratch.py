@@ -17,7 +17,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitrate.sources.filesystem import literal, resolve
+from fitrate.sources.filesystem import escape_wildcards, resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -68,4 +68,4 @@ def materialize(rows: DataFrame, name: str, spark: SparkSession | None = None) -
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, name)}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal(path))
+    return spark.read.schema(rows.schema).parquet(escape_wildcards(path))

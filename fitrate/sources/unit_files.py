@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitrate.operators.groups import collect_bounded
 from fitrate.operators.units import MAX_UNITS, is_among, run_units
 from fitrate.session import side_by_side
 from fitrate.sources import schemas
 from fitrate.sources.catalog import Catalog, TableEntry, restore_empty_series
 from fitrate.sources.filesystem import exists
 from fitrate.sources.inputs import Inputs
-from fitrate.sources.literals import literal_table
+from fitrate.sources.small_tables import collect_bounded, literal_table
 from fitrate.terms import MODEL, QUARTILE, SEGMENT, SERIES, SERIES_GRAIN, UNIT, UNRANKED
 
 # The catalog entry of each rule table, by the input it is part of and its quartile.

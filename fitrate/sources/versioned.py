@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitrate.operators.groups import top_per_group
+from fitrate.operators.large_groups import top_per_group
 from fitrate.sources.catalog import TableEntry, restore_empty_series
-from fitrate.sources.filesystem import find, literal
-from fitrate.sources.literals import literal_table
+from fitrate.sources.filesystem import escape_wildcards, find
+from fitrate.sources.small_tables import literal_table
 from fitrate.terms import SERIES
 
 VERSION = "_version"
@@ -97,7 +97,7 @@ class VersionedTable:
     def read_versions(self, versions: Sequence[Version]) -> DataFrame:
         """All rows of the given versions, superseded ones too, with their ``_version``."""
         parts = [
-            TableEntry(literal(version.path), self.format)
+            TableEntry(escape_wildcards(version.path), self.format)
             .read(self.spark, self.schema)
             .select(*self.schema.names, F.lit(version.number).alias(VERSION))
             for version in versions

@@ -10,10 +10,10 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fitrate.operators.groups import months_present
 from fitrate.sources.catalog import TableEntry
 from fitrate.sources.inputs import Inputs
 from fitrate.sources.scratch import materialize, scratch_folder, scratch_scope
+from fitrate.sources.small_tables import months_present
 from fitrate.sources.versioned import VersionedTable
 
 _PARTITIONS = "spark.sql.shuffle.partitions"

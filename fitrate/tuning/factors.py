@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fitrate.functions.rates import adjust_rate, boost_rate
 from fitrate.functions.totals import total_if
-from fitrate.operators.groups import with_running_totals
+from fitrate.operators.large_groups import with_running_totals
 from fitrate.operators.lookups import attach_sales_weight
 from fitrate.terms import CORRELATION, QUARTILE, RATE, SEGMENT, UNIT, WEIGHT
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fitrate import Inputs, RunSettings
 from fitrate.operators.routing import standard_routes
 from fitrate.sources import schemas
-from fitrate.sources.literals import literal_table
+from fitrate.sources.small_tables import literal_table
 from fitrate.terms import GRAINS, WHOLE_DISTRICT_LEVEL
 
 MONTH = 202201

@@ -7,9 +7,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from fitrate.operators import groups
-from fitrate.sources.literals import literal_table
+from fitrate.operators import large_groups
 from fitrate.sources.schemas import DOUBLE, LONG, schema
+from fitrate.sources.small_tables import collect_bounded, literal_table
 from tests.builders import bag, rows_of
 
 DRAW = random.Random(3)
@@ -31,7 +31,7 @@ def test_running_totals_continue_across_ranges(rows):
     for key in KEYS:
         ids = [number for owner, number, _ in VALUES if owner == key]
         expected += [(number, upto, sum(ids)) for number, upto in zip(ids, accumulate(ids))]
-    totals = groups.with_running_totals(rows, ["key"], ["id"], {"ids": F.col("id")})
+    totals = large_groups.with_running_totals(rows, ["key"], ["id"], {"ids": F.col("id")})
     assert rows_of(totals, "id running_ids total_ids") == bag(*expected)
 
 
@@ -42,17 +42,17 @@ def test_medians_count_copies_and_ignore_missing_values(rows):
         values = [value for number, value in known for _ in range(1 + int(value * 9))]
         expected.append((key, statistics.median(values), len(values)))
     copies = 1 + F.floor(F.col("value") * 9)
-    assert rows_of(groups.medians(rows, ["key"], "value", copies)) == bag(*expected)
+    assert rows_of(large_groups.medians(rows, ["key"], "value", copies)) == bag(*expected)
 
 
 def test_only_groups_over_the_limit_are_crowded(rows, configure):
-    assert groups.split_crowded(rows, ["key"])[1] is None
-    configure(groups.CROWDED_ROWS_SETTING, 1)
-    small, crowded = groups.split_crowded(rows, ["key"])
+    assert large_groups.split_crowded(rows, ["key"])[1] is None
+    configure(large_groups.CROWDED_ROWS_SETTING, 1)
+    small, crowded = large_groups.split_crowded(rows, ["key"])
     assert rows_of(small) == bag(VALUES[-1])
     assert rows_of(crowded) == bag(*VALUES[:-1])
 
 
 def test_a_list_beyond_its_bound_is_an_error_and_not_cut_short(rows):
     with pytest.raises(ValueError, match="at most 900 values"):
-        groups.collect_bounded(rows, 900, "values")
+        collect_bounded(rows, 900, "values")

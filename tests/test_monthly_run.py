@@ -6,6 +6,7 @@ import shutil
 import pytest
 
 from fitrate import MonthlyRun, TableEntry, cli
+from fitrate.job_file import open_run
 from fitrate.sources import schemas
 from fitrate.sources.unit_files import write_unit_files
 from fitrate.sources.versioned import VersionedTable
@@ -152,12 +153,16 @@ def test_a_job_file_runs_with_its_own_segment_column_and_files_by_unit(spark, tm
         "catalog": {name: {"path": f"{tmp_path}/{{run_version}}/{name}"} for name in whole},
         "unit_files": {"allocations": {"path": f"{tmp_path}/{{mode}}", "format": "csv"}},
         "output": f"{tmp_path}/output",
+        "output_format": "csv",
     }
     (tmp_path / "job.json").write_text(json.dumps(job))
     assert cli.main(["run", str(tmp_path / "job.json"), "--run-version", "v7"]) == 1
     assert capsys.readouterr().out == "1 failed, 1 written\n"
-    written = spark.read.parquet(f"{tmp_path}/output/recommendations")
-    assert rows_of(written, "run_version series cluster rate") == bag(("v7", "exact", 4, 0.1))
+    files = spark.read.csv(f"{tmp_path}/output/recommendations", header=True)
+    assert rows_of(files, "run_version series cluster rate") == bag(("v7", "exact", "4", "0.1"))
+    store = open_run(spark, job, "v7").store
+    assert rows_of(store.recommendations(), "model cluster rate") == bag((None, 4, 0.1))
+    assert store.audit_log.read().isEmpty()
 
 
 def test_the_command_line_lists_and_stores_queries(spark, data_dir, tmp_path, capsys):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitrate import Inputs
-from fitrate.operators.groups import top_per_group
+from fitrate.operators.large_groups import top_per_group
 from fitrate.operators.lookups import attach_geography, attach_sales_weight
 from fitrate.operators.rollup import roll_up, roll_up_scenarios
 from fitrate.presets import standard_plan

@@ -12,8 +12,8 @@ from fitrate.reports import queries
 from fitrate.reports.demand import ration_supply
 from fitrate.reports.estimates import dealer_reach, reach_sketches
 from fitrate.reports.tiers import stratified_sample
-from fitrate.sources.literals import literal_table
 from fitrate.sources.schemas import DOUBLE, INT, LONG, TEXT, schema
+from fitrate.sources.small_tables import literal_table
 from fitrate.sources.sql import DEALER_RULES
 from fitrate.terms import DEALER, RATE
 from tests.builders import MONTH, bag, row, rows_of, table
