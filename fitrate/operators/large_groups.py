@@ -15,22 +15,23 @@ DEFAULT_CROWDED_ROWS = 200_000
 
 
 def split_crowded(
-    rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split rows into those of groups that fit one task and those of crowded groups.
 
     The second part is ``None`` if no group is crowded. Groups are counted at once. If ``rows``
-    are costly to compute, pass the same keys in a cheaper table as ``sized_by``; the crowded
-    part, which takes several passes, is then written down.
+    are costly to compute, pass ``sizes``: any table whose ``count`` adds up to each group's
+    rows. The crowded part, which takes several passes, is then written down.
     """
     limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
-    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
-    crowded = materialize(sizes.where(F.col("count") > limit).select(*keys), "crowded")
+    counts = rows.withColumn("count", F.lit(1)) if sizes is None else sizes
+    totals = counts.groupBy(*keys).agg(F.sum("count").alias("count"))
+    crowded = materialize(totals.where(F.col("count") > limit).select(*keys), "crowded")
     if crowded.isEmpty():
         return rows, None
     small = join_on(rows, crowded, keys, "left_anti", null_safe=keys)
     large = join_on(rows, crowded, keys, "left_semi", null_safe=keys)
-    return small, large if sized_by is None else materialize(large, "crowded-rows")
+    return small, large if sizes is None else materialize(large, "crowded-rows")
 
 
 def with_running_totals(

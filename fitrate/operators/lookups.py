@@ -56,6 +56,11 @@ def attach_lookups(rows: DataFrame, sales_history: DataFrame, geography: DataFra
     return attach_sales_weight(attach_geography(rows, geography), sales_history)
 
 
+def district_sizes(rows: DataFrame, geography: DataFrame) -> DataFrame:
+    """Each dealer's ``count`` of rows beside its district; only the counts are joined."""
+    return attach_geography(rows.groupBy(DEALER).count(), geography)
+
+
 def geography_problem() -> Column:
     """What is wrong with an attached geography; null if it is usable."""
     return (

@@ -56,7 +56,7 @@ _OUTCOME = ("pooled_rate", "pooled_sales", "pooled_level")
 
 
 def roll_up(
-    rules: DataFrame, threshold: float, level: str | Column, sized_by: DataFrame | None = None
+    rules: DataFrame, threshold: float, level: str | Column, sizes: DataFrame | None = None
 ) -> DataFrame:
     """Roll up rules that have sales and geography attached; every rule comes back once.
 
@@ -64,23 +64,23 @@ def roll_up(
     rate as ``dealer_rate``, and a ``quarantine_reason`` that is null for sound rules.
 
     Args:
-        rules: Dealer-level rules. They are read twice, first to size the districts.
+        rules: Dealer-level rules. Without ``sizes`` they are read twice, first to count them.
         threshold: The rate that a dealer or group must reach to escape further pooling.
         level: The coarsest level to pool at; a column if it differs between units.
-        sized_by: The same rows with their district, if those are cheaper to count.
+        sizes: The ``count`` of the rules by district, if that can be had more cheaply.
     """
-    return _roll_up(rules, _scenario(threshold, level), sized_by).drop(*_SCENARIO)
+    return _roll_up(rules, _scenario(threshold, level), sizes).drop(*_SCENARIO)
 
 
 def roll_up_scenarios(
-    rules: DataFrame, scenarios: Sequence[tuple[float, str]], sized_by: DataFrame | None = None
+    rules: DataFrame, scenarios: Sequence[tuple[float, str]], sizes: DataFrame | None = None
 ) -> DataFrame:
     """Roll rules up once per ``(threshold, coarsest_level)``, which the result has as columns.
 
     Rules are copied for the scenarios after the shuffle, so they cross the network once.
     """
     each = (F.struct(*_scenario(*scenario)) for scenario in dict.fromkeys(scenarios))
-    return _roll_up(rules, [F.inline(F.array(*each))], sized_by)
+    return _roll_up(rules, [F.inline(F.array(*each))], sizes)
 
 
 def tag_dealer_level(rules: DataFrame) -> DataFrame:
@@ -110,11 +110,11 @@ def _scenario(threshold: float, level: str | Column) -> list[Column]:
     return [F.lit(float(threshold)).alias(THRESHOLD), F.lit(level).alias(COARSEST_LEVEL)]
 
 
-def _roll_up(rules: DataFrame, scenario: Sequence[Column], sized_by: DataFrame | None) -> DataFrame:
+def _roll_up(rules: DataFrame, scenario: Sequence[Column], sizes: DataFrame | None) -> DataFrame:
     def screened(part: DataFrame) -> DataFrame:
         return screen_rules(part.select("*", *scenario), F.col(THRESHOLD), F.col(COARSEST_LEVEL))
 
-    small, crowded = split_crowded(rules, DISTRICT, sized_by)
+    small, crowded = split_crowded(rules, DISTRICT, sizes)
     pooled = _pool_in_place(screened(gather_pools(small))).drop(POOL_HASH)
     if crowded is not None:
         pooled = pooled.unionByName(_pool_condensed(screened(crowded)))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitrate.operators.districts import DISTRICT_GROUP, group_rates
-from fitrate.operators.lookups import attach_geography, attach_lookups, attach_sales_weight
+from fitrate.operators.lookups import attach_lookups, attach_sales_weight, district_sizes
 from fitrate.operators.rollup import finish_at_dealer_level, roll_up
 from fitrate.operators.screening import rules_to_pool, screen_rules
 from fitrate.settings import require_one_of
@@ -103,8 +103,9 @@ def roll_up_rules(
     if level == DEALER_LEVEL:
         result = finish_at_dealer_level(attach_sales_weight(rules, sales))
     else:
-        placed = attach_geography(rules, inputs["dealer_geography"])
-        result = roll_up(attach_sales_weight(placed, sales), threshold, level, sized_by=placed)
+        geography = inputs["dealer_geography"]
+        located = attach_lookups(rules, sales, geography)
+        result = roll_up(located, threshold, level, district_sizes(rules, geography))
     stored = _store_parts(rules, result, F.lit("rules"), output_dir)
     return RolledUpRules(_part(stored, "rules"), _part(stored, "quarantined"))
 

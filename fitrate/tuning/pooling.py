@@ -44,13 +44,13 @@ SETTING_NAMES = {
 
 
 def sweep_thresholds(
-    rules: DataFrame, thresholds: Sequence[float], level: str, sized_by: DataFrame | None = None
+    rules: DataFrame, thresholds: Sequence[float], level: str, sizes: DataFrame | None = None
 ) -> DataFrame:
     """Per threshold and series, how many rules and sales end at each level, at what mean rate.
 
-    ``rules`` and ``sized_by`` are as for the roll-up. Scenarios are numbered from 1.
+    ``rules`` and ``sizes`` are as for the roll-up. Scenarios are numbered from 1.
     """
-    rolled = roll_up_scenarios(rules, [(threshold, level) for threshold in thresholds], sized_by)
+    rolled = roll_up_scenarios(rules, [(threshold, level) for threshold in thresholds], sizes)
     totals = (
         accepted(rolled)
         .groupBy(THRESHOLD, SERIES, LEVEL)
