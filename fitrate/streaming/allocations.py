@@ -14,7 +14,7 @@ from fitrate.plans.recommend import RunPlan
 from fitrate.sources import schemas
 from fitrate.sources.scratch import materialize
 from fitrate.sources.versioned import VersionedTable
-from fitrate.streaming.job import StreamJob, add_once
+from fitrate.streaming.job import StreamJob, add_once, first_sightings
 from fitrate.terms import (
     BUSINESS_MONTH,
     CELL,
@@ -74,7 +74,7 @@ class RecommendationStream(_AllocationJob):
             NEW_PRODUCT: F.when(~own, F.col(NEW_PRODUCT)),
         }
         rows = self._routed(stream).withColumn("month_only", facts)
-        return rows.withColumns(relevant).dropDuplicates()
+        return first_sightings(rows.withColumns(relevant))
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         first_month = F.min(BUSINESS_MONTH).alias("first_month")

@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fitrate.sources.catalog import TableEntry
@@ -33,6 +34,17 @@ def _start_with_partitions(
             spark.conf.set(_PARTITIONS, for_batch_jobs)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Let each distinct row through once, in the batch in which it first arrives.
+
+    ``dropDuplicates`` would send all copies of a row to one task, while an aggregation merges
+    them before the shuffle. In a stream, the current time is the batch's, also when it is rerun.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    only_in_this_batch = (F.min("batch_time") == F.max("batch_time")).alias("unseen")
+    return stamped.groupBy(*stream.columns).agg(only_in_this_batch).where("unseen").drop("unseen")
+
+
 def add_once(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
     """Add a batch's rows unless they are there. Spark repeats a batch that a stop interrupted."""
     if not table.has_batch(batch_id):
@@ -43,7 +55,7 @@ def add_once(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
 class StreamJob(ABC):
     """Keeps the tables under ``root`` current. No row is too late, so there is no watermark."""
 
-    # Whether ``changes`` keeps state in Spark, as a deduplication or an aggregation does.
+    # Whether ``changes`` keeps state in Spark, as an aggregation does.
     stateful: ClassVar[bool]
 
     def __init__(self, spark: SparkSession, root: str) -> None:

@@ -11,7 +11,7 @@ from fitrate.retail.vehicles import VehicleTable, explode_codes
 from fitrate.sources import schemas
 from fitrate.sources.scratch import materialize
 from fitrate.sources.versioned import VersionedTable
-from fitrate.streaming.job import StreamJob, add_once
+from fitrate.streaming.job import StreamJob, add_once, first_sightings
 from fitrate.terms import ACCESSORY, BUSINESS_MONTH, MODEL, SERIES
 
 _PRODUCT_MONTH = (SERIES, MODEL, BUSINESS_MONTH)
@@ -78,7 +78,7 @@ class InstallRateStream(StreamJob):
 class ReportDelayStream(StreamJob):
     """Keeps, per series and day of sale, how many reports came late or before the sale.
 
-    Spark's state holds every report id seen, since a copy may follow at any distance.
+    Spark's state holds every report seen, since a copy may follow at any distance.
     """
 
     stateful = True
@@ -89,27 +89,29 @@ class ReportDelayStream(StreamJob):
         self._days = VersionedTable(spark, f"{root}/days", REPORT_DELAYS, (SERIES, "sale_date"))
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        delay = F.col("delay")
         delays = stream.select(
             "report_id",
             SERIES,
             utc_date(F.col("sold_at")).alias("sale_date"),
             (F.unix_micros("reported_at") - F.unix_micros("sold_at")).alias("delay"),
         )
-        late = delay > self.late_after_hours * 3600 * MICROS_PER_SECOND
-        return (
-            delays.dropDuplicates(["report_id"])
-            .groupBy(*self._days.key)
-            .agg(
-                F.count("*").alias("reports"),
-                F.count_if(late).alias("late_reports"),
-                F.count_if(delay < 0).alias("early_reports"),
-                floor_divide(F.max(delay), MICROS_PER_SECOND).alias("max_delay_seconds"),
-            )
-        )
+        return first_sightings(delays)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        add_once(self._days, changes, batch_id)
+        day, delay = self._days.key, F.col("delay")
+        counted = {
+            "reports": F.lit(True),
+            "late_reports": delay > self.late_after_hours * 3600 * MICROS_PER_SECOND,
+            "early_reports": delay < 0,
+        }
+        arrived = changes.groupBy(*day).agg(
+            *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+            floor_divide(F.max(delay), MICROS_PER_SECOND).alias("max_delay_seconds"),
+        )
+        before = join_on(self._days.read(), arrived, day, "left_semi", null_safe=day)
+        totals = [*(F.sum(name) for name in counted), F.max("max_delay_seconds")]
+        updated = before.unionByName(arrived).groupBy(*day).agg(*totals)
+        add_once(self._days, updated.toDF(*arrived.columns), batch_id)
 
     def read(self) -> DataFrame:
         return self._days.read()

@@ -112,9 +112,24 @@ def test_a_report_counts_once_towards_its_days_delays(spark, tmp_path, feed):
         return report(report_id, 1, "", reported_at=NOON + timedelta(**delay))
 
     first = [delayed(1, microseconds=-1), report(2, 1, "", sold_at=None)]
-    second = [*first, delayed(3, hours=48), delayed(4, hours=48, microseconds=1)]
+    second = [*first, delayed(3, hours=48), *[delayed(4, hours=48, microseconds=1)] * 2]
     job = ReportDelayStream(spark, str(tmp_path / "job"))
     before, after = feed(job, "retail_reports", first, second)
     undated, day = ("A", None, 1, 0, 0, None), date(2022, 1, 10)
     assert rows_of(before) == bag(undated, ("A", day, 1, 0, 1, -1))
     assert rows_of(after) == bag(undated, ("A", day, 3, 1, 1, 48 * 3600))
+
+
+def test_a_job_that_keeps_running_also_drops_repeats_of_earlier_batches(spark, tmp_path):
+    inbox = TableEntry(str(tmp_path / "inbox"))
+    inbox.write(table(spark, "retail_reports", [report(1, 1, "")]))
+    job = ReportDelayStream(spark, str(tmp_path / "job"))
+    stream = Inputs(spark, {"retail_reports": inbox}).stream("retail_reports")
+    query = job.start(stream, every="100 milliseconds", state_partitions=2)
+    try:
+        query.processAllAvailable()
+        inbox.write(table(spark, "retail_reports", [report(n, n, "") for n in (1, 2)]), append=True)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.read(), "reports") == bag((2,))
