@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -36,16 +36,28 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """Make a new, empty folder that lasts until the application or the enclosing scope ends."""
+def _new_folder(spark: SparkSession, name: str) -> str:
     path = f"{shared_folder(spark)}/fitrate-{name}-{uuid.uuid4().hex}"
     filesystem, location = resolve(spark, path)
     filesystem.mkdirs(location)
+    return path
+
+
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """Make a new, empty folder that lasts until the application ends, whatever the scope."""
+    path = _new_folder(spark, name)
+    filesystem, location = resolve(spark, path)
+    filesystem.deleteOnExit(location)
+    return path
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """Make a new, empty folder that lasts until the application or the enclosing scope ends."""
     made = _made_in_scope.get()
     if made is None:
-        filesystem.deleteOnExit(location)
-    else:
-        made.append(path)
+        return lasting_folder(spark, name)
+    path = _new_folder(spark, name)
+    made.append(path)
     return path
 
 
@@ -63,9 +75,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.delete(location, True)
 
 
+def _stored(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_wildcards(path))
+
+
 def materialize(rows: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now and return them without their lineage, in ``spark`` if given."""
     spark = spark or rows.sparkSession
+    return _stored(rows, f"{scratch_folder(spark, name)}/rows", spark)
+
+
+def materialize_only_result(
+    spark: SparkSession, compute: Callable[[], DataFrame], name: str
+) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the scratch tables it made on the way."""
     path = f"{scratch_folder(spark, name)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_wildcards(path))
+    with scratch_scope(spark):
+        return _stored(compute(), path, spark)
