@@ -185,7 +185,8 @@ def samples_from_corpus(
     """Labelled samples for a corpus that has none, from at most ``max_documents`` documents.
 
     Identifiers are a document's own words, joined in the usual naming styles, so that the model
-    knows the corpus's languages. Secrets are seeded random strings in the usual key alphabets.
+    knows the corpus's languages; a few are fillers such as ``xxxxxx``. Secrets are seeded random
+    strings in the usual key alphabets.
     """
 
     def draw(batch: pa.RecordBatch) -> Columns:
@@ -204,6 +205,8 @@ def samples_from_corpus(
 
 
 def _identifier(words: Sequence[str], dice: random.Random) -> str:
+    if dice.random() < 0.05:
+        return dice.choice(_SYMBOLS[1:]) * dice.randint(4, 12)
     separator, case = dice.choice(_NAMING_STYLES)
     parts = [case(word) for word in dice.choices(words, k=dice.randint(2, 5))]
     if dice.random() < 0.2:
