@@ -3,8 +3,8 @@
 A vector is represented by its nearest pivots, in order. Each pivot has an inverted file of the
 vectors that list it, with its place in their lists. A query reads the files of its own nearest
 pivots to get its Spearman footrule distance to every vector, and exact distances are computed
-in that order, round after round, until a whole round improves nothing. So there is no fixed
-number of candidates: a dense cluster simply takes more rounds.
+in that order. Each round doubles the rows reranked, until a whole round improves nothing. So
+there is no fixed number of candidates: a dense cluster simply takes more rounds.
 """
 
 from __future__ import annotations
@@ -42,31 +42,32 @@ class PermutationIndex:
     prefix: int
     shards: DataFrame
 
-    def search(self, queries: DataFrame, k: int = 10, round_share: float = 0.05) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, first_share: float = 0.02) -> DataFrame:
         """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         The score is the exact Euclidean distance. Ties go to the smaller id, and rows with the
-        query's own id are left out. Each round reranks ``round_share`` of a shard, so 1 makes the
-        search exact. Queries that could not be indexed get no rows; those with one id share a list.
+        query's own id are left out. The first round reranks ``first_share`` of a shard, so 1 makes
+        the search exact. Queries that could not be indexed get no rows; those with one id share a
+        list.
         """
         pivots, prefix = self.pivots, self.prefix
 
         def search_shard(shard: Arrays, ids: np.ndarray, block: np.ndarray) -> Iterator[Hits]:
             vectors = widened(shard["vectors"], block.shape[1])
             block = widened(block, vectors.shape[1])
-            per_round = max(math.ceil(round_share * len(vectors)), _FEWEST_RERANKED_PER_RESULT * k)
+            at_first = max(math.ceil(first_share * len(vectors)), _FEWEST_RERANKED_PER_RESULT * k)
             for own, query, nearest in zip(ids, block, nearest_pivots(block, pivots, prefix)):
                 order = np.argsort(footrule_distances(shard, nearest), kind="stable")
                 others = order[shard["ids"][order] != own]
-                yield _rerank(query, shard["ids"], vectors, others, per_round, k)
+                yield _rerank(query, shard["ids"], vectors, others, at_first, k)
 
         usable = _nonzero_vectors(queries)
         return search_shards(self.shards, usable, search_shard, k, "double", F.asc("score"))
 
-    def recall(self, queries: DataFrame, k: int = 10, round_share: float = 0.05) -> float:
+    def recall(self, queries: DataFrame, k: int = 10, first_share: float = 0.02) -> float:
         """The share of the queries' true ``k`` nearest rows that ``search`` finds."""
-        found = self.search(queries, k, round_share).select("query_id", "vec_id", "rank")
-        true = self.search(queries, k, round_share=1.0).select("query_id", "vec_id")
+        found = self.search(queries, k, first_share).select("query_id", "vec_id", "rank")
+        true = self.search(queries, k, first_share=1.0).select("query_id", "vec_id")
         hit = F.col("rank").isNotNull().cast("int")
         share = true.join(found, ["query_id", "vec_id"], "left").agg(F.avg(hit)).first()[0]
         return 1.0 if share is None else share
@@ -79,7 +80,9 @@ def build_permutation_index(
     seed: int = 0,
     components_per_shard: int = COMPONENTS_PER_SHARD,
 ) -> PermutationIndex:
-    """Index every row's ``vec_id`` and ``embedding``; only the ``pivots`` are a sample.
+    """Index every row's ``vec_id`` and ``embedding``.
+
+    The ``pivots`` are the most scattered rows of a seeded sample of twice as many.
 
     Rows with a null id, and vectors that are null, zero or hold a null, NaN or infinity, take no
     part. A repeated row counts once, and a shorter vector is filled up with zeros.
@@ -87,8 +90,8 @@ def build_permutation_index(
     if not 0 < prefix <= pivots:
         raise ValueError("prefix must be between 1 and the number of pivots")
     usable = _nonzero_vectors(vectors)
-    sample = bounded_sample(usable, pivots, F.struct("vec_id", "embedding"), seed)
-    points = np.unique(as_matrix(sample.toArrow()["embedding"]), axis=0)
+    sample = bounded_sample(usable, 2 * pivots, F.struct("vec_id", "embedding"), seed)
+    points = _most_scattered(as_matrix(sample.toArrow()["embedding"]), pivots)
     length = min(prefix, len(points))
 
     def index(matrix: np.ndarray) -> Arrays:
@@ -138,12 +141,24 @@ def footrule_distances(files: Arrays, nearest: np.ndarray) -> np.ndarray:
     return (prefix * (prefix + 1) - 2 * closer).astype(np.min_scalar_type(prefix * (prefix + 1)))
 
 
+def _most_scattered(points: np.ndarray, count: int) -> np.ndarray:
+    """Take in turn the point farthest from those taken, so that no cluster hoards the pivots."""
+    points = np.unique(points, axis=0)
+    gaps, taken = np.full(len(points), np.inf), []
+    for _ in range(min(count, len(points))):
+        taken.append(gaps.argmax())
+        gaps = np.minimum(gaps, np.square(points - points[taken[-1]]).sum(axis=1))
+    return points[taken]
+
+
 def _rerank(
     query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, order: np.ndarray, step: int, k: int
 ) -> Hits:
     best_ids, best_distances = ids[:0], np.empty(0)
-    for start in range(0, len(order), step):
-        rows = order[start : start + step]
+    done = 0
+    while done < len(order):
+        rows = order[done : max(2 * done, step)]
+        done += len(rows)
         distances = np.sqrt(np.square(vectors[rows] - query).sum(axis=1))
         if len(best_ids) == k and distances.min() > best_distances[-1]:
             break
