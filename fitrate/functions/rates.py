@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Pooled rates have 14 decimals, which are summed as two whole numbers of 7 digits each.
+_HALF_SCALE = 1e7
+_SCALE = _HALF_SCALE**2
+
 
 def nan_to_null(value: Column) -> Column:
     """Treat NaN as missing. Spark would otherwise rank it above every number."""
@@ -37,12 +41,29 @@ def safe_rate(accessories: Column, vehicles: Column) -> Column:
     return F.coalesce(F.try_divide(accessories, vehicles), F.lit(0.0))
 
 
-def weighted_rate(installs: Column, weight: Column, median: Column) -> Column:
+def pooled_precision(rate: Column) -> Column:
+    """A rate or threshold rounded to the 14 decimals that pooled rates have."""
+    return F.rint(rate * _SCALE) / _SCALE
+
+
+def install_parts(rate: Column, weight: Column) -> tuple[Column, Column]:
+    """Rate times weight as a coarse and a fine whole number, to be summed over a group.
+
+    Whole numbers add up exactly, so neither row order nor partitioning can move a group's rate
+    across a threshold. That holds until one group has sold 900 million vehicles.
+    """
+    scaled = F.rint(rate * _SCALE)
+    coarse = F.rint(scaled / _HALF_SCALE)
+    return coarse * weight, F.nanvl(scaled - coarse * _HALF_SCALE, F.lit(0.0)) * weight
+
+
+def weighted_rate(coarse: Column, fine: Column, weight: Column, median: Column) -> Column:
     """A group's rate from its totals: the weighted mean, or ``median`` if it sold nothing.
 
-    ``installs`` is the sum of rate times weight, so a missing rate counts as 0.
+    ``coarse`` and ``fine`` are the sums of :func:`install_parts`, so a missing rate counts as 0.
     """
-    return F.when(weight == 0, median).otherwise(safe_rate(installs, weight))
+    mean = F.rint(safe_rate(coarse * _HALF_SCALE + fine, weight)) / _SCALE
+    return F.when(weight == 0, pooled_precision(median)).otherwise(mean)
 
 
 def rate_percent(rate: Column) -> Column:

@@ -81,6 +81,19 @@ def fan_out_shared_rates(members: DataFrame, cell_rates: DataFrame) -> DataFrame
     return join_on(members, cell_rates.select(*CELL, ACCESSORY, RATE, *PROVENANCE), CELL)
 
 
+def count_recommendations(
+    members: DataFrame, cell_rates: DataFrame, own: DataFrame, *alike: Column
+) -> DataFrame:
+    """Recommendations that each stand for ``count`` of their dealer's, without fanning out.
+
+    One of a cell's shared rates stands for all that agree with it in ``alike``.
+    """
+    stand_ins = [F.max(name).alias(name) for name in (ACCESSORY, RATE)]
+    kinds = cell_rates.groupBy(*CELL, *alike).agg(*stand_ins, F.count("*").alias("count"))
+    shared = join_on(members, kinds.select(*CELL, ACCESSORY, RATE, "count"), CELL)
+    return shared.unionByName(own.withColumn("count", F.lit(1)), allowMissingColumns=True)
+
+
 def assign_dealer_rules(
     members: DataFrame, cells: DataFrame, dealer_rules: DataFrame, settings: RunSettings
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitrate.functions.rates import weighted_rate
+from fitrate.functions.rates import install_parts, pooled_precision, weighted_rate
 from fitrate.operators.joins import join_on
 from fitrate.operators.large_groups import medians
 from fitrate.sources.scratch import materialize
@@ -28,12 +28,15 @@ from fitrate.terms import (
     SEGMENT,
     SEGMENT_CORRELATION_LEVEL,
     SEGMENT_LEVEL,
+    UNIT,
     WEIGHT,
 )
 
 WIDEST_POOL = (*PRODUCT, *DISTRICT, ACCESSORY)
 DISTRICT_GROUP = (*WIDEST_POOL, SEGMENT, CORRELATION_SIDE, QUARTILE)
-POOL_HASH = "_pool_hash"
+POOL_HASH, _TASK = GATHERED_BY = ("_pool_hash", "_task")
+# If rules have this column, each unit's pools are dealt to only so many tasks.
+TASKS_PER_UNIT = "_tasks_per_unit"
 
 # The pooled levels at which each column still tells rates apart.
 _SEPARATED_AT = {
@@ -54,11 +57,15 @@ def key_at_level(name: str, level: Column) -> Column:
 
 
 def gather_pools(rules: DataFrame) -> DataFrame:
-    """Bring each pool's rules together, for windows whose keys start with ``POOL_HASH``.
+    """Bring each pool's rules together, for windows whose keys start with ``GATHERED_BY``.
 
     Sorting on the hash first spares most comparisons of the long key.
     """
-    return rules.withColumn(POOL_HASH, F.xxhash64(*WIDEST_POOL)).repartition(POOL_HASH)
+    task = F.col(POOL_HASH)
+    if TASKS_PER_UNIT in rules.columns:
+        task = F.xxhash64(*UNIT, F.pmod(POOL_HASH, TASKS_PER_UNIT))
+    hashed = rules.withColumn(POOL_HASH, F.xxhash64(*WIDEST_POOL)).withColumn(_TASK, task)
+    return hashed.repartition(_TASK)
 
 
 def group_rates(
@@ -71,10 +78,12 @@ def group_rates(
     """
     copies = F.lit(1) if copies is None else copies
     unanimous = F.min(RATE).eqNullSafe(F.max(RATE))
+    coarse, fine = install_parts(F.col(RATE), F.col(WEIGHT))
     totals = rules.groupBy(*keys).agg(
         F.sum(copies).alias("rule_rows"),
         F.sum(WEIGHT).alias(GROUP_WEIGHT),
-        F.sum(F.col(RATE) * F.col(WEIGHT)).alias("installs"),
+        F.sum(coarse).alias("coarse"),
+        F.sum(fine).alias("fine"),
         F.max(WEIGHT).alias("heaviest"),
         F.when(unanimous, F.min(RATE)).alias("median"),
         ((F.sum(WEIGHT) == 0) & ~unanimous).alias("undecided"),
@@ -82,16 +91,17 @@ def group_rates(
     totals = materialize(totals, "group-totals")
 
     undecided = totals.where("undecided").drop("median")
-    (heaviest,) = undecided.agg(F.max("heaviest")).first()
+    heaviest, largest = undecided.agg(F.max("heaviest"), F.max("rule_rows")).first()
     if heaviest is not None:
         # Unless returns cancel out sales, this leaves only the rules of dealers without any.
         unsold = join_on(rules.where(F.col(WEIGHT) <= heaviest), undecided, keys, "left_semi")
-        decided = join_on(undecided, medians(unsold, keys, RATE, copies).drop("size"), keys)
+        found = medians(unsold, keys, RATE, copies, largest)
+        decided = join_on(undecided, found.drop("size"), keys)
         totals = totals.where("NOT undecided").unionByName(decided)
-    rate = weighted_rate(F.col("installs"), F.col(GROUP_WEIGHT), F.col("median"))
+    rate = weighted_rate(*map(F.col, ("coarse", "fine", GROUP_WEIGHT, "median")))
     return totals.select(*keys, "rule_rows", GROUP_WEIGHT, rate.alias(RATE))
 
 
 def split_by_threshold(groups: DataFrame, threshold: float) -> DataFrame:
     """Flag the groups whose rate is ``below_threshold``; null where it is unknown."""
-    return groups.withColumn("below_threshold", F.col(RATE) < threshold)
+    return groups.withColumn("below_threshold", F.col(RATE) < pooled_precision(F.lit(threshold)))

@@ -13,25 +13,38 @@ from fitrate.sources.scratch import materialize
 CROWDED_ROWS_SETTING = "spark.fitrate.crowdedRows"
 DEFAULT_CROWDED_ROWS = 200_000
 
+# Sampling this many rows of a group at the limit gives its size to within about 5%.
+_SAMPLED_AT_LIMIT = 400
+
+
+def crowded_rows(rows: DataFrame) -> int:
+    """The size beyond which a group is spread over many tasks."""
+    return int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
+
+
+def estimated_sizes(rows: DataFrame) -> DataFrame:
+    """A thin sample of ``rows``, each with the ``count`` of rows that it stands for."""
+    share = min(_SAMPLED_AT_LIMIT / max(crowded_rows(rows), 1), 1.0)
+    return rows.sample(share, seed=0).withColumn("count", F.lit(1 / share))
+
 
 def split_crowded(
     rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split rows into those of groups that fit one task and those of crowded groups.
 
-    The second part is ``None`` if no group is crowded. Groups are counted at once. If ``rows``
-    are costly to compute, pass ``sizes``: any table whose ``count`` adds up to each group's
-    rows. The crowded part, which takes several passes, is then written down.
+    The second part is ``None`` if no group is crowded. Sizes are only estimated, so callers must
+    give a group the same result in either part. If ``rows`` are costly to compute, pass ``sizes``:
+    any table whose ``count`` adds up to about each group's rows.
     """
-    limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
-    counts = rows.withColumn("count", F.lit(1)) if sizes is None else sizes
+    counts = estimated_sizes(rows) if sizes is None else sizes
     totals = counts.groupBy(*keys).agg(F.sum("count").alias("count"))
-    crowded = materialize(totals.where(F.col("count") > limit).select(*keys), "crowded")
+    crowded = totals.where(F.col("count") > crowded_rows(rows)).select(*keys)
     if crowded.isEmpty():
         return rows, None
+    crowded = materialize(crowded, "crowded")
     small = join_on(rows, crowded, keys, "left_anti", null_safe=keys)
-    large = join_on(rows, crowded, keys, "left_semi", null_safe=keys)
-    return small, large if sizes is None else materialize(large, "crowded-rows")
+    return small, join_on(rows, crowded, keys, "left_semi", null_safe=keys)
 
 
 def with_running_totals(
@@ -67,14 +80,23 @@ def with_running_totals(
 
 
 def medians(
-    rows: DataFrame, keys: Sequence[str], value: str, copies: Column | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    copies: Column | None = None,
+    largest: int | None = None,
 ) -> DataFrame:
     """The exact, interpolated ``median`` and the ``size`` of each group's known values.
 
-    A row counts ``copies`` times, once by default. No task holds a whole large group.
+    A row counts ``copies`` times, once by default. No task holds a whole group, unless even the
+    ``largest`` is known not to be crowded.
     """
-    known = rows.where(F.col(value).isNotNull()).groupBy(*keys, value)
-    tallies = known.agg(F.sum(F.lit(1) if copies is None else copies).alias("copies"))
+    copies = F.lit(1) if copies is None else copies
+    known = rows.where(F.col(value).isNotNull())
+    if largest is not None and largest <= crowded_rows(rows):
+        median = F.percentile(value, 0.5, copies).alias("median")
+        return known.groupBy(*keys).agg(median, F.sum(copies).alias("size"))
+    tallies = known.groupBy(*keys, value).agg(F.sum(copies).alias("copies"))
     counted = with_running_totals(tallies, keys, [value], {"copies": F.col("copies")})
     upto, size = F.col("running_copies"), F.col("total_copies")
     middle = counted.where((2 * upto >= size) & (2 * (upto - F.col("copies")) <= size))

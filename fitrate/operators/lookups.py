@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitrate.operators.joins import join_on
+from fitrate.operators.large_groups import estimated_sizes
 from fitrate.terms import DEALER, DEALER_PRODUCT, DISTRICT, WEIGHT
 
 
@@ -56,9 +57,9 @@ def attach_lookups(rows: DataFrame, sales_history: DataFrame, geography: DataFra
     return attach_sales_weight(attach_geography(rows, geography), sales_history)
 
 
-def district_sizes(rows: DataFrame, geography: DataFrame) -> DataFrame:
-    """Each dealer's ``count`` of rows beside its district; only the counts are joined."""
-    return attach_geography(rows.groupBy(DEALER).count(), geography)
+def pool_sizes(rules: DataFrame, geography: DataFrame) -> DataFrame:
+    """A sample of the rules with their districts and the ``count`` that each stands for."""
+    return attach_geography(estimated_sizes(rules), geography)
 
 
 def geography_problem() -> Column:

@@ -6,9 +6,10 @@ A sound rule ends at one of three tiers:
 * Other rules take the rate of their district group.
 * At a coarse level, *weak* groups, those still under the threshold, take the rate of their pool.
 
-Districts are independent and most are small, so their rules are pooled in place, with one
-shuffle and one sort. A crowded district is first condensed to one row per group by partial
-aggregation, and the outcome is joined back, so no task holds all of its dealers.
+Pools are independent and nearly all are small, so their rules are pooled in place, with one
+shuffle and one sort. A crowded pool is first condensed to one row per group by partial
+aggregation, and the outcome is joined back, so no task holds all of its dealers. Sums and medians
+are exact, so a pool's rows are the same either way, and in any row order.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fitrate.functions.rates import weighted_rate
+from fitrate.functions.rates import install_parts, pooled_precision, weighted_rate
 from fitrate.operators.districts import (
     DISTRICT_GROUP,
-    POOL_HASH,
+    GATHERED_BY,
     WIDEST_POOL,
     gather_pools,
     group_rates,
@@ -51,6 +52,7 @@ from fitrate.terms import (
 
 # A roll-up's two parameters travel with the rules as columns, so they can differ between rules.
 THRESHOLD, COARSEST_LEVEL = "threshold", "coarsest_level"
+NO_GROUP_RATE = "no group rate"
 _SCENARIO = (THRESHOLD, COARSEST_LEVEL)
 _OUTCOME = ("pooled_rate", "pooled_sales", "pooled_level")
 
@@ -64,10 +66,10 @@ def roll_up(
     rate as ``dealer_rate``, and a ``quarantine_reason`` that is null for sound rules.
 
     Args:
-        rules: Dealer-level rules. Without ``sizes`` they are read twice, first to count them.
+        rules: Dealer-level rules. Without ``sizes`` they are read twice, first to sample them.
         threshold: The rate that a dealer or group must reach to escape further pooling.
         level: The coarsest level to pool at; a column if it differs between units.
-        sizes: The ``count`` of the rules by district, if that can be had more cheaply.
+        sizes: About the ``count`` of the rules by pool, if that can be had more cheaply.
     """
     return _roll_up(rules, _scenario(threshold, level), sizes).drop(*_SCENARIO)
 
@@ -100,10 +102,26 @@ def pool_weak_groups(groups: DataFrame, threshold: float, level: str) -> DataFra
     require_one_of(level, COARSE_LEVELS, "coarse roll-up level")
     outcomes = _group_outcomes(groups.select("*", *_scenario(threshold, level)))
     keys = pool_keys(level)
-    pools = outcomes.where(F.col("pooled_level") == level).dropDuplicates([POOL_HASH, *keys])
+    pools = outcomes.where(F.col("pooled_level") == level).dropDuplicates([*GATHERED_BY, *keys])
     return pools.select(*keys, "pooled_sales", "pooled_rate").toDF(*keys, GROUP_WEIGHT, RATE)
 
 
+def rateless_groups(screened: DataFrame, level: Column) -> DataFrame:
+    """The district groups that a roll-up would quarantine for want of a rate, with their ``count``.
+
+    Such a group has no sales and no known rate. Only the few rules without a rate are grouped;
+    the others merely pass by the suspects.
+    """
+    pooled = rules_to_pool(screened).where(level.isin(*COARSE_LEVELS))
+    unknown = pooled.where(F.col(RATE).isNull()).groupBy(*DISTRICT_GROUP)
+    unsold = unknown.agg(F.when(F.sum(WEIGHT) == 0, F.count("*")).alias("count"))
+    suspects = materialize(unsold.dropna(subset="count"), "suspect-groups")
+    rated = join_on(pooled.dropna(subset=RATE), suspects, DISTRICT_GROUP, "left_semi")
+    both = suspects.unionByName(rated.select(*DISTRICT_GROUP), allowMissingColumns=True)
+    alone = F.when(F.count("*") == 1, F.max("count")).alias("count")
+    return both.groupBy(*DISTRICT_GROUP).agg(alone).dropna(subset="count")
+
+
 def _scenario(threshold: float, level: str | Column) -> list[Column]:
     if isinstance(level, str):
         require_one_of(level, LEVELS, "roll-up level")
@@ -114,16 +132,18 @@ def _roll_up(rules: DataFrame, scenario: Sequence[Column], sizes: DataFrame | No
     def screened(part: DataFrame) -> DataFrame:
         return screen_rules(part.select("*", *scenario), F.col(THRESHOLD), F.col(COARSEST_LEVEL))
 
-    small, crowded = split_crowded(rules, DISTRICT, sizes)
-    pooled = _pool_in_place(screened(gather_pools(small))).drop(POOL_HASH)
+    small, crowded = split_crowded(rules, WIDEST_POOL, sizes)
+    pooled = _pool_in_place(screened(gather_pools(small))).drop(*GATHERED_BY)
     if crowded is not None:
         pooled = pooled.unionByName(_pool_condensed(screened(crowded)))
     return _apply_outcomes(pooled)
 
 
 def _window_totals(window: WindowSpec, rate: Column, weight: Column) -> dict[str, Column]:
+    coarse, fine = install_parts(rate, weight)
     return {
-        "_installs": F.sum(rate * weight).over(window),
+        "_coarse": F.sum(coarse).over(window),
+        "_fine": F.sum(fine).over(window),
         "_sales": F.sum(weight).over(window),
         "_median": F.percentile(rate, 0.5).over(window),
     }
@@ -138,12 +158,12 @@ def _pool_in_place(rules: DataFrame) -> DataFrame:
         "_pool_side": key_at_level(CORRELATION_SIDE, level),
     }
     # A group's keys extend its pool's, so one sort serves both windows.
-    keys = (POOL_HASH, *_SCENARIO, *divisions, *WIDEST_POOL)
+    keys = (*GATHERED_BY, *_SCENARIO, *divisions, *WIDEST_POOL)
     pool = Window.partitionBy(*keys)
     group = Window.partitionBy(*keys, SEGMENT, CORRELATION_SIDE, QUARTILE).orderBy(RATE)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sales = F.col("_sales")
-    rate = weighted_rate(F.col("_installs"), sales, F.col("_median"))
+    rate = weighted_rate(F.col("_coarse"), F.col("_fine"), sales, F.col("_median"))
 
     totals = _window_totals(whole_group, F.col(RATE), F.col(WEIGHT))
     totals["_place"] = F.row_number().over(group)
@@ -151,7 +171,7 @@ def _pool_in_place(rules: DataFrame) -> DataFrame:
     grouped = rules.withColumns(divisions).withColumns(totals).withColumns(of_group)
 
     group_rate, group_sales = F.col("_group_rate"), F.col("_group_sales")
-    weak = level.isin(*COARSE_LEVELS) & (group_rate < F.col(THRESHOLD))
+    weak = level.isin(*COARSE_LEVELS) & (group_rate < pooled_precision(F.col(THRESHOLD)))
     # A weak group enters its pool once, through its first rule.
     enters = weak & (F.col("_place") == 1)
     pool_totals = _window_totals(pool, F.when(enters, group_rate), F.when(enters, group_sales))
@@ -186,7 +206,7 @@ def _apply_outcomes(rules: DataFrame) -> DataFrame:
         RATE: F.when(pooled, F.col("pooled_rate")).otherwise(F.col(RATE)),
         GROUP_WEIGHT: F.when(pooled, F.col("pooled_sales")).otherwise(F.col(WEIGHT)),
         LEVEL: F.when(pooled, F.col("pooled_level")).otherwise(DEALER_LEVEL),
-        QUARANTINE_REASON: F.when(rateless, "no group rate").otherwise(F.col(QUARANTINE_REASON)),
+        QUARANTINE_REASON: F.when(rateless, NO_GROUP_RATE).otherwise(F.col(QUARANTINE_REASON)),
     }
     for name in (CORRELATION_SIDE, *DISTRICT):
         final[name] = F.when(level != DEALER_LEVEL, F.col(name))

@@ -10,14 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitrate.operators.districts import DISTRICT_GROUP, group_rates
-from fitrate.operators.lookups import attach_lookups, attach_sales_weight, district_sizes
+from fitrate.errors import RowCountError
+from fitrate.operators.districts import group_rates
+from fitrate.operators.lookups import attach_lookups, attach_sales_weight, pool_sizes
 from fitrate.operators.rollup import finish_at_dealer_level, roll_up
 from fitrate.operators.screening import rules_to_pool, screen_rules
 from fitrate.settings import require_one_of
 from fitrate.sources import schemas
 from fitrate.sources.inputs import Inputs
-from fitrate.sources.scratch import materialize
 from fitrate.sources.versioned import VersionedTable
 from fitrate.terms import (
     DEALER_LEVEL,
@@ -26,15 +26,10 @@ from fitrate.terms import (
     LEVEL,
     LEVELS,
     QUARANTINE_REASON,
-    RATE,
     WEIGHT,
 )
 
 
-class RowCountError(RuntimeError):
-    """A step that must keep every row lost or multiplied some."""
-
-
 @dataclass(frozen=True)
 class RolledUpRules:
     """The rules with their final rates, and those set aside with their reasons."""
@@ -105,13 +100,11 @@ def roll_up_rules(
     else:
         geography = inputs["dealer_geography"]
         located = attach_lookups(rules, sales, geography)
-        result = roll_up(located, threshold, level, district_sizes(rules, geography))
+        result = roll_up(located, threshold, level, pool_sizes(rules, geography))
     stored = _store_parts(rules, result, F.lit("rules"), output_dir)
     return RolledUpRules(_part(stored, "rules"), _part(stored, "quarantined"))
 
 
 def district_groups(rules: DataFrame, inputs: Inputs, threshold: float) -> DataFrame:
     """The sales-weighted rate of every district group that the rules feed."""
-    pooled = rules_to_pool(screened_rules(rules, inputs, threshold))
-    narrow = pooled.select(*DISTRICT_GROUP, RATE, WEIGHT)
-    return group_rates(materialize(narrow, "rules-to-pool"))
+    return group_rates(rules_to_pool(screened_rules(rules, inputs, threshold)))

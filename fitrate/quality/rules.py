@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fitrate.functions.totals import total_if
 from fitrate.operators.best_rates import best_rates
-from fitrate.operators.districts import POOL_HASH, WIDEST_POOL, gather_pools
+from fitrate.operators.districts import GATHERED_BY, WIDEST_POOL, gather_pools
 from fitrate.operators.joins import join_on
 from fitrate.operators.large_groups import medians, split_crowded
 from fitrate.operators.lookups import attach_geography, has_district
@@ -79,11 +79,11 @@ def stale_dealer_rules(allocations: DataFrame, dealer_rules: DataFrame) -> DataF
 
 
 def _spread_in_place(rates: DataFrame) -> DataFrame:
-    group = Window.partitionBy(POOL_HASH, *WIDEST_POOL)
+    group = Window.partitionBy(*GATHERED_BY, *WIDEST_POOL)
     centre = {"median_rate": F.median(RATE).over(group), "dealers": F.count("*").over(group)}
     centred = gather_pools(rates).withColumns(centre)
     measured = centred.withColumn("distance", F.abs(F.col(RATE) - F.col("median_rate")))
-    return measured.withColumn("spread", F.median("distance").over(group)).drop(POOL_HASH)
+    return measured.withColumn("spread", F.median("distance").over(group)).drop(*GATHERED_BY)
 
 
 def _spread_by_ranges(rates: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def rate_outliers(
     """
     known = best_rates(dealer_rules.where(F.col(RATE).isNotNull()))
     rates = materialize(attach_geography(known, geography).where(has_district()), "dealer-rates")
-    small, crowded = split_crowded(rates, DISTRICT)
+    small, crowded = split_crowded(rates, WIDEST_POOL)
     measured = _spread_in_place(small)
     if crowded is not None:
         measured = measured.unionByName(_spread_by_ranges(crowded))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitrate.operators.lookups import attach_lookups, district_sizes
+from fitrate.operators.lookups import attach_lookups, pool_sizes
 from fitrate.presets import LITE, standard_plan
 from fitrate.sources.inputs import Inputs
 from fitrate.terms import WHOLE_DISTRICT_LEVEL
@@ -20,7 +20,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs.from_folder(spark, data_dir)
     rules, geography = inputs["dealer_rules"], inputs["dealer_geography"]
     located = attach_lookups(rules, inputs["sales_history"], geography)
-    sizes = district_sizes(rules, geography)
+    sizes = pool_sizes(rules, geography)
     return pooling.sweep_thresholds(located, THRESHOLDS, WHOLE_DISTRICT_LEVEL, sizes)
 
 
