@@ -1,5 +1,6 @@
 """Recommend to vehicle dealers on what share of their vehicles to fit each accessory."""
 
+from fitrate.errors import MissingColumnError, RowCountError
 from fitrate.plans.monthly_run import MonthlyRun
 from fitrate.plans.recommend import RunPlan
 from fitrate.settings import RunSettings
@@ -7,4 +8,13 @@ from fitrate.sources.catalog import TableEntry
 from fitrate.sources.inputs import Inputs
 from fitrate.sources.run_store import RunStore
 
-__all__ = ["Inputs", "MonthlyRun", "RunPlan", "RunSettings", "RunStore", "TableEntry"]
+__all__ = [
+    "Inputs",
+    "MissingColumnError",
+    "MonthlyRun",
+    "RowCountError",
+    "RunPlan",
+    "RunSettings",
+    "RunStore",
+    "TableEntry",
+]

@@ -11,7 +11,7 @@ from fitrate.operators.routing import standard_routes
 from fitrate.plans.monthly_run import MonthlyRun
 from fitrate.settings import RunSettings
 from fitrate.sources import schemas
-from fitrate.sources.catalog import configured_catalog
+from fitrate.sources.catalog import TableEntry, configured_catalog
 from fitrate.sources.inputs import Inputs
 from fitrate.sources.small_tables import literal_table
 from fitrate.sources.unit_files import with_unit_files
@@ -28,6 +28,8 @@ def open_run(spark: SparkSession, job: Mapping[str, Any], run_version: str) -> M
       ``rule_routes`` the standard routes apply.
     * ``unit_files`` (optional): the same for inputs that come as one folder per unit.
     * ``output``: the folder for the results, and optionally their ``output_format``.
+    * ``outputs`` (optional): a ``path``, ``format`` and ``options`` of their own for the
+      ``recommendations`` or the ``audit_log``.
 
     Input paths may contain ``{run_version}``, ``{mode}`` and ``{brand}``.
     """
@@ -43,4 +45,5 @@ def open_run(spark: SparkSession, job: Mapping[str, Any], run_version: str) -> M
     if "unit_files" in job:
         inputs = with_unit_files(inputs, configured_catalog(job["unit_files"], **address))
     output_format = job.get("output_format", "parquet")
-    return MonthlyRun(inputs, settings, job["output"], run_version, output_format)
+    outputs = {name: TableEntry(**entry) for name, entry in job.get("outputs", {}).items()}
+    return MonthlyRun(inputs, settings, job["output"], run_version, output_format, outputs)

@@ -32,8 +32,14 @@ POOL_KEYS = {
 _RULE = f"{CELL}, {DEALER}, accessory_code, {RATE}"
 _PROVENANCE = "rule_kind, source_quartile, adjustment, tier"
 _SIDE = "if(correlation_category IN ('None', 'Positive'), 'None/Positive', 'Negative')"
-_BOOSTED = f"coalesce(least(1, 1.05 * {RATE}), 1)"
-_REDUCED = f"coalesce(greatest(0, 0.95 * {RATE}), 0)"
+
+
+def _boosted(booster: float = 0.05) -> str:
+    return f"coalesce(least(1, {1 + booster} * {RATE}), 1)"
+
+
+def _reduced(reducer: float = 0.05) -> str:
+    return f"coalesce(greatest(0, {1 - reducer} * {RATE}), 0)"
 
 
 def _routed(mode: str, routes: str = "rule_routes") -> str:
@@ -95,15 +101,17 @@ JOIN (SELECT DISTINCT {UNIT}, label FROM allocations WHERE label IS NOT NULL) US
 ANTI JOIN ({TAGGED_RULES}) USING ({RULE_SET}, label)"""
 
 
-def assignment_steps(mode: str, routes: str = "rule_routes") -> str:
+def assignment_steps(
+    mode: str, routes: str = "rule_routes", booster: float = 0.05, reducer: float = 0.05
+) -> str:
     """A ``WITH`` clause for the steps from allocations to ``recommendations``."""
     return f"""
     WITH members AS (SELECT DISTINCT {ALLOCATION_COLUMNS} FROM ({_routed(mode, routes)})),
     cells AS ({cells(mode, routes)}),
     exact AS (
         SELECT DISTINCT c.*, {DEALER}, accessory_code,
-            CASE adjustment WHEN 'boost' THEN {_BOOSTED} WHEN 'reduce' THEN {_REDUCED}
-                ELSE {RATE} END AS {RATE},
+            CASE adjustment WHEN 'boost' THEN {_boosted(booster)}
+                WHEN 'reduce' THEN {_reduced(reducer)} ELSE {RATE} END AS {RATE},
             r.correlation_category AS rule_correlation, correl
         FROM cells c
         JOIN ({TAGGED_RULES}) r ON {same("c", "r", f"{RULE_SET}, label, model_number")}),
@@ -154,11 +162,11 @@ TRACED_RECOMMENDATIONS = f"""{assignment_steps("lite")}
 SELECT {_RULE}, business_month, {_PROVENANCE} FROM recommendations"""
 
 BOOSTED_RULES = f"""
-SELECT {_RULE}, {_BOOSTED} AS adjusted_rate
+SELECT {_RULE}, {_boosted()} AS adjusted_rate
 FROM ({DEALER_RULES}) WHERE correlation_category = 'Positive' AND quartile = 'high'"""
 
 REDUCED_RULES = f"""
-SELECT {_RULE}, {_REDUCED} AS adjusted_rate
+SELECT {_RULE}, {_reduced()} AS adjusted_rate
 FROM ({DEALER_RULES}) WHERE correlation_category = 'Negative' AND quartile = 'lowest'"""
 
 
@@ -230,22 +238,31 @@ NEW_MODELS = f"SELECT model_number FROM audit_log WHERE category = '{NEW_MODEL_C
 UNCOVERED_KNOWN_PRODUCTS = f"""
 SELECT DISTINCT {PRODUCT} FROM ({UNCOVERED_CELLS}) ANTI JOIN ({NEW_MODELS}) USING (model_number)"""
 
-UNCOVERED_ALLOCATIONS = f"""
-SELECT a.*, tier FROM allocations a JOIN ({UNCOVERED_CELLS}) c ON {same("a", "c", CELL)}"""
 
-NEW_AUDIT_ENTRIES = f"""
-SELECT DISTINCT {CELL}, business_month, {DEALER}, '{FALLBACK_CATEGORY}' AS category,
-    if(tier = 3, 'No', 'Yes') AS rules_created
-FROM ({UNCOVERED_ALLOCATIONS}) ANTI JOIN ({NEW_MODELS}) USING (model_number)"""
+def uncovered_allocations(mode: str) -> str:
+    """The allocation rows of the cells that need a fallback in ``mode``, with their tier."""
+    return f"""
+    SELECT a.*, tier FROM allocations a JOIN ({cells(mode)}) c ON {same("a", "c", CELL)}
+    WHERE tier > 0"""
+
+
+def _new_audit_entries(mode: str) -> str:
+    return f"""
+    SELECT DISTINCT {CELL}, business_month, {DEALER}, '{FALLBACK_CATEGORY}' AS category,
+        if(tier = 3, 'No', 'Yes') AS rules_created
+    FROM ({uncovered_allocations(mode)}) ANTI JOIN ({NEW_MODELS}) USING (model_number)"""
+
+
+NEW_AUDIT_ENTRIES = _new_audit_entries("lite")
 
 
-def appended_log(units: str) -> str:
+def appended_log(units: str, mode: str = "lite", log: str = "FROM audit_log") -> str:
     """The log followed by the new entries of ``units``."""
     return f"""
-    FROM audit_log
+    FROM ({log})
     UNION ALL
     SELECT series_name, model_number, category, rules_created, business_month, {DEALER}, NULL
-    FROM ({NEW_AUDIT_ENTRIES}) SEMI JOIN ({units}) USING ({UNIT})"""
+    FROM ({_new_audit_entries(mode)}) SEMI JOIN ({units}) USING ({UNIT})"""
 
 
 APPENDED_LOG = appended_log(RUN_UNITS)

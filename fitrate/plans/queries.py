@@ -6,15 +6,22 @@ To keep results, use ``MonthlyRun`` with an output folder of your own.
 
 from __future__ import annotations
 
+import re
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fitrate.operators.assignment import conform_recommendations
+from fitrate.operators.units import in_units, units_present
 from fitrate.plans.audit_job import mark_stored_log, store_updated_log
-from fitrate.plans.monthly_run import stored_summary, unit_outcomes
+from fitrate.plans.monthly_run import MonthlyRun, stored_summary, unit_outcomes
+from fitrate.plans.recommend import RunPlan
 from fitrate.plans.rollup_job import RolledUpRules, prepare_rules, roll_up_rules
 from fitrate.presets import LITE, MAXI, RUN_VERSION, standard_plan, standard_run
 from fitrate.sources import schemas
+from fitrate.sources.catalog import TableEntry
 from fitrate.sources.inputs import Inputs
 from fitrate.sources.scratch import scratch_folder
 from fitrate.sources.versioned import VersionedTable
@@ -31,6 +38,8 @@ from fitrate.terms import (
     SEGMENT,
     SEGMENT_CORRELATION_LEVEL,
     SEGMENT_LEVEL,
+    SERIES,
+    TARGET_MONTH,
     WHOLE_DISTRICT_LEVEL,
 )
 
@@ -62,10 +71,46 @@ def recommend_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_summary(run.resume())
 
 
+def recommend_shared_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both modes of one version into Parquet, and return the one CSV log that they share."""
+    inputs, root = Inputs.from_folder(spark, data_dir), scratch_folder(spark, "run")
+    outputs = {
+        "recommendations": TableEntry(scratch_folder(spark, "recommendations"), "parquet"),
+        "audit_log": TableEntry(scratch_folder(spark, "audit-log"), "csv"),
+    }
+    for settings in (LITE, MAXI):
+        store = MonthlyRun(inputs, settings, root, RUN_VERSION, outputs=outputs).run_all()
+    return store.audit_log.read()
+
+
+def republish_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revise a stored run's latest month with factors of 0.1, and load it as an outsider would."""
+    run = standard_run(spark, data_dir)
+    store = run.run_all()
+    units = RunPlan(run.inputs, LITE).units
+    (latest,) = in_units(run.inputs["allocations"], units).agg(F.max(TARGET_MONTH)).first()
+    settings = replace(LITE, booster=0.1, reducer=0.1)
+    revised = MonthlyRun(run.inputs, settings, store.root, RUN_VERSION)
+    revised.run_units(units_present(units.where(F.col(TARGET_MONTH) == latest)))
+    return _read_as_outsider(spark, store.published_folder, schemas.RECOMMENDATIONS)
+
+
+def _read_as_outsider(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
+    """Uses nothing but Spark: the last manifest names the folder of each unit's current rows."""
+    reader = spark.read.schema("folders array<string>").option("multiLine", True)
+    manifests = reader.json(f"{folder}/_manifests/*.json")
+    last = manifests.orderBy(F.desc("_metadata.file_name")).first()
+    current = [f"{folder}/{name}" for name in last.folders] if last else []
+    # The names are literal paths, which Spark would otherwise take for patterns.
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in current]
+    rows = spark.read.schema(columns).option("basePath", folder).parquet(*literal)
+    return rows.select(*columns.names).fillna("", SERIES)
+
+
 def run_unit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a run would make of each listed unit, with the reasons; nothing is stored."""
     plan = standard_plan(spark, data_dir)
-    outcomes = unit_outcomes(plan.inputs["run_manifest"].distinct(), plan, plan.rolled_up([]))
+    outcomes = unit_outcomes(plan.inputs["run_manifest"].distinct(), plan)
     return outcomes.withColumn("reasons", F.array_join("reasons", ", "))
 
 

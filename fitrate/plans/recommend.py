@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitrate.functions.classes import translate
 from fitrate.operators import assignment, audit, fallback, rollup, routing
-from fitrate.operators.joins import join_on
+from fitrate.operators.districts import TASKS_PER_UNIT
+from fitrate.operators.large_groups import crowded_rows, estimated_sizes
 from fitrate.operators.lookups import attach_lookups
-from fitrate.operators.screening import quarantined
-from fitrate.operators.units import eligible_allocations, in_units, run_units
+from fitrate.operators.screening import screen_rules
+from fitrate.operators.units import (
+    MAX_UNITS,
+    Unit,
+    eligible_allocations,
+    in_units,
+    is_among,
+    run_units,
+)
 from fitrate.session import side_by_side
 from fitrate.settings import RunSettings
 from fitrate.sources import schemas
 from fitrate.sources.inputs import Inputs
 from fitrate.sources.scratch import materialize
-from fitrate.terms import QUARANTINE_REASON, UNIT
+from fitrate.sources.small_tables import collect_bounded, literal_table
+from fitrate.terms import ACCESSORY, QUARANTINE_REASON, RATE, UNIT
+
+_ROWS_PER_TASK = 1_000_000
+_TASKS = schemas.schema(*schemas.RUN_MANIFEST, **{TASKS_PER_UNIT: schemas.LONG})
 
 
 class RunPlan:
@@ -85,43 +97,62 @@ class RunPlan:
         shared = assignment.fan_out_shared_rates(members, self.cell_rates)
         return assignment.union_recommendations(shared, self.own_rates(members))
 
+    def recommendation_counts(self) -> DataFrame:
+        """Rows whose ``count`` adds up to each dealer's recommendations for each product."""
+        members = self.allocations.distinct()
+        return assignment.count_recommendations(members, self.cell_rates, self.own_rates(members))
+
     @cached_property
     def located_recommendations(self) -> DataFrame:
-        """The dealer recommendations with sales and geography, cheap to read repeatedly.
+        """The dealer recommendations with sales and geography, cheap to read repeatedly."""
+        return self._fanned_out(*self._located_members_and_own_rates)
 
-        The lookups are joined to the allocation rows, before accessories multiply them.
-        """
-        spark = self.inputs.spark
-        lookups = self.inputs["sales_history"], self.inputs["dealer_geography"]
-        located = attach_lookups(self.allocations.distinct(), *lookups)
-        members, _ = side_by_side(
-            spark,
-            lambda: materialize(located, "members"),
-            lambda: self.cells,
-        )
-        shared, own = side_by_side(
-            spark,
-            lambda: assignment.fan_out_shared_rates(members, self.cell_rates),
-            lambda: materialize(self.own_rates(members), "own-rates"),
-        )
-        return assignment.union_recommendations(shared, own)
+    def findings(self) -> DataFrame:
+        """The ``count`` of each unit's recommendations by the reason to quarantine them, if any.
 
-    def rolled_up(self, columns: Sequence[str]) -> DataFrame:
-        """``columns`` of every recommendation after the roll-up, with any quarantine reason."""
-        level = translate(F.col("grain"), self.settings.levels)
-        rolled = rollup.roll_up(self.located_recommendations, self.settings.threshold, level)
-        needed = dict.fromkeys([*UNIT, *columns, QUARANTINE_REASON])
-        return materialize(rolled.select(*needed), "rolled-up")
+        This is what the roll-up would find, but without shuffling or sorting its rows.
+        """
+        members, own = self._located_members_and_own_rates
+        threshold = self.settings.threshold
+        screened_alike = F.col(ACCESSORY).isNull(), F.col(RATE) >= threshold
+        counted = assignment.count_recommendations(members, self.cell_rates, own, *screened_alike)
+        screened = screen_rules(counted, threshold, self._level)
+
+        rules = screen_rules(self.located_recommendations, threshold, self._level)
+        rateless = rollup.rateless_groups(rules, self._level)
+        # Screening took the rules of these groups for sound, so their count moves over.
+        moves = f"stack(2, NULL, -count, '{rollup.NO_GROUP_RATE}', count)"
+        moved = rateless.select(*UNIT, F.expr(moves).alias(QUARANTINE_REASON, "count"))
+        by_reason = screened.select(*moved.columns).union(moved).groupBy(*UNIT, QUARANTINE_REASON)
+        return by_reason.agg(F.sum("count").alias("count"))
+
+    def rolled_up(self, unit_rows: Mapping[Unit, int], by_unit: bool = False) -> DataFrame:
+        """The final recommendations of some units, given how many each has.
+
+        ``by_unit`` gives a unit no more tasks than its size calls for, so that the result can be
+        written by unit, in few files, without another shuffle.
+        """
+        rules = self.located_recommendations
+        if by_unit:
+            tasks = [(*unit, rows // _ROWS_PER_TASK + 1) for unit, rows in unit_rows.items()]
+            rules = rules.join(literal_table(self.inputs.spark, tasks, _TASKS), list(UNIT))
+        else:
+            rules = rules.where(is_among(unit_rows))
+        limit = crowded_rows(rules)
+        is_large = is_among(unit for unit, rows in unit_rows.items() if rows > limit)
+        samples = (estimated_sizes(part) for part in self._located_members_and_own_rates)
+        sizes = self._fanned_out(*samples).where(is_large)
+        return rollup.roll_up(rules, self.settings.threshold, self._level, sizes)
 
     def recommendations(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The final recommendations of the units in which no row is quarantined.
 
         ``columns`` defaults to the published ones; asking for fewer makes the roll-up cheaper.
         """
-        columns = columns or schemas.RECOMMENDATIONS.names
-        rolled = self.rolled_up(columns)
-        failed = materialize(quarantined(rolled).select(*UNIT).distinct(), "failed-units")
-        return join_on(rolled, failed, UNIT, "left_anti").select(*columns)
+        sound = F.when(F.count(QUARANTINE_REASON) == 0, F.sum("count")).alias("rows")
+        units = collect_bounded(self.findings().groupBy(*UNIT).agg(sound), MAX_UNITS, "units")
+        passing = {(series, month): rows for series, month, rows in units if rows}
+        return self.rolled_up(passing).select(*(columns or schemas.RECOMMENDATIONS.names))
 
     def audit_events(self) -> DataFrame:
         """Who needed a fallback or got nothing, in every unit."""
@@ -130,3 +161,29 @@ class RunPlan:
     def audit_log(self) -> DataFrame:
         """The whole audit log with the entries and marks of every unit."""
         return audit.update_log(self.inputs["audit_log"], self.audit_events(), self.settings.brand)
+
+    @property
+    def _level(self) -> Column:
+        return translate(F.col("grain"), self.settings.levels)
+
+    @cached_property
+    def _located_members_and_own_rates(self) -> tuple[DataFrame, DataFrame]:
+        """The lookups are joined to the allocation rows, before accessories multiply them."""
+        spark = self.inputs.spark
+        lookups = self.inputs["sales_history"], self.inputs["dealer_geography"]
+        located = attach_lookups(self.allocations.distinct(), *lookups)
+        members, _ = side_by_side(
+            spark,
+            lambda: materialize(located, "members"),
+            lambda: self.cells,
+        )
+        own, _ = side_by_side(
+            spark,
+            lambda: materialize(self.own_rates(members), "own-rates"),
+            lambda: self.cell_rates,
+        )
+        return members, own
+
+    def _fanned_out(self, members: DataFrame, own: DataFrame) -> DataFrame:
+        shared = assignment.fan_out_shared_rates(members, self.cell_rates)
+        return assignment.union_recommendations(shared, own)

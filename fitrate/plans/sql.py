@@ -6,10 +6,10 @@ from fitrate.operators.sql import (
     NEW_AUDIT_ENTRIES,
     POOL_KEYS,
     THRESHOLD,
-    UNCOVERED_ALLOCATIONS,
     appended_log,
     assignment_steps,
     located,
+    uncovered_allocations,
     weighted_groups,
 )
 from fitrate.sources.sql import (
@@ -71,13 +71,13 @@ def rolled_up(rules: str, level: str, threshold: float = THRESHOLD) -> str:
     SELECT *, {own} FROM placed WHERE sound AND kept {pooled}"""
 
 
-def traced_run(mode: str, routes: str = "rule_routes") -> str:
+def traced_run(mode: str, routes: str = "rule_routes", **factors: float) -> str:
     """The final rows of the units that lose none in the roll-up, with their provenance."""
     by_grain = " UNION ALL ".join(
         "(" + rolled_up(f"FROM graded WHERE grain = '{grain}'", level) + ")"
         for grain, level in zip(("series", "model", "grade"), _LEVELS[mode])
     )
-    return f"""{assignment_steps(mode, routes)},
+    return f"""{assignment_steps(mode, routes, **factors)},
     graded AS (
         SELECT *, count(*) OVER (PARTITION BY {UNIT}) AS rows_in
         FROM recommendations JOIN ({RUN_UNITS}) USING ({UNIT}))
@@ -96,6 +96,14 @@ MAXI_RUN = f"SELECT {_RECOMMENDATION}, {_ROLLED_UP} FROM ({traced_run('maxi')})"
 
 SINGLE_UNIT_RUN = f"FROM ({LITE_RUN}) WHERE series_name = 'Averlune' AND target_month_min = 202601"
 
+REVISED_RUN = f"""
+WITH revised AS (
+    SELECT max(target_month_min) FROM allocations SEMI JOIN ({RUN_UNITS}) USING ({UNIT}))
+FROM ({LITE_RUN}) WHERE target_month_min <> (FROM revised)
+UNION ALL
+SELECT {_RECOMMENDATION}, {_ROLLED_UP} FROM ({traced_run("lite", booster=0.1, reducer=0.1)})
+WHERE target_month_min = (FROM revised)"""
+
 STORED_RUN_SUMMARY = f"""
 SELECT {UNIT},
     CASE WHEN rows_in IS NULL THEN 'empty' WHEN n IS NULL THEN 'failed' ELSE 'written' END
@@ -142,18 +150,19 @@ LEFT JOIN (
     FROM ({_with_reasons(LITE_DEALER_RATES)}) GROUP BY ALL) USING ({UNIT})"""
 
 
-def _marked(log: str, units: str = RUN_UNITS) -> str:
+def _marked(log: str, units: str = RUN_UNITS, mode: str = "lite") -> str:
     entry = f"series_name, model_number, business_month, {DEALER}"
     return f"""
     SELECT l.* REPLACE (if(u.{DEALER} IS NULL, rules_created, 'No') AS rules_created)
     FROM ({log}) l
     LEFT JOIN (
-        SELECT DISTINCT {entry} FROM ({UNCOVERED_ALLOCATIONS}) SEMI JOIN ({units}) USING ({UNIT})
-        WHERE tier = 3) u ON {same("l", "u", entry)}"""
+        SELECT DISTINCT {entry} FROM ({uncovered_allocations(mode)})
+        SEMI JOIN ({units}) USING ({UNIT}) WHERE tier = 3) u ON {same("l", "u", entry)}"""
 
 
-def _updated_log(units: str) -> str:
-    return f"SELECT * REPLACE ('Orvessa' AS brand) FROM ({_marked(appended_log(units), units)})"
+def _updated_log(units: str, mode: str = "lite", log: str = "FROM audit_log") -> str:
+    marked = _marked(appended_log(units, mode, log), units, mode)
+    return f"SELECT * REPLACE ('Orvessa' AS brand) FROM ({marked})"
 
 
 MARKED_LOG = _marked("FROM audit_log")
@@ -162,6 +171,12 @@ UPDATED_LOG = _updated_log(RUN_UNITS)
 
 LOG_OF_PASSING_UNITS = _updated_log(f"FROM ({UNIT_OUTCOMES}) WHERE status <> 'failed'")
 
+_PASSING_MAXI_UNITS = f"""
+SELECT {UNIT} FROM ({RUN_UNITS}) ANTI JOIN ({MAXI_DEALER_RATES}) USING ({UNIT})
+UNION SELECT {UNIT} FROM ({MAXI_RUN})"""
+
+LOG_OF_BOTH_MODES = _updated_log(_PASSING_MAXI_UNITS, "maxi", LOG_OF_PASSING_UNITS)
+
 PREPARED_RULES = f"""
 SELECT {_RULE}, {_LOOKED_UP}, if(kept, quantity_retail_grain, NULL) AS quantity_retail_group,
     if(kept, '{DEALER_LEVEL}', NULL) AS rule_agg_level, kept

@@ -36,7 +36,7 @@ def check_row_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether sales and geography would multiply a unit's rows or leave any without a district."""
     plan = standard_plan(spark, data_dir)
     lookups = plan.inputs["sales_history"], plan.inputs["dealer_geography"]
-    return readiness.row_conservation(plan.dealer_recommendations(), plan.units, *lookups)
+    return readiness.row_conservation(plan.recommendation_counts(), plan.units, *lookups)
 
 
 def model_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,16 +115,17 @@ def unusable_geography(allocations: DataFrame, geography: DataFrame) -> DataFram
 
 
 def row_conservation(
-    recommendations: DataFrame, units: DataFrame, sales_history: DataFrame, geography: DataFrame
+    counted: DataFrame, units: DataFrame, sales_history: DataFrame, geography: DataFrame
 ) -> DataFrame:
     """Per unit, how many rows plain joins to sales and geography would give.
 
-    The counts are products of the keys' multiplicities; the joined rows are never formed.
+    Each row of ``counted`` stands for ``count`` recommendations. The results are products of the
+    keys' multiplicities; the joined rows are never formed.
     """
     listings = geography.groupBy(DEALER).agg(
         F.count("*").alias("listings"), F.count_if(~has_district()).alias("unplaced")
     )
-    rows = attach_sales_weight(recommendations.groupBy(*DEALER_PRODUCT).count(), sales_history)
+    rows = attach_sales_weight(counted.select(*DEALER_PRODUCT, "count"), sales_history)
     rows = join_per_dealer(rows, listings).fillna(1, ["listings", "unplaced"])
     with_sales = F.col("count") * F.greatest("sales_rows", F.lit(1))
     counts = rows.groupBy(*UNIT).agg(

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitrate.sources import schemas
+from fitrate.sources.filesystem import escape_wildcards, matching, parquet_columns, write_bytes
 from fitrate.terms import SERIES
 
 # Spark's CSV defaults trim text and confuse empty text with null. With these options null is
@@ -21,15 +24,20 @@ _READ_OPTIONS = {
         **_CSV_DIALECT,
         "mode": "FAILFAST",
         "enforceSchema": "false",
-        "multiLine": "true",
         "nullValue": "\0null\0",
     },
     "json": {"mode": "FAILFAST"},
 }
 _WRITE_OPTIONS = {
-    "csv": {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    "csv": _CSV_DIALECT | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+    "json": {"ignoreNullFields": "false"},
 }
 
+# A CSV file whose values may span lines must be read whole by one task. That is assumed only of
+# tables with free text, and of those in which a write found a line break and left this marker.
+_FREE_TEXT = {"category", "dealer_name"}
+_SPANS_LINES = "_SPANS_LINES"
+
 
 @dataclass(frozen=True)
 class TableEntry:
@@ -39,18 +47,33 @@ class TableEntry:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    @property
-    def read_options(self) -> dict[str, str]:
-        """The format's strict defaults, overridden by the entry's own options."""
-        return {**_READ_OPTIONS.get(self.format, {}), **self.options}
-
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Read the table with a declared schema."""
-        return spark.read.load(self.path, self.format, schema, **self.read_options)
+        return spark.read.load(self.path, self.format, schema, **self._read_options(spark, schema))
 
     def read_stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Follow the table's folder as new files arrive in it."""
-        return spark.readStream.load(self.path, self.format, schema, **self.read_options)
+        options = self._read_options(spark, schema)
+        return spark.readStream.load(self.path, self.format, schema, **options)
+
+    def header(self, spark: SparkSession) -> tuple[list[str], list[str]]:
+        """The columns in the table's first file, and those that its folders' names supply.
+
+        Both are empty if there is no file, or if the format is neither Parquet nor CSV.
+        """
+        if self.format not in ("parquet", "csv"):
+            return [], []
+        listing = self.read(spark, schemas.schema(_unread=schemas.INT))
+        files = listing._jdf.inputFiles()
+        if not len(files):
+            return [], []
+        first, folders = unquote(files[0]), listing.columns[1:]
+        if self.format == "parquet":
+            return parquet_columns(spark, first), folders
+        options = self._read_options(spark, listing.schema)
+        if str(options["header"]).lower() != "true":
+            return [], []
+        return spark.read.load(escape_wildcards(first), "csv", **options).columns, folders
 
     def write(
         self,
@@ -66,9 +89,24 @@ class TableEntry:
         """
         if partition_by and rebalance:
             rows = rows.hint("rebalance", *partition_by)
+        seen = Observation() if self.format == "csv" else None
+        if seen:
+            texts = [F.col(f"`{name}`") for name, kind in rows.dtypes if kind == "string"]
+            rows = rows.observe(seen, F.count_if(F.concat_ws("", *texts).rlike("[\r\n]")))
         options = {**_WRITE_OPTIONS.get(self.format, {}), **self.options}
         mode = "append" if append else "errorifexists"
         rows.write.save(self.path, self.format, mode, list(partition_by), **options)
+        if seen and any(seen.get.values()):
+            write_bytes(rows.sparkSession, f"{self.path}/{_SPANS_LINES}-{uuid.uuid4().hex}", b"")
+
+    def _read_options(self, spark: SparkSession, schema: StructType) -> dict[str, str]:
+        """The format's strict defaults, overridden by the entry's own options."""
+        defaults = dict(_READ_OPTIONS.get(self.format, {}))
+        if self.format == "csv":
+            markers = matching(spark, f"{self.path}/{_SPANS_LINES}*")
+            if markers or _FREE_TEXT.intersection(schema.names):
+                defaults["multiLine"] = "true"
+        return {**defaults, **self.options}
 
 
 Catalog = Mapping[str, TableEntry]

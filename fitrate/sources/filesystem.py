@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import uuid
+from contextlib import closing
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
@@ -26,10 +28,47 @@ def escape_wildcards(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a wildcard ``pattern``."""
+    filesystem, location = resolve(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a wildcard ``pattern``."""
-    filesystem, location = resolve(spark, f"{escape_wildcards(folder)}/{pattern}")
-    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+    return matching(spark, f"{escape_wildcards(folder)}/{pattern}")
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
+    filesystem, location = resolve(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns of one Parquet file. Only its footer is read, and no job is started."""
+    hadoop = spark._jvm.org.apache.parquet.hadoop
+    _, location = resolve(spark, path)
+    source = hadoop.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(hadoop.ParquetFileReader.open(source)) as reader:
+        return [column.getName() for column in reader.getFileMetaData().getSchema().getFields()]
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, location = resolve(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a new file that appears whole or not at all."""
+    filesystem, location = resolve(spark, path)
+    _, draft = resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    with closing(filesystem.create(draft, False)) as stream:
+        stream.write(content)
+    if filesystem.exists(location) or not filesystem.rename(draft, location):
+        raise FileExistsError(f"{path} is taken; is another job writing there?")
 
 
 def partition_path(root: str, **values: str) -> str:

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fitrate.errors import MissingColumnError
 from fitrate.functions.rates import nan_to_null
-from fitrate.operators.units import Unit, is_among
+from fitrate.operators.units import MAX_UNITS, Unit, is_among
 from fitrate.sources import schemas
 from fitrate.sources.catalog import Catalog, TableEntry, folder_catalog
-from fitrate.terms import SEGMENT, TARGET_MONTH
+from fitrate.sources.completeness import column_gaps, reject_gaps, required_columns
+from fitrate.sources.small_tables import collect_bounded
+from fitrate.terms import GRAINS, MODEL, SEGMENT, SERIES, SERIES_GRAIN, TARGET_MONTH
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -30,7 +34,10 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """Input tables by name, such as ``inputs["allocations"]``; a table is opened when asked for.
+    """Input tables by name, such as ``inputs["allocations"]``.
+
+    A table is opened when first asked for, and its files are listed only then. If it, or the
+    header of its first file, lacks a required column, that raises ``MissingColumnError``.
 
     Attributes:
         catalog: Where the tables are stored.
@@ -44,6 +51,7 @@ class Inputs:
     segment_column: str = SEGMENT
     given: Mapping[str, DataFrame] = field(default_factory=dict)
     units: Collection[Unit] | None = None
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, compare=False)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Inputs:
@@ -51,14 +59,17 @@ class Inputs:
         return cls(spark, folder_catalog(data_dir))
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self.given:
-            return self._cleaned(name, self.given[name])
-        return self._cleaned(name, self._entry(name).read(self.spark, self._stored_schema(name)))
+        if name not in self._opened:
+            if name in self.given:
+                rows = self.given[name]
+            else:
+                rows = self._entry(name).read(self.spark, self._layout(name))
+            self._opened[name] = self._cleaned(name, rows)
+        return self._opened[name]
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that arrive in its folder."""
-        arriving = self._entry(name).read_stream(self.spark, self._stored_schema(name))
-        return self._cleaned(name, arriving)
+        return self._cleaned(name, self._entry(name).read_stream(self.spark, self._declared(name)))
 
     def replacing(self, **tables: DataFrame) -> Inputs:
         """The same inputs with some tables swapped for the given DataFrames."""
@@ -67,22 +78,71 @@ class Inputs:
             raise KeyError(f"not input tables: {', '.join(sorted(unknown))}")
         return replace(self, given={**self.given, **tables})
 
+    def reopened(self) -> Inputs:
+        """The same inputs, with the files that they have now."""
+        return replace(self)
+
     def only(self, units: Collection[Unit]) -> Inputs:
         """The same inputs, limited to ``units``."""
         return replace(self, units=tuple(units))
 
+    def require_columns(self, *names: str) -> None:
+        """Raise ``MissingColumnError`` if any single file of these tables lacks a required column.
+
+        The model is required for the series that are planned by model.
+        """
+        grain = F.col("grain")
+        by_model = self["series_settings"].where(grain.isin(*GRAINS) & (grain != SERIES_GRAIN))
+        series = [row[SERIES] for row in collect_bounded(by_model, MAX_UNITS, "series")]
+        needs_model = F.col(SERIES).isin(series)
+        gaps = [gap for name in names for gap in self._gaps(name, needs_model)]
+        if gaps:
+            reject_gaps(reduce(DataFrame.union, gaps))
+
+    def _gaps(self, name: str, needs_model: Column) -> list[DataFrame]:
+        required = required_columns(name, self._declared(name))
+        layout = self.given[name].schema if name in self.given else self._layout(name)
+        if MODEL in required and MODEL not in layout.names:
+            if not self[name].where(needs_model).isEmpty():
+                raise MissingColumnError(name, MODEL)
+            required.remove(MODEL)
+        if name in self.given:
+            return []
+        files = self.spark, self._entry(name), name, layout
+        return [column_gaps(*files, required, self._is_wanted(name), {MODEL: needs_model})]
+
     def _entry(self, name: str) -> TableEntry:
         if name not in self.catalog:
             raise KeyError(f"the catalog has no entry for {name}")
         return self.catalog[name]
 
-    def _stored_schema(self, name: str) -> StructType:
+    def _declared(self, name: str) -> StructType:
         return schemas.renamed(schemas.INPUT_TABLES[name], SEGMENT, self.segment_column)
 
+    def _layout(self, name: str) -> StructType:
+        """The declared columns, once the first file is seen to have them; for CSV in its order."""
+        declared, entry = self._declared(name), self._entry(name)
+        header, folders = entry.header(self.spark)
+        if header:
+            _require(name, declared, [*header, *folders])
+        if not header or entry.format != "csv":
+            return declared
+        types = {column.name: column.dataType for column in declared}
+        return schemas.schema(**{n: types.get(n, schemas.TEXT) for n in (*header, *folders)})
+
+    def _is_wanted(self, name: str) -> Column:
+        by_unit = self.units is not None and TARGET_MONTH in schemas.INPUT_TABLES[name].names
+        return is_among(self.units) if by_unit else F.lit(True)
+
     def _cleaned(self, name: str, rows: DataFrame) -> DataFrame:
         schema = schemas.INPUT_TABLES[name]
         if self.segment_column != SEGMENT and self.segment_column in rows.columns:
             rows = rows.withColumn(SEGMENT, F.col(self.segment_column))
-        if self.units is not None and TARGET_MONTH in schema.names:
-            rows = rows.where(is_among(self.units))
-        return conform(rows, schema)
+        _require(name, schema, rows.columns)
+        return conform(rows.where(self._is_wanted(name)), schema)
+
+
+def _require(table: str, schema: StructType, present: Collection[str]) -> None:
+    for column in required_columns(table, schema):
+        if column not in present and column != MODEL:
+            raise MissingColumnError(table, column)

@@ -107,6 +107,14 @@ RETAIL_REPORTS = schema(
 
 DEALER_RENUMBERING = schema(old_dealer_number=LONG, new_dealer_number=LONG, changed_at=TIMESTAMP)
 
+NEW_DEALER_RATES = schema(
+    *RUN_MANIFEST,
+    model_number=LONG,
+    dealer_number_latest=LONG,
+    accessory_code=TEXT,
+    rec_retail_installation_rate=DOUBLE,
+)
+
 INPUT_TABLES = {
     "run_manifest": RUN_MANIFEST,
     "series_settings": SERIES_SETTINGS,
@@ -119,6 +127,18 @@ INPUT_TABLES = {
     "audit_log": AUDIT_LOG,
     "retail_reports": RETAIL_REPORTS,
     "dealer_renumbering": DEALER_RENUMBERING,
+    "new_dealer_rates": NEW_DEALER_RATES,
+}
+
+# The columns that an input may lack, and which are then null. The model may be absent too, but
+# only for series that are planned as a whole.
+_RULE_QUANTITIES = ("quartile_quantity_retail_grain", "quartile_quantity_retail_ppo")
+OPTIONAL_COLUMNS = {
+    "allocations": ("no_quartile_new_grain",),
+    "peer_rules": _RULE_QUANTITIES,
+    "dealer_rules": _RULE_QUANTITIES,
+    "dealer_geography": ("dealer_name",),
+    "audit_log": tuple(AUDIT_LOG.names),
 }
 
 DEALER_RECOMMENDATIONS = schema(

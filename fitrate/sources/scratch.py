@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,8 @@ from fitrate.sources.filesystem import escape_wildcards, resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -71,11 +74,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for path in made:
-            filesystem, location = resolve(spark, path)
-            filesystem.delete(location, True)
+            _remove(spark, path)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    filesystem, location = resolve(spark, own_folder)
+    filesystem.delete(location, True)
 
 
-def _stored(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+def _stored(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_wildcards(path))
 
@@ -83,13 +91,42 @@ def _stored(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
 def materialize(rows: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now and return them without their lineage, in ``spark`` if given."""
     spark = spark or rows.sparkSession
-    return _stored(rows, f"{scratch_folder(spark, name)}/rows", spark)
+    return _stored(rows, scratch_folder(spark, name), spark)
 
 
 def materialize_only_result(
     spark: SparkSession, compute: Callable[[], DataFrame], name: str
 ) -> DataFrame:
     """Materialize what ``compute`` returns, and remove the scratch tables it made on the way."""
-    path = f"{scratch_folder(spark, name)}/rows"
+    folder = scratch_folder(spark, name)
     with scratch_scope(spark):
-        return _stored(compute(), path, spark)
+        return _stored(compute(), folder, spark)
+
+
+def keeps_only_result(query: Query) -> Query:
+    """Make a query leave nothing in the shared folder but its result."""
+
+    @wraps(query)
+    def tidy(spark: SparkSession, data_dir: str) -> DataFrame:
+        return materialize_only_result(spark, lambda: query(spark, data_dir), "result")
+
+    return tidy
+
+
+class LoopState:
+    """The table that a loop replaces in each pass. Only its latest version takes up space."""
+
+    def __init__(self, rows: DataFrame, name: str) -> None:
+        self._spark, self._name = rows.sparkSession, name
+        self._folder = scratch_folder(self._spark, name)
+        self.rows = _stored(rows, self._folder, self._spark)
+
+    def advance(self, rows: DataFrame | Callable[[], DataFrame]) -> None:
+        """Store the next version, which may be computed from this one, and remove this one.
+
+        If a function makes the rows, the scratch tables that it needed are removed too.
+        """
+        superseded, self._folder = self._folder, scratch_folder(self._spark, self._name)
+        with scratch_scope(self._spark):
+            self.rows = _stored(rows() if callable(rows) else rows, self._folder, self._spark)
+        _remove(self._spark, superseded)

@@ -17,6 +17,7 @@ from fitrate.operators.units import MAX_UNITS, is_among, run_units
 from fitrate.session import side_by_side
 from fitrate.sources import schemas
 from fitrate.sources.catalog import Catalog, TableEntry, restore_empty_series
+from fitrate.sources.completeness import column_gaps, reject_gaps, required_columns
 from fitrate.sources.filesystem import exists
 from fitrate.sources.inputs import Inputs
 from fitrate.sources.small_tables import collect_bounded, literal_table
@@ -58,11 +59,12 @@ def write_rule_files(inputs: Inputs, catalog: Catalog) -> None:
 
 
 def read_unit_files(
-    spark: SparkSession, entry: TableEntry, schema: StructType, units: Sequence[Row]
+    spark: SparkSession, entry: TableEntry, table: str, schema: StructType, units: Sequence[Row]
 ) -> DataFrame:
     """Load the files of ``units``, given as series, month and grain; others are not opened.
 
-    A unit, or a whole table, without files is empty.
+    A unit, or a whole table, without files is empty. A file that lacks a required column of the
+    input ``table`` raises ``MissingColumnError``.
     """
     rows = literal_table(spark, [], schema)
     if not exists(spark, entry.path):
@@ -70,6 +72,8 @@ def read_unit_files(
     for whole_series, layout in ((False, schema), (True, schemas.without(schema, MODEL))):
         wanted = [unit for *unit, grain in units if (grain == SERIES_GRAIN) == whole_series]
         if wanted:
+            required = [name for name in required_columns(table, layout) if name not in UNIT]
+            reject_gaps(column_gaps(spark, entry, table, layout, required, is_among(wanted)))
             files = restore_empty_series(entry.read(spark, layout)).where(is_among(wanted))
             rows = rows.unionByName(files, allowMissingColumns=True)
     return rows
@@ -83,12 +87,12 @@ def with_unit_files(inputs: Inputs, catalog: Catalog) -> Inputs:
     units = run_units(inputs["run_manifest"], inputs["series_settings"]).select(*UNIT, "grain")
     listed = collect_bounded(units, MAX_UNITS, "units")
 
-    def load(name: str, schema: StructType) -> DataFrame:
+    def load(name: str, table: str, schema: StructType) -> DataFrame:
         stored = schemas.renamed(schema, SEGMENT, inputs.segment_column)
-        return read_unit_files(inputs.spark, catalog[name], stored, listed)
+        return read_unit_files(inputs.spark, catalog[name], table, stored, listed)
 
     tables = {
-        name: load(name, schemas.INPUT_TABLES[name])
+        name: load(name, name, schemas.INPUT_TABLES[name])
         for name in ("allocations", "sales_history")
         if name in catalog
     }
@@ -96,7 +100,7 @@ def with_unit_files(inputs: Inputs, catalog: Catalog) -> Inputs:
         if any(name in catalog for name in entries.values()):
             schema = schemas.without(schemas.INPUT_TABLES[table], QUARTILE)
             sets = [
-                load(name, schema).withColumn(QUARTILE, F.lit(quartile))
+                load(name, table, schema).withColumn(QUARTILE, F.lit(quartile))
                 for quartile, name in entries.items()
             ]
             tables[table] = reduce(DataFrame.unionByName, sets)

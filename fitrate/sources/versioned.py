@@ -2,15 +2,17 @@
 
 Overwriting a folder of files is not atomic: a failed write can leave nothing behind. So each
 write here goes to a new numbered folder, and readers ignore it until Spark has marked it with
-``_SUCCESS``. A table has one writer at a time.
+``_SUCCESS``. A manifest then lists the current folders for readers without this library. A table
+has one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,23 +20,24 @@ from pyspark.sql.types import StructType
 
 from fitrate.operators.large_groups import top_per_group
 from fitrate.sources.catalog import TableEntry, restore_empty_series
-from fitrate.sources.filesystem import escape_wildcards, find
+from fitrate.sources.filesystem import escape_wildcards, find, size_of
+from fitrate.sources.manifests import read_manifest, write_manifest
 from fitrate.sources.small_tables import literal_table
 from fitrate.terms import SERIES
 
 VERSION = "_version"
 
-_FOLDER = re.compile(r"/v(?P<number>\d+)-(?P<kind>all|added|batch)(?P<batch>\d*)$")
+_FOLDER = re.compile(r"/v(?P<number>\d+)-(?P<kind>all|added|batch|since)(?P<label>\d*)$")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One write: the whole table, or rows added to it, possibly by a numbered batch."""
+    """One write. It stands for all writes ``since`` a number: its own, 0 or one in between."""
 
     number: int
     path: str
-    whole: bool
+    since: int
     batch: int | None
 
     @classmethod
@@ -43,8 +46,9 @@ class Version:
         name = _FOLDER.search(path)
         if name is None:
             raise ValueError(f"{path} is not a version of a table")
-        batch = int(name["batch"]) if name["batch"] else None
-        return cls(int(name["number"]), path, name["kind"] == "all", batch)
+        number, label = int(name["number"]), int(name["label"] or 0)
+        since = label if name["kind"] in ("all", "since") else number
+        return cls(number, path, since, label if name["kind"] == "batch" else None)
 
 
 @dataclass(frozen=True)
@@ -55,6 +59,7 @@ class VersionedTable:
         key: If given, an added row replaces the earlier row with the same key.
         partition_by: Columns that each version is split into folders by.
         rebalance: Whether to gather each partition's rows before writing them.
+        sort_by: Columns that each file is ordered by, so that readers can skip ranges of them.
     """
 
     spark: SparkSession
@@ -64,10 +69,15 @@ class VersionedTable:
     partition_by: Sequence[str] = ()
     rebalance: bool = True
     format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    sort_by: Sequence[str] = ()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._write(rows, "all")
+    def replace(self, rows: DataFrame, **notes: Any) -> None:
+        """Make ``rows``, which may be computed from the table, the whole table.
+
+        Any ``notes`` go into the manifest.
+        """
+        self._write(rows, "all", **notes)
 
     def add(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows, at most one per key, and note the ``batch`` they came from."""
@@ -78,17 +88,27 @@ class VersionedTable:
         return any(version.batch == batch for version in self._finished())
 
     def compact(self, max_versions: int = 16) -> None:
-        """Rewrite the table as one version if it is spread over more than ``max_versions``."""
-        if len(self.versions()) > max_versions:
-            self.replace(self.read())
+        """If the table is spread over more than ``max_versions``, merge the newest into one.
+
+        An older version is taken in only if it is no larger than the newer ones together, so a
+        row is rewritten about once each time the table doubles.
+        """
+        older = self.versions()
+        if len(older) <= max_versions:
+            return
+        merged, size = [], 0
+        while older and (len(merged) < 2 or size_of(self.spark, older[-1].path) <= size):
+            merged.append(older.pop())
+            size += size_of(self.spark, merged[-1].path)
+        self._write(self._current(merged), f"since{merged[-1].since}")
 
     def read(self) -> DataFrame:
         """The table as it stands now; later writes do not change what this returns."""
-        versions = self.versions()
-        rows = self.read_versions(versions)
-        if self.key and len(versions) > 1:
-            rows = self.newest(rows)
-        return rows.drop(VERSION)
+        return self._current(self.versions())
+
+    def manifest(self) -> dict[str, Any]:
+        """What the last finished write told outside readers: its ``folders`` and any notes."""
+        return read_manifest(self.spark, self.path)
 
     def newest(self, rows: DataFrame) -> DataFrame:
         """Of rows from several versions, the latest of each key."""
@@ -97,7 +117,7 @@ class VersionedTable:
     def read_versions(self, versions: Sequence[Version]) -> DataFrame:
         """All rows of the given versions, superseded ones too, with their ``_version``."""
         parts = [
-            TableEntry(escape_wildcards(version.path), self.format)
+            TableEntry(escape_wildcards(version.path), self.format, self.options)
             .read(self.spark, self.schema)
             .select(*self.schema.names, F.lit(version.number).alias(VERSION))
             for version in versions
@@ -109,9 +129,14 @@ class VersionedTable:
 
     def versions(self) -> list[Version]:
         """The finished writes that make up the table, oldest first."""
-        finished = self._finished()
-        start = max((index for index, version in enumerate(finished) if version.whole), default=0)
-        return finished[start:]
+        live: list[Version] = []
+        for version in self._finished():
+            live = [older for older in live if older.number < version.since] + [version]
+        return live
+
+    def folders(self) -> list[str]:
+        """The names of the folders that make up the table, oldest first."""
+        return [version.path.rpartition("/")[2] for version in self.versions()]
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs. Expiring them is left to the storage's owner."""
@@ -126,7 +151,16 @@ class VersionedTable:
         markers = find(self.spark, self.path, "v[0-9]*/_SUCCESS")
         return sorted(Version.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _current(self, versions: Sequence[Version]) -> DataFrame:
+        rows = self.read_versions(versions)
+        return (self.newest(rows) if self.key and len(versions) > 1 else rows).drop(VERSION)
+
+    def _write(self, rows: DataFrame, kind: str, **notes: Any) -> None:
         number = max((version.number for version in self._started()), default=0) + 1
-        entry = TableEntry(f"{self.path}/v{number:06d}-{kind}", self.format, _MARK_SUCCESS)
-        entry.write(rows.select(*self.schema.names), self.partition_by, self.rebalance)
+        options = {**self.options, **_MARK_SUCCESS}
+        entry = TableEntry(f"{self.path}/v{number:06d}-{kind}", self.format, options)
+        rows = rows.select(*self.schema.names)
+        rows = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+        entry.write(rows, self.partition_by, self.rebalance)
+        manifest = {"format": self.format, "folders": self.folders(), **notes}
+        write_manifest(self.spark, self.path, manifest)

@@ -6,8 +6,12 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import replace
 from datetime import UTC, datetime
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fitrate import Inputs, RunSettings
 from fitrate.operators.routing import standard_routes
@@ -81,8 +85,7 @@ def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return literal_table(spark, [[full.get(c) for c in schema.names] for full in full_rows], schema)
 
 
-def inputs(spark: SparkSession, **tables: list[dict]) -> Inputs:
-    """Inputs in which, unless given, all allocated units are listed and dealers have a district."""
+def _with_implied(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
     allocated = [{**DEFAULTS, **values} for values in tables.get("allocations", [])]
     by_model = {a["series_name"] for a in allocated if a.get("model_number") is not None}
     implied = {
@@ -93,13 +96,27 @@ def inputs(spark: SparkSession, **tables: list[dict]) -> Inputs:
         ],
         "dealer_geography": [row(dealer=d) for d in {a["dealer_number_latest"] for a in allocated}],
     }
-    rows = {**dict.fromkeys(schemas.INPUT_TABLES, []), **implied, **tables}
-    given = {name: table(spark, name, values) for name, values in rows.items()}
+    return {**dict.fromkeys(schemas.INPUT_TABLES, []), **implied, **tables}
+
+
+def inputs(spark: SparkSession, **tables: list[dict]) -> Inputs:
+    """Inputs in which, unless given, all allocated units are listed and dealers have a district."""
+    given = {name: table(spark, name, values) for name, values in _with_implied(tables).items()}
     if "rule_routes" not in tables:
         given["rule_routes"] = standard_routes(spark)
     return Inputs(spark, given=given)
 
 
+def folder(spark: SparkSession, path: Path, **tables: list[dict]) -> str:
+    """Write the tables that :func:`inputs` would give into ``path``, and return it."""
+    routes = {"rule_routes": [route.asDict() for route in standard_routes(spark).collect()]}
+    for name, rows in _with_implied(routes | tables).items():
+        schema = to_arrow_schema(schemas.INPUT_TABLES[name])
+        records = pa.Table.from_pylist([DEFAULTS | values for values in rows], schema)
+        pq.write_table(records, path / f"{name}.parquet")
+    return str(path)
+
+
 def settings(**changes: object) -> RunSettings:
     """The tests' settings with some changed."""
     return replace(SETTINGS, **changes)

@@ -164,6 +164,7 @@ class _Generator:
             ],
             "retail_reports": self.thinned_and_repeated(self.reports()),
             "dealer_renumbering": [row(old_dealer_number=a, new_dealer_number=b) for a, b in steps],
+            "new_dealer_rates": [],
         }
 
 

@@ -2,15 +2,18 @@
 
 import json
 import shutil
+from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
-from fitrate import MonthlyRun, TableEntry, cli
+from fitrate import Inputs, MissingColumnError, MonthlyRun, RowCountError, RunPlan, TableEntry, cli
 from fitrate.job_file import open_run
 from fitrate.sources import schemas
+from fitrate.sources.manifests import write_manifest
 from fitrate.sources.unit_files import write_unit_files
-from fitrate.sources.versioned import VersionedTable
-from tests.builders import MONTH, SETTINGS, bag, inputs, row, rows_of, settings
+from fitrate.terms import MODEL, RATE, UNIT
+from tests.builders import MONTH, SETTINGS, bag, folder, inputs, row, rows_of, settings
 
 SERIES = ("exact", "pooled", "empty", "unplaced", "sold twice", "rateless", "trim", "unconfigured")
 
@@ -55,6 +58,13 @@ def contents(store):
     return rows_of(store.recommendations(), "series rate"), rows_of(log, "series rules_created")
 
 
+def rates_for_outsiders(root):
+    table = root / "recommendations/run_version=v1/mode=lite"
+    folders = json.loads(max(table.glob("_manifests/*.json")).read_text())["folders"]
+    tables = [pq.read_table(table / name, partitioning=None) for name in folders]
+    return sorted(rate for rows in tables for rate in rows[RATE].to_pylist())
+
+
 def files_in(root):
     return {path: path.stat().st_mtime_ns for path in root.rglob("*.parquet")}
 
@@ -80,6 +90,7 @@ def test_running_again_changes_nothing(spark, output):
     first_commit = next(output.glob("recommendations/*/*/commit=*"))
     store = run_in(spark, output).run_all()
     assert contents(store) == (RATES, ENTRIES)
+    assert rates_for_outsiders(output) == [0.1, 0.3]
     superseded = store.superseded_folders()
     assert len(superseded) == 3 and f"file:{first_commit}" in superseded
 
@@ -88,6 +99,7 @@ def test_a_unit_is_replaced_even_by_nothing_and_the_others_stay_untouched(spark,
     before = files_in(output)
     store = run_in(spark, output, peer_rules=[]).run_unit("pooled", MONTH)
     assert contents(store) == (bag(("exact", 0.1)), bag(("pooled", "No"), ("empty", "No")))
+    assert rates_for_outsiders(output) == [0.1]
     assert before.items() <= files_in(output).items()
 
 
@@ -110,18 +122,19 @@ def test_only_failed_units_are_rerun_on_corrected_inputs(spark, output):
 
 
 def test_a_run_that_broke_off_while_writing_resumes_where_it_stopped(spark, tmp_path, monkeypatch):
-    run, record_units = run_in(spark, tmp_path), VersionedTable.add
+    run = run_in(spark, tmp_path)
 
-    def break_off_second_commit(table, rows):
-        if table.versions():
+    def break_off_second_commit(*arguments):
+        if run.store.unit_records():
             raise OSError("connection lost")
-        record_units(table, rows)
+        write_manifest(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="connection lost"):
-        patch.setattr(VersionedTable, "add", break_off_second_commit)
+        patch.setattr("fitrate.sources.run_store.write_manifest", break_off_second_commit)
         run.run_all(units_per_commit=2)
     assert list(tmp_path.rglob("series_name=pooled"))
     assert rows_of(run.store.recommendations(), "series") == bag(("exact",))
+    assert rates_for_outsiders(tmp_path) == [0.1]
 
     finished = run.store.unit_records()
     assert contents(run.resume()) == (RATES, ENTRIES)
@@ -154,6 +167,7 @@ def test_a_job_file_runs_with_its_own_segment_column_and_files_by_unit(spark, tm
         "unit_files": {"allocations": {"path": f"{tmp_path}/{{mode}}", "format": "csv"}},
         "output": f"{tmp_path}/output",
         "output_format": "csv",
+        "outputs": {"audit_log": {"path": f"{tmp_path}/log", "format": "json"}},
     }
     (tmp_path / "job.json").write_text(json.dumps(job))
     assert cli.main(["run", str(tmp_path / "job.json"), "--run-version", "v7"]) == 1
@@ -162,7 +176,77 @@ def test_a_job_file_runs_with_its_own_segment_column_and_files_by_unit(spark, tm
     assert rows_of(files, "run_version series cluster rate") == bag(("v7", "exact", "4", "0.1"))
     store = open_run(spark, job, "v7").store
     assert rows_of(store.recommendations(), "model cluster rate") == bag((None, 4, 0.1))
-    assert store.audit_log.read().isEmpty()
+    assert store.audit_log.read().isEmpty() and list(tmp_path.glob("log/*/*/v*/*.json"))
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "file_format", "lacking"),
+    [
+        ("allocations", "label", "parquet", "true"),
+        ("allocations", "label", "csv", "true"),
+        ("peer_rules", RATE, "parquet", "series_name = 'pooled'"),
+        ("peer_rules", "accessory_code", "orc", "series_name = 'pooled'"),
+        ("peer_rules", RATE, "json", "series_name = 'pooled'"),
+    ],
+)
+def test_files_that_lack_a_column_are_rejected_and_change_nothing(
+    spark, output, tmp_path, name, column, file_format, lacking
+):
+    complete = Inputs.from_folder(spark, folder(spark, tmp_path, **TABLES))
+    entry = TableEntry(str(tmp_path / "delivery"), file_format)
+    entry.write(complete[name].where(lacking).withColumnRenamed(column, "misspelt"), UNIT)
+    entry.write(complete[name].where(f"NOT ({lacking})"), UNIT, append=True)
+    before = set(output.rglob("*"))
+    delivered = replace(complete, catalog=complete.catalog | {name: entry})
+    with pytest.raises(MissingColumnError, match=f"{name} lacks the column {column}"):
+        MonthlyRun(delivered, SETTINGS, str(output), "v1").run_all()
+    assert set(output.rglob("*")) == before
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
+def test_optional_columns_may_be_absent_but_a_needed_model_not(spark, tmp_path, file_format):
+    given = inputs(spark, allocations=[row(label=None, correl=None)])
+    entry = TableEntry(str(tmp_path / "files"), file_format)
+    without_model = given["allocations"].drop(MODEL)
+    entry.write(without_model.withColumnRenamed("no_quartile_new_grain", "extra"))
+    files = Inputs(spark, {"allocations": entry})
+    files = files.replacing(series_settings=given["series_settings"])
+    files.require_columns("allocations")
+    assert rows_of(files["allocations"], "dealer model label new") == bag((1, None, None, None))
+
+    by_model = inputs(spark, allocations=[row(model=1)])["series_settings"]
+    with pytest.raises(MissingColumnError, match=MODEL):
+        files.replacing(series_settings=by_model).require_columns("allocations")
+    with pytest.raises(MissingColumnError, match="label"):
+        files.replacing(allocations=given["allocations"].drop("label"))["allocations"]
+
+
+def test_a_run_that_loses_rows_replaces_nothing(spark, output, monkeypatch):
+    rolled_up = RunPlan.rolled_up
+    monkeypatch.setattr(RunPlan, "rolled_up", lambda *a, **k: rolled_up(*a, **k).limit(1))
+    with pytest.raises(RowCountError, match="2 rows were due but 1"):
+        run_in(spark, output).run_all()
+    assert rates_for_outsiders(output) == [0.1, 0.3]
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_both_modes_keep_one_log_in_a_place_and_format_of_its_own(spark, tmp_path, file_format):
+    # Awkward text, made up for this test.
+    notes = [row(dealer=9, category=text) for text in (None, "", ' "Zoë",\r\n held ')]
+    given = inputs(
+        spark,
+        allocations=[row(dealer=1), row(dealer=2, series="B")],
+        peer_rules=[row(quartile="medium", label=1), row(series="B", quartile="high", label=1)],
+        audit_log=notes,
+    )
+    outputs = {"audit_log": TableEntry(str(tmp_path / "log"), file_format)}
+    expected = bag(*[(9, None)] * 3, (1, "No"), (1, "No"), (2, "No"), (2, "Yes"))
+    for runs, mode in enumerate(["lite", "maxi", "lite" if file_format == "csv" else "maxi"]):
+        run = MonthlyRun(given, settings(mode=mode), str(tmp_path / "out"), "v1", outputs=outputs)
+        log = run.run_all().audit_log.read().collect()
+        assert not runs or rows_of(log, "dealer rules_created") == expected
+    assert rows_of(notes, "category") < rows_of(log, "category")
+    assert list(tmp_path.glob(f"log/run_version=v1/brand=Acme/v*/*.{file_format}"))
 
 
 def test_the_command_line_lists_and_stores_queries(spark, data_dir, tmp_path, capsys):

@@ -51,6 +51,16 @@ def test_compacting_keeps_the_rows_and_reports_the_old_folders(stored, pairs):
     assert rows_of(stored.read()) == bag((1, "b"), (2, "c"))
 
 
+def test_compacting_leaves_a_large_old_version_alone(stored, pairs):
+    stored.add(pairs(*((number, f"name {number}") for number in range(5000))))
+    (oldest,) = stored.folders()
+    for name in "abc":
+        stored.add(pairs((1, name)))
+    stored.compact(max_versions=2)
+    assert stored.manifest()["folders"] == stored.folders() == [oldest, "v000005-since2"]
+    assert rows_of(stored.read().where("id < 2")) == bag((0, "name 0"), (1, "c"))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(stored, pairs):
     stored.replace(pairs((1, "a"), (2, "b")))
     failing = F.when(F.col("id") == 2, F.raise_error("disk full")).otherwise("new")
@@ -81,6 +91,16 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark, pairs):
     assert outer.exists() and not inner.exists()
 
 
+def test_loops_and_tidy_queries_keep_one_table_each(spark, pairs, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    state = scratch.LoopState(pairs((1, "a")), "state")
+    for _ in range(2):
+        state.advance(lambda: scratch.materialize(state.rows.union(state.rows), "helper"))
+    query = scratch.keeps_only_result(lambda *_: scratch.materialize(state.rows, "helper"))
+    assert query(spark, "tables").count() == 4
+    assert sorted(path.name.split("-")[1] for path in tmp_path.iterdir()) == ["result", "state"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/shared/"})
@@ -111,6 +131,17 @@ def test_unit_files_keep_every_value(spark, tmp_path, file_format):
     assert sorted(loaded.collect(), key=repr) == sorted(given["allocations"].collect(), key=repr)
 
 
+def test_a_large_unit_file_is_read_by_several_tasks(spark, tmp_path, configure):
+    given = inputs(spark, allocations=[row(dealer=n, quartile=' "é", ') for n in range(3000)])
+    entry = TableEntry(str(tmp_path / "files"), "csv")
+    write_unit_files(given["allocations"], given["series_settings"], entry)
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    loaded = with_unit_files(given, {"allocations": entry})["allocations"]
+    assert len(loaded.inputFiles()) == 1
+    assert loaded.select(F.spark_partition_id()).distinct().count() > 3
+    assert rows_of(loaded) == rows_of(given["allocations"])
+
+
 def test_a_value_of_the_wrong_type_fails_the_load_only_if_its_unit_is_listed(spark, tmp_path):
     folder = tmp_path / "series_name=A" / f"target_month_min={MONTH}"
     folder.mkdir(parents=True)
