@@ -14,7 +14,7 @@ from fitrate.sources import schemas
 from fitrate.sources.inputs import Inputs
 from fitrate.sources.versioned import VersionedTable
 from fitrate.streaming.job import StreamJob, add_once
-from fitrate.terms import ACCESSORY, CELL, DEALER, RATE, WEIGHT
+from fitrate.terms import ACCESSORY, CELL, DEALER, RATE, UNIT, WEIGHT
 
 _GROUP_FIELDS = [schemas.RECOMMENDATIONS[name] for name in DISTRICT_GROUP]
 _TALLIES = schemas.schema(
@@ -37,7 +37,7 @@ class DistrictRateStream(StreamJob):
 
     A group without sales needs the median of its rates, which no running total can give. So
     each batch stores how often each rate occurred, and only the groups it touched are pooled
-    again from their tallies.
+    again from their tallies. Of the tallies and the sales history it reads only its own units.
     """
 
     stateful = False
@@ -46,15 +46,16 @@ class DistrictRateStream(StreamJob):
         super().__init__(inputs.spark, root)
         self.inputs = inputs
         self.threshold = threshold
-        self._tallies = VersionedTable(self.spark, f"{root}/tallies", _TALLIES)
+        self._tallies = VersionedTable(self.spark, f"{root}/tallies", _TALLIES, partition_by=UNIT)
         self._rates = VersionedTable(self.spark, f"{root}/rates", DISTRICT_RATES, DISTRICT_GROUP)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream.select(*CELL, DEALER, ACCESSORY, RATE)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
+        units = units_present(changes)
         # Joined here and not in the stream, where Spark would not split a hot dealer.
-        pooled = rules_to_pool(screened_rules(changes, self.inputs, self.threshold))
+        pooled = rules_to_pool(screened_rules(changes, self.inputs.only(units), self.threshold))
         tallies = pooled.groupBy(*DISTRICT_GROUP, RATE).agg(
             F.count("*").alias("copies"), F.sum(WEIGHT).alias(WEIGHT)
         )
@@ -62,7 +63,7 @@ class DistrictRateStream(StreamJob):
 
         arrived = self._tallies.read_versions(self._tallies.versions()[-1:])
         groups = arrived.select(*DISTRICT_GROUP).distinct()
-        of_same_units = self._tallies.read().where(is_among(units_present(arrived)))
+        of_same_units = self._tallies.read().where(is_among(units))
         touched = join_on(of_same_units, groups, DISTRICT_GROUP, "left_semi")
         rates = group_rates(touched, copies=F.col("copies"))
         add_once(self._rates, split_by_threshold(rates, self.threshold), batch_id)

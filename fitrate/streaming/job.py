@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-import threading
+import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
 from typing import ClassVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from fitrate.sources.catalog import TableEntry
 from fitrate.sources.inputs import Inputs
@@ -17,32 +19,43 @@ from fitrate.sources.scratch import materialize, scratch_folder, scratch_scope
 from fitrate.sources.small_tables import months_present
 from fitrate.sources.versioned import VersionedTable
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_changing_partitions = threading.Lock()
-
-
-def _start_with_partitions(
-    spark: SparkSession, writer: DataStreamWriter, partitions: int
-) -> StreamingQuery:
-    """A query copies the session's settings as it starts, so change them for that long."""
-    with _changing_partitions:
-        for_batch_jobs = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, partitions)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(_PARTITIONS, for_batch_jobs)
+# A job keeps a row of state per key seen, more than an executor's heap should hold.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _in_own_session(stream: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """The same stream in a copy of its session, so that ``settings`` affect no other job."""
+    spark = stream.sparkSession
+    own = spark.newSession()
+    inherited = spark.conf.getAll.items() - own.conf.getAll.items()
+    for name, value in (dict(inherited) | dict(settings)).items():
+        own.conf.set(name, value)
+    view = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Let each distinct row through once, in the batch in which it first arrives.
 
-    ``dropDuplicates`` would send all copies of a row to one task, while an aggregation merges
-    them before the shuffle. In a stream, the current time is the batch's, also when it is rerun.
+    ``dropDuplicates`` alone would send all copies of a row to one task, so each task first drops
+    the copies that it holds.
     """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    only_in_this_batch = (F.min("batch_time") == F.max("batch_time")).alias("unseen")
-    return stamped.groupBy(*stream.columns).agg(only_in_this_batch).where("unseen").drop("unseen")
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates()
 
 
 def add_once(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
@@ -77,7 +90,7 @@ class StreamJob(ABC):
     def start(
         self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
     ) -> StreamingQuery:
-        """Start, or continue from the checkpoint.
+        """Start, or continue from the checkpoint. State is kept in RocksDB, whatever the session.
 
         Args:
             stream: The arriving input rows, as ``Inputs.stream`` gives them.
@@ -86,17 +99,18 @@ class StreamJob(ABC):
             state_partitions: How many parts to keep the state in, by default the session's
                 shuffle partitions. The first start fixes it, and Spark never coalesces them.
         """
+        changes = self.changes(stream)
+        if self.stateful:
+            parts = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+            changes = _in_own_session(changes, _STATE_ON_DISK | parts)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.changes(stream)
-            .writeStream.outputMode("update")
+        return (
+            changes.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .foreachBatch(self._process)
             .trigger(**trigger)
+            .start()
         )
-        if self.stateful and state_partitions:
-            return _start_with_partitions(self.spark, writer, state_partitions)
-        return writer.start()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
@@ -107,19 +121,21 @@ class StreamJob(ABC):
 
 
 def backfill(
-    job: StreamJob, inputs: Inputs, name: str, month: Column, deliveries: int = 3
+    job: StreamJob, inputs: Inputs, name: str, month: Column | None = None, deliveries: int = 3
 ) -> DataFrame:
-    """Feed the input table ``name`` to a job by ``month`` of arrival and return the job's result.
+    """Feed the input table ``name`` to a job in some deliveries and return the job's result.
 
-    The job stops after each delivery and restarts from its checkpoint for the next. Its state
-    gets as many partitions as the table has splits, and at least one per core.
+    Rows come by their ``month`` of arrival. Where the table records none they come in a scattered
+    order, as a feed's would. The job stops after each delivery and restarts from its checkpoint
+    for the next. Its state gets as many partitions as the table has splits, at least one per core.
     """
     table, inbox = inputs[name], TableEntry(scratch_folder(job.spark, "inbox"))
     stream = Inputs(job.spark, {name: inbox}).stream(name)
     partitions = max(table.rdd.getNumPartitions(), job.spark.sparkContext.defaultParallelism)
-    months = months_present(table, month)
-    step = max(1, math.ceil(len(months) / deliveries))
-    for start in range(0, len(months), step):
-        inbox.write(table.where(month.isin(months[start : start + step])), append=True)
+    turn = F.pmod(F.xxhash64(*table.columns), deliveries) if month is None else month
+    turns = list(range(deliveries)) if month is None else months_present(table, month)
+    step = max(1, math.ceil(len(turns) / deliveries))
+    for start in range(0, len(turns), step):
+        inbox.write(table.where(turn.isin(turns[start : start + step])), append=True)
         job.start(stream, state_partitions=partitions).awaitTermination()
     return job.read()

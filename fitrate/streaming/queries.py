@@ -13,28 +13,27 @@ from fitrate.streaming.allocations import AuditRegisterStream, RecommendationStr
 from fitrate.streaming.district_rates import DistrictRateStream
 from fitrate.streaming.job import backfill
 from fitrate.streaming.retail import InstallRateStream, ReportDelayStream
-from fitrate.terms import BUSINESS_MONTH, TARGET_MONTH
 
 
 def stream_apply_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dealer recommendations after all allocations have arrived."""
     plan = standard_plan(spark, data_dir)
     job = RecommendationStream(plan, scratch_folder(spark, "recommendation-stream"))
-    return backfill(job, plan.inputs, "allocations", F.col(BUSINESS_MONTH))
+    return backfill(job, plan.inputs, "allocations")
 
 
 def stream_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of dealers who need a fallback, after all allocations have arrived."""
     plan = standard_plan(spark, data_dir)
     job = AuditRegisterStream(plan, scratch_folder(spark, "audit-stream"))
-    return backfill(job, plan.inputs, "allocations", F.col(BUSINESS_MONTH))
+    return backfill(job, plan.inputs, "allocations")
 
 
 def stream_district_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district groups' rates after all dealer rules have arrived."""
     inputs = Inputs.from_folder(spark, data_dir)
     job = DistrictRateStream(inputs, LITE.threshold, scratch_folder(spark, "district-stream"))
-    return backfill(job, inputs, "dealer_rules", F.col(TARGET_MONTH))
+    return backfill(job, inputs, "dealer_rules")
 
 
 def stream_install_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fitrate import Inputs
 from fitrate.operators.large_groups import top_per_group
 from fitrate.operators.lookups import attach_geography, attach_sales_weight
 from fitrate.operators.rollup import roll_up, roll_up_scenarios
-from fitrate.presets import standard_plan
+from fitrate.presets import standard_plan, standard_run
+from fitrate.retail.vehicles import VehicleTable
 from fitrate.terms import DEALER, LEVELS, SEGMENT_LEVEL, WEIGHT
+from tests.builders import report, table
 
 
 @pytest.fixture
@@ -47,6 +50,33 @@ def test_rolling_up_takes_one_shuffle_and_one_sort_however_many_scenarios(recomm
         assert (count("Exchange", plan), count("Sort", plan), count("Window", plan)) == (1, 1, 2)
 
 
+def test_a_run_shuffles_its_largest_table_once_and_writes_no_copy_of_it(
+    spark, data_dir, monkeypatch
+):
+    plans = {}
+    for method in ("parquet", "save"):
+        write = getattr(DataFrameWriter, method)
+
+        def recording(writer, path, *arguments, write=write, **options):
+            plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+            write(writer, path, *arguments, **options)
+
+        monkeypatch.setattr(DataFrameWriter, method, recording)
+    store = standard_run(spark, data_dir).run_all()
+    ((path, plan),) = ((path, plan) for path, plan in plans.items() if count("Window", plan))
+    assert path.startswith(store.published_folder) and count("Exchange", plan) == 1
+    written = store.units().where("status = 'written'").count()
+    assert len(store.recommendations().inputFiles()) == written
+
+
+def test_a_batch_of_reports_reads_only_its_stretches_of_the_vehicle_table(spark, tmp_path, plan_of):
+    vehicles = VehicleTable(spark, str(tmp_path))
+    vehicles.merge(table(spark, "retail_reports", [report(n, n, "A") for n in range(1000)]))
+    batch = table(spark, "retail_reports", [report(2000 + n, n, "B") for n in (3, 5, 990)])
+    plan = plan_of(vehicles.replaced_by(batch))
+    assert "GreaterThanOrEqual(vehicle_id,3),LessThanOrEqual(vehicle_id,5)" in plan
+
+
 def test_a_single_unit_and_its_columns_reach_the_scan(spark, data_dir, plan_of):
     rules = Inputs.from_folder(spark, data_dir).only([("it's", 202601)])["dealer_rules"]
     plan = plan_of(rules.select(DEALER))

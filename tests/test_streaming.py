@@ -1,6 +1,7 @@
 """Streams with late rows, repeats across batches, and a stop in the middle of a batch."""
 
 from datetime import date, timedelta
+from itertools import permutations
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from fitrate.sources.versioned import VersionedTable
 from fitrate.streaming.allocations import AuditRegisterStream, RecommendationStream
 from fitrate.streaming.district_rates import DistrictRateStream
 from fitrate.streaming.retail import InstallRateStream, ReportDelayStream
+from fitrate.terms import RATE
 from tests.builders import MONTH, NAN, NOON, SETTINGS, bag, inputs, report, row, rows_of, table
 
 
@@ -92,6 +94,15 @@ def test_district_medians_span_batches_and_give_way_to_sales(spark, tmp_path, fe
     )
 
 
+def test_a_rate_exactly_on_the_threshold_is_not_below_it_in_any_batches(spark, tmp_path, feed):
+    orders = enumerate(permutations([0.1, 0.2, 0.3]))
+    rules = [row(code=str(code), rate=rate) for code, rates in orders for rate in rates]
+    given = inputs(spark, sales_history=[row(sales=1)], dealer_geography=[row()])
+    job = DistrictRateStream(given, 0.2, str(tmp_path / "job"))
+    _, after = feed(job, "dealer_rules", rules[::3] + rules[1::3], rules[2::3])
+    assert [(group[RATE], group.below_threshold) for group in after] == [(0.2, False)] * 6
+
+
 def test_a_correction_withdraws_what_the_replaced_report_added(spark, tmp_path, feed):
     first = [report(1, 1, "AB"), report(5, 2, "AA"), report(3, 3, "C"), report(4, 4, "D", model=9)]
     second = [
@@ -133,3 +144,5 @@ def test_a_job_that_keeps_running_also_drops_repeats_of_earlier_batches(spark, t
     finally:
         query.stop()
     assert rows_of(job.read(), "reports") == bag((2,))
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
