@@ -7,27 +7,31 @@ and every dealer takes the best peers in its block. Equal profiles just fill mor
 
 One order misses the peers across a block's border, so further orders with other pivots are
 added until a sample of dealers, checked against an exact search, meets the required quality.
+Where that stalls the blocks grow, so the search always ends with an answer.
 """
 
 from __future__ import annotations
 
+import itertools
 import logging
 import math
 import sys
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitrate.learning.profiles import profile_vectors, typical_rates
+from fitrate.learning.profiles import sparse_profiles
 from fitrate.operators.large_groups import top_per_group, with_running_totals
 from fitrate.sources import schemas
-from fitrate.sources.scratch import materialize
+from fitrate.sources.scratch import LoopState, materialize
 from fitrate.sources.small_tables import literal_table
-from fitrate.terms import DEALER, RATE
+from fitrate.terms import ACCESSORY, DEALER, RATE
 
 logger = logging.getLogger(__name__)
 
@@ -38,21 +42,44 @@ _PAIRS = schemas.schema(
     dealer_number_latest=schemas.LONG, peer_dealer=schemas.LONG, similarity=schemas.DOUBLE
 )
 _ORDERS_PER_PASS = 8
-_MAX_PASSES = 16
+# A pass that removes less than this share of the misses has stalled.
+_LEAST_PROGRESS = 0.25
+_ROWS_AT_ONCE = 1024
 _MIN_PIVOTS, _MAX_PIVOTS = 32, 2048
 _PIVOTS_IN_KEY = 4
 _AUDITED_DEALERS = 500
 
 
-def _unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    vectors = np.stack(rows["profile"].to_numpy(zero_copy_only=False))
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def _axes(rows: pa.Table) -> np.ndarray:
+    return np.unique(pc.list_flatten(rows["indices"]).to_numpy())
+
+
+def _unit_vectors(rows: pa.Table | pa.RecordBatch, axes: np.ndarray) -> np.ndarray:
+    """The profiles at length 1, as far as they lie along ``axes``."""
+    owners = np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows["indices"]).to_numpy())
+    indices, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("indices", "values"))
+    values = values / np.sqrt(np.bincount(owners, values**2))[owners]
+    columns = axes.searchsorted(indices).clip(max=len(axes) - 1)
+    along = axes[columns] == indices
+    vectors = np.zeros((rows.num_rows, len(axes)))
+    vectors[owners[along], columns[along]] = values[along]
+    return vectors
+
+
+def _in_parts(rows: pa.Table | pa.RecordBatch) -> list:
+    return [rows.slice(start, _ROWS_AT_ONCE) for start in range(0, rows.num_rows, _ROWS_AT_ONCE)]
 
 
 def _closest(seekers: pa.Table, candidates: pa.Table | pa.RecordBatch, count: int) -> pa.Table:
-    """The ``count`` best other candidates for each seeker; both sets are of bounded size."""
+    """Pairs among which are the ``count`` best other candidates for each seeker."""
+    parts = itertools.product(_in_parts(seekers), _in_parts(candidates))
+    return pa.concat_tables(_closest_in_part(*pair, count) for pair in parts)
+
+
+def _closest_in_part(seekers: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
     seeker_ids, candidate_ids = seekers[DEALER].to_numpy(), candidates[DEALER].to_numpy()
-    cosines = _unit_vectors(seekers) @ _unit_vectors(candidates).T
+    axes = _axes(seekers)
+    cosines = _unit_vectors(seekers, axes) @ _unit_vectors(candidates, axes).T
     cosines[seeker_ids[:, None] == candidate_ids] = -np.inf
     kept = min(count, len(candidate_ids))
     best = np.argpartition(cosines, -kept, axis=1)[:, -kept:]
@@ -75,15 +102,16 @@ def _best_pairs(pairs: DataFrame, count: int) -> DataFrame:
 
 def _sort_keys(profiles: DataFrame, drawn: pa.Table) -> DataFrame:
     """Each dealer's ``sort_key`` in every ``ordering``: its nearest pivots, nearest first."""
-    sample = _unit_vectors(drawn)
+    axes = _axes(drawn)
+    sample = _unit_vectors(drawn, axes)
     centre = sample.mean(axis=0)
     offsets = sample - centre
     directions = offsets / np.linalg.norm(offsets, axis=1, keepdims=True).clip(min=1e-12)
     pivot_sets = np.array_split(directions, min(_ORDERS_PER_PASS, len(directions)))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = _unit_vectors(batch) - centre
+        for batch in itertools.chain.from_iterable(map(_in_parts, batches)):
+            vectors = _unit_vectors(batch, axes) - centre
             for ordering, pivots in enumerate(pivot_sets):
                 nearest = np.argsort(-vectors @ pivots.T, axis=1)[:, :_PIVOTS_IN_KEY]
                 key = np.ravel_multi_index(nearest.T, [len(pivots)] * nearest.shape[1])
@@ -93,14 +121,18 @@ def _sort_keys(profiles: DataFrame, drawn: pa.Table) -> DataFrame:
     return profiles.mapInArrow(keys, f"{DEALER} long, ordering long, sort_key long")
 
 
-def _peers_in_blocks(profiles: DataFrame, pivots: pa.Table, blocks: int, count: int) -> DataFrame:
+def _with_more_peers(
+    found: DataFrame, profiles: DataFrame, pivots: pa.Table, blocks: int, count: int
+) -> DataFrame:
+    """The best of the peers ``found`` so far and of those in the blocks that ``pivots`` give."""
     keys = _sort_keys(profiles, pivots)
     ranked = with_running_totals(keys, ["ordering"], ["sort_key", DEALER], {"dealers": F.lit(1)})
     block = F.expr(f"(running_dealers - 1) * {blocks} DIV total_dealers").alias("block")
     members = ranked.select(DEALER, "ordering", block).join(profiles, DEALER)
-    return members.groupBy("ordering", "block").applyInArrow(
+    pairs = members.groupBy("ordering", "block").applyInArrow(
         lambda dealers: _closest(dealers, dealers, count), _PAIRS
     )
+    return _best_pairs(pairs.union(found.drop("place")), count)
 
 
 def _exact_peers(seekers: pa.Table, profiles: DataFrame, count: int) -> DataFrame:
@@ -131,28 +163,29 @@ def closest_peers(
         count: How many peers each dealer gets, if there are as many.
         tolerance: How far a peer's similarity may fall short of the true peer's at that place.
         required_share: The share of the audited rows that must be within the tolerance.
-        block_size: The most dealers that one task compares at a time.
+        block_size: How many dealers are compared with each other at first.
     """
     if block_size < 2 * (count + 1):
         raise ValueError("block_size is too small to give every dealer its peers")
-    fitted = materialize(means.where(F.col(RATE) != 0), "mean-rates")
-    zeros = dict.fromkeys(typical_rates(fitted), 0.0)
-    profiles = materialize(profile_vectors(fitted, zeros), "profiles")
-    dealers = profiles.count()
-    found = _best_pairs(literal_table(means.sparkSession, [], _PAIRS), count)
+    fitted = sparse_profiles(means.where(F.col(RATE) != 0), F.xxhash64(ACCESSORY), F.col(RATE))
+    profiles = materialize(fitted, "profiles")
+    dealers, spark = profiles.count(), means.sparkSession
+    nobody = _best_pairs(literal_table(spark, [], _PAIRS), count)
     if dealers < 2:
-        return found
+        return nobody
 
     audited = _draw(profiles, dealers, _AUDITED_DEALERS, seed=0)
     exact = materialize(_exact_peers(audited, profiles, count), "exact-peers")
-    blocks = math.ceil(dealers / block_size)
-    pivots_per_pass = min(max(blocks, _MIN_PIVOTS), _MAX_PIVOTS) * _ORDERS_PER_PASS
-    for seed in range(1, _MAX_PASSES + 1):
+    found, misses = LoopState(nobody, "peers"), 1.0
+    for seed in itertools.count(1):
+        blocks = math.ceil(dealers / block_size)
+        pivots_per_pass = min(max(blocks, _MIN_PIVOTS), _MAX_PIVOTS) * _ORDERS_PER_PASS
         pivots = _draw(profiles, dealers, pivots_per_pass, seed)
-        pairs = _peers_in_blocks(profiles, pivots, blocks, count)
-        found = materialize(_best_pairs(pairs.union(found.drop("place")), count), "peers")
-        share = _share_within(found, exact, tolerance)
+        found.advance(partial(_with_more_peers, found.rows, profiles, pivots, blocks, count))
+        share = _share_within(found.rows, exact, tolerance)
         logger.info("%.1f%% of audited peers are close enough after pass %d", 100 * share, seed)
-        if share >= required_share:
-            return found
-    raise RuntimeError(f"only {share:.1%} of the peers are close enough; raise block_size")
+        if share >= required_share or blocks == 1:
+            return found.rows
+        if 1 - share > (1 - _LEAST_PROGRESS) * misses:
+            block_size *= 2
+        misses = 1 - share

@@ -9,20 +9,44 @@ from fitrate.learning.peers import closest_peers
 from fitrate.learning.profiles import mean_rates
 from fitrate.learning.quartiles import quartiles_for_new_products
 from fitrate.learning.rates import next_month_install_rates, rates_for_new_products
-from fitrate.learning.segments import centre_table, learn_segments
+from fitrate.learning.segments import MEMBERS, assign_segments, centre_table, learn_segments
 from fitrate.retail.vehicles import equipped_vehicles
 from fitrate.sources.inputs import Inputs
 from fitrate.sources.scratch import materialize, scratch_folder
+from fitrate.sources.versioned import VersionedTable
 from fitrate.terms import DEALER, RATE, SEGMENT
 
 
-def segment_dealers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn as many fresh segments as are in use, and store their centres."""
-    rules = Inputs.from_folder(spark, data_dir)["dealer_rules"].where(F.col(RATE).isNotNull())
+def _relearnt_segments(inputs: Inputs) -> tuple[DataFrame, VersionedTable]:
+    """The established dealers with their ``old_label`` and new segment, and the stored centres."""
+    rules = inputs["dealer_rules"].where(F.col(RATE).isNotNull())
     labels = materialize(rules.groupBy(DEALER).agg(F.min(SEGMENT).alias("old_label")), "labels")
     learnt = learn_segments(mean_rates(rules), labels.select("old_label").distinct().count())
-    centre_table(spark, scratch_folder(spark, "segment-centres")).replace(learnt.centres)
-    return labels.join(learnt.members, DEALER)
+    centres = centre_table(inputs.spark, scratch_folder(inputs.spark, "segment-centres"))
+    centres.replace(learnt.centres)
+    return labels.join(learnt.members, DEALER), centres
+
+
+def segment_dealers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn as many fresh segments as are in use, and store their centres."""
+    established, _ = _relearnt_segments(Inputs.from_folder(spark, data_dir))
+    return established.drop("known_accessories")
+
+
+def assign_new_dealers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The established dealers' segments, and the newly opened ones' by the stored centres."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    established, centres = _relearnt_segments(inputs)
+    established = materialize(established.select(*MEMBERS.names), "established")
+    rates = inputs["new_dealer_rates"]
+    newcomers = rates.select(DEALER).distinct().join(established, DEALER, "left_anti")
+    placed = VersionedTable(spark, scratch_folder(spark, "new-dealer-segments"), MEMBERS)
+    placed.replace(assign_segments(newcomers, mean_rates(rates), centres.read()))
+
+    def flagged(members: DataFrame, is_new: bool) -> DataFrame:
+        return members.select(DEALER, F.lit(is_new).alias("is_new"), *MEMBERS.names[1:])
+
+    return flagged(established, False).union(flagged(placed.read(), True))
 
 
 def similar_dealers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Models against brute force and held-out data, and that they never see what they predict."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fitrate.learning import queries
@@ -77,9 +78,47 @@ def test_stored_centres_place_new_dealers(spark, tmp_path):
     learnt = learn_segments(means_of(spark, np.array([[0.1, 0.2], [0.1, 0.2], [0.9, 0.8]])), 2)
     segment_of = {member[DEALER]: member.segment for member in learnt.members.collect()}
     centre_table(spark, str(tmp_path)).replace(learnt.centres)
-    newcomers = means_of(spark, np.array([[0.9, None, 0.5], [0.1, 0.2, None]]))
-    placed = assign_segments(newcomers, centre_table(spark, str(tmp_path)).read())
-    assert rows_of(placed) == bag((0, segment_of[2], 0.4), (1, segment_of[0], 0.0))
+    newcomers = means_of(spark, np.array([[0.9, None, 0.5], [0.1, 0.2, None], [None, None, 0.5]]))
+    dealers = table(spark, "new_dealer_rates", [row(dealer=number) for number in (0, 0, 1, 2, 3)])
+    placed = assign_segments(dealers, newcomers, centre_table(spark, str(tmp_path)).read())
+    assert rows_of(placed) == bag(
+        (0, 1, segment_of[2], 0.4),
+        (1, 2, segment_of[0], 0.0),
+        (2, 0, None, None),
+        (3, 0, None, None),
+    )
+
+
+def test_new_sample_dealers_join_the_nearest_mean_of_the_established(spark, data_dir, profiles):
+    result = queries.assign_new_dealers(spark, data_dir).toPandas().set_index(DEALER).sort_index()
+    rates = run_sql("FROM new_dealer_rates", data_dir).to_pandas()
+    assert set(result.index[~result.is_new]) == set(profiles.index)
+    assert set(result.index[result.is_new]) == set(rates[DEALER]) - set(profiles.index)
+
+    new = rates.pivot_table(index=DEALER, columns=ACCESSORY, values=RATE)
+    new = new.reindex(index=result.index[result.is_new], columns=profiles.columns)
+    everyone = pd.concat([profiles, new]).sort_index()
+    assert result.known_accessories.tolist() == everyone.count(axis=1).tolist()
+    assert result.segment.isna().equals(result.known_accessories == 0)
+
+    placed = result.dropna()
+    centres = profiles.fillna(profiles.mean()).groupby(result.segment).mean().to_numpy()
+    points = everyone.loc[placed.index].fillna(profiles.mean()).to_numpy()
+    distances = np.linalg.norm(points[:, None] - centres, axis=2)
+    own = distances[np.arange(len(placed)), placed.segment.astype(int)]
+    assert placed.distance.to_numpy() == pytest.approx(own)
+    assert own[placed.is_new] == pytest.approx(distances.min(axis=1)[placed.is_new])
+
+
+def test_any_number_of_stray_codes_leaves_segments_and_peers_right(spark):
+    usual = [row(dealer=d, code=f"kit {d % 2}", rate=0.9) for d in range(12)]
+    stray = [row(dealer=n % 12, code=f"typo {n}", rate=0.001) for n in range(12_000)]
+    shared = [row(dealer=d, rate=float(d % 2)) for d in range(12)]
+    means = mean_rates(table(spark, "dealer_rules", usual + stray + shared))
+    members = learn_segments(means, 2).members.collect()
+    assert len({(member[DEALER] + member.segment) % 2 for member in members}) == 1
+    peers = closest_peers(means, 5).collect()
+    assert len(peers) == 60 and all(p[DEALER] % 2 == p.peer_dealer % 2 for p in peers)
 
 
 def squared_errors(result, weight=1):
