@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fitrate.operators.best_rates import RATE_COLUMNS
 from fitrate.presets import standard_plan
 from fitrate.publishing.history import RateHistory
+from fitrate.publishing.orders import ORDER_INPUT, order_quantities
 from fitrate.publishing.rate_sheets import SHEET_INPUT, publish_rate_sheets
-from fitrate.sources.scratch import scratch_folder
+from fitrate.sources.scratch import materialize, scratch_folder
 from fitrate.sources.small_tables import months_present
 from fitrate.terms import TARGET_MONTH
 
@@ -23,8 +24,14 @@ def dealer_rate_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods for which each rate held, after merging the run's months one by one."""
-    recommendations = standard_plan(spark, data_dir).recommendations(RATE_COLUMNS)
+    rates = standard_plan(spark, data_dir).recommendations(RATE_COLUMNS)
+    recommendations = materialize(rates, "rates")
     history = RateHistory(spark, scratch_folder(spark, "rate-history"))
     for month in months_present(recommendations, F.col(TARGET_MONTH)):
         history.merge(recommendations, month)
     return history.read()
+
+
+def accessory_order_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole pieces to order for each dealer, which add up to its district's need rounded up."""
+    return order_quantities(standard_plan(spark, data_dir).recommendations(ORDER_INPUT))

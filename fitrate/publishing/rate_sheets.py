@@ -45,7 +45,10 @@ def rate_sheets(recommendations: DataFrame, geography: DataFrame) -> DataFrame:
 
 
 def published_sheets(spark: SparkSession, path: str) -> VersionedTable:
-    """The sheets at ``path``, as JSON lines by target month and region."""
+    """The sheets at ``path``, as JSON lines by target month and region.
+
+    Ordering systems find the current folder in the last file of ``_manifests``.
+    """
     folders = (TARGET_MONTH, "region_code")
     return VersionedTable(spark, path, RATE_SHEETS, partition_by=folders, format="json")
 

@@ -23,3 +23,14 @@ FROM (
         AS period
     FROM ({BEST_LITE_RATES}))
 GROUP BY {_SUBJECT}, rate_percent, period, latest"""
+
+ORDER_QUANTITIES = f"""
+WITH needs AS (
+    SELECT target_month_min, {DEALER}, accessory_code, {DISTRICT},
+        sum(rate_percent * quantity_retail_grain)::BIGINT AS need_hundredths
+    FROM ({BEST_LITE_RATES}) GROUP BY ALL HAVING need_hundredths > 0)
+SELECT *, need_hundredths // 100 + (
+    row_number() OVER (district ORDER BY need_hundredths % 100 DESC, {DEALER})
+    <= ceil(sum(need_hundredths) OVER district / 100) - sum(need_hundredths // 100) OVER district
+)::BIGINT AS pieces
+FROM needs WINDOW district AS (PARTITION BY target_month_min, accessory_code, {DISTRICT})"""

@@ -35,8 +35,9 @@ def rate_changes(recommendations: DataFrame, min_points: int) -> DataFrame:
 
     Units are compared only if both have recommendations, so a failed unit drops nothing.
     """
-    units = materialize(recommendations.select(*UNIT).distinct(), "units")
     percents = recommendations.select(*RATE_KEY, rate_percent(F.col(RATE)).alias("percent"))
+    percents = materialize(percents, "percents")
+    units = materialize(percents.select(*UNIT).distinct(), "units")
     new = percents.withColumnRenamed("percent", "new_percent")
     old = _shifted(percents, 1).withColumnRenamed("percent", "old_percent")
     both = new.unionByName(old, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from fitrate.functions.classes import translate
 from fitrate.functions.rates import stable_round
 from fitrate.operators.best_rates import RATE_COLUMNS, best_rates
 from fitrate.operators.large_groups import top_per_group
-from fitrate.sources.scratch import materialize
+from fitrate.sources.scratch import LoopState, materialize
 from fitrate.terms import ACCESSORY, DEALER, DISTRICT, RATE, TARGET_MONTH, WEIGHT
 
 DEMAND_INPUT = (*RATE_COLUMNS, WEIGHT)
@@ -101,14 +101,15 @@ def ration_supply(demand: DataFrame, supply: DataFrame, iterations: int = 10) ->
     )
     baskets = materialize(baskets, "baskets")
     accessories = baskets.select(TARGET_MONTH, F.inline("basket")).select(*_SUPPLY_KEY).distinct()
-    state = accessories.join(supply, _SUPPLY_KEY, "left")
-    state = materialize(state.withColumns({"factor": F.lit(1.0), "cut": F.lit(1.0)}), "factors")
+    supplied = accessories.join(supply, _SUPPLY_KEY, "left")
+    state = LoopState(supplied.withColumns({"factor": F.lit(1.0), "cut": F.lit(1.0)}), "factors")
 
     for _ in range(iterations):
-        factors = state.withColumn("factor", F.col("factor") * F.col("cut"))
+        factors = state.rows.withColumn("factor", F.col("factor") * F.col("cut"))
         cut = F.least(F.lit(1.0), F.col("supply") / F.sum("asked"))
         asked = _spread_demand(baskets, factors).groupBy(*_SUPPLY_KEY, "supply", "factor")
-        state = materialize(asked.agg(cut.alias("cut")), "factors")
+        state.advance(asked.agg(cut.alias("cut")))
 
     granted = (F.col("asked") * F.col("cut")).alias("granted")
-    return _spread_demand(baskets, state).select(TARGET_MONTH, DEALER, ACCESSORY, "demand", granted)
+    spread = _spread_demand(baskets, state.rows)
+    return spread.select(TARGET_MONTH, DEALER, ACCESSORY, "demand", granted)

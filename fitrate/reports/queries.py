@@ -7,20 +7,34 @@ report's own function instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitrate.operators.best_rates import RATE_COLUMNS
 from fitrate.presets import LITE, standard_plan
-from fitrate.reports import audit, backtest, changes, demand, estimates, tiers
+from fitrate.reports import audit, backtest, changes, demand, estimates, tiers, value
+from fitrate.retail.renumbering import resolve_numbers
 from fitrate.sources.inputs import Inputs
-from fitrate.sources.scratch import scratch_folder
-from fitrate.terms import ACCESSORY, BUSINESS_MONTH, DEALER, DISTRICT, LEVEL, PRODUCT, RATE
-
-
+from fitrate.sources.scratch import keeps_only_result, scratch_folder
+from fitrate.sources.small_tables import months_present
+from fitrate.terms import (
+    ACCESSORY,
+    BUSINESS_MONTH,
+    DEALER,
+    DISTRICT,
+    LEVEL,
+    PRODUCT,
+    RATE,
+    TARGET_MONTH,
+)
+
+
+@keeps_only_result
 def tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each unit's recommendations ended at each roll-up level."""
     return tiers.rows_by_tier(standard_plan(spark, data_dir).recommendations(tiers.TIER_INPUT))
 
 
+@keeps_only_result
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 20 recommendations per unit and level, for manual sign-off."""
     recommendations = standard_plan(spark, data_dir).recommendations(tiers.SAMPLE_INPUT)
@@ -34,18 +48,21 @@ def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_plan(spark, data_dir).recommendations([*subject, *origin, RATE, LEVEL])
 
 
+@keeps_only_result
 def accessory_demand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected installs per district, region and nation, for supply planning."""
     columns = (*demand.DEMAND_INPUT, *DISTRICT)
     return demand.demand_by_area(standard_plan(spark, data_dir).recommendations(columns))
 
 
+@keeps_only_result
 def top_accessories_per_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dealer's five accessories with the most expected installs in each month."""
     recommendations = standard_plan(spark, data_dir).recommendations(demand.DEMAND_INPUT)
     return demand.top_accessories(recommendations, count=5)
 
 
+@keeps_only_result
 def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations added, dropped or moved by five points from one month to the next."""
     recommendations = standard_plan(spark, data_dir).recommendations(RATE_COLUMNS)
@@ -67,6 +84,7 @@ def audit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.fallback_streaks(standard_plan(spark, data_dir).audit_log(), min_months=3)
 
 
+@keeps_only_result
 def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommended against really fitted accessories, per unit and accessory."""
     plan = standard_plan(spark, data_dir)
@@ -74,6 +92,7 @@ def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.accuracy_by_accessory(plan.recommendations(RATE_COLUMNS), reports)
 
 
+@keeps_only_result
 def dealer_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's three dealers furthest below their recommended installs in each month."""
     plan = standard_plan(spark, data_dir)
@@ -81,6 +100,17 @@ def dealer_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.greatest_shortfalls(recommendations, plan.inputs["retail_reports"], count=3)
 
 
+@keeps_only_result
+def recommendation_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list value that each district would sell at the recommended and at its past rates."""
+    plan = standard_plan(spark, data_dir)
+    reports = plan.inputs["retail_reports"]
+    resolved = resolve_numbers(plan.inputs["dealer_renumbering"])
+    months = months_present(plan.inputs["run_manifest"], F.col(TARGET_MONTH))
+    recommendations = plan.recommendations(value.VALUE_INPUT)
+    return value.value_by_district(recommendations, reports, resolved, months)
+
+
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of dealers' rates, to place the roll-up threshold."""
     return estimates.rate_quantiles(Inputs.from_folder(spark, data_dir)["dealer_rules"])

@@ -1,7 +1,7 @@
 """What this package's exact queries return, in DuckDB's SQL. The tests compare the two."""
 
 from fitrate.plans.sql import BEST_LITE_RATES, TRACED_LITE_RUN, UPDATED_LOG
-from fitrate.retail.sql import EQUIPPED_VEHICLES
+from fitrate.retail.sql import EQUIPPED_VEHICLES, LATEST_DEALER_NUMBERS
 from fitrate.sources.sql import DEALER, DEALER_PRODUCT, DISTRICT, RATE, UNIT, month_number, same
 from fitrate.terms import FALLBACK_CATEGORY
 
@@ -120,3 +120,31 @@ FROM (
         round(sum(greatest(0, rate * vehicles - actual)) + 1e-9, 3) AS shortfall
     FROM ({_RATES_BESIDE_SALES}) GROUP BY ALL)
 WHERE shortfall > 0 QUALIFY place <= 3"""
+
+VALUE_BY_DISTRICT = f"""
+WITH rates AS MATERIALIZED ({BEST_LITE_RATES}),
+pieces AS (
+    SELECT series_name, business_month, unnest(accessories, recursive := true)
+    FROM (
+        FROM retail_reports
+        QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY report_id DESC) = 1)),
+prices AS (
+    SELECT {UNIT}, accessory_code, avg(msrp_cents) AS price
+    FROM (SELECT DISTINCT {UNIT} FROM rates) JOIN pieces USING (series_name)
+    WHERE business_month < target_month_min GROUP BY ALL),
+sold AS (
+    SELECT * REPLACE (coalesce({DEALER}, dealer_number) AS {DEALER})
+    FROM ({EQUIPPED_VEHICLES})
+    LEFT JOIN ({LATEST_DEALER_NUMBERS}) ON dealer_number = old_dealer_number
+    WHERE status IS NULL OR status = 'resolved'),
+beside_past AS (
+    SELECT r.*, avg((accessory_code IN codes)::INT) AS past_rate
+    FROM rates r
+    LEFT JOIN sold v ON {same("r", "v", _DEALER_MODEL)} AND business_month < target_month_min
+    GROUP BY ALL)
+SELECT {UNIT}, {DISTRICT}, count(past_rate * price) AS priced_rates,
+    count(*) - priced_rates AS unpriced_rates,
+    coalesce(sum(installs * price) FILTER (past_rate IS NOT NULL), 0) AS recommended_cents,
+    coalesce(sum(past_rate * quantity_retail_grain * price), 0) AS past_cents
+FROM beside_past LEFT JOIN prices USING ({UNIT}, accessory_code)
+GROUP BY {UNIT}, {DISTRICT}"""

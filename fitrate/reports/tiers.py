@@ -53,6 +53,7 @@ def count_rates_in_force(
 
 def rows_by_tier(recommendations: DataFrame) -> DataFrame:
     """Per unit and roll-up level: rows, dealers, rates in force and the share of the unit."""
+    recommendations = materialize(recommendations.select(*TIER_INPUT), "tiers")
     counts = {"rule_rows": F.lit(True), "zero_weight_rows": F.col(GROUP_WEIGHT) == 0}
     tiers = count_rates_in_force(recommendations, STRATUM, counts)
     dealers = recommendations.groupBy(*STRATUM).agg(F.count_distinct(DEALER).alias("dealers"))

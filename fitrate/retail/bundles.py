@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitrate.sources.scratch import materialize
+from fitrate.sources.scratch import LoopState, materialize
 from fitrate.terms import SERIES
 
 
@@ -25,23 +25,30 @@ def _extend(occurrences: DataFrame) -> DataFrame:
 def frequent_bundles(vehicles: DataFrame, min_vehicles: int, one_in: int) -> DataFrame:
     """Every bundle on at least ``min_vehicles`` and one in ``one_in`` of a series' vehicles.
 
-    Bundles grow by one code per pass (Agrawal and Srikant's Apriori principle). Only frequent
-    bundles are extended, and only by codes on the same vehicle, so a long accessory list never
-    yields all its subsets. Equal vehicles are counted once, and only counts are shuffled.
+    Bundles grow by one code per pass (Agrawal and Srikant's Apriori principle). Rare codes are
+    removed first. Only frequent bundles are extended, and only by codes on the same vehicle, so a
+    long accessory list never yields all its subsets. Each pass starts from the stored one before.
     """
-    baskets = vehicles.groupBy(SERIES, F.sort_array("codes").alias("later"))
-    baskets = materialize(baskets.agg(F.count("*").alias("vehicles")), "baskets")
-    totals = materialize(baskets.groupBy(SERIES).agg(F.sum("vehicles").alias("total")), "totals")
-    count = F.col("vehicles")
-    frequent = (count >= min_vehicles) & (count * one_in >= F.col("total"))
-
-    occurrences = baskets.withColumn("codes", F.array().cast("array<string>"))
-    by_size: list[DataFrame] = []
-    while not by_size or not by_size[-1].isEmpty():
-        candidates = _extend(occurrences)
-        counts = candidates.groupBy(SERIES, "codes").agg(F.sum(count).alias("vehicles"))
-        by_size.append(materialize(counts.join(totals, SERIES).where(frequent), "bundles"))
-        occurrences = candidates.join(by_size[-1], [SERIES, "codes"], "left_semi")
+    count, summed = F.col("vehicles"), F.sum("vehicles").alias("vehicles")
+    no_codes = F.array().cast("array<string>").alias("codes")
+    baskets = vehicles.groupBy(SERIES, no_codes, F.sort_array("codes").alias("later"))
+    occurrences = LoopState(baskets.agg(F.count("*").alias("vehicles")), "baskets")
+    totals = materialize(occurrences.rows.groupBy(SERIES).agg(summed.alias("total")), "totals")
+
+    def frequent_extensions() -> DataFrame:
+        counts = _extend(occurrences.rows).groupBy(SERIES, "codes").agg(summed).join(totals, SERIES)
+        frequent = counts.where((count >= min_vehicles) & (count * one_in >= F.col("total")))
+        return materialize(frequent, "bundles")
+
+    by_size = [frequent_extensions()]
+    common = by_size[0].groupBy(SERIES).agg(F.flatten(F.collect_list("codes")).alias("common"))
+    pruned = occurrences.rows.join(common, SERIES)
+    pruned = pruned.groupBy(SERIES, "codes", F.array_intersect("later", "common").alias("later"))
+    growing = _extend(pruned.agg(summed))
+    while not by_size[-1].isEmpty():
+        occurrences.advance(growing.where(F.size("later") > 0))
+        by_size.append(frequent_extensions())
+        growing = _extend(occurrences.rows).join(by_size[-1], [SERIES, "codes"], "left_semi")
 
     bundles = reduce(DataFrame.union, by_size).where(F.size("codes") > 1)
     return bundles.select(
