@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -74,7 +75,8 @@ def build_block_max_index(
     if block_size < 1:
         raise ValueError("block_size must be positive")
     weights = _quantised(vectors, scale, block_size)
-    shards = build_shards(weights, lambda rows: block_bounds(rows, block_size), components_per_shard)
+    index = partial(block_bounds, block_size=block_size)
+    shards = build_shards(weights, index, components_per_shard)
     return BlockMaxIndex(shards, scale, block_size)
 
 

@@ -55,7 +55,7 @@ def top_rows(
     per_term = index["term_starts"][terms + 1] - starts
     segments, factors = ranges(starts, per_term), np.repeat(weights, per_term)
     blocks = index["segment_blocks"][segments]
-    # Bounds and scores are summed in the same order, so rounding cannot put a score above its bound.
+    # Bounds and scores are summed in one order, so rounding cannot put a score above its bound.
     bounds = np.bincount(blocks, factors * index["segment_maxima"][segments])
 
     def scores_of(wave: np.ndarray) -> np.ndarray:

@@ -122,7 +122,8 @@ class JaccardJoin:
     def _find_candidates(self) -> DataFrame:
         """The nodes that share any bucket: their ``ngrams``, and each such band and its leader."""
         keys = self._nodes.select("node", F.posexplode("buckets").alias("band", "bucket"))
-        sized = keys.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
+        leader, size = F.min("node").alias("leader"), F.count("*").alias("size")
+        sized = keys.groupBy("bucket").agg(leader, size)
         shared = materialize(sized.where(F.col("size") > 1).drop("size"), "buckets")
         led = keys.join(broadcast_if_small(shared), "bucket").groupBy("node")
         meetings = materialize(
@@ -131,10 +132,10 @@ class JaccardJoin:
         wanted = self._nodes.join(broadcast_if_small(meetings.select("node")), "node", "left_semi")
         wanted = materialize(wanted.select("node", "row", "copies"), "wanted")
 
-        size = self._settings.ngram
+        ngram = self._settings.ngram
 
         def as_sets(texts: pa.Array) -> Columns:
-            sets = ngram_sets(texts, size)
+            sets = ngram_sets(texts, ngram)
             return [[each.tobytes() for each in sets], [len(each) for each in sets]]
 
         texts = id_and_text(self._documents).withColumn("row", _row_identity())

@@ -227,7 +227,9 @@ def _latest(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*_KEY).agg(*last)
 
 
-def _changed_filters(filters: DataFrame, changed: DataFrame, shards: int, buckets: int) -> DataFrame:
+def _changed_filters(
+    filters: DataFrame, changed: DataFrame, shards: int, buckets: int
+) -> DataFrame:
     """Insert or delete each key ``change`` times; a shard without a filter starts empty."""
 
     def apply(key: tuple, batches: Batches) -> Iterator[Columns]:

@@ -94,7 +94,7 @@ def plan_mix(
     limit = F.col("source_size") * float(max_epochs)
     target = _water_filled(sources, limit, epochs * (size or 0))
     passes = F.coalesce(F.floor(F.try_divide(target, F.col("source_size"))), F.lit(0))
-    targets = sources.select("source", "source_size", target.alias("target"), passes.alias("passes"))
+    targets = sources.withColumns({"target": target, "passes": passes}).drop("rows", "weight")
     last_lots = _last_lots(sizes, targets, seed, most_rows or 0)
     return Mix(materialize(_by_source(targets, last_lots), "quotas"), seed)
 

@@ -39,7 +39,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
     the result does not depend on the order or partitioning of the rows.
     """
     whole = F.struct(*(f"`{name}`" for name in pieces.drop("sequence_id", "offset").columns))
-    stored = materialize(pieces.select(F.col("length").cast("long"), whole.alias("piece")), "pieces")
+    wrapped = pieces.select(F.col("length").cast("long"), whole.alias("piece"))
+    stored = materialize(wrapped, "pieces")
     histogram = dict(collect_bounded(stored.groupBy("length").count(), capacity, "piece lengths"))
     plan = plan_sequences(histogram, capacity)
     slots = literal_table(pieces.sparkSession, _slot_runs(plan), StructType.fromDDL(_SLOTS))

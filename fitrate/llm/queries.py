@@ -82,7 +82,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text's secrets as ``kind:start:end``, with counts and a digest of the pattern matches."""
+    """Every text's secrets as ``kind:start:end``, with counts and a digest of pattern matches."""
     documents = id_and_text(read_table(spark, data_dir, "documents"))
     model = secret_scan.train_secret_model(secret_scan.samples_from_corpus(documents))
 
@@ -129,7 +129,8 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each text has and loses to an earlier one, with a digest of what stays."""
     cleaned = deduplicate_lines(id_and_text(read_table(spark, data_dir, "documents")))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +147,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text's chance of being toxic and the examples behind it, from four fifths of the labels."""
+    """Every text's chance of being toxic, with evidence, from four fifths of the labels."""
     documents = read_table(spark, data_dir, "documents")
     labels = TOXICITY_FOLD.others(read_table(spark, data_dir, "labels"))
     scored = train_toxicity_model(documents, labels).score(documents)

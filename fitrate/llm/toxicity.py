@@ -130,7 +130,8 @@ class ToxicityModel:
         k = self.neighbours
 
         def search(index: Arrays, block: pa.RecordBatch) -> Columns:
-            (terms, per_row), (weights, _) = from_lists(block["terms"]), from_lists(block["weights"])
+            terms, per_row = from_lists(block["terms"])
+            weights, _ = from_lists(block["weights"])
             cuts = np.cumsum(per_row)[:-1]
             queries = zip(np.split(terms, cuts), np.split(weights, cuts))
             found, cosines = zip(*(top_rows(index, *query, k) for query in queries))
@@ -185,7 +186,7 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarra
     if not 0 < (all_toxic or 0) < total:
         return np.empty(0, np.uint64)
     partial = map_slices(examples, count_holders, "term long, holders long, toxic double")
-    counts = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("holders", "toxic")))
+    counts = partial.groupBy("term").sum("holders", "toxic").toDF(*partial.columns)
 
     holders, toxic, share = F.col("holders"), F.col("toxic"), all_toxic / total
     significance = 2 * sum(

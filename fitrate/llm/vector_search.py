@@ -98,6 +98,7 @@ def search_shards(
         return [np.repeat(askers, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)]
 
     schema = f"query_id long, vec_id long, score {score_type}"
-    hits = visit_every_shard(shards, materialize(queries.distinct(), "queries"), search_block, schema)
+    distinct = materialize(queries.distinct(), "queries")
+    hits = visit_every_shard(shards, distinct, search_block, schema)
     ranked = top_per_group(hits, ["query_id"], [best_first, "vec_id"], count)
     return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")

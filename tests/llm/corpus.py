@@ -28,8 +28,8 @@ def prose(seed: int, words: int) -> str:
 
     def word() -> str:
         common = dice.random() < 0.4
-        spelt = dice.choice(("the", "of", "a")) if common else "".join(dice.choices(_SYLLABLES, k=3))
-        return spelt + dice.choices(("", ",", ".", ".\n"), (40, 3, 3, 1))[0]
+        parts = [dice.choice(("the", "of", "a"))] if common else dice.choices(_SYLLABLES, k=3)
+        return "".join(parts) + dice.choices(("", ",", ".", ".\n"), (40, 3, 3, 1))[0]
 
     return " ".join(word() for _ in range(words))
 
@@ -76,3 +76,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         for name in ("documents", "embeddings", "labels"):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(statement).to_arrow_table()
+
+
+def sample_rows(data_dir: str) -> list[tuple[int, str]]:
+    """The (doc_id, text) rows of the folder's documents."""
+    table = run_sql("SELECT doc_id, text FROM documents", data_dir)
+    return [tuple(row.values()) for row in table.to_pylist()]

@@ -13,7 +13,7 @@ from fitrate.llm.jaccard_join import JaccardJoin, JoinSettings
 from fitrate.llm.minhash import Banding
 from fitrate.llm.tables import BROADCAST_BYTES_SETTING
 from tests.builders import bag, rows_of
-from tests.llm.corpus import ODD_ROWS, documents, frame, prose, run_sql, words_of
+from tests.llm.corpus import ODD_ROWS, documents, frame, prose, sample_rows, words_of
 
 
 def edited(text, seed, edits):
@@ -98,7 +98,6 @@ def test_an_empty_table_has_no_classes(spark):
 
 
 def test_the_query_equals_a_comparison_of_all_pairs(spark, data_dir):
-    table = run_sql("SELECT doc_id, text FROM documents", data_dir)
-    classes, pairs, _ = brute_force([tuple(row.values()) for row in table.to_pylist()])
+    classes, pairs, _ = brute_force(sample_rows(data_dir))
     found = queries.near_duplicate_classes(spark, data_dir)
     assert pairs and rows_of(found, "doc_id class_id n_links") == classes

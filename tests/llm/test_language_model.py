@@ -11,7 +11,7 @@ from fitrate.llm import queries
 from fitrate.llm.bloom import LogFrequencyCode
 from fitrate.llm.language_model import NgramSettings, train_language_model
 from fitrate.llm.tables import BROADCAST_BYTES_SETTING
-from tests.llm.corpus import ODD_ROWS, documents, prose, run_sql, words_of
+from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, words_of
 
 TRAINING = [(number, prose(number, 150)) for number in range(30)] + ODD_ROWS
 SCORED = TRAINING + [(50, prose(50, 200)), (51, "Wholly unseen words"), (52, "A ROW THAT")]
@@ -74,7 +74,7 @@ def test_empty_tables_give_a_model_that_knows_nothing_and_no_scores(spark):
 
 
 def test_the_query_beats_its_exact_baseline_on_held_out_texts(spark, data_dir):
-    texts = dict(map(dict.values, run_sql("SELECT doc_id, text FROM documents", data_dir).to_pylist()))
+    texts = dict(sample_rows(data_dir))
     rows = queries.language_model_scores(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 10 == 0) for row in rows)
 

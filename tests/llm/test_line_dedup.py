@@ -39,7 +39,7 @@ def brute_force(rows):
     for doc_id, text in rows:
         lines = (text or "").split("\n")
         owners = (min(holders[key(line)], key=lambda i: (i is None, i)) for line in lines)
-        kept = [line for line, owner in zip(lines, owners) if len(key(line)) < 10 or owner == doc_id]
+        kept = [one for one, owner in zip(lines, owners) if len(key(one)) < 10 or owner == doc_id]
         results[doc_id, "\n".join(kept), len(lines), len(lines) - len(kept), "extra"] += 1
     return results
 

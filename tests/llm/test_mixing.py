@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fitrate.llm import queries
 from fitrate.llm.mixing import cyclic_weights, measure_documents, plan_mix
 from tests.builders import bag, rows_of
-from tests.llm.corpus import ODD_ROWS, documents, frame, run_sql, words_of
+from tests.llm.corpus import ODD_ROWS, documents, frame, sample_rows, words_of
 
 SIZES, WEIGHTS = "doc_id long, source string, size long", "source string, weight double"
 
@@ -25,7 +25,8 @@ def assert_near_targets(rows, max_epochs):
 
 
 @pytest.mark.parametrize(
-    ("epochs", "targets"), [(0.1, [70, 28, 14, 0]), (1.0, [200, 600, 320, 0]), (9, [200, 600, 1200, 0])]
+    ("epochs", "targets"),
+    [(0.1, [70, 28, 14, 0]), (1.0, [200, 600, 320, 0]), (9, [200, 600, 1200, 0])],
 )
 def test_the_excess_of_capped_sources_is_shared_until_none_is_above(spark, epochs, targets):
     sources = ["a"] * 10 + ["b"] * 30 + [None] * 60 + ["unweighted"] * 12
@@ -71,8 +72,8 @@ def test_odd_rows_are_repeated_whole_with_all_their_columns(spark):
 
 def test_the_query_shares_one_and_a_half_epochs_by_weight(spark, data_dir):
     rows = queries.source_mix(spark, data_dir).collect()
-    texts = run_sql("FROM documents", data_dir).to_pylist()
-    assert rows_of(rows, "doc_id size") == bag(*((d["doc_id"], len(words_of(d["text"]))) for d in texts))
+    sizes = [(doc_id, len(words_of(text))) for doc_id, text in sample_rows(data_dir)]
+    assert rows_of(rows, "doc_id size") == bag(*sizes)
     assert all(row.taken == row.copies * row.size for row in rows)
     assert_near_targets(rows, 2)
 

@@ -14,9 +14,10 @@ from tokenizers import Tokenizer
 from fitrate.llm import packing_plan, queries
 from fitrate.llm.packing import assemble_sequences, pack_documents, pack_pieces
 from fitrate.llm.tokenizing import ID_TYPE, Vocabulary
-from tests.llm.corpus import ODD_ROWS, documents, frame, prose, run_sql
+from tests.llm.corpus import ODD_ROWS, documents, frame, prose, sample_rows
 
-ROWS = [(n, prose(n, 3 * n)) for n in range(40)] + ODD_ROWS + [(50, "It's <|endoftext|> ΟΔΟΣ 12")]
+TRICKY = [(50, "It's. <|endoftext|>. ΟΔΟΣ, 12. a.. “b”, . , é."), (51, "İstanbul Izmir")]
+ROWS = [(number, prose(number, 3 * number)) for number in range(40)] + ODD_ROWS + TRICKY
 
 
 def pieces_of(rows, capacity):
@@ -42,7 +43,8 @@ def test_the_sequences_hold_exactly_the_tokenizers_ids(spark, by_word):
     packed = pack_documents(documents(spark, ROWS), vocabulary, capacity=128)
     rows = packed.collect()
     assert Counter(row[:5] for row in rows) == Counter(pieces_of(ROWS, 128))
-    joined = {n: b"".join(p.ids for p in parts) for n, parts in checked_sequences(rows, 128).items()}
+    sequences = checked_sequences(rows, 128)
+    joined = {number: b"".join(part.ids for part in parts) for number, parts in sequences.items()}
     assert {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()} == joined
 
 
@@ -89,8 +91,7 @@ def test_an_empty_table_gives_no_pieces_and_an_overlong_piece_is_an_error(spark)
 
 
 def test_the_query_comes_within_two_sequences_of_the_lower_bound(spark, data_dir):
-    rows = map(dict.values, run_sql("SELECT doc_id, text FROM documents", data_dir).to_pylist())
-    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in pieces_of(rows, 2048)]
+    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in pieces_of(sample_rows(data_dir), 2048)]
     packed = queries.packed_sequences(spark, data_dir).collect()
     assert Counter(row[:5] for row in packed) == Counter(expected)
     fewest = math.ceil(sum(row.length for row in packed) / 2048)

@@ -72,6 +72,7 @@ def test_without_labelled_documents_every_score_is_a_half(spark):
 
 def test_the_query_is_accurate_on_held_out_labels(spark, data_dir):
     labels = queries.read_table(spark, data_dir, "labels")
-    rows = queries.quality_scores(spark, data_dir).where("held_out").join(labels, "doc_id").collect()
+    held_out = queries.quality_scores(spark, data_dir).where("held_out")
+    rows = held_out.join(labels, "doc_id").collect()
     for quality in (0, 1):
         assert np.mean([row.predicted == quality for row in rows if row.quality == quality]) > 0.93

@@ -55,7 +55,8 @@ def test_unseen_texts_are_judged_by_their_nearest_examples(spark):
     idf = [1 + math.log((1 + len(scored)) / (1 + holders[term])) for term in INSULTS]
 
     def vector(number):
-        weights = np.array([n and 1 + math.log(n) for n in map(counts[number].__getitem__, INSULTS)])
+        times = (counts[number][term] for term in INSULTS)
+        weights = np.array([count and 1 + math.log(count) for count in times])
         return weights * idf / np.linalg.norm(weights * idf)
 
     examples = {example.example_id for row in scored for example in row.evidence}

@@ -6,7 +6,8 @@ from fitrate.llm.batches import slices
 from fitrate.llm.words import split_terms, split_words
 from tests.llm.corpus import ODD_ROWS, words_of
 
-TEXTS = [text for _, text in ODD_ROWS] + [" ".join("a" * n + end for n in range(60) for end in "b\0")]
+EVERY_LENGTH = " ".join("a" * length + end for length in range(60) for end in "b\0")
+TEXTS = [*(text for _, text in ODD_ROWS), EVERY_LENGTH]
 
 
 def test_words_are_cut_at_ascii_white_space_only_and_hashed_whole():
