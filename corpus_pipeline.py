@@ -35,7 +35,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies; blank texts are one group."""
+    """Keep the first of each group of copies and near copies; blank texts are one group."""
     return JaccardJoin(docs).deduplicated()
 
 
