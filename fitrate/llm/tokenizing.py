@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-from itertools import batched, chain
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
+from itertools import batched, chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from fitrate.llm.arrays import offsets_of, owners_of, positions_in, ranges
-from fitrate.llm.batches import Batches, Columns, map_partitions
+from fitrate.llm.batches import Columns, map_slices
 from fitrate.llm.tables import id_and_text
-from fitrate.llm.words import places_in_text, split_words
+from fitrate.llm.words import Words, places_in_text, split_words
 
 ID_TYPE = np.dtype("<u4")
 
@@ -31,8 +31,8 @@ _WORDS_AT_ONCE = 256
 class Vocabulary:
     """A ``tokenizers`` JSON file, and the id that ends each document.
 
-    Set ``by_word`` if white space only separates this tokenizer's words and is not encoded. Each
-    task then encodes a word just once, which gives the same ids several times faster.
+    Set ``by_word`` if this tokenizer drops white space and parts letters from punctuation. Each
+    worker then encodes a word just once, which gives the same ids several times faster.
     """
 
     path: str
@@ -56,23 +56,36 @@ def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int)
     if capacity < 1:
         raise ValueError("capacity must be positive")
     definition = Path(vocabulary.path).read_text(encoding="utf-8")
-    shared_definition = documents.sparkSession.sparkContext.broadcast(definition)
-
-    def cut(batches: Batches) -> Iterator[Columns]:
-        tokenizer = Tokenizer.from_str(shared_definition.value)
-        encode = _WordMemo(tokenizer).encode if vocabulary.by_word else partial(_encode, tokenizer)
-        for batch in batches:
-            ids, sizes = encode(batch["text"])
-            ids, sizes = np.insert(ids, np.cumsum(sizes), vocabulary.end_id), sizes + 1
-            per_text = -(-sizes // capacity)
-            owners, pieces = owners_of(per_text), places_in_text(per_text)
-            lengths = np.minimum(sizes[owners] - pieces * capacity, capacity)
-            buffers = [None, pa.py_buffer(offsets_of(lengths) * ID_TYPE.itemsize), pa.py_buffer(ids)]
-            content = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
-            yield [batch["doc_id"].take(owners), pieces, pieces * capacity, lengths, content]
+    context = documents.sparkSession.sparkContext
+    encoder = context.broadcast(_Encoder(definition, vocabulary.by_word))
+
+    def cut(batch: pa.RecordBatch) -> Columns:
+        ids, sizes = encoder.value.encode(batch["text"])
+        ids, sizes = np.insert(ids, np.cumsum(sizes), vocabulary.end_id), sizes + 1
+        per_text = -(-sizes // capacity)
+        owners, pieces = owners_of(per_text), places_in_text(per_text)
+        lengths = np.minimum(sizes[owners] - pieces * capacity, capacity)
+        buffers = [None, pa.py_buffer(offsets_of(lengths) * ID_TYPE.itemsize), pa.py_buffer(ids)]
+        content = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+        return [batch["doc_id"].take(owners), pieces, pieces * capacity, lengths, content]
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_partitions(id_and_text(documents), cut, schema)
+    return map_slices(id_and_text(documents), cut, schema)
+
+
+@dataclass
+class _Encoder:
+    """A tokenizer that each worker sets up once, for all the tasks of one job that it runs."""
+
+    definition: str
+    by_word: bool
+
+    @cached_property
+    def encode(self) -> Callable[[pa.Array], Encoded]:
+        # Spark gives a task one core, so the tokenizer must not start threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = Tokenizer.from_str(self.definition)
+        return _WordMemo(tokenizer).encode if self.by_word else partial(_encode, tokenizer)
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
@@ -81,15 +94,28 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
     return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.array([len(each) for each in ids])
 
 
+def _with_stops_apart(words: Words) -> Words:
+    """Make a full stop or comma after a letter a word of its own, so that fewer words differ."""
+    last = words.starts + words.lengths - 1
+    follows_letter = (words.data[last - 1] | 0x20) - ord("a") < 26
+    has_stop = follows_letter & ((words.data[last] == ord(".")) | (words.data[last] == ord(",")))
+    places = np.flatnonzero(has_stop) + 1
+    starts = np.insert(words.starts, places, last[has_stop])
+    return replace(words, starts=starts, lengths=np.insert(words.lengths - has_stop, places, 1))
+
+
 class _WordMemo:
     """Encodes texts word by word, and remembers the ids of a bounded number of words by hash."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
+        suffix, ids = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(ids.values()) + 1, bool)
+        self._ends_word[[ids[token] for token in ids if suffix and token.endswith(suffix)]] = True
         self._forget()
 
     def encode(self, texts: pa.Array) -> Encoded:
-        words = split_words(texts)
+        words = _with_stops_apart(split_words(texts))
         distinct, back = np.unique(words.hashes(), return_inverse=True)
         if len(self._keys) > _WORDS_REMEMBERED:
             self._forget()
@@ -108,15 +134,31 @@ class _WordMemo:
         self._starts, self._sizes = np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        ids, sizes = [], []
-        for some in batched(words, _WORDS_AT_ONCE):
-            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
-            token_starts = [start for start, _ in encoding.offsets]
-            word_starts = offsets_of(np.array([len(word) + 1 for word in some]))
-            ids += encoding.ids
-            sizes += np.diff(np.searchsorted(token_starts, word_starts)).tolist()
+        ids: list[int] = []
+        starts, sizes = np.empty((2, len(words)), np.int64)
+        is_plain = np.fromiter(map(str.isalpha, words), bool, len(words))
+        for chosen, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_any)):
+            found_sizes: list[int] = []
+            first = len(self._ids) + len(ids)
+            for some in batched(compress(words, chosen.tolist()), _WORDS_AT_ONCE):
+                found, ends = encode(some)
+                ids += found
+                found_sizes += np.diff(ends, prepend=0).tolist()
+            starts[chosen], sizes[chosen] = first + offsets_of(found_sizes)[:-1], found_sizes
         places = np.searchsorted(self._keys, keys)
         self._keys = np.insert(self._keys, places, keys)
-        self._starts = np.insert(self._starts, places, len(self._ids) + offsets_of(sizes)[:-1])
+        self._starts = np.insert(self._starts, places, starts)
         self._sizes = np.insert(self._sizes, places, sizes)
         self._ids = np.append(self._ids, np.array(ids, ID_TYPE))
+
+    def _encode_plain(self, words: Sequence[str]) -> tuple[list[int], np.ndarray]:
+        """As ``_encode_any``, but spares the offsets if each word has just one word-end token."""
+        ids = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, ends) if len(ends) == len(words) else self._encode_any(words)
+
+    def _encode_any(self, words: Sequence[str]) -> tuple[list[int], np.ndarray]:
+        """The ids of all ``words``, and where each word's ids end."""
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        word_ends = np.cumsum([len(word) + 1 for word in words])
+        return encoding.ids, np.searchsorted([start for start, _ in encoding.offsets], word_ends)
