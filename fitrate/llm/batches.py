@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
@@ -15,21 +16,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fitrate.sources.filesystem import resolve
+from fitrate.sources.filesystem import resolve, write_bytes
 from fitrate.sources.scratch import lasting_folder
 
 SLICE_BYTES = 4 << 20
+ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 Batches = Iterator[pa.RecordBatch]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = threading.Lock()
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for the tasks of this package.
+
+    Unless the session says otherwise, Spark is told to send batches that fit one slice. Its default
+    is twenty times that, which every task would hold in the JVM and again in Python.
+    """
+    if spark.conf.get(ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(ARROW_BYTES_SETTING, SLICE_BYTES * 3 // 4)
+    with _supplying:
+        if spark.sparkContext not in _supplied:
+            _supply_library(spark)
+            _supplied.add(spark.sparkContext)
 
 
 def _supply_library(spark: SparkSession) -> None:
-    """Send this library to the executors once, so that it need not be installed on them."""
-    if spark.sparkContext in _supplied:
-        return
+    """Send this library to the executors, so that it need not be installed on them."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         pending = [("fitrate", resources.files("fitrate"))]
@@ -39,14 +54,10 @@ def _supply_library(spark: SparkSession) -> None:
                 pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    filesystem, location = resolve(spark, f"{lasting_folder(spark, 'code')}/fitrate-tasks.zip")
-    stream = filesystem.create(location)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
+    path = f"{lasting_folder(spark, 'code')}/fitrate-tasks.zip"
+    write_bytes(spark, path, content.getvalue())
+    filesystem, location = resolve(spark, path)
     spark.sparkContext.addPyFile(filesystem.makeQualified(location).toUri().toString())
-    _supplied.add(spark.sparkContext)
 
 
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Batches:
@@ -78,7 +89,7 @@ def map_partitions(
     rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Stream each partition through ``compute``, which yields columns in the schema's order."""
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(_struct(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +113,7 @@ def map_groups(
     schema: str | StructType,
 ) -> DataFrame:
     """Stream each group, with the values of its ``keys``, through ``compute``."""
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(_struct(schema))
 
     def run(
