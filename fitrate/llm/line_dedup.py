@@ -35,7 +35,7 @@ from fitrate.llm.arrays import Arrays, as_lists, from_lists, offsets_of, owners_
 from fitrate.llm.batches import Batches, Columns, map_groups, with_computed
 from fitrate.llm.cuckoo import SLOTS_PER_BUCKET, CuckooFilter
 from fitrate.llm.shards import SHARD_SCHEMA, Question, map_with_lookups, shard_of, store_shards
-from fitrate.llm.tables import id_and_text, text_or_empty, unused_name
+from fitrate.llm.tables import broadcast_if_small, id_and_text, text_or_empty, unused_name
 from fitrate.llm.words import WHITE_SPACE, places_in_text
 from fitrate.operators.joins import join_on
 from fitrate.sources.filesystem import escape_wildcards
@@ -104,12 +104,12 @@ class LineIndex:
         found = lines.select(*_KEY, "doc_id", (F.col("copies") > 0).alias("maybe_known"))
         found = materialize(found.distinct(), "line-references")
         maybe_known = found.where("maybe_known")
+        references, before = self._of_keys(maybe_known)
 
-        held = _standing(self.references.join(maybe_known, _KEY, "left_semi"))
+        held = _standing(references)
         fresh = join_on(maybe_known, held, [*_KEY, "doc_id"], "left_anti", null_safe=["doc_id"])
         added = found.where(~F.col("maybe_known")).unionByName(fresh).drop("maybe_known")
 
-        before = _latest(self.counts.join(maybe_known, _KEY, "left_semi"))
         both = _tally(added).unionByName(
             before.withColumn("before", F.col("documents")), allowMissingColumns=True
         )
@@ -126,10 +126,9 @@ class LineIndex:
         theirs = self.references.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_semi")
         removed = materialize(_standing(theirs).withColumn("change", F.lit(-1)), "line-references")
 
-        touched = self.references.join(removed, _KEY, "left_semi").unionByName(removed)
-        before = _latest(self.counts.join(removed, _KEY, "left_semi"))
+        references, before = self._of_keys(removed)
         changed = before.select(*_KEY, F.col("documents").alias("before")).join(
-            _tally(_standing(touched)), _KEY, "left"
+            _tally(_standing(references.unionByName(removed))), _KEY, "left"
         )
         return self._updated(removed, changed.fillna({"documents": 0}))
 
@@ -140,6 +139,7 @@ class LineIndex:
         names. A text that was null or loses every line becomes empty.
         """
         suspects = self._probed_lines(documents, least_copies=_SHARED)
+        # A low count matters only if it can replace a higher one, which the first cannot.
         ever_shared = self.counts.where((F.col("documents") >= _SHARED) | (F.col("version") > 1))
         shared = materialize(_latest(ever_shared).where(F.col("documents") >= _SHARED), "shared")
         lost = suspects.join(shared, _KEY).where(~F.col("doc_id").eqNullSafe(F.col("owner")))
@@ -156,6 +156,15 @@ class LineIndex:
         drop_lines = partial(_drop_lines, with_counts=with_counts)
         return with_computed(marked, ["text", loss], drop_lines, schema).drop(loss)
 
+    def _of_keys(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The logged references and the current counts of the keys in ``rows``."""
+        keys = rows.select(*_KEY).distinct()
+        if self.version:
+            # Stored keys can be broadcast if few, and else let Spark split a hot line's references.
+            keys = broadcast_if_small(materialize(keys, "line-keys"))
+        counts = self.counts.join(keys, _KEY, "left_semi")
+        return self.references.join(keys, _KEY, "left_semi"), _latest(counts)
+
     def _probed_lines(self, documents: DataFrame, least_copies: int) -> DataFrame:
         """The long lines whose key the filters hold at least ``least_copies`` times."""
         shortest = self.shortest
