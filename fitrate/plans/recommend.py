@@ -39,7 +39,7 @@ class RunPlan:
     """The stages of one run. Those that several others read are computed once, on first use."""
 
     def __init__(self, inputs: Inputs, settings: RunSettings) -> None:
-        self.inputs = replace(inputs, segment_column=settings.segment_column)
+        self.inputs = inputs.with_segment_column(settings.segment_column)
         self.settings = settings
 
     def rerouted(self, mode: str | None = None, routes: DataFrame | None = None) -> RunPlan:

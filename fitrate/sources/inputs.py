@@ -52,6 +52,7 @@ class Inputs:
     given: Mapping[str, DataFrame] = field(default_factory=dict)
     units: Collection[Unit] | None = None
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, compare=False)
+    _layouts: dict[str, StructType] = field(default_factory=dict, init=False, compare=False)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Inputs:
@@ -78,6 +79,10 @@ class Inputs:
             raise KeyError(f"not input tables: {', '.join(sorted(unknown))}")
         return replace(self, given={**self.given, **tables})
 
+    def with_segment_column(self, name: str) -> Inputs:
+        """The same inputs, whose tables call the dealer's segment ``name``."""
+        return self if name == self.segment_column else replace(self, segment_column=name)
+
     def reopened(self) -> Inputs:
         """The same inputs, with the files that they have now."""
         return replace(self)
@@ -120,6 +125,11 @@ class Inputs:
         return schemas.renamed(schemas.INPUT_TABLES[name], SEGMENT, self.segment_column)
 
     def _layout(self, name: str) -> StructType:
+        if name not in self._layouts:
+            self._layouts[name] = self._checked_layout(name)
+        return self._layouts[name]
+
+    def _checked_layout(self, name: str) -> StructType:
         """The declared columns, once the first file is seen to have them; for CSV in its order."""
         declared, entry = self._declared(name), self._entry(name)
         header, folders = entry.header(self.spark)
