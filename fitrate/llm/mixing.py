@@ -3,30 +3,37 @@
 The budget is shared by capped water-filling: sources whose share exceeds their limit are held
 at it, and the excess is shared among the others by weight, until no source is above its limit.
 A source's target is then some whole passes over it and part of one more. That part takes the
-documents in a seeded random order for as long as this brings it nearer to the target, so a
-source misses its target by at most half a document.
+documents in a seeded random order, and of the few around the cut those that fit best. So a source
+mostly meets its target to the word, and never misses it by more than half a document.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitrate.llm.batches import with_computed
+from fitrate.llm.batches import Batches, Columns, map_groups, with_computed
 from fitrate.llm.tables import broadcast_if_small, unused_name
 from fitrate.llm.words import split_words
 from fitrate.operators.joins import join_on
 from fitrate.operators.large_groups import with_running_totals
 from fitrate.sources.scratch import materialize
 
+# So many documents on each side of the cut may trade places.
+_NEAR_THE_CUT = 12
+
 
 @dataclass(frozen=True)
 class Mix:
-    """Per source, its ``source_size``, ``target``, whole ``passes`` and ``last_lot`` drawn."""
+    """Per source, its ``source_size``, ``target`` and whole ``passes``.
+
+    The partial pass takes the documents whose lot is ``below`` a bound or among the ``chosen``.
+    """
 
     quotas: DataFrame
     seed: int
@@ -54,8 +61,9 @@ class Mix:
         return documents.join(quotas, is_its_source, "left"), quota
 
     def _copies(self, quota: str) -> Column:
-        drawn = F.when(_lot(self.seed) <= F.col(quota)["last_lot"], 1).otherwise(0)
-        return F.coalesce(F.col(quota)["passes"], F.lit(0)) + drawn
+        lot, own = _lot(self.seed), F.col(quota)
+        is_drawn = (lot < own["below"]) | F.array_contains(own["chosen"], lot)
+        return F.coalesce(own["passes"], F.lit(0)) + F.when(is_drawn, 1).otherwise(0)
 
 
 def measure_documents(documents: DataFrame) -> DataFrame:
@@ -89,14 +97,14 @@ def plan_mix(
     summed = weights.groupBy("source").agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     weighted = _by_source(totals, summed).withColumn("weight", F.greatest("weight", F.lit(0.0)))
     sources = materialize(weighted, "sources")
-    size, most_rows = sources.agg(F.sum("source_size"), F.max("rows")).first()
+    size = sources.agg(F.sum("source_size")).first()[0] or 0
 
     limit = F.col("source_size") * float(max_epochs)
-    target = _water_filled(sources, limit, epochs * (size or 0))
+    target = _water_filled(sources, limit, epochs * size)
     passes = F.coalesce(F.floor(F.try_divide(target, F.col("source_size"))), F.lit(0))
-    targets = sources.withColumns({"target": target, "passes": passes}).drop("rows", "weight")
-    last_lots = _last_lots(sizes, targets, seed, most_rows or 0)
-    return Mix(materialize(_by_source(targets, last_lots), "quotas"), seed)
+    targets = sources.withColumns({"target": target, "passes": passes}).drop("weight")
+    quotas = _by_source(targets.drop("rows"), _partial_passes(sizes, targets, seed))
+    return Mix(materialize(quotas, "quotas"), seed)
 
 
 def _by_source(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -126,30 +134,52 @@ def _water_filled(sources: DataFrame, limit: Column, budget: float) -> Column:
         level, free_before = max(level, (budget - (held or 0.0)) / free_weight), free
 
 
-def _last_lots(sizes: DataFrame, targets: DataFrame, seed: int, most_rows: int) -> DataFrame:
-    """For each source, the last lot that its partial pass takes; null if it takes none.
+def _partial_passes(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """The lots ``below`` which, and the ``chosen`` ones that, each source's partial pass takes.
 
     Sizes are first added up over ranges of lots. Only the range in which the target is reached
-    is then put in order, so no task sorts more than about the root of a source's rows.
+    is then put in order: a few hundred documents, or the root of a large source's rows.
     """
-    shift = 63 - math.isqrt(most_rows).bit_length()
+    bits = F.floor(F.least(F.log2("rows") / 2, F.log2("rows") - 8))
+    width = F.pow(2.0, 64 - F.greatest(bits, F.lit(0)))
+    remainder = F.col("target") - F.col("passes") * F.col("source_size")
+    plans = targets.select("source", width.alias("width"), remainder.alias("remainder"))
     lots = sizes.select("source", "size", _lot(seed).alias("lot"))
-    lots = lots.withColumn("range", F.shiftright("lot", shift))
+    lots = _by_source(lots, broadcast_if_small(plans)).where(F.col("remainder") > 0)
+    lots = lots.withColumn("range", F.floor((F.col("lot") + 2.0**63) / F.col("width")))
     size = F.coalesce(F.sum("size"), F.lit(0)).alias("size")
 
-    def size_before(order: str) -> Column:
-        return F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size")
-
-    wanted = F.col("target") - F.col("passes") * F.col("source_size") - size_before("range")
-    ranges = _by_source(lots.groupBy("source", "range").agg(size), targets)
-    last_ranges = ranges.select("source", "range", "size", wanted.alias("wanted")).where(
-        (F.col("wanted") > 0) & (F.col("wanted") <= F.col("size"))
-    )
-    last_ranges = broadcast_if_small(materialize(last_ranges.drop("size"), "last-ranges"))
-
-    within = join_on(lots, last_ranges, ["source", "range"], null_safe=["source"])
+    before = F.sum("size").over(Window.partitionBy("source").orderBy("range")) - F.col("size")
+    ranges = lots.groupBy("source", "remainder", "range").agg(size)
+    ranges = ranges.withColumn("wanted", F.col("remainder") - before)
+    cut = ranges.where((F.col("wanted") > 0) & (F.col("wanted") <= F.col("size")))
+    cut = broadcast_if_small(materialize(cut.select("source", "range", "wanted"), "cut-ranges"))
+
+    def choose(key: tuple, batches: Batches) -> Iterator[Columns]:
+        source, wanted = key
+        rows = pa.Table.from_batches(batches).sort_by("lot")
+        drawn, amounts = rows["lot"].to_numpy(), rows["size"].to_numpy()
+        reached = np.cumsum(amounts).searchsorted(wanted)
+        near = slice(max(reached - _NEAR_THE_CUT, 0), reached + _NEAR_THE_CUT)
+        taken = _nearest_subset(amounts[near].tolist(), wanted - amounts[: near.start].sum())
+        yield [[source], [drawn[near.start]], [drawn[near][taken]]]
+
+    within = join_on(lots, cut, ["source", "range"], null_safe=["source"])
     by_lot = within.groupBy("source", "wanted", "lot").agg(size)
-    brings_nearer = size_before("lot") + F.col("size") / 2 < F.col("wanted")
-    judged = by_lot.withColumn("is_taken", brings_nearer).groupBy("source")
-    last_lot = F.coalesce(F.max(F.when(F.col("is_taken"), F.col("lot"))), F.min("lot") - 1)
-    return judged.agg(last_lot.alias("last_lot"))
+    schema = f"{sizes.select('source').schema.toDDL()}, below long, chosen array<long>"
+    return map_groups(by_lot, ["source", "wanted"], choose, schema)
+
+
+def _nearest_subset(sizes: list[int], wanted: float) -> list[bool]:
+    """Which sizes add up nearest to ``wanted``, preferring earlier ones."""
+    # Bit s of entry i says whether some of the sizes from i on add up to s.
+    sums = [1]
+    for size in reversed(sizes):
+        sums.insert(0, sums[0] | sums[0] << size)
+    flags = np.frombuffer(sums[0].to_bytes(sum(sizes) // 8 + 1, "little"), np.uint8)
+    possible = np.flatnonzero(np.unpackbits(flags, bitorder="little"))
+    left, taken = int(possible[np.abs(possible - wanted).argmin()]), []
+    for size, later in zip(sizes, sums[1:]):
+        taken.append(size <= left and bool(later >> (left - size) & 1))
+        left -= size * taken[-1]
+    return taken

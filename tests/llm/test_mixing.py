@@ -78,6 +78,9 @@ def test_the_query_shares_one_and_a_half_epochs_by_weight(spark, data_dir):
     assert_near_targets(rows, 2)
 
     sources = sorted({(row.source, row.source_size, row.target) for row in rows})
+    for source, _, target in sources:
+        taken = sum(row.taken for row in rows if row.source == source)
+        assert taken == pytest.approx(target, rel=0.005)
     weights = [(5, 2, 1)[turn % 3] for turn in range(len(sources))]
     level = max(target / weight for (*_, target), weight in zip(sources, weights))
     targets = [min(level * weight, 2 * size) for (_, size, _), weight in zip(sources, weights)]
