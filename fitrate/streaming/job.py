@@ -6,9 +6,11 @@ import math
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import ClassVar
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,8 +34,11 @@ def _in_own_session(stream: DataFrame, settings: Mapping[str, object]) -> DataFr
     """The same stream in a copy of its session, so that ``settings`` affect no other job."""
     spark = stream.sparkSession
     own = spark.newSession()
-    inherited = spark.conf.getAll.items() - own.conf.getAll.items()
-    for name, value in (dict(inherited) | dict(settings)).items():
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        # A session also lists start-up settings that were asked of it too late to take effect.
+        with suppress(AnalysisException):
+            own.conf.set(name, value)
+    for name, value in settings.items():
         own.conf.set(name, value)
     view = f"stream_{uuid.uuid4().hex}"
     stream.createGlobalTempView(view)

@@ -5,6 +5,7 @@ from itertools import permutations
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from fitrate import Inputs, RunPlan, TableEntry
 from fitrate.sources.versioned import VersionedTable
@@ -132,6 +133,7 @@ def test_a_report_counts_once_towards_its_days_delays(spark, tmp_path, feed):
 
 
 def test_a_job_that_keeps_running_also_drops_repeats_of_earlier_batches(spark, tmp_path):
+    SparkSession.builder.config("spark.executor.memory", "1g").getOrCreate()
     inbox = TableEntry(str(tmp_path / "inbox"))
     inbox.write(table(spark, "retail_reports", [report(1, 1, "")]))
     job = ReportDelayStream(spark, str(tmp_path / "job"))
