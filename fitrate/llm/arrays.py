@@ -51,9 +51,10 @@ def sum_by_key(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.nd
     if not len(keys):
         return keys, amounts
     order = np.argsort(keys, kind="stable")
-    keys = keys[order]
+    keys, amounts = keys[order], amounts[order]
+    del order
     firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[firsts], np.add.reduceat(amounts[order], firsts)
+    return keys[firsts], np.add.reduceat(amounts, firsts)
 
 
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:

@@ -95,6 +95,9 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(slices(batches)):
             yield _as_batch(columns, arrow_schema)
+        # Workers outlive their tasks, and would otherwise hold on to what the largest one needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -66,7 +66,7 @@ class LogFrequencyCode:
 
     def expected_counts(self, levels: np.ndarray) -> np.ndarray:
         """The geometric middle of the counts that each level stands for."""
-        powers = float(self.base) ** np.arange(levels.max(initial=0) + 1)
+        powers = float(self.base) ** np.arange(int(levels.max(initial=0)) + 1)
         return np.sqrt(powers / self.base * (powers - 1))[levels]
 
     def _positions(self, keys: np.ndarray, level: int, size: int) -> np.ndarray:

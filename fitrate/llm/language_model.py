@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitrate.llm.arrays import Arrays, offsets_of, owners_of, pack, positions_in, sum_by_key
-from fitrate.llm.batches import Batches, Columns, map_groups, map_partitions
+from fitrate.llm.batches import Batches, Columns, map_groups, map_slices
 from fitrate.llm.bloom import LogFrequencyCode
 from fitrate.llm.shards import SHARD_SCHEMA, Question, cut_by_shard, map_with_lookups
 from fitrate.llm.tables import id_and_text, text_or_empty
@@ -36,7 +36,7 @@ Tally = tuple[np.ndarray, np.ndarray]
 _END = np.uint64(0xE7037ED1A0B428DB)
 # The lowest bit of a key tells a single token from a longer n-gram.
 _IS_TOKEN = np.uint64(1)
-_KEYS_IN_MEMORY = 1 << 21
+_KEYS_IN_MEMORY = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ class BloomLanguageModel:
         mass = self.tokens + settings.pseudo_count * (self.vocabulary + 1)
 
         def look_up(shard: Arrays, keys: np.ndarray) -> np.ndarray:
-            values = np.zeros((len(keys), 2), np.int64)
+            values = np.zeros((len(keys), 2), shard["token_counts"].dtype)
             values[:, 0] = settings.code.probe(shard["filter"], keys)
             tokens = np.flatnonzero(keys & _IS_TOKEN)
             found = positions_in(shard["tokens"], keys[tokens])
@@ -89,7 +89,7 @@ class BloomLanguageModel:
             def finish(values: np.ndarray) -> Columns:
                 exact = values[: len(places), 1]
                 counts = settings.code.expected_counts(values[:, 0]).reshape(keys.shape)
-                base = np.log10((exact + settings.pseudo_count) / mass)
+                base = np.log10((exact.astype(float) + settings.pseudo_count) / mass)
                 smoothed = np.log10(_probabilities(counts, places, mass, settings))
                 known = total(exact > 0)
                 return [batch["doc_id"], per_text - 1, known, total(base), total(smoothed)]
@@ -114,15 +114,14 @@ def train_language_model(
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(math.ceil(size * settings.order / text_bytes_per_shard), 1)
 
-    def count_ngrams(batches: Batches) -> Iterator[Columns]:
-        tallies = (_tally(batch["text"], settings.order) for batch in batches)
-        for keys, counts in _merged_in_rounds(tallies):
-            parts = dict(cut_by_shard(keys, count))
-            yield [
-                list(parts),
-                [keys[part].tobytes() for part in parts.values()],
-                [_narrowed(counts[part]).tobytes() for part in parts.values()],
-            ]
+    def count_ngrams(batch: pa.RecordBatch) -> Columns:
+        keys, counts = _tally(batch["text"], settings.order)
+        parts = dict(cut_by_shard(keys, count))
+        return [
+            list(parts),
+            [keys[part].tobytes() for part in parts.values()],
+            [_narrowed(counts[part]).tobytes() for part in parts.values()],
+        ]
 
     def build_shard(key: tuple, batches: Batches) -> Iterator[Columns]:
         keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -134,7 +133,7 @@ def train_language_model(
         payload = pack({"filter": settings.code.build(keys, counts), **arrays})
         yield [list(key), [payload], [len(payload)], [counts[tokens].sum()], [tokens.sum()]]
 
-    partial = map_partitions(texts, count_ngrams, "shard int, keys binary, counts binary")
+    partial = map_slices(texts, count_ngrams, "shard int, keys binary, counts binary")
     every_shard = documents.sparkSession.range(count).select(F.col("id").cast("int").alias("shard"))
     built = map_groups(
         partial.unionByName(every_shard, allowMissingColumns=True),
