@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +17,18 @@ Unit = tuple[str, int]
 MAX_UNITS = 100_000
 
 
+def _is_series(names: Iterable[str]) -> str:
+    # In hexadecimal, no character of a name can be mistaken for SQL.
+    literals = ", ".join(f"string(X'{name.encode().hex()}')" for name in names)
+    return f"{SERIES} IN ({literals})" if literals else "false"
+
+
 def is_among(units: Iterable[Unit]) -> Column:
     """Whether a row belongs to one of ``units``, in a form that scans can prune by."""
     series_by_month = defaultdict(list)
     for series, month in units:
-        # In hexadecimal, no character of a name can be mistaken for SQL.
-        series_by_month[int(month)].append(f"string(X'{series.encode().hex()}')")
-    months = [
-        f"{TARGET_MONTH} = {month} AND {SERIES} IN ({', '.join(names)})"
-        for month, names in series_by_month.items()
-    ]
+        series_by_month[int(month)].append(series)
+    months = [f"{TARGET_MONTH} = {m} AND {_is_series(s)}" for m, s in series_by_month.items()]
     return F.expr(" OR ".join(months) or "false")
 
 
@@ -46,6 +48,15 @@ def run_units(manifest: DataFrame, series_settings: DataFrame) -> DataFrame:
     return listed_units(manifest, series_settings).where(F.col("grain").isin(*GRAINS))
 
 
+def grain_of(grains: Mapping[Unit, str]) -> Column:
+    """The grain of a row's series, given that of each unit."""
+    series_by_grain = {grain: set() for grain in GRAINS}
+    for (series, _), grain in grains.items():
+        series_by_grain[grain].add(series)
+    tests = {grain: _is_series(sorted(names)) for grain, names in series_by_grain.items()}
+    return F.coalesce(*(F.when(F.expr(test), grain) for grain, test in tests.items()))
+
+
 def grain_problem(grain: Column) -> Column:
     """Why a listed unit cannot run at this grain; null if it can."""
     return F.when(grain.isNull(), "no grain").when(~grain.isin(*GRAINS), "unknown grain")
@@ -67,9 +78,13 @@ def lacks_model() -> Column:
     return F.col(MODEL).isNull() & (F.col("grain") != SERIES_GRAIN)
 
 
+def servable(allocations: DataFrame) -> DataFrame:
+    """The allocation rows that name a segment and, where their ``grain`` needs it, a model."""
+    return allocations.where(F.col(SEGMENT).isNotNull() & ~lacks_model())
+
+
 def eligible_allocations(
     allocations: DataFrame, manifest: DataFrame, series_settings: DataFrame
 ) -> DataFrame:
-    """The allocation rows of run units that name a segment and, where needed, a model."""
-    rows = in_run(allocations, manifest, series_settings)
-    return rows.where(F.col(SEGMENT).isNotNull() & ~lacks_model())
+    """The servable allocation rows of run units, with their ``grain``."""
+    return servable(in_run(allocations, manifest, series_settings))

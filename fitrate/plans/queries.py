@@ -24,6 +24,7 @@ from fitrate.sources import schemas
 from fitrate.sources.catalog import TableEntry
 from fitrate.sources.inputs import Inputs
 from fitrate.sources.scratch import scratch_folder
+from fitrate.sources.small_tables import literal_table
 from fitrate.sources.versioned import VersionedTable
 from fitrate.terms import (
     ACCESSORY,
@@ -110,7 +111,7 @@ def _read_as_outsider(spark: SparkSession, folder: str, columns: StructType) ->
 def run_unit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a run would make of each listed unit, with the reasons; nothing is stored."""
     plan = standard_plan(spark, data_dir)
-    outcomes = unit_outcomes(plan.inputs["run_manifest"].distinct(), plan)
+    outcomes = literal_table(spark, unit_outcomes(plan.listed, plan), schemas.UNIT_OUTCOMES)
     return outcomes.withColumn("reasons", F.array_join("reasons", ", "))
 
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitrate.functions.classes import translate
@@ -19,9 +19,13 @@ from fitrate.operators.units import (
     MAX_UNITS,
     Unit,
     eligible_allocations,
+    grain_of,
+    grain_problem,
     in_units,
     is_among,
+    listed_units,
     run_units,
+    servable,
 )
 from fitrate.session import side_by_side
 from fitrate.settings import RunSettings
@@ -55,12 +59,23 @@ class RunPlan:
         units = run_units(self.inputs["run_manifest"], self.inputs["series_settings"])
         return materialize(units, "units")
 
+    @cached_property
+    def listed(self) -> dict[Unit, Row]:
+        """Each listed unit's ``grain``, and the ``problem`` that keeps it from running, if any."""
+        units = listed_units(self.inputs["run_manifest"], self.inputs["series_settings"])
+        judged = units.select(*UNIT, "grain", grain_problem(F.col("grain")).alias("problem"))
+        return {row[:2]: row for row in collect_bounded(judged, MAX_UNITS, "units")}
+
     @cached_property
     def allocations(self) -> DataFrame:
         """The eligible allocation rows, with their series' grain."""
-        return eligible_allocations(
-            self.inputs["allocations"], self.inputs["run_manifest"], self.inputs["series_settings"]
-        )
+        rows, inputs = self.inputs["allocations"], self.inputs
+        if inputs.units is None:
+            return eligible_allocations(rows, inputs["run_manifest"], inputs["series_settings"])
+        # The scan already names its units, so a condition does the work of two joins.
+        grains = {unit: row.grain for unit, row in self.listed.items() if not row.problem}
+        rows = rows.where(~is_among(sorted(set(inputs.units) - grains.keys())))
+        return servable(rows.withColumn("grain", grain_of(grains)))
 
     @cached_property
     def routes(self) -> DataFrame:
@@ -71,7 +86,9 @@ class RunPlan:
     def rule_totals(self) -> DataFrame:
         """The listed units' rules, summed over dealers."""
         rules = fallback.all_rules(self.inputs["peer_rules"], self.inputs["dealer_rules"])
-        return fallback.sum_over_dealers(in_units(rules, self.inputs["run_manifest"]))
+        if self.inputs.units is None:
+            rules = in_units(rules, self.inputs["run_manifest"])
+        return fallback.sum_over_dealers(rules)
 
     @cached_property
     def cells(self) -> DataFrame:
