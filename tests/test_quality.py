@@ -20,7 +20,11 @@ def test_a_units_status_is_the_first_that_applies(run):
     result = run(
         queries.check_run_inputs,
         run_manifest=[row(series=name) for name in ("A", "A", "idle", "odd", "bare")],
-        series_settings=[row(), row(series="idle"), row(series="odd", grain="Model")],
+        series_settings=[
+            row(),
+            row(series="idle", grain="grade"),
+            row(series="odd", grain="Model"),
+        ],
         allocations=[row(), row(), row(series="a")],
         peer_rules=[row(), row(), row(quartile="unrouted"), row(series="ruled only")],
         dealer_rules=[row(quartile="high")],
