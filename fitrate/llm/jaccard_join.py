@@ -9,14 +9,18 @@
    sets. A pair belongs to the first band in which it meets, so it is verified exactly once.
 5. A tile reports each node's number of links and a spanning forest, never the pairs themselves.
 
-No bucket is capped. Counting the links of ``n`` different near copies takes ``n * n`` steps, but
-these are matrix products spread over many tasks.
+No bucket is capped, yet a huge group of near copies need not be compared pair by pair. Followers
+of a crowded leader are first compared with it alone, and those close enough form its *circle*.
+Jaccard distance is a metric, so sets within half the allowed distance of the leader are all linked
+to each other, and their links are counted in bulk. Where only classes matter, the whole distance
+will do. Tiles then verify just the pairs that are not within one circle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitrate.llm.arrays import as_lists, from_lists, owners_of
+from fitrate.llm.arrays import as_lists, from_lists, owners_of, positions_in
 from fitrate.llm.batches import Batches, Columns, map_groups, with_computed
 from fitrate.llm.components import local_roots, with_components
 from fitrate.llm.minhash import Banding, ngram_sets
@@ -37,6 +41,8 @@ Links = tuple[np.ndarray, np.ndarray, np.ndarray]
 _CELLS_AT_ONCE = 1 << 22
 # However short, a set takes this much of a chunk, which bounds the rows of a tile.
 _LEAST_WEIGHT = 1024
+# Keeps rounding from admitting a set that lies just outside a circle.
+_MARGIN = 1e-12
 
 
 @dataclass(frozen=True)
@@ -80,7 +86,8 @@ class JaccardJoin:
         is everything that links connect it to, named by the smallest id there. ``original_id``
         is the smallest id among its copies, which stands for them in ``pairs``.
         """
-        nodes = self._classified_nodes().select(
+        halfway = (1 + self._settings.threshold) / 2 + _MARGIN
+        nodes = self._classified_nodes(halfway).select(
             "digest",
             F.col("head.doc_id").alias("class_id"),
             "n_links",
@@ -95,14 +102,15 @@ class JaccardJoin:
             ids = tile["doc_id"].combine_chunks()
             return [ids.take(links[0]), ids.take(links[1]), links[2]]
 
-        found = self._verify(list_pairs, "one long, other long, jaccard double")
+        found = self._verify(self._tiles(None), list_pairs, "one long, other long, jaccard double")
         ends = F.array_sort(F.array("one", "other"))
         return found.select(ends[0].alias("doc_id"), ends[1].alias("other_id"), "jaccard")
 
     def deduplicated(self) -> DataFrame:
         """One document of each class, that with the smallest id, with all its columns."""
         documents = self._documents
-        heads = self._classified_nodes().where(F.col("row") == F.col("head")).select("row")
+        nodes = self._classified_nodes(self._settings.threshold)
+        heads = nodes.where(F.col("row") == F.col("head")).select("row")
         rows = self._signed.groupBy("row").count()
         judged = rows.join(heads.withColumn("stays", F.lit(True)), "row", "left")
         verdict = unused_name(documents, "verdict")
@@ -143,40 +151,112 @@ class JaccardJoin:
         once = top_per_group(texts, ["node"], ["doc_id"], 1).drop("place").join(meetings, "node")
         return with_computed(once, ["text"], as_sets, "ngrams binary, size long").drop("text")
 
-    def _tiles(self) -> DataFrame:
-        """Each candidate once for every tile that it is in."""
+    @cached_property
+    def _crowded(self) -> DataFrame:
+        """Each ``leader`` whose followers need several ``chunks``."""
+        needed = _by_leader(self._candidates).groupBy("leader").agg(self._chunks().alias("chunks"))
+        return broadcast_if_small(materialize(needed.where("chunks > 1"), "crowded"))
+
+    def _chunks(self, counts: Column | None = None) -> Column:
+        """How many chunks a group's nodes fill, or those of them for which ``counts`` holds."""
         weight = F.greatest("size", F.lit(_LEAST_WEIGHT))
-        leaders = F.explode(F.array_distinct("meetings.leader"))
-        members = self._candidates.withColumn("leader", leaders)
-        needed = F.least(F.ceil(F.sum(weight) / self._settings.ngrams_per_chunk), F.count("*"))
-        crowded = members.groupBy("leader").agg(needed.alias("chunks")).where("chunks > 1")
-
-        chunks = F.coalesce("chunks", F.lit(1))
-        dealt = members.join(broadcast_if_small(materialize(crowded, "crowded")), "leader", "left")
-        dealt = dealt.withColumn("chunk", F.pmod(F.xxhash64("node"), chunks))
-        paired = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), chunks - 1)))
+        weight = weight if counts is None else F.when(counts, weight)
+        return F.least(F.ceil(F.sum(weight) / self._settings.ngrams_per_chunk), F.count(weight))
+
+    def _circles(self, closeness: float) -> DataFrame | None:
+        """Each ``node`` at least this similar to its smallest leader, if that one is crowded.
+
+        The leader names the ``circle``. Without any crowded leader the result is ``None``.
+        """
+        if self._crowded.isEmpty():
+            return None
+
+        def in_chunks(leader: Column, chunk: Column, is_centre: bool) -> DataFrame:
+            led = self._candidates.withColumn("leader", leader).join(self._crowded, "leader")
+            marked = led.withColumn("is_centre", F.lit(is_centre)).withColumn("chunk", chunk)
+            return marked.select("leader", "chunk", "is_centre", "node", "copies", "ngrams")
+
+        def measure(key: tuple, batches: Batches) -> Iterator[Columns]:
+            near = _near_the_centre(pa.Table.from_batches(batches), closeness)
+            yield [near[name].to_numpy() for name in ("node", "copies", "leader")]
+
+        every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
+        centres = in_chunks(F.col("node"), every_chunk, is_centre=True)
+        own_chunk = F.pmod(F.xxhash64("node"), F.col("chunks"))
+        followers = in_chunks(F.array_min("meetings.leader"), own_chunk, is_centre=False)
+        schema = "node long, copies long, circle long"
+        near = map_groups(followers.union(centres), ["leader", "chunk"], measure, schema)
+        return materialize(near, "circles")
+
+    def _tiles(self, circles: DataFrame | None) -> DataFrame:
+        """Each candidate once for every tile that it is in.
+
+        A crowded leader's largest circle gets the last, *inner* chunks to itself. No tile is made
+        of two of these.
+        """
+        if circles is None:
+            members = _by_leader(self._candidates).withColumn("circle", F.lit(None).cast("long"))
+            layouts = self._crowded.selectExpr(
+                "leader", "chunks AS outer_chunks", "0 AS inner_chunks", "NULL AS largest"
+            )
+        else:
+            circled = broadcast_if_small(circles.drop("copies"))
+            members = _by_leader(self._candidates.join(circled, "node", "left"))
+            layouts = self._layouts(members)
+
+        outer, inner = F.coalesce("outer_chunks", F.lit(1)), F.coalesce("inner_chunks", F.lit(0))
+        lot = F.xxhash64("node")
+        places = {
+            "chunk": F.when(_is_inner(), outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)),
+            "partners": F.when(_is_inner(), outer).otherwise(outer + inner),
+        }
+        dealt = members.join(layouts, "leader", "left").where(outer > 0).withColumns(places)
+        paired = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         return paired.select(
             "leader",
             F.least("chunk", "partner").alias("first_chunk"),
             F.greatest("chunk", "partner").alias("second_chunk"),
             *("chunk", "node", "doc_id", "copies", "ngrams"),
+            # A node outside all circles gets a name that no other has.
+            F.coalesce("circle", -1 - F.col("node")).alias("circle"),
             F.col("meetings.band").alias("bands"),
             F.col("meetings.leader").alias("leaders"),
         )
 
-    def _verify(self, report: Callable[[pa.Table, Links], Columns], schema: str) -> DataFrame:
+    def _layouts(self, members: DataFrame) -> DataFrame:
+        """Each crowded leader's ``largest`` circle, its ``inner_chunks`` and ``outer_chunks``."""
+        crowds = members.join(self._crowded, "leader", "left_semi")
+        sizes = crowds.dropna(subset="circle").groupBy("leader", "circle").count()
+        largest = F.max(F.struct("count", "circle"))["circle"].alias("largest")
+        chosen = materialize(sizes.groupBy("leader").agg(largest), "largest-circles")
+        by_leader = crowds.join(broadcast_if_small(chosen), "leader", "left")
+        layouts = by_leader.groupBy("leader", "largest").agg(
+            self._chunks(~_is_inner()).alias("outer_chunks"),
+            self._chunks(_is_inner()).alias("inner_chunks"),
+        )
+        return broadcast_if_small(materialize(layouts, "layouts"))
+
+    def _verify(
+        self, tiles: DataFrame, report: Callable[[pa.Table, Links], Columns], schema: str
+    ) -> DataFrame:
         threshold, bands = self._settings.threshold, self.banding.bands
 
         def verify_tile(key: tuple, batches: Batches) -> Iterator[Columns]:
             tile = pa.Table.from_batches(batches)
             yield report(tile, _links(tile, key, bands, threshold))
 
-        keys = ["leader", "first_chunk", "second_chunk"]
-        return map_groups(self._tiles(), keys, verify_tile, schema)
+        return map_groups(tiles, ["leader", "first_chunk", "second_chunk"], verify_tile, schema)
+
+    def _classified_nodes(self, closeness: float) -> DataFrame:
+        """The nodes with their ``n_links`` and the first row of their class, its ``head``.
 
-    def _classified_nodes(self) -> DataFrame:
-        """The nodes with their ``n_links`` and the first row of their class, its ``head``."""
-        found = materialize(self._verify(_summarise, "node long, root long, links long"), "links")
+        The members of a circle of this ``closeness`` are counted as all linked to each other.
+        """
+        circles = self._circles(closeness)
+        found = self._verify(self._tiles(circles), _summarise, "node long, root long, links long")
+        if circles is not None:
+            found = found.union(_links_within(circles))
+        found = materialize(found, "links")
         forest = found.where("node != root").select(
             F.least("node", "root").alias("low"), F.greatest("node", "root").alias("high")
         )
@@ -221,6 +301,34 @@ def _nodes(signed: DataFrame) -> DataFrame:
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
+def _by_leader(candidates: DataFrame) -> DataFrame:
+    return candidates.withColumn("leader", F.explode(F.array_distinct("meetings.leader")))
+
+
+def _is_inner() -> Column:
+    return F.coalesce(F.col("circle") == F.col("largest"), F.lit(False))
+
+
+def _sets(rows: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    sets = [np.frombuffer(each, np.uint64) for each in rows["ngrams"].to_pylist()]
+    return sets, np.array([len(each) for each in sets])
+
+
+def _near_the_centre(chunk: pa.Table, closeness: float) -> pa.Table:
+    """The chunk's followers whose exact similarity to their leader is at least ``closeness``."""
+    (sets, sizes), is_centre = _sets(chunk), chunk["is_centre"].to_numpy()
+    centre = sets[is_centre.argmax()]
+    common = np.array([np.count_nonzero(positions_in(centre, each) >= 0) for each in sets])
+    return chunk.filter(~is_centre & (common / (sizes + len(centre) - common) >= closeness))
+
+
+def _links_within(circles: DataFrame) -> DataFrame:
+    """For each node of a circle: its leader, and how many documents the other nodes stand for."""
+    totals = circles.groupBy("circle").agg(F.sum("copies").alias("documents"))
+    sized = circles.join(broadcast_if_small(materialize(totals, "circle-sizes")), "circle")
+    return sized.select("node", "circle", F.col("documents") - F.col("copies"))
+
+
 def _links(tile: pa.Table, key: tuple, band_count: int, threshold: float) -> Links:
     """The similar pairs that belong to this tile, as two row numbers and their similarity."""
     leader, first_chunk, second_chunk = key
@@ -232,12 +340,13 @@ def _links(tile: pa.Table, key: tuple, band_count: int, threshold: float) -> Lin
     bands, per_node = from_lists(tile["bands"])
     leaders[bands, owners_of(per_node)] = from_lists(tile["leaders"])[0]
     ours = _first_meet_under(leader, leaders[:, left], leaders[:, right])
+    circles = tile["circle"].to_numpy()
+    ours &= circles[left, None] != circles[right]
     rows, columns = np.nonzero(np.triu(ours, 1) if first_chunk == second_chunk else ours)
     if not len(rows):
         return rows, columns, np.empty(0)
 
-    sets = [np.frombuffer(each, np.uint64) for each in tile["ngrams"].to_pylist()]
-    sizes = np.array([len(each) for each in sets])
+    sets, sizes = _sets(tile)
     common = _intersection_sizes(sets, left, right)[rows, columns]
     rows, columns = left[rows], right[columns]
     jaccard = common / (sizes[rows] + sizes[columns] - common)

@@ -43,6 +43,7 @@ def brute_force(rows):
     """Each row's (id, class, links), and the links between the first rows of different sets."""
     rows = sorted(rows, key=lambda row: (row[0] is None, row[0]))
     sets = [shingles(text) for _, text in rows]
+    firsts = [sets.index(each) for each in sets]
     classes, links, pairs = list(range(len(rows))), Counter(), []
     for one, other in combinations(range(len(rows)), 2):
         if min(len(sets[one]), len(sets[other])) < 0.79 * max(len(sets[one]), len(sets[other])):
@@ -53,7 +54,7 @@ def brute_force(rows):
             links.update((one, other))
             kept, merged = sorted((classes[one], classes[other]))
             classes = [kept if each == merged else each for each in classes]
-            if (sets.index(sets[one]), sets.index(sets[other])) == (one, other):
+            if (firsts[one], firsts[other]) == (one, other):
                 pairs.append((rows[one][0], rows[other][0], common / either))
     found = [(row[0], rows[classes[n]][0], links[n]) for n, row in enumerate(rows)]
     return bag(*found), bag(*pairs), bag(*(rows[head] for head in set(classes)))
@@ -84,6 +85,37 @@ def test_every_link_is_found_exactly_once(spark, configure, chunk, limit):
     assert kept.columns == table.columns and rows_of(kept, "doc_id text") == survivors
 
 
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many rows each verification sends to its tiles."""
+    sent, verify = [], JaccardJoin._verify
+
+    def count_and_verify(join, tiles, *arguments):
+        sent.append(tiles.count())
+        return verify(join, tiles, *arguments)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", count_and_verify)
+    return sent
+
+
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, tile_rows):
+    text = numbered(0, 300)
+    crowd = [(number, edited(text, number, 1)) for number in range(240)]
+    rows = crowd + crowd[:5] + [(300 + edits, edited(text, 300, edits)) for edits in (5, 6)]
+    found = JaccardJoin(documents(spark, rows), JoinSettings(ngrams_per_chunk=4096)).classes()
+    assert rows_of(found, "doc_id class_id n_links") == brute_force(rows)[0]
+    # The crowd fills 60 chunks, so comparing its pairs would send each row to 60 tiles or more.
+    assert tile_rows[0] < 15 * len(rows)
+
+
+def test_a_crowd_of_looser_copies_is_merged_without_comparing_its_pairs(spark, tile_rows):
+    rows = [(number, edited(numbered(0, 104), number, 1)) for number in range(240)]
+    join = JaccardJoin(documents(spark, rows), JoinSettings(ngrams_per_chunk=4096))
+    assert rows_of(join.deduplicated(), "doc_id text") == bag(rows[0])
+    # Only the few small buckets beside the crowd's still need a tile.
+    assert tile_rows[0] < len(rows)
+
+
 def test_components_follow_a_long_path_and_a_hub(spark):
     path = random.Random(1).sample(range(60), 60)
     edges = [sorted(pair) for pair in pairwise(path)] + [(leaf, 199) for leaf in range(100, 199)]
