@@ -11,9 +11,12 @@ The index holds no text, and stands for keys by 128-bit hashes:
 - ``filters`` are cuckoo filters, sharded by key, that hold a key once per document up to twice.
 
 The filters spare most lines a visit to the exact tables: a key that they lack is new, and one
-that they hold less than twice is not shared. An update appends only what it changes to the logs.
-Deleting an owner hands its lines to the next document, so ``deduplicate`` on the original texts
-gives them back.
+that they hold less than twice is not shared. They grow with the corpus, so keys travel to them
+at every size. A key that repeats among the few texts read together skips its filter and goes
+straight to the exact tables, which keeps a very common line from crowding one shard.
+
+An update appends only what it changes to the logs. Deleting an owner hands its lines to the next
+document, so ``deduplicate`` on the original texts gives them back.
 """
 
 from __future__ import annotations
@@ -32,9 +35,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitrate.llm.arrays import Arrays, as_lists, from_lists, offsets_of, owners_of, pack, unpack
-from fitrate.llm.batches import Batches, Columns, map_groups, with_computed
+from fitrate.llm.batches import Batches, Columns, map_groups, map_slices, with_computed
 from fitrate.llm.cuckoo import SLOTS_PER_BUCKET, CuckooFilter
-from fitrate.llm.shards import SHARD_SCHEMA, Question, map_with_lookups, shard_of, store_shards
+from fitrate.llm.shards import SHARD_SCHEMA, shard_of, store_shards, with_answers
 from fitrate.llm.tables import broadcast_if_small, id_and_text, text_or_empty, unused_name
 from fitrate.llm.words import WHITE_SPACE, places_in_text
 from fitrate.operators.joins import join_on
@@ -100,9 +103,12 @@ class LineIndex:
 
     def insert(self, documents: DataFrame) -> LineIndex:
         """Add the lines of ``documents``. Inserting a document again changes nothing."""
-        lines = self._probed_lines(documents, least_copies=0)
-        found = lines.select(*_KEY, "doc_id", (F.col("copies") > 0).alias("maybe_known"))
-        found = materialize(found.distinct(), "line-references")
+        return self._with_lines(_keyed_lines(documents, self.shortest))
+
+    def _with_lines(self, lines: DataFrame) -> LineIndex:
+        by_reference = self._probed(lines).groupBy(*_KEY, "doc_id")
+        found = by_reference.agg((F.min("copies") > 0).alias("maybe_known"))
+        found = materialize(found, "line-references")
         maybe_known = found.where("maybe_known")
         references, before = self._of_keys(maybe_known)
 
@@ -138,7 +144,12 @@ class LineIndex:
         ``with_counts`` adds ``n_lines`` (before) and ``n_dropped``, replacing any columns of those
         names. A text that was null or loses every line becomes empty.
         """
-        suspects = self._probed_lines(documents, least_copies=_SHARED)
+        return self._without_shared(documents, _keyed_lines(documents, self.shortest), with_counts)
+
+    def _without_shared(
+        self, documents: DataFrame, lines: DataFrame, with_counts: bool
+    ) -> DataFrame:
+        suspects = self._probed(lines).where(F.col("copies") >= _SHARED)
         # A low count matters only if it can replace a higher one, which the first cannot.
         ever_shared = self.counts.where((F.col("documents") >= _SHARED) | (F.col("version") > 1))
         shared = materialize(_latest(ever_shared).where(F.col("documents") >= _SHARED), "shared")
@@ -165,23 +176,13 @@ class LineIndex:
         counts = self.counts.join(keys, _KEY, "left_semi")
         return self.references.join(keys, _KEY, "left_semi"), _latest(counts)
 
-    def _probed_lines(self, documents: DataFrame, least_copies: int) -> DataFrame:
-        """The long lines whose key the filters hold at least ``least_copies`` times."""
-        shortest = self.shortest
-
-        def ask(batch: pa.RecordBatch) -> Question:
-            rows, lines, keys = _line_keys(batch["text"], shortest)
-
-            def finish(copies: np.ndarray) -> Columns:
-                kept = copies[:, 0] >= least_copies
-                texts = batch.select(["doc_id", "text_hash"]).take(rows[kept])
-                return [*texts.columns, lines[kept], *keys[kept].view(np.int64).T, copies[kept, 0]]
-
-            return keys[:, 0], finish
-
-        texts = id_and_text(documents).withColumn("text_hash", F.xxhash64("text"))
-        schema = "doc_id long, text_hash long, line int, key_high long, key_low long, copies int"
-        return map_with_lookups(texts, self.filters, _copies_held, ask, schema)
+    def _probed(self, lines: DataFrame) -> DataFrame:
+        """The lines, with a bound from above on the ``copies`` of their key in the filters."""
+        if not self.entries:
+            return lines.withColumn("copies", F.lit(0))
+        rare, common = lines.where(~F.col("repeats")), lines.where("repeats")
+        asked = with_answers(rare, "key_high", self.filters, _copies_held, "copies int")
+        return asked.unionByName(common.withColumn("copies", F.lit(_SHARED)))
 
     def _updated(self, references: DataFrame, changed: DataFrame) -> LineIndex:
         """The next version, given new references and each touched key's count and that before."""
@@ -215,8 +216,26 @@ def deduplicate_lines(
     documents: DataFrame, shortest: int = 10, with_counts: bool = True
 ) -> DataFrame:
     """Index ``documents`` and deduplicate them against each other; see ``LineIndex``."""
-    index = LineIndex.empty(documents.sparkSession, shortest).insert(documents)
-    return index.deduplicate(documents, with_counts)
+    lines = _keyed_lines(documents, shortest)
+    index = LineIndex.empty(documents.sparkSession, shortest)._with_lines(lines)
+    return index._without_shared(documents, lines, with_counts)
+
+
+def _keyed_lines(documents: DataFrame, shortest: int) -> DataFrame:
+    """A stored table of the long lines: their place, their key and whether it ``repeats`` nearby.
+
+    What is nearby depends on how rows were batched, so it is settled before any shuffle.
+    """
+
+    def list_lines(batch: pa.RecordBatch) -> Columns:
+        rows, lines, keys = _line_keys(batch["text"], shortest)
+        _, back, times = np.unique(keys[:, 0], return_inverse=True, return_counts=True)
+        texts = batch.select(["doc_id", "text_hash"]).take(rows)
+        return [*texts.columns, lines, *keys.view(np.int64).T, times[back] > 1]
+
+    texts = id_and_text(documents).withColumn("text_hash", F.xxhash64("text"))
+    schema = "doc_id long, text_hash long, line int, key_high long, key_low long, repeats boolean"
+    return materialize(map_slices(texts, list_lines, schema), "lines")
 
 
 def _standing(references: DataFrame) -> DataFrame:
@@ -260,7 +279,7 @@ def _changed_filters(
 
 
 def _copies_held(shard: Arrays, keys: np.ndarray) -> np.ndarray:
-    return CuckooFilter(**shard).count(keys)[:, None]
+    return CuckooFilter(**shard).count(keys)
 
 
 def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fitrate.llm.arrays import Arrays, unpack
 from fitrate.llm.batches import Batches, Columns, map_groups, map_partitions, map_slices, slices
@@ -98,6 +99,37 @@ def visit_every_shard(
     return serve(copies(shards, "lane", lanes), copies(blocks, "shard", count), answer, schema)
 
 
+def with_answers(
+    rows: DataFrame,
+    key: str,
+    shards: DataFrame,
+    look_up: Callable[[Arrays, np.ndarray], np.ndarray],
+    answer: str,
+) -> DataFrame:
+    """Append to narrow ``rows`` what the shard of their 64-bit hash ``key`` says about it.
+
+    ``answer`` is the new column's name and type, and no shard may be missing. The rows are
+    shuffled to their shard and streamed past it, so no shard is ever collected or broadcast.
+    """
+    routed = rows.withColumn("shard", shard_of(F.col(key), _shard_count(shards)))
+    both = routed.unionByName(shards.select("shard", "payload"), allowMissingColumns=True)
+    ordered = both.repartition("shard").sortWithinPartitions("shard", F.col("payload").isNull())
+    names = rows.columns
+
+    def run(batches: Batches) -> Iterator[Columns]:
+        shard: Arrays = {}
+        for batch in batches:
+            openings = np.flatnonzero(batch["payload"].is_valid()).tolist()
+            for opening, end in zip([-1, *openings], [*openings, batch.num_rows]):
+                if opening >= 0:
+                    shard = unpack(batch["payload"][opening].as_py())
+                part = batch[opening + 1 : end].select(names)
+                if part.num_rows:
+                    yield [*part.columns, look_up(shard, part[key].to_numpy().view(np.uint64))]
+
+    return map_partitions(ordered, run, StructType([*rows.schema, *StructType.fromDDL(answer)]))
+
+
 def map_with_lookups(
     rows: DataFrame,
     shards: DataFrame,

@@ -71,6 +71,18 @@ def test_shared_lines_stay_only_in_their_first_document(spark, configure, limit)
     assert outcome(index.deduplicate(table)) == brute_force(rows)
 
 
+def test_filters_answer_across_batches_without_being_broadcast(spark, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", None)
+    # One document whose key repeats in one batch, and so skips the filter, but not in the next.
+    later = [(5, "said once or twice\nsaid once or twice"), (5, "said once or twice"), *ROWS[9:20]]
+    first = LineIndex.empty(spark, buckets=16).insert(documents(spark, ROWS[:9]))
+    index = first.insert(documents(spark, later))
+    assert index.references.where("doc_id = 5").count() == 1
+    rows = ROWS[:9] + later
+    assert outcome(index.deduplicate(documents(spark, rows))) == brute_force(rows)
+
+
 def test_insertions_and_deletions_leave_the_index_as_if_built_afresh(spark, tmp_path):
     def check(index, rows):
         assert outcome(index.deduplicate(documents(spark, rows))) == brute_force(rows)
