@@ -5,7 +5,9 @@ are calibrated isotonically on examples that were kept out of everything else.
 
 A few abusive words are lost in the cosine of two long texts. So, as is usual for nearest
 neighbours in text categorisation (Yang and Pedersen, 1997), the vectors span only the terms that
-the labels show to be telling. Their document frequencies are counted over the whole corpus.
+the labels show to be telling. Their document frequencies are counted over the whole corpus. One
+more term stands for any word at all, so that a stray word in a long text does not look like the
+same word in a short insult.
 
 Examples are indexed in shards, which blocks of texts visit; only the vocabulary is broadcast.
 """
@@ -27,7 +29,7 @@ from fitrate.llm.calibration import Calibration, fit_isotonic
 from fitrate.llm.inverted_index import build_inverted_index, top_rows
 from fitrate.llm.shards import SHARD_SCHEMA, store_shards, visit_every_shard
 from fitrate.llm.tables import bounded_sample, broadcast_if_small, id_and_text, label_per_document
-from fitrate.llm.words import split_terms
+from fitrate.llm.words import Words, split_terms
 from fitrate.operators.large_groups import top_per_group
 from fitrate.sources.scratch import materialize
 
@@ -61,9 +63,8 @@ class TermSpace:
     terms: np.ndarray
     idf: np.ndarray
 
-    def occurrences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each row with each of these terms that it holds, and how often."""
-        words = split_terms(texts)
         hashes = words.hashes()
         sieve = np.zeros(1 << 20, bool)
         sieve[self.terms >> 44] = True
@@ -74,11 +75,19 @@ class TermSpace:
         return cells >> 32, cells & 0xFFFFFFFF, counts
 
     def with_vectors(self, documents: DataFrame) -> DataFrame:
-        """Replace ``text`` by the ``terms`` and ``weights`` of its unit TF-IDF vector."""
+        """Replace ``text`` by the ``terms`` and ``weights`` of its unit TF-IDF vector.
+
+        The term for any word comes last, with an IDF of 1. Without a telling term there is none.
+        """
 
         def vectors(texts: pa.Array) -> Columns:
-            rows, terms, counts = self.occurrences(texts)
-            weights = (1 + np.log(counts)) * self.idf[terms]
+            words = split_terms(texts)
+            rows, terms, counts = self.occurrences(words)
+            holders = np.unique(rows)
+            ends = rows.searchsorted(holders, "right")
+            rows, terms = np.insert(rows, ends, holders), np.insert(terms, ends, len(self.terms))
+            counts = np.insert(counts, ends, words.per_text[holders])
+            weights = (1 + np.log(counts)) * np.append(self.idf, 1.0)[terms]
             weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
             per_row = np.bincount(rows, minlength=len(texts))
             return [as_lists(terms, per_row), as_lists(weights, per_row)]
@@ -206,7 +215,8 @@ def _with_idf(terms: np.ndarray, documents: DataFrame) -> TermSpace:
     unweighted = TermSpace(terms, np.ones(len(terms)))
 
     def count_holders(batch: pa.RecordBatch) -> Columns:
-        held, holders = np.unique(unweighted.occurrences(batch["text"])[1], return_counts=True)
+        _, found, _ = unweighted.occurrences(split_terms(batch["text"]))
+        held, holders = np.unique(found, return_counts=True)
         # One more term, which every text holds, counts the documents.
         return [np.append(held, len(terms)), np.append(holders, batch.num_rows)]
 
@@ -220,7 +230,7 @@ def _with_idf(terms: np.ndarray, documents: DataFrame) -> TermSpace:
 def _index(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
     vectors = materialize(examples.where(F.size("terms") > 0), "example-vectors")
     postings = vectors.agg(F.sum(F.size("terms"))).first()[0] or 1
-    count, vocabulary = math.ceil(postings / settings.postings_per_shard), settings.max_terms
+    count, vocabulary = math.ceil(postings / settings.postings_per_shard), settings.max_terms + 1
 
     def build(key: tuple, batches: Batches) -> Iterator[Columns]:
         rows = pa.Table.from_batches(batches).sort_by("doc_id")

@@ -52,10 +52,11 @@ def test_unseen_texts_are_judged_by_their_nearest_examples(spark):
 
     counts = {n: Counter(re.findall("|".join(INSULTS), text.lower())) for n, text in ROWS}
     holders = Counter(term for own in counts.values() for term in own)
-    idf = [1 + math.log((1 + len(scored)) / (1 + holders[term])) for term in INSULTS]
+    idf = [*(1 + math.log((1 + len(scored)) / (1 + holders[term])) for term in INSULTS), 1]
+    lengths = {number: len(re.findall(r"\w+", text)) for number, text in ROWS}
 
     def vector(number):
-        times = (counts[number][term] for term in INSULTS)
+        times = [*(counts[number][term] for term in INSULTS), lengths[number]]
         weights = np.array([count and 1 + math.log(count) for count in times])
         return weights * idf / np.linalg.norm(weights * idf)
 
@@ -66,6 +67,19 @@ def test_unseen_texts_are_judged_by_their_nearest_examples(spark):
         assert [example.cosine for example in row.evidence] == pytest.approx(best)
 
 
+def test_a_stray_word_in_a_long_text_is_told_from_a_short_insult(spark):
+    def text(number):
+        length, ending = {0: (5, " blorp"), 1: (5, " blorp"), 2: (900, " blorp")}.get(
+            number % 10, (40, "")
+        )
+        return prose(number, length) + ending
+
+    table = documents(spark, [(number, text(number)) for number in range(500)])
+    labels = frame(spark, [(number, int(number % 10 < 2)) for number in range(400)], LABELS)
+    flagged = train_toxicity_model(table, labels).score(table).where("score >= 0.5").collect()
+    assert {row.doc_id for row in flagged} == {number for number in range(500) if number % 10 < 2}
+
+
 def test_without_toxic_examples_every_score_is_zero(spark):
     model = train_toxicity_model(documents(spark, []), frame(spark, [(1, 1)], LABELS))
     scored = model.score(documents(spark, ROWS[:4])).collect()
