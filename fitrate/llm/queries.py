@@ -1,11 +1,13 @@
 """Ready-made queries: each applies one operator, with the standard settings, to a whole table.
 
 ``data_dir`` holds ``documents.parquet`` (doc_id, text, lang, source, n_chars),
-``labels.parquet`` (doc_id, quality, toxic) and ``embeddings.parquet`` (vec_id, embedding).
+``labels.parquet`` (doc_id, quality, toxic), ``embeddings.parquet`` (vec_id, embedding, label) and
+``benchmark.parquet`` (item_id, text).
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 
 from fitrate.llm import secret_scan
 from fitrate.llm.block_max_search import build_block_max_index
+from fitrate.llm.decontamination import Decontamination
+from fitrate.llm.embeddings import in_fixed_point
 from fitrate.llm.jaccard_join import JaccardJoin
 from fitrate.llm.language_model import train_language_model
 from fitrate.llm.line_dedup import deduplicate_lines
@@ -23,7 +27,11 @@ from fitrate.llm.quality import train_quality_model
 from fitrate.llm.tables import id_and_text
 from fitrate.llm.tokenizing import Vocabulary, cut_into_pieces
 from fitrate.llm.toxicity import train_toxicity_model
+from fitrate.llm.vector_codes import train_quantiser
+from fitrate.llm.whitening import Whitening, distinct_vectors, fit_whitening
+from fitrate.operators.hot_keys import join_lookup
 from fitrate.sources.filesystem import escape_wildcards
+from fitrate.sources.scratch import materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
 EPOCHS, MAX_EPOCHS = 1.5, 2.0
@@ -157,5 +165,71 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every vector, learnt from the distinct vectors.
+
+    Components are first made ``floor(256 * x)``. ``deviation`` is a vector's exact squared distance
+    from the mean, times the square of their number ``n``; it is null if that exceeds 64 bits.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    whole = in_fixed_point(vectors, 256.0)
+    learnt_from = distinct_vectors(whole)
+    model = fit_whitening(learnt_from, components=4)
+    measured = model.transform(whole).select("vec_id", _deviation(model), "whitened")
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        explained[F.col("pos")].alias("explained"),
+        F.lit(model.identity_error(learnt_from)).alias("identity_error"),
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's code of eight parts and its error, beside the total error of its label."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    quantiser = train_quantiser(vectors)
+    coded = materialize(quantiser.encode(vectors), "codes")
+    total = F.when(F.count("error") == F.count("*"), F.try_sum("error")).alias("label_error")
+    by_label = materialize(coded.groupBy("label").agg(total), "label-errors")
+    listed = ",".join(map(str, quantiser.codebooks.ravel().tolist()))
+    return join_lookup(coded, by_label, ["label"], null_safe=["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each text lie in ten-word passages of the benchmark, and of which items."""
+    tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    items = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
+    return Decontamination(*tables).report().select(
+        "doc_id",
+        F.col("n_words").cast("long"),
+        hit.alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )
+
+
+def _deviation(model: Whitening) -> Column:
+    def squared_gap(value: Column, total: Column) -> Column:
+        scaled = F.try_multiply(F.coalesce(value, F.lit(0)), F.lit(model.count))
+        gap = F.try_subtract(scaled, total.try_cast("long"))
+        return F.try_multiply(gap, gap)
+
+    totals = F.lit(model.total.tolist()).cast("array<double>")
+    squares = F.zip_with("embedding", totals, squared_gap)
+    return F.aggregate(squares, F.lit(0).cast("long"), F.try_add).alias("deviation")
+
+
 def _predicted() -> Column:
     return (F.col("score") >= 0.5).cast("int").alias("predicted")

@@ -36,3 +36,35 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
 FROM judged
 GROUP BY doc_id
 """
+
+_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_CONTAMINATION = f"""
+WITH texts AS (
+    SELECT doc_id, {_WORDS} AS words FROM documents
+), items AS (
+    SELECT item_id, {_WORDS} AS words, least(len(words), 10) AS length FROM benchmark
+), windows AS (
+    SELECT item_id, length, unnest(list_transform(
+        range(len(words) - length + 1),
+        lambda start: array_to_string(words[start + 1 : start + length], ' '))) AS passage
+    FROM items WHERE length > 0
+), stretches AS (
+    SELECT doc_id, unnest(range(len(words) - length + 1)) AS start, unnest(list_transform(
+        range(len(words) - length + 1),
+        lambda place: array_to_string(words[place + 1 : place + length], ' '))) AS passage
+    FROM texts, (SELECT DISTINCT length FROM windows)
+), hit_words AS (
+    SELECT doc_id, item_id::TEXT AS item, unnest(range(start, start + length)) AS place
+    FROM stretches JOIN windows USING (passage)
+), hits AS (
+    SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+           string_agg(DISTINCT item, ',' ORDER BY item) AS listed
+    FROM hit_words GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(listed, '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id)
+"""

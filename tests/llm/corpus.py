@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import string
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -21,6 +23,8 @@ _LOWERED = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use themselves, for columns that they must leave alone or replace.
 CLASHING = ("score", "size", "row", "label", "loss", "quota", "verdict", "shard", "place", "a.b")
 
+UNUSABLE_VECTORS = [None, [None, 1.0], [math.nan, 1.0], [1.0, -math.inf]]
+
 
 def prose(seed: int, words: int) -> str:
     """Sentences of invented words, a few of which are common."""
@@ -73,7 +77,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of ``statement`` in DuckDB, with the folder's text tables as views."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in ("documents", "embeddings", "labels"):
+        for name in ("documents", "embeddings", "labels", "benchmark"):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(statement).to_arrow_table()
 
@@ -82,3 +86,16 @@ def sample_rows(data_dir: str) -> list[tuple[int, str]]:
     """The (doc_id, text) rows of the folder's documents."""
     table = run_sql("SELECT doc_id, text FROM documents", data_dir)
     return [tuple(row.values()) for row in table.to_pylist()]
+
+
+def sample_vectors(data_dir: str) -> list[tuple[int, list[float], int]]:
+    """The (vec_id, embedding, label) rows of the folder's embeddings."""
+    table = run_sql("SELECT vec_id, embedding, label FROM embeddings", data_dir)
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
+def vector_folder(spark: SparkSession, path: Path, rows: Iterable[tuple]) -> str:
+    """A data folder whose embeddings are the given (vec_id, embedding, label) rows."""
+    table = frame(spark, rows, "vec_id long, embedding array<float>, label int")
+    table.repartition(3).write.parquet(f"{path}/embeddings.parquet")
+    return str(path)
