@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Pooled rates have 14 decimals, which are summed as two whole numbers of 7 digits each.
-_HALF_SCALE = 1e7
-_SCALE = _HALF_SCALE**2
+# Pooled rates have 14 decimals, and are summed as whole numbers of that unit.
+_SCALE = 1e14
 
 
 def nan_to_null(value: Column) -> Column:
@@ -47,22 +46,25 @@ def pooled_precision(rate: Column) -> Column:
 
 
 def install_parts(rate: Column, weight: Column) -> tuple[Column, Column]:
-    """Rate times weight as a coarse and a fine whole number, to be summed over a group.
+    """Rate times weight as an exact whole number and an excess, each to be summed over a group.
 
-    Whole numbers add up exactly, so neither row order nor partitioning can move a group's rate
-    across a threshold. That holds until one group has sold 900 million vehicles.
+    Decimals add up exactly at any weight that a group's total can have, so neither row order nor
+    partitioning can move its rate across a threshold. Only a rate of 10,000 or more does not fit
+    them; it goes into the excess, in floating point, and so cannot fail the job.
     """
     scaled = F.rint(rate * _SCALE)
-    coarse = F.rint(scaled / _HALF_SCALE)
-    return coarse * weight, F.nanvl(scaled - coarse * _HALF_SCALE, F.lit(0.0)) * weight
+    fits = F.abs(scaled) < 1e18
+    whole = F.when(fits, scaled).cast("long").cast("decimal(18, 0)")
+    return whole * weight.cast("decimal(19, 0)"), F.when(~fits, scaled * weight)
 
 
-def weighted_rate(coarse: Column, fine: Column, weight: Column, median: Column) -> Column:
+def weighted_rate(exact: Column, excess: Column, weight: Column, median: Column) -> Column:
     """A group's rate from its totals: the weighted mean, or ``median`` if it sold nothing.
 
-    ``coarse`` and ``fine`` are the sums of :func:`install_parts`, so a missing rate counts as 0.
+    ``exact`` and ``excess`` are the sums of :func:`install_parts`, so a missing rate counts as 0.
     """
-    mean = F.rint(safe_rate(coarse * _HALF_SCALE + fine, weight)) / _SCALE
+    installs = F.zeroifnull(exact.cast("double")) + F.zeroifnull(excess)
+    mean = F.rint(safe_rate(installs, weight)) / _SCALE
     return F.when(weight == 0, pooled_precision(median)).otherwise(mean)
 
 

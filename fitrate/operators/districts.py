@@ -78,12 +78,12 @@ def group_rates(
     """
     copies = F.lit(1) if copies is None else copies
     unanimous = F.min(RATE).eqNullSafe(F.max(RATE))
-    coarse, fine = install_parts(F.col(RATE), F.col(WEIGHT))
+    exact, excess = install_parts(F.col(RATE), F.col(WEIGHT))
     totals = rules.groupBy(*keys).agg(
         F.sum(copies).alias("rule_rows"),
         F.sum(WEIGHT).alias(GROUP_WEIGHT),
-        F.sum(coarse).alias("coarse"),
-        F.sum(fine).alias("fine"),
+        F.sum(exact).alias("exact"),
+        F.sum(excess).alias("excess"),
         F.max(WEIGHT).alias("heaviest"),
         F.when(unanimous, F.min(RATE)).alias("median"),
         ((F.sum(WEIGHT) == 0) & ~unanimous).alias("undecided"),
@@ -98,7 +98,7 @@ def group_rates(
         found = medians(unsold, keys, RATE, copies, largest)
         decided = join_on(undecided, found.drop("size"), keys)
         totals = totals.where("NOT undecided").unionByName(decided)
-    rate = weighted_rate(*map(F.col, ("coarse", "fine", GROUP_WEIGHT, "median")))
+    rate = weighted_rate(*map(F.col, ("exact", "excess", GROUP_WEIGHT, "median")))
     return totals.select(*keys, "rule_rows", GROUP_WEIGHT, rate.alias(RATE))
 
 

@@ -140,10 +140,10 @@ def _roll_up(rules: DataFrame, scenario: Sequence[Column], sizes: DataFrame | No
 
 
 def _window_totals(window: WindowSpec, rate: Column, weight: Column) -> dict[str, Column]:
-    coarse, fine = install_parts(rate, weight)
+    exact, excess = install_parts(rate, weight)
     return {
-        "_coarse": F.sum(coarse).over(window),
-        "_fine": F.sum(fine).over(window),
+        "_exact": F.sum(exact).over(window),
+        "_excess": F.sum(excess).over(window),
         "_sales": F.sum(weight).over(window),
         "_median": F.percentile(rate, 0.5).over(window),
     }
@@ -163,7 +163,7 @@ def _pool_in_place(rules: DataFrame) -> DataFrame:
     group = Window.partitionBy(*keys, SEGMENT, CORRELATION_SIDE, QUARTILE).orderBy(RATE)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sales = F.col("_sales")
-    rate = weighted_rate(F.col("_coarse"), F.col("_fine"), sales, F.col("_median"))
+    rate = weighted_rate(F.col("_exact"), F.col("_excess"), sales, F.col("_median"))
 
     totals = _window_totals(whole_group, F.col(RATE), F.col(WEIGHT))
     totals["_place"] = F.row_number().over(group)
