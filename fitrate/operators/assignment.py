@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fitrate.functions.rates import adjust_rate
 from fitrate.operators.fallback import retarget_fallback, tag_rules
+from fitrate.operators.hot_keys import join_lookup
 from fitrate.operators.joins import join_on
 from fitrate.settings import RunSettings
 from fitrate.sources import schemas
@@ -78,7 +79,7 @@ def shared_rates(
 
 def fan_out_shared_rates(members: DataFrame, cell_rates: DataFrame) -> DataFrame:
     """Give each distinct allocation row in ``members`` every peer or pooled rate of its cell."""
-    return join_on(members, cell_rates.select(*CELL, ACCESSORY, RATE, *PROVENANCE), CELL)
+    return join_lookup(members, cell_rates.select(*CELL, ACCESSORY, RATE, *PROVENANCE), CELL)
 
 
 def count_recommendations(
@@ -90,7 +91,7 @@ def count_recommendations(
     """
     stand_ins = [F.max(name).alias(name) for name in (ACCESSORY, RATE)]
     kinds = cell_rates.groupBy(*CELL, *alike).agg(*stand_ins, F.count("*").alias("count"))
-    shared = join_on(members, kinds.select(*CELL, ACCESSORY, RATE, "count"), CELL)
+    shared = join_lookup(members, kinds.select(*CELL, ACCESSORY, RATE, "count"), CELL)
     return shared.unionByName(own.withColumn("count", F.lit(1)), allowMissingColumns=True)
 
 

@@ -28,11 +28,16 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     null_safe: Collection[str] = (MODEL,),
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """An ``inner`` or ``left`` :func:`join_on`, with the hot keys of ``rows`` spread over tasks."""
+    """An ``inner`` or ``left`` :func:`join_on`, with the hot keys of ``rows`` spread over tasks.
+
+    If ``rows`` are costly to compute, ``sized_like`` names a cheaper table with their keys to sample.
+    """
     if how not in ("inner", "left"):
         raise ValueError("copies of a lookup can only serve an inner or a left join")
-    salts = {} if rows.isStreaming or _will_be_broadcast(lookup) else hot_keys(rows, keys)
+    sampled = rows if sized_like is None else sized_like
+    salts = {} if rows.isStreaming or _will_be_broadcast(lookup) else hot_keys(sampled, keys)
     if not salts:
         return join_on(rows, lookup, keys, how, null_safe)
 

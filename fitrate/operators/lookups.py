@@ -1,7 +1,8 @@
 """Attach each dealer's sales and district without ever multiplying a row.
 
 Both tables are reduced to one row per key before the join. An ambiguous or missing entry
-becomes a named problem on the row, which the roll-up turns into a quarantine.
+becomes a named problem on the row, which the roll-up turns into a quarantine. A hot dealer's rows
+are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitrate.operators.hot_keys import join_lookup
 from fitrate.operators.joins import join_on
 from fitrate.operators.large_groups import estimated_sizes
 from fitrate.terms import DEALER, DEALER_PRODUCT, DISTRICT, WEIGHT
@@ -36,25 +38,33 @@ def attach_sales_weight(rows: DataFrame, sales_history: DataFrame) -> DataFrame:
     sales = sales_history.groupBy(*DEALER_PRODUCT).agg(
         F.max(WEIGHT).alias(WEIGHT), F.count("*").alias("sales_rows")
     )
-    return join_on(rows, sales, DEALER_PRODUCT, "left").fillna(0, [WEIGHT, "sales_rows"])
+    return join_lookup(rows, sales, DEALER_PRODUCT, "left").fillna(0, [WEIGHT, "sales_rows"])
 
 
-def attach_geography(rows: DataFrame, geography: DataFrame) -> DataFrame:
+def attach_geography(
+    rows: DataFrame, geography: DataFrame, sized_like: DataFrame | None = None
+) -> DataFrame:
     """Add the dealer's region and district, and count its ``geography_rows``.
 
-    Both codes are null unless the dealer is listed exactly once.
+    Both codes are null unless the dealer is listed exactly once. For ``sized_like`` see
+    :func:`join_lookup`.
     """
     listed_once = F.count("*") == 1
     places = geography.groupBy(DEALER).agg(
         *(F.when(listed_once, F.max(code)).alias(code) for code in DISTRICT),
         F.count("*").alias("geography_rows"),
     )
-    return join_per_dealer(rows, places).fillna(0, "geography_rows")
+    # The key is null-safe for the same reason as in ``join_per_dealer``.
+    placed = join_lookup(rows, places, [DEALER], "left", null_safe=[DEALER], sized_like=sized_like)
+    return placed.fillna(0, "geography_rows")
 
 
 def attach_lookups(rows: DataFrame, sales_history: DataFrame, geography: DataFrame) -> DataFrame:
-    """Add all that the roll-up needs to know about a row's dealer."""
-    return attach_sales_weight(attach_geography(rows, geography), sales_history)
+    """Add all that the roll-up needs to know about a row's dealer.
+
+    Sales come first, while the rows still lie in any buckets that they share with them.
+    """
+    return attach_geography(attach_sales_weight(rows, sales_history), geography, sized_like=rows)
 
 
 def pool_sizes(rules: DataFrame, geography: DataFrame) -> DataFrame:
