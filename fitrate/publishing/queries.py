@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from fitrate.operators.best_rates import RATE_COLUMNS
 from fitrate.presets import standard_plan
+from fitrate.publishing.fitments import plan_fitments
 from fitrate.publishing.history import RateHistory
 from fitrate.publishing.orders import ORDER_INPUT, order_quantities
 from fitrate.publishing.rate_sheets import SHEET_INPUT, publish_rate_sheets
+from fitrate.retail.renumbering import resolve_numbers, with_latest_number
+from fitrate.retail.vehicles import standing_reports
+from fitrate.session import side_by_side
 from fitrate.sources.scratch import materialize, scratch_folder
 from fitrate.sources.small_tables import months_present
-from fitrate.terms import TARGET_MONTH
+from fitrate.terms import BUSINESS_MONTH, TARGET_MONTH
 
 
 def dealer_rate_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +39,16 @@ def recommendation_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def accessory_order_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole pieces to order for each dealer, which add up to its district's need rounded up."""
     return order_quantities(standard_plan(spark, data_dir).recommendations(ORDER_INPUT))
+
+
+def plan_vehicle_fitments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accessories to fit to each reported vehicle, so that its dealer meets its rates."""
+    plan = standard_plan(spark, data_dir)
+    vehicles = standing_reports(plan.inputs["retail_reports"])
+    rates, resolved = side_by_side(
+        spark,
+        lambda: plan.recommendations(RATE_COLUMNS),
+        lambda: resolve_numbers(plan.inputs["dealer_renumbering"]),
+    )
+    by_unit = with_latest_number(vehicles, resolved).withColumnRenamed(BUSINESS_MONTH, TARGET_MONTH)
+    return plan_fitments(rates, by_unit)

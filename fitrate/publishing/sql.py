@@ -1,7 +1,8 @@
 """What this package's queries return, in DuckDB's SQL. The tests compare the two."""
 
 from fitrate.plans.sql import BEST_LITE_RATES
-from fitrate.sources.sql import DEALER, DEALER_PRODUCT, DISTRICT, month_number
+from fitrate.retail.sql import LATEST_DEALER_NUMBERS, STANDING_REPORTS
+from fitrate.sources.sql import DEALER, DEALER_PRODUCT, DISTRICT, month_number, same
 
 RATE_SHEETS = f"""
 SELECT {DEALER_PRODUCT}, {DISTRICT}, dealer_name,
@@ -34,3 +35,27 @@ SELECT *, need_hundredths // 100 + (
     <= ceil(sum(need_hundredths) OVER district / 100) - sum(need_hundredths // 100) OVER district
 )::BIGINT AS pieces
 FROM needs WINDOW district AS (PARTITION BY target_month_min, accessory_code, {DISTRICT})"""
+
+VEHICLE_FITMENTS = f"""
+WITH vehicles AS (
+    SELECT *, count(*) OVER lot AS lot_size, row_number() OVER (lot ORDER BY vehicle_id) AS place
+    FROM (
+        SELECT vehicle_id, series_name, business_month AS target_month_min, model_number,
+            coalesce({DEALER}, dealer_number) AS {DEALER}
+        FROM ({STANDING_REPORTS})
+        LEFT JOIN ({LATEST_DEALER_NUMBERS}) ON dealer_number = old_dealer_number
+        WHERE status IS NULL OR status = 'resolved')
+    WINDOW lot AS (PARTITION BY {DEALER_PRODUCT})),
+quotas AS (
+    SELECT r.*, lot_size, (lot_size * least(greatest(rate_percent, 0), 100) + 50) // 100 AS quota
+    FROM ({BEST_LITE_RATES}) r JOIN vehicles v ON {same("r", "v", DEALER_PRODUCT)} AND place = 1),
+pieces AS (
+    SELECT *, 1 + (row_number() OVER (PARTITION BY {DEALER_PRODUCT} ORDER BY accessory_code) - 1)
+        % lot_size AS place
+    FROM (SELECT *, unnest(range(quota)) FROM quotas))
+SELECT v.* EXCLUDE (place), coalesce(
+    list(accessory_code ORDER BY accessory_code) FILTER (quota IS NOT NULL), []) AS accessories
+FROM vehicles v
+SEMI JOIN quotas q ON {same("v", "q", DEALER_PRODUCT)}
+LEFT JOIN pieces p ON {same("v", "p", f"{DEALER_PRODUCT}, place")}
+GROUP BY ALL"""
