@@ -24,7 +24,7 @@ def open_run(spark: SparkSession, job: Mapping[str, Any], run_version: str) -> M
 
     * ``parameters``: the settings. ``aggregation_level``, a map from series to grain, may
       stand in for the ``series_settings`` table.
-    * ``catalog``: each input table's ``path``, ``format`` and ``options``. Without
+    * ``catalog``: each input table's ``path``, ``format``, ``options`` and ``buckets``. Without
       ``rule_routes`` the standard routes apply.
     * ``unit_files`` (optional): the same for inputs that come as one folder per unit.
     * ``output``: the folder for the results, and optionally their ``output_format``.

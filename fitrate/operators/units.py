@@ -67,6 +67,15 @@ def in_units(rows: DataFrame, units: DataFrame) -> DataFrame:
     return rows.join(units.select(*UNIT), list(UNIT), "left_semi").select(*rows.columns)
 
 
+def in_folders_of(rows: DataFrame, units: DataFrame) -> DataFrame:
+    """As :func:`in_units`, for a table stored by unit, whose other folders are then not read.
+
+    Spark prunes the folders by the rows of the stored ``units`` as it runs, however many they are.
+    It does so only for a filtered table, hence the condition that every month meets.
+    """
+    return in_units(rows, units.where(F.col(TARGET_MONTH) >= -(2**31)))
+
+
 def in_run(rows: DataFrame, manifest: DataFrame, series_settings: DataFrame) -> DataFrame:
     """The rows of run units, with their ``grain``."""
     grains = series_settings.where(F.col("grain").isin(*GRAINS))

@@ -24,6 +24,10 @@ RECOMMENDED_CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Lets tables that share their buckets join on more columns than they are bucketed by. It is not
+# among the settings above, as it also lets other joins keep a coarser, less even partitioning.
+BUCKETED_JOINS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def build_session(
     app_name: str = "fitrate", config: Mapping[str, str] | None = None
@@ -39,6 +43,6 @@ def build_session(
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together, so that a small one does not leave executors idle."""
     inheriting = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(steps)) as threads:
+    with ThreadPoolExecutor(len(steps) or 1) as threads:
         running = [threads.submit(copy_context().run, inheriting(step)) for step in steps]
         return [step.result() for step in running]

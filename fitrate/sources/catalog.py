@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import unquote
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitrate.sources import schemas
-from fitrate.sources.filesystem import escape_wildcards, matching, parquet_columns, write_bytes
-from fitrate.terms import SERIES
+from fitrate.sources.filesystem import exists, matching, qualified, write_bytes
+from fitrate.terms import DEALER, SERIES, UNIT
 
 # Spark's CSV defaults trim text and confuse empty text with null. With these options null is
 # an empty field and empty text is "", and a value of the wrong type fails the read.
@@ -38,43 +39,46 @@ _WRITE_OPTIONS = {
 _FREE_TEXT = {"category", "dealer_name"}
 _SPANS_LINES = "_SPANS_LINES"
 
+# How Spark names the folder of an empty value.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+# Every join of two large inputs has these among its keys. The unit spreads a fleet account.
+BUCKET_KEY = (DEALER, *UNIT)
+
 
 @dataclass(frozen=True)
 class TableEntry:
-    """A table's location, its format and any options for Spark's reader and writer."""
+    """A table's location, its format and any options for Spark's reader and writer.
+
+    With ``buckets``, its rows are stored in that many parts by dealer and unit. Tables with equal
+    numbers of buckets join without a shuffle, in a session with ``session.BUCKETED_JOINS``.
+    """
 
     path: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    buckets: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Read the table with a declared schema."""
-        return spark.read.load(self.path, self.format, schema, **self._read_options(spark, schema))
+        return spark.read.load(self.path, self.format, schema, **self.read_options(spark, schema))
+
+    def read_buckets(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """As :meth:`read`, but telling Spark of the buckets that :meth:`write` made."""
+        options = self.read_options(spark, schema) | {"path": qualified(spark, self.path)}
+        listed = ", ".join(f"{_sql_text(key)} {_sql_text(value)}" for key, value in options.items())
+        with _passing_table(spark) as name:
+            spark.sql(
+                f"CREATE TABLE {name} ({schema.toDDL()}) USING {self.format} OPTIONS ({listed}) "
+                f"CLUSTERED BY ({', '.join(BUCKET_KEY)}) INTO {int(self.buckets)} BUCKETS"
+            )
+            return spark.table(name)
 
     def read_stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Follow the table's folder as new files arrive in it."""
-        options = self._read_options(spark, schema)
+        options = self.read_options(spark, schema)
         return spark.readStream.load(self.path, self.format, schema, **options)
 
-    def header(self, spark: SparkSession) -> tuple[list[str], list[str]]:
-        """The columns in the table's first file, and those that its folders' names supply.
-
-        Both are empty if there is no file, or if the format is neither Parquet nor CSV.
-        """
-        if self.format not in ("parquet", "csv"):
-            return [], []
-        listing = self.read(spark, schemas.schema(_unread=schemas.INT))
-        files = listing._jdf.inputFiles()
-        if not len(files):
-            return [], []
-        first, folders = unquote(files[0]), listing.columns[1:]
-        if self.format == "parquet":
-            return parquet_columns(spark, first), folders
-        options = self._read_options(spark, listing.schema)
-        if str(options["header"]).lower() != "true":
-            return [], []
-        return spark.read.load(escape_wildcards(first), "csv", **options).columns, folders
-
     def write(
         self,
         rows: DataFrame,
@@ -87,6 +91,8 @@ class TableEntry:
         Rebalancing gives a small partition one file and spreads a hot one over many tasks.
         Its shuffle is not worth it for a handful of partitions.
         """
+        if self.buckets and (partition_by or append or exists(rows.sparkSession, self.path)):
+            raise ValueError("a table with buckets is written once, whole, to a new path")
         if partition_by and rebalance:
             rows = rows.hint("rebalance", *partition_by)
         seen = Observation() if self.format == "csv" else None
@@ -95,11 +101,18 @@ class TableEntry:
             rows = rows.observe(seen, F.count_if(F.concat_ws("", *texts).rlike("[\r\n]")))
         options = {**_WRITE_OPTIONS.get(self.format, {}), **self.options}
         mode = "append" if append else "errorifexists"
-        rows.write.save(self.path, self.format, mode, list(partition_by), **options)
+        if self.buckets:
+            writer = rows.repartition(self.buckets, *BUCKET_KEY).write
+            writer = writer.bucketBy(self.buckets, *BUCKET_KEY).sortBy(*BUCKET_KEY)
+            path = qualified(rows.sparkSession, self.path)
+            with _passing_table(rows.sparkSession) as name:
+                writer.saveAsTable(name, self.format, path=path, **options)
+        else:
+            rows.write.save(self.path, self.format, mode, list(partition_by), **options)
         if seen and any(seen.get.values()):
             write_bytes(rows.sparkSession, f"{self.path}/{_SPANS_LINES}-{uuid.uuid4().hex}", b"")
 
-    def _read_options(self, spark: SparkSession, schema: StructType) -> dict[str, str]:
+    def read_options(self, spark: SparkSession, schema: StructType) -> dict[str, str]:
         """The format's strict defaults, overridden by the entry's own options."""
         defaults = dict(_READ_OPTIONS.get(self.format, {}))
         if self.format == "csv":
@@ -128,3 +141,27 @@ def configured_catalog(entries: Mapping[str, Mapping[str, Any]], **address: str)
 def restore_empty_series(rows: DataFrame) -> DataFrame:
     """Undo Spark's reading of an empty folder value as null; a series is never null."""
     return rows.withColumn(SERIES, F.coalesce(SERIES, F.lit("")))
+
+
+def unit_of_path(path: str) -> tuple[str, int | None]:
+    """The series and target month that the folders of a path name."""
+    named = dict(folder.partition("=")[::2] for folder in path.split("/"))
+    series, month = (unquote(named[name]).replace(_EMPTY_VALUE, "") for name in UNIT)
+    return series, int(month) if month else None
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """A name in the session's catalog, where alone Spark keeps buckets, for files outside it.
+
+    Dropping such a table forgets the name and leaves the files, and DataFrames made from it.
+    """
+    name = f"fitrate_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _sql_text(value: object) -> str:
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

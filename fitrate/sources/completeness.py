@@ -8,16 +8,19 @@ and the files are checked in parallel. Null values do not make a column missing.
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from fitrate.errors import MissingColumnError
 from fitrate.sources import schemas
-from fitrate.sources.catalog import TableEntry
+from fitrate.terms import MODEL
+
+# The column in which scanned rows name their file.
+FILE = "_file"
 
 # What stands for an absent column of each type, in SQL.
 _ABSENT = {
@@ -25,6 +28,10 @@ _ABSENT = {
     schemas.INT: "-2147483647",
     schemas.LONG: "-9223372036854775807L",
     schemas.DOUBLE: "-1.7E308D",
+    schemas.TIMESTAMP: "TIMESTAMP '9999-12-30 23:59:59.999997Z'",
+    schemas.RETAIL_REPORTS["accessories"].dataType: (
+        "array(named_struct('accessory_code', '\\u0000absent', 'msrp_cents', 0L))"
+    ),
 }
 
 
@@ -33,40 +40,52 @@ def required_columns(table: str, schema: StructType) -> list[str]:
     return [name for name in schema.names if name not in schemas.OPTIONAL_COLUMNS.get(table, ())]
 
 
-def column_gaps(
-    spark: SparkSession,
-    entry: TableEntry,
-    table: str,
-    schema: StructType,
-    required: Sequence[str],
-    relevant: Column,
-    only_where: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Rows of ``table``, ``column`` and ``file`` where files with ``relevant`` rows lack a column.
+def require_present(
+    table: str, schema: StructType, present: Collection[str], file: str | None = None
+) -> None:
+    """Raise ``MissingColumnError`` unless all required columns but the model are ``present``."""
+    for column in required_columns(table, schema):
+        if column not in present and column != MODEL:
+            raise MissingColumnError(table, column, file)
 
-    ``only_where`` gives the rows that need a column, for those that not all rows need.
-    """
-    absent = {n: _ABSENT[schema[n].dataType] for n in required if schema[n].dataType in _ABSENT}
-    defaults = {name: {"EXISTS_DEFAULT": value} for name, value in absent.items()}
-    fields = [StructField(f.name, f.dataType, metadata=defaults.get(f.name)) for f in schema]
-    rows = entry.read(spark, StructType(fields)).where(relevant)
-
-    lacks = {name: F.expr(f"`{name}` = {value}") for name, value in absent.items()}
-    for name, needs_it in (only_where or {}).items():
-        if name in lacks:
-            lacks[name] &= needs_it
-    file = F.col("_metadata.file_path").alias("file")
-    if entry.format == "json":
-        # JSON writers often leave out nulls, so a column is missing only if no record has it.
-        everywhere = (F.every(test.eqNullSafe(True)).alias(name) for name, test in lacks.items())
-        rows, file = rows.groupBy(file).agg(F.count("*"), *everywhere), F.col("file")
-        lacks = {name: F.col(name) for name in lacks}
-    column = F.coalesce(*(F.when(test, name) for name, test in lacks.items()), F.lit(""))
-    faulty = rows.where(reduce(operator.or_, lacks.values(), F.lit(False)))
-    return faulty.select(F.lit(table).alias("table"), column.alias("column"), file)
+
+def revealing_gaps(schema: StructType, columns: Collection[str]) -> StructType:
+    """``schema``, such that :func:`lacks` can tell which of ``columns`` a row's file lacks."""
+    defaults = {name: {"EXISTS_DEFAULT": _ABSENT[schema[name].dataType]} for name in columns}
+    return StructType(
+        [StructField(f.name, f.dataType, metadata=defaults.get(f.name)) for f in schema]
+    )
 
 
-def reject_gaps(gaps: DataFrame) -> None:
-    """Raise ``MissingColumnError`` for the first of the :func:`column_gaps`, if there is one."""
+def lacks(schema: StructType, columns: Collection[str], needs_model: Column) -> dict[str, Column]:
+    """For each of ``columns``, whether a row needs it but its file lacks it."""
+    tests = {name: F.expr(f"`{name}` = {_ABSENT[schema[name].dataType]}") for name in columns}
+    return {name: test & needs_model if name == MODEL else test for name, test in tests.items()}
+
+
+def reject_gaps(rows: DataFrame, table: str, tests: Mapping[str, Column], file_format: str) -> None:
+    """Raise ``MissingColumnError`` if the scanned ``rows`` meet any of the ``tests``."""
+    file = F.col(FILE).alias("file")
+    if file_format == "json":
+        # JSON writers often leave out nulls, so a column is missing only if no record has it.
+        everywhere = (F.every(test.eqNullSafe(True)).alias(name) for name, test in tests.items())
+        rows, file = rows.groupBy(file).agg(*everywhere), F.col("file")
+        tests = {name: F.col(name) for name in tests}
+    faulty = rows.where(reduce(operator.or_, tests.values()))
+    gaps = faulty.select(_first_lacked(tests).alias("column"), file)
     if gap := gaps.orderBy(*gaps.columns).first():
-        raise MissingColumnError(*gap)
+        raise MissingColumnError(table, *gap)
+
+
+def failing_at_gaps(rows: DataFrame, table: str, tests: Mapping[str, Column]) -> DataFrame:
+    """The scanned ``rows``, which fail their job if one meets any of the ``tests``.
+
+    This serves streams, whose files cannot be looked at beforehand.
+    """
+    column, file = _first_lacked(tests), F.col("_metadata.file_path")
+    message = F.concat(F.lit(f"{table} lacks the column "), column, F.lit(" in "), file)
+    return rows.where(F.when(column.isNull(), True).otherwise(F.raise_error(message)))
+
+
+def _first_lacked(tests: Mapping[str, Column]) -> Column:
+    return F.coalesce(*(F.when(test, name) for name, test in tests.items()))

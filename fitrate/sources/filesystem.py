@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from contextlib import closing
@@ -17,6 +18,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     filesystem, location = resolve(spark, path)
@@ -62,13 +69,24 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Make a new file that appears whole or not at all."""
+    """Make a new file that appears whole or not at all. Of rival writers exactly one succeeds.
+
+    Raises:
+        FileExistsError: If the path is taken.
+    """
     filesystem, location = resolve(spark, path)
     _, draft = resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
     with closing(filesystem.create(draft, False)) as stream:
         stream.write(content)
-    if filesystem.exists(location) or not filesystem.rename(draft, location):
-        raise FileExistsError(f"{path} is taken; is another job writing there?")
+    try:
+        if filesystem.getUri().getScheme() == "file":
+            # Here a rename would replace a rival's file, but a link fails.
+            os.link(*(filesystem.makeQualified(p).toUri().getPath() for p in (draft, location)))
+        elif filesystem.exists(location) or not filesystem.rename(draft, location):
+            error = FileExistsError if filesystem.exists(location) else OSError
+            raise error(f"could not make {path}")
+    finally:
+        filesystem.delete(draft, False)
 
 
 def partition_path(root: str, **values: str) -> str:

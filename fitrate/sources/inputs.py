@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,43 @@ from pyspark.sql.types import StructType
 
 from fitrate.errors import MissingColumnError
 from fitrate.functions.rates import nan_to_null
-from fitrate.operators.units import MAX_UNITS, Unit, is_among
-from fitrate.sources import schemas
+from fitrate.operators.units import MAX_UNITS, Unit, is_among, run_units
+from fitrate.session import side_by_side
+from fitrate.sources import completeness, schemas
 from fitrate.sources.catalog import Catalog, TableEntry, folder_catalog
-from fitrate.sources.completeness import column_gaps, reject_gaps, required_columns
-from fitrate.sources.small_tables import collect_bounded
-from fitrate.terms import GRAINS, MODEL, SEGMENT, SERIES, SERIES_GRAIN, TARGET_MONTH
+from fitrate.sources.damage import DamagedFile, damaged_files
+from fitrate.sources.deliveries import Delivery
+from fitrate.sources.filesystem import exists
+from fitrate.sources.scratch import materialize
+from fitrate.sources.small_tables import collect_bounded, literal_table
+from fitrate.terms import (
+    GRAINS,
+    MODEL,
+    QUARTILE,
+    SEGMENT,
+    SERIES,
+    SERIES_GRAIN,
+    TARGET_MONTH,
+    UNRANKED,
+)
+
+# What a catalog of per-unit files calls each rule table, by its input and its quartile.
+RULE_ENTRIES = {
+    "peer_rules": {
+        "lowest": "rules_lowest_q",
+        "low": "rules_low_q",
+        "medium": "rules_medium_q",
+        "high": "rules_high_q",
+    },
+    "dealer_rules": {
+        "lowest": "rules_lowest_q_dealer",
+        "high": "rules_high_q_dealer",
+        UNRANKED: "rules_no_q_dealer",
+    },
+}
+
+# The inputs of a run whose every row belongs to one unit.
+UNIT_TABLES = ("allocations", "peer_rules", "dealer_rules", "sales_history")
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -32,18 +63,26 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return (rows.withColumns(fixes) if fixes else rows).to(schema)
 
 
+def has_unit_files(catalog: Catalog, table: str) -> bool:
+    """Whether a catalog of per-unit files supplies the input ``table``."""
+    names = RULE_ENTRIES[table].values() if table in RULE_ENTRIES else [table]
+    return table in UNIT_TABLES and any(name in catalog for name in names)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Input tables by name, such as ``inputs["allocations"]``.
 
-    A table is opened when first asked for, and its files are listed only then. If it, or the
-    header of its first file, lacks a required column, that raises ``MissingColumnError``.
+    A table is opened when first asked for, and its files are listed only then. If it, or any one of
+    its files, lacks a required column, that raises ``MissingColumnError``. The model is required
+    for the series that are planned by model.
 
     Attributes:
         catalog: Where the tables are stored.
         segment_column: What the tables call the dealer's segment. Jobs see it as ``label``.
         given: DataFrames that take the place of catalog entries.
         units: If given, tables by unit are cut down to these units while they are scanned.
+        unit_files: Entries that take the place of those of the catalog; see ``unit_files``.
     """
 
     spark: SparkSession
@@ -51,8 +90,10 @@ class Inputs:
     segment_column: str = SEGMENT
     given: Mapping[str, DataFrame] = field(default_factory=dict)
     units: Collection[Unit] | None = None
+    unit_files: Catalog = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, compare=False)
-    _layouts: dict[str, StructType] = field(default_factory=dict, init=False, compare=False)
+    _pruned: dict[str, DataFrame] = field(default_factory=dict, init=False, compare=False)
+    _found: dict[str, list[Delivery]] = field(default_factory=dict, init=False, compare=False)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Inputs:
@@ -61,16 +102,35 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            if name in self.given:
-                rows = self.given[name]
-            else:
-                rows = self._entry(name).read(self.spark, self._layout(name))
-            self._opened[name] = self._cleaned(name, rows)
+            self._opened[name] = self._open(name, self._deliveries(name))
         return self._opened[name]
 
+    def pruned(self, name: str) -> DataFrame:
+        """A table for jobs that need only the manifest's units.
+
+        If it is stored by unit, the folders of all other units are neither checked nor read.
+        """
+        files = self._deliveries(name)
+        if not any(part.units is None and part.is_by_unit for part in files):
+            return self[name]
+        if name not in self._pruned:
+            listed = [replace(part, manifest=self._stored_manifest) for part in files]
+            self._pruned[name] = self._open(name, listed)
+        return self._pruned[name]
+
     def stream(self, name: str) -> DataFrame:
-        """A table as a stream of the files that arrive in its folder."""
-        return self._cleaned(name, self._entry(name).read_stream(self.spark, self._declared(name)))
+        """A table as a stream of the files that arrive in its folder.
+
+        A file that lacks a required column stops the stream before its batch is stored. JSON is
+        exempt, as a record may leave out its nulls.
+        """
+        entry, declared = self._entry(name), self._declared(name)
+        required = [] if entry.format == "json" else completeness.required_columns(name, declared)
+        rows = entry.read_stream(self.spark, completeness.revealing_gaps(declared, required))
+        if required:
+            tests = completeness.lacks(declared, required, self._needs_model)
+            rows = completeness.failing_at_gaps(rows, name, tests)
+        return self._cleaned(name, rows.where(self._is_wanted(name)))
 
     def replacing(self, **tables: DataFrame) -> Inputs:
         """The same inputs with some tables swapped for the given DataFrames."""
@@ -89,32 +149,85 @@ class Inputs:
 
     def only(self, units: Collection[Unit]) -> Inputs:
         """The same inputs, limited to ``units``."""
-        return replace(self, units=tuple(units))
+        return replace(self, units=tuple(map(tuple, units)))
 
     def require_columns(self, *names: str) -> None:
-        """Raise ``MissingColumnError`` if any single file of these tables lacks a required column.
+        """Open these tables side by side, so that ``MissingColumnError`` comes before any work."""
+        side_by_side(self.spark, *(partial(self.__getitem__, name) for name in names))
 
-        The model is required for the series that are planned by model.
-        """
+    def damaged_files(self) -> list[DamagedFile]:
+        """The files that cannot be read, of those tables that give each unit a folder."""
+        names = [n for n in UNIT_TABLES if n in self.catalog or has_unit_files(self.unit_files, n)]
+        parts = [part for name in names for part in self._deliveries(name)]
+        found = side_by_side(self.spark, *(partial(damaged_files, part) for part in parts))
+        return sorted(file for files in found for file in files)
+
+    def _open(self, name: str, files: list[Delivery]) -> DataFrame:
+        if name in self.given:
+            return self._cleaned(name, self._checked(name, self.given[name]))
+        parts = [part.read(lambda: self._needs_model) for part in files]
+        together = partial(DataFrame.unionByName, allowMissingColumns=True)
+        nothing = [] if parts else [literal_table(self.spark, [], self._declared(name))]
+        return self._cleaned(name, reduce(together, parts + nothing))
+
+    def _checked(self, name: str, rows: DataFrame) -> DataFrame:
+        schema = schemas.INPUT_TABLES[name]
+        present = [SEGMENT if column == self.segment_column else column for column in rows.columns]
+        completeness.require_present(name, schema, present)
+        rows = rows.where(self._is_wanted(name))
+        lacks_model = MODEL in completeness.required_columns(name, schema) and MODEL not in present
+        if lacks_model and not rows.where(self._needs_model).isEmpty():
+            raise MissingColumnError(name, MODEL)
+        return rows
+
+    def _cleaned(self, name: str, rows: DataFrame) -> DataFrame:
+        if self.segment_column != SEGMENT and self.segment_column in rows.columns:
+            rows = rows.withColumn(SEGMENT, F.col(self.segment_column))
+        return conform(rows, schemas.INPUT_TABLES[name])
+
+    def _deliveries(self, name: str) -> list[Delivery]:
+        if name in self.given:
+            return []
+        if name not in self._found and has_unit_files(self.unit_files, name):
+            self._found[name] = list(self._unit_deliveries(name))
+        elif name not in self._found:
+            files = self._entry(name), self._declared(name), self._units_of(name)
+            self._found[name] = [Delivery(self.spark, name, *files)]
+        return self._found[name]
+
+    def _unit_deliveries(self, table: str) -> Iterator[Delivery]:
+        """A delivery per entry and kind of series, since those planned as a whole have no model."""
+        rule_sets = RULE_ENTRIES.get(table, {})
+        entries = {name: {QUARTILE: quartile} for quartile, name in rule_sets.items()} or {table: {}}
+        for name, constants in entries.items():
+            entry = self.unit_files[name]
+            for whole_series, absent in ((False, ()), (True, (MODEL,))):
+                declared = schemas.without(self._declared(table), *constants, *absent)
+                units = [unit for unit, whole in self._run_units.items() if whole == whole_series]
+                if units and exists(self.spark, entry.path):
+                    yield Delivery(self.spark, table, entry, declared, units, constants=constants)
+
+    @cached_property
+    def _run_units(self) -> dict[Unit, bool]:
+        """Each run unit, and whether its series is planned as a whole."""
+        units = run_units(self["run_manifest"], self["series_settings"])
+        listed = collect_bounded(units, MAX_UNITS, "units")
+        return {(row[SERIES], row[TARGET_MONTH]): row.grain == SERIES_GRAIN for row in listed}
+
+    @cached_property
+    def _stored_manifest(self) -> DataFrame:
+        """Spark prunes folders by a table in files, but not by rows that are part of the plan."""
+        manifest = self["run_manifest"]
+        return materialize(manifest, "manifest") if "run_manifest" in self.given else manifest
+
+    @cached_property
+    def _needs_model(self) -> Column:
+        if "series_settings" not in {*self.given, *self.catalog}:
+            return F.lit(False)
         grain = F.col("grain")
         by_model = self["series_settings"].where(grain.isin(*GRAINS) & (grain != SERIES_GRAIN))
         series = [row[SERIES] for row in collect_bounded(by_model, MAX_UNITS, "series")]
-        needs_model = F.col(SERIES).isin(series)
-        gaps = [gap for name in names for gap in self._gaps(name, needs_model)]
-        if gaps:
-            reject_gaps(reduce(DataFrame.union, gaps))
-
-    def _gaps(self, name: str, needs_model: Column) -> list[DataFrame]:
-        required = required_columns(name, self._declared(name))
-        layout = self.given[name].schema if name in self.given else self._layout(name)
-        if MODEL in required and MODEL not in layout.names:
-            if not self[name].where(needs_model).isEmpty():
-                raise MissingColumnError(name, MODEL)
-            required.remove(MODEL)
-        if name in self.given:
-            return []
-        files = self.spark, self._entry(name), name, layout
-        return [column_gaps(*files, required, self._is_wanted(name), {MODEL: needs_model})]
+        return F.col(SERIES).isin(series)
 
     def _entry(self, name: str) -> TableEntry:
         if name not in self.catalog:
@@ -124,35 +237,9 @@ class Inputs:
     def _declared(self, name: str) -> StructType:
         return schemas.renamed(schemas.INPUT_TABLES[name], SEGMENT, self.segment_column)
 
-    def _layout(self, name: str) -> StructType:
-        if name not in self._layouts:
-            self._layouts[name] = self._checked_layout(name)
-        return self._layouts[name]
-
-    def _checked_layout(self, name: str) -> StructType:
-        """The declared columns, once the first file is seen to have them; for CSV in its order."""
-        declared, entry = self._declared(name), self._entry(name)
-        header, folders = entry.header(self.spark)
-        if header:
-            _require(name, declared, [*header, *folders])
-        if not header or entry.format != "csv":
-            return declared
-        types = {column.name: column.dataType for column in declared}
-        return schemas.schema(**{n: types.get(n, schemas.TEXT) for n in (*header, *folders)})
+    def _units_of(self, name: str) -> Collection[Unit] | None:
+        return self.units if TARGET_MONTH in schemas.INPUT_TABLES[name].names else None
 
     def _is_wanted(self, name: str) -> Column:
-        by_unit = self.units is not None and TARGET_MONTH in schemas.INPUT_TABLES[name].names
-        return is_among(self.units) if by_unit else F.lit(True)
-
-    def _cleaned(self, name: str, rows: DataFrame) -> DataFrame:
-        schema = schemas.INPUT_TABLES[name]
-        if self.segment_column != SEGMENT and self.segment_column in rows.columns:
-            rows = rows.withColumn(SEGMENT, F.col(self.segment_column))
-        _require(name, schema, rows.columns)
-        return conform(rows.where(self._is_wanted(name)), schema)
-
-
-def _require(table: str, schema: StructType, present: Collection[str]) -> None:
-    for column in required_columns(table, schema):
-        if column not in present and column != MODEL:
-            raise MissingColumnError(table, column)
+        units = self._units_of(name)
+        return F.lit(True) if units is None else is_among(units)

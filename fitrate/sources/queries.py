@@ -7,14 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fitrate.operators.fallback import all_rules, tag_rules
 from fitrate.operators.units import in_run
 from fitrate.sources.catalog import TableEntry
-from fitrate.sources.inputs import Inputs
+from fitrate.sources.inputs import RULE_ENTRIES, Inputs
 from fitrate.sources.scratch import scratch_folder
-from fitrate.sources.unit_files import (
-    RULE_ENTRIES,
-    with_unit_files,
-    write_rule_files,
-    write_unit_files,
-)
+from fitrate.sources.unit_files import with_unit_files, write_rule_files, write_unit_files
 from fitrate.terms import (
     ACCESSORIES_SOLD,
     ACCESSORY,
@@ -46,7 +41,8 @@ RULE_COLUMNS = (
 
 def _of_run_units(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     inputs = Inputs.from_folder(spark, data_dir)
-    return in_run(inputs[table], inputs["run_manifest"], inputs["series_settings"]).drop("grain")
+    rows = in_run(inputs.pruned(table), inputs["run_manifest"], inputs["series_settings"])
+    return rows.drop("grain")
 
 
 def scan_allocation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,37 +6,16 @@ separate tables. Loading turns both into the single typed tables that the jobs w
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial, reduce
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from fitrate.operators.units import MAX_UNITS, is_among, run_units
 from fitrate.session import side_by_side
-from fitrate.sources import schemas
-from fitrate.sources.catalog import Catalog, TableEntry, restore_empty_series
-from fitrate.sources.completeness import column_gaps, reject_gaps, required_columns
-from fitrate.sources.filesystem import exists
-from fitrate.sources.inputs import Inputs
-from fitrate.sources.small_tables import collect_bounded, literal_table
-from fitrate.terms import MODEL, QUARTILE, SEGMENT, SERIES, SERIES_GRAIN, UNIT, UNRANKED
-
-# The catalog entry of each rule table, by the input it is part of and its quartile.
-RULE_ENTRIES = {
-    "peer_rules": {
-        "lowest": "rules_lowest_q",
-        "low": "rules_low_q",
-        "medium": "rules_medium_q",
-        "high": "rules_high_q",
-    },
-    "dealer_rules": {
-        "lowest": "rules_lowest_q_dealer",
-        "high": "rules_high_q_dealer",
-        UNRANKED: "rules_no_q_dealer",
-    },
-}
+from fitrate.sources.catalog import Catalog, TableEntry
+from fitrate.sources.inputs import RULE_ENTRIES, Inputs, has_unit_files
+from fitrate.terms import MODEL, QUARTILE, SERIES, SERIES_GRAIN, UNIT
 
 
 def write_unit_files(rows: DataFrame, series_settings: DataFrame, entry: TableEntry) -> None:
@@ -58,50 +37,11 @@ def write_rule_files(inputs: Inputs, catalog: Catalog) -> None:
     side_by_side(inputs.spark, *writes)
 
 
-def read_unit_files(
-    spark: SparkSession, entry: TableEntry, table: str, schema: StructType, units: Sequence[Row]
-) -> DataFrame:
-    """Load the files of ``units``, given as series, month and grain; others are not opened.
-
-    A unit, or a whole table, without files is empty. A file that lacks a required column of the
-    input ``table`` raises ``MissingColumnError``.
-    """
-    rows = literal_table(spark, [], schema)
-    if not exists(spark, entry.path):
-        return rows
-    for whole_series, layout in ((False, schema), (True, schemas.without(schema, MODEL))):
-        wanted = [unit for *unit, grain in units if (grain == SERIES_GRAIN) == whole_series]
-        if wanted:
-            required = [name for name in required_columns(table, layout) if name not in UNIT]
-            reject_gaps(column_gaps(spark, entry, table, layout, required, is_among(wanted)))
-            files = restore_empty_series(entry.read(spark, layout)).where(is_among(wanted))
-            rows = rows.unionByName(files, allowMissingColumns=True)
-    return rows
-
-
 def with_unit_files(inputs: Inputs, catalog: Catalog) -> Inputs:
     """Take every input that ``catalog`` has per-unit files for from those files.
 
     The catalog may name ``allocations``, ``sales_history`` and the tables of ``RULE_ENTRIES``.
+    Only the folders of run units are opened. A unit, or a whole table, without files is empty.
     """
-    units = run_units(inputs["run_manifest"], inputs["series_settings"]).select(*UNIT, "grain")
-    listed = collect_bounded(units, MAX_UNITS, "units")
-
-    def load(name: str, table: str, schema: StructType) -> DataFrame:
-        stored = schemas.renamed(schema, SEGMENT, inputs.segment_column)
-        return read_unit_files(inputs.spark, catalog[name], table, stored, listed)
-
-    tables = {
-        name: load(name, name, schemas.INPUT_TABLES[name])
-        for name in ("allocations", "sales_history")
-        if name in catalog
-    }
-    for table, entries in RULE_ENTRIES.items():
-        if any(name in catalog for name in entries.values()):
-            schema = schemas.without(schemas.INPUT_TABLES[table], QUARTILE)
-            sets = [
-                load(name, table, schema).withColumn(QUARTILE, F.lit(quartile))
-                for quartile, name in entries.items()
-            ]
-            tables[table] = reduce(DataFrame.unionByName, sets)
-    return inputs.replacing(**tables)
+    given = {name: rows for name, rows in inputs.given.items() if not has_unit_files(catalog, name)}
+    return replace(inputs, given=given, unit_files={**inputs.unit_files, **catalog})

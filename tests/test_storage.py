@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from fitrate import Inputs, TableEntry
 from fitrate.sources import scratch
 from fitrate.sources.filesystem import partition_path
+from fitrate.sources.inputs import RULE_ENTRIES
 from fitrate.sources.schemas import LONG, TEXT, schema
 from fitrate.sources.small_tables import literal_table
-from fitrate.sources.unit_files import RULE_ENTRIES, with_unit_files, write_unit_files
+from fitrate.sources.unit_files import with_unit_files, write_unit_files
 from fitrate.sources.versioned import VersionedTable
 from tests.builders import MONTH, NAN, bag, inputs, row, rows_of
 
