@@ -14,9 +14,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from fitrate.job_file import open_run
-from fitrate.plans.monthly_run import FAILED
-from fitrate.session import build_session
+from fitrate.plans.monthly_run import MonthlyRun
+from fitrate.session import BUCKETED_JOINS, build_session
 from fitrate.sources.catalog import TableEntry
+from fitrate.terms import FAILED, UNREADABLE
 
 _QUERY_PACKAGES = (
     "plans",
@@ -43,12 +44,21 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _run(arguments: argparse.Namespace) -> int:
+def _opened(arguments: argparse.Namespace) -> MonthlyRun:
     job = json.loads(arguments.job_file.read_text(encoding="utf-8"))
-    run = open_run(build_session(), job, arguments.run_version)
+    has_buckets = any(entry.get("buckets") for entry in job["catalog"].values())
+    spark = build_session(config=BUCKETED_JOINS if has_buckets else None)
+    return open_run(spark, job, arguments.run_version)
+
+
+def _run(arguments: argparse.Namespace) -> int:
+    run = _opened(arguments)
     if arguments.unit:
         series, month = arguments.unit
         store = run.run_unit(series, int(month))
+    elif arguments.month:
+        units = [unit for unit in run.listed_units() if unit[1] == arguments.month]
+        store = run.resume(arguments.units_per_commit, among=units)
     elif arguments.resume:
         store = run.resume(arguments.units_per_commit)
     elif arguments.failed_only:
@@ -58,7 +68,14 @@ def _run(arguments: argparse.Namespace) -> int:
 
     statuses = Counter(record.status for record in store.unit_records().values())
     print(", ".join(f"{count} {status}" for status, count in sorted(statuses.items())))
-    return 1 if statuses[FAILED] else 0
+    return 1 if statuses[FAILED] or statuses[UNREADABLE] else 0
+
+
+def _stale(arguments: argparse.Namespace) -> int:
+    stale = _opened(arguments).stale_units()
+    for (series, month), reasons in stale.items():
+        print(f"{series} {month}: {', '.join(reasons)}")
+    return 1 if stale else 0
 
 
 def _query(arguments: argparse.Namespace) -> int:
@@ -83,10 +100,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--units-per-commit", type=int, help="store progress after this many units")
     scope = run.add_mutually_exclusive_group()
     scope.add_argument("--unit", nargs=2, metavar=("SERIES", "MONTH"), help="run only this unit")
-    scope.add_argument("--resume", action="store_true", help="run only unfinished units")
+    scope.add_argument("--resume", action="store_true", help="run only new and stale units")
+    scope.add_argument("--month", type=int, help="resume one target month, beside other writers")
     scope.add_argument("--failed-only", action="store_true", help="run only failed units")
     run.set_defaults(command=_run)
 
+    stale = commands.add_parser("stale", help="list what --resume would run; exits with 1 if any")
+    stale.add_argument("job_file", type=Path)
+    stale.add_argument("--run-version", required=True)
+    stale.set_defaults(command=_stale)
+
     query = commands.add_parser("query", help="write a ready-made query's result to a new folder")
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("data_dir", help="a folder that holds each input table as <name>.parquet")

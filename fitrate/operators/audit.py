@@ -28,10 +28,14 @@ def rules_created(tier: Column) -> Column:
     return F.when(tier == NO_RULES_TIER, "No").otherwise("Yes")
 
 
+def new_models(log: DataFrame) -> DataFrame:
+    """The models that the log notes as new, under any series."""
+    return log.where(F.col("category") == NEW_MODEL_CATEGORY).select(MODEL).dropna().distinct()
+
+
 def flag_new_models(rows: DataFrame, log: DataFrame) -> DataFrame:
-    """Add ``new_model``: whether the log notes the row's model as new, under any series."""
-    noted = log.where(F.col("category") == NEW_MODEL_CATEGORY).select(MODEL).dropna().distinct()
-    flags = materialize(noted, "new-models").withColumn("new_model", F.lit(True))
+    """Add ``new_model``: whether the row's model is among the log's :func:`new_models`."""
+    flags = materialize(new_models(log), "new-models").withColumn("new_model", F.lit(True))
     return join_on(rows, flags, [MODEL], "left").fillna(False, "new_model")
 
 

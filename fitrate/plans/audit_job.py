@@ -5,17 +5,18 @@ from __future__ import annotations
 from fitrate.operators.audit import mark_no_rules
 from fitrate.plans.recommend import RunPlan
 from fitrate.sources.run_store import RunStore
+from fitrate.sources.stored_log import StoredLog
 from fitrate.sources.versioned import VersionedTable
 
 
-def store_updated_log(plan: RunPlan, output_root: str, run_version: str) -> VersionedTable:
+def store_updated_log(plan: RunPlan, output_root: str, run_version: str) -> StoredLog:
     """Store the input log with the entries and marks of all the plan's units.
 
     The result depends on the inputs alone, so doing this twice appends nothing twice.
     """
-    table = RunStore(plan.inputs.spark, output_root, run_version, plan.settings).audit_log
-    table.replace(plan.audit_log())
-    return table
+    store = RunStore(plan.inputs.spark, output_root, run_version, plan.settings)
+    store.replace_audit_log(plan.audit_log())
+    return store.audit_log
 
 
 def mark_stored_log(plan: RunPlan, log: VersionedTable) -> None:

@@ -7,7 +7,9 @@ To keep results, use ``MonthlyRun`` with an output folder of your own.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +18,11 @@ from pyspark.sql.types import StructType
 from fitrate.operators.assignment import conform_recommendations
 from fitrate.operators.units import in_units, units_present
 from fitrate.plans.audit_job import mark_stored_log, store_updated_log
-from fitrate.plans.monthly_run import MonthlyRun, stored_summary, unit_outcomes
+from fitrate.plans.monthly_run import MonthlyRun, stored_by_month, stored_summary, unit_outcomes
 from fitrate.plans.recommend import RunPlan
 from fitrate.plans.rollup_job import RolledUpRules, prepare_rules, roll_up_rules
 from fitrate.presets import LITE, MAXI, RUN_VERSION, standard_plan, standard_run
+from fitrate.session import side_by_side
 from fitrate.sources import schemas
 from fitrate.sources.catalog import TableEntry
 from fitrate.sources.inputs import Inputs
@@ -68,10 +71,30 @@ def recommend_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first half of the units, stop, resume, and summarise what is stored for each."""
     run = standard_run(spark, data_dir)
     units = run.listed_units()
-    run.store_units(units[: len(units) // 2])
+    run.run_units(units[: len(units) // 2])
     return stored_summary(run.resume())
 
 
+def recommend_concurrent_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a run through one writer per target month, all at once, and sum up what is stored.
+
+    The first writer stops after writing its recommendations, before its log entries, and is started
+    again when the others are done. The writers share nothing but the output folder.
+    """
+    root = scratch_folder(spark, "run")
+
+    def writer() -> MonthlyRun:
+        return MonthlyRun(Inputs.from_folder(spark, data_dir), LITE, root, RUN_VERSION)
+
+    by_month = defaultdict(list)
+    for series, month in writer().listed_units():
+        by_month[month].append((series, month))
+    shares = list(by_month.values()) or [[]]
+    _, *pending = side_by_side(spark, *(partial(writer().prepare, units) for units in shares))
+    side_by_side(spark, *(partial(writer().store.commit, units) for units in pending))
+    return stored_by_month(writer().resume(among=shares[0]))
+
+
 def recommend_shared_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both modes of one version into Parquet, and return the one CSV log that they share."""
     inputs, root = Inputs.from_folder(spark, data_dir), scratch_folder(spark, "run")

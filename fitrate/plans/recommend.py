@@ -53,6 +53,18 @@ class RunPlan:
         plan.rule_totals = self.rule_totals
         return plan
 
+    def limited_to(self, units: Sequence[Unit]) -> RunPlan:
+        """The same run for only some of its units; the others' files are then not opened."""
+        if self.inputs.units is not None and set(units) == set(self.inputs.units):
+            return self
+        plan = RunPlan(self.inputs.only(units), self.settings)
+        plan.listed = self.listed
+        return plan
+
+    def reason_to_skip(self, unit: Unit) -> str | None:
+        """Why a unit is no run unit, if it is none."""
+        return self.listed[unit].problem if unit in self.listed else "not listed"
+
     @cached_property
     def units(self) -> DataFrame:
         """The listed units that have a valid grain."""
@@ -69,7 +81,7 @@ class RunPlan:
     @cached_property
     def allocations(self) -> DataFrame:
         """The eligible allocation rows, with their series' grain."""
-        rows, inputs = self.inputs["allocations"], self.inputs
+        rows, inputs = self.inputs.pruned("allocations"), self.inputs
         if inputs.units is None:
             return eligible_allocations(rows, inputs["run_manifest"], inputs["series_settings"])
         # The scan already names its units, so a condition does the work of two joins.
@@ -85,7 +97,7 @@ class RunPlan:
     @cached_property
     def rule_totals(self) -> DataFrame:
         """The listed units' rules, summed over dealers."""
-        rules = fallback.all_rules(self.inputs["peer_rules"], self.inputs["dealer_rules"])
+        rules = fallback.all_rules(*map(self.inputs.pruned, ("peer_rules", "dealer_rules")))
         if self.inputs.units is None:
             rules = in_units(rules, self.inputs["run_manifest"])
         return fallback.sum_over_dealers(rules)
@@ -100,12 +112,12 @@ class RunPlan:
     @cached_property
     def cell_rates(self) -> DataFrame:
         """The rates that all dealers of a cell share: its peer rules or its fallback."""
-        peer_rules = self.inputs["peer_rules"]
+        peer_rules = self.inputs.pruned("peer_rules")
         return assignment.shared_rates(self.cells, peer_rules, self.rule_totals, self.settings)
 
     def own_rates(self, members: DataFrame) -> DataFrame:
         """The recommendations of those ``members`` who follow their own rules."""
-        rules = self.inputs["dealer_rules"]
+        rules = self.inputs.pruned("dealer_rules")
         return assignment.assign_dealer_rules(members, self.cells, rules, self.settings)
 
     def dealer_recommendations(self) -> DataFrame:
@@ -187,7 +199,7 @@ class RunPlan:
     def _located_members_and_own_rates(self) -> tuple[DataFrame, DataFrame]:
         """The lookups are joined to the allocation rows, before accessories multiply them."""
         spark = self.inputs.spark
-        lookups = self.inputs["sales_history"], self.inputs["dealer_geography"]
+        lookups = self.inputs.pruned("sales_history"), self.inputs["dealer_geography"]
         located = attach_lookups(self.allocations.distinct(), *lookups)
         members, _ = side_by_side(
             spark,

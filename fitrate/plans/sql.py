@@ -104,20 +104,26 @@ UNION ALL
 SELECT {_RECOMMENDATION}, {_ROLLED_UP} FROM ({traced_run("lite", booster=0.1, reducer=0.1)})
 WHERE target_month_min = (FROM revised)"""
 
-STORED_RUN_SUMMARY = f"""
-SELECT {UNIT},
-    CASE WHEN rows_in IS NULL THEN 'empty' WHEN n IS NULL THEN 'failed' ELSE 'written' END
-        AS status,
-    coalesce(n, 0) AS rule_rows, coalesce(d, 0) AS dealers, coalesce(r, 0) AS rate_sum,
-    if(status = 'failed', 0, coalesce(entries, 0)) AS audit_rows
-FROM ({RUN_UNITS})
-LEFT JOIN (SELECT {UNIT}, count(*) AS rows_in FROM ({LITE_DEALER_RATES}) GROUP BY ALL)
-    USING ({UNIT})
-LEFT JOIN (
-    SELECT {UNIT}, count(*) AS n, count(DISTINCT {DEALER}) AS d, sum({RATE}) AS r
-    FROM ({LITE_RUN}) GROUP BY ALL) USING ({UNIT})
-LEFT JOIN (SELECT {UNIT}, count(*) AS entries FROM ({NEW_AUDIT_ENTRIES}) GROUP BY ALL)
-    USING ({UNIT})"""
+
+def stored_run_summary(**factors: float) -> str:
+    """Each run unit's status and what a lite run stores for it."""
+    return f"""
+    SELECT {UNIT},
+        CASE WHEN rows_in IS NULL THEN 'empty' WHEN n IS NULL THEN 'failed' ELSE 'written' END
+            AS status,
+        coalesce(n, 0) AS rule_rows, coalesce(d, 0) AS dealers, coalesce(r, 0) AS rate_sum,
+        if(status = 'failed', 0, coalesce(entries, 0)) AS audit_rows
+    FROM ({RUN_UNITS})
+    LEFT JOIN (SELECT {UNIT}, count(*) AS rows_in FROM ({LITE_DEALER_RATES}) GROUP BY ALL)
+        USING ({UNIT})
+    LEFT JOIN (
+        SELECT {UNIT}, count(*) AS n, count(DISTINCT {DEALER}) AS d, sum({RATE}) AS r
+        FROM ({traced_run("lite", **factors)}) GROUP BY ALL) USING ({UNIT})
+    LEFT JOIN (SELECT {UNIT}, count(*) AS entries FROM ({NEW_AUDIT_ENTRIES}) GROUP BY ALL)
+        USING ({UNIT})"""
+
+
+STORED_RUN_SUMMARY = stored_run_summary()
 
 
 def _with_reasons(rules: str) -> str:
@@ -171,6 +177,15 @@ UPDATED_LOG = _updated_log(RUN_UNITS)
 
 LOG_OF_PASSING_UNITS = _updated_log(f"FROM ({UNIT_OUTCOMES}) WHERE status <> 'failed'")
 
+STORED_BY_MONTH = f"""
+SELECT series_name, business_month, count(rule) AS rule_rows, coalesce(sum({RATE}), 0) AS rate_sum,
+    count(entry) AS log_rows, count(*) FILTER (rules_created = 'No') AS no_rule_rows
+FROM (
+    SELECT *, 1 AS rule FROM ({LITE_RUN})
+    UNION ALL BY NAME
+    SELECT *, 1 AS entry FROM ({LOG_OF_PASSING_UNITS}))
+GROUP BY ALL"""
+
 _PASSING_MAXI_UNITS = f"""
 SELECT {UNIT} FROM ({RUN_UNITS}) ANTI JOIN ({MAXI_DEALER_RATES}) USING ({UNIT})
 UNION SELECT {UNIT} FROM ({MAXI_RUN})"""

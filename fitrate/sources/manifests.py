@@ -3,35 +3,62 @@
 They are numbered, ``_manifests/000001.json`` and so on, and the last one counts. Its ``folders``
 are relative to the table. A manifest is written after the data that it names and appears whole,
 so a reader finds either the old rows or the new ones, never both.
+
+Only one writer can take a number. That is all that writers need to share a table without locks:
+each builds on the last manifest and asks for the next number, and starts over if that is gone.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable
+from contextlib import suppress
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from fitrate.sources.filesystem import find, read_bytes, write_bytes
 
+Manifest = dict[str, Any]
+
 
-def _last_number(spark: SparkSession, table: str) -> int:
+def last_number(spark: SparkSession, table: str) -> int:
+    """The number of the current manifest of the table in this folder; 0 if there is none yet."""
     names = (path.rpartition("/")[2] for path in find(spark, table, "_manifests/*.json"))
     return max((int(name.removesuffix(".json")) for name in names), default=0)
 
 
-def _path(table: str, number: int) -> str:
-    return f"{table}/_manifests/{number:06d}.json"
-
-
-def read_manifest(spark: SparkSession, table: str) -> dict[str, Any]:
-    """The current manifest of the table in this folder; empty if there is none yet."""
-    number = _last_number(spark, table)
+def read_manifest(spark: SparkSession, table: str, number: int | None = None) -> Manifest:
+    """The manifest with this ``number``, or the current one; empty if there is none yet."""
+    number = last_number(spark, table) if number is None else number
     return json.loads(read_bytes(spark, _path(table, number))) if number else {}
 
 
-def write_manifest(spark: SparkSession, table: str, manifest: Mapping[str, Any]) -> None:
-    """Make ``manifest`` the current one."""
-    path = _path(table, _last_number(spark, table) + 1)
+def write_manifest(
+    spark: SparkSession, table: str, manifest: Manifest, number: int | None = None
+) -> None:
+    """Store ``manifest`` under ``number``, or the next; ``FileExistsError`` if that is taken."""
+    path = _path(table, last_number(spark, table) + 1 if number is None else number)
     write_bytes(spark, path, json.dumps(manifest, indent=1).encode())
+
+
+def update_manifest(spark: SparkSession, table: str, change: Callable[[Manifest], Manifest]) -> int:
+    """Make what ``change`` makes of the current manifest the next one, and return its number.
+
+    If another writer gets there first, ``change`` is called again with that writer's manifest, so
+    no update is lost. A retry means that someone has succeeded, so the writers cannot all stall.
+    A change that alters nothing stores nothing.
+    """
+    while True:
+        number = last_number(spark, table)
+        current = read_manifest(spark, table, number)
+        changed = change(current)
+        if changed == current:
+            return number
+        with suppress(FileExistsError):
+            write_manifest(spark, table, changed, number + 1)
+            return number + 1
+
+
+def _path(table: str, number: int) -> str:
+    return f"{table}/_manifests/{number:06d}.json"

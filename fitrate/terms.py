@@ -58,6 +58,11 @@ WHOLE_DISTRICT_LEVEL = "district-grain"
 COARSE_LEVELS = (SEGMENT_CORRELATION_LEVEL, SEGMENT_LEVEL, WHOLE_DISTRICT_LEVEL)
 LEVELS = (DEALER_LEVEL, DISTRICT_LEVEL, *COARSE_LEVELS)
 
+# What became of a unit. A skipped one is not listed or has no valid grain, an unreadable one has a
+# damaged input file, and a failed one did not pass the roll-up's checks.
+WRITTEN, EMPTY, FAILED, UNREADABLE, SKIPPED = "written", "empty", "failed", "unreadable", "skipped"
+PASSING = (WRITTEN, EMPTY)
+
 # Audit log categories; other systems match them letter for letter.
 NEW_MODEL_CATEGORY = "new model in ProCon not in history"
 FALLBACK_CATEGORY = "Segment-Quartile above has no sales"

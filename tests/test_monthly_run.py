@@ -124,13 +124,13 @@ def test_only_failed_units_are_rerun_on_corrected_inputs(spark, output):
 def test_a_run_that_broke_off_while_writing_resumes_where_it_stopped(spark, tmp_path, monkeypatch):
     run = run_in(spark, tmp_path)
 
-    def break_off_second_commit(*arguments):
-        if run.store.unit_records():
+    def break_off_second_commit(spark, table, manifest, number):
+        if number == 2:
             raise OSError("connection lost")
-        write_manifest(*arguments)
+        write_manifest(spark, table, manifest, number)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="connection lost"):
-        patch.setattr("fitrate.sources.run_store.write_manifest", break_off_second_commit)
+        patch.setattr("fitrate.sources.manifests.write_manifest", break_off_second_commit)
         run.run_all(units_per_commit=2)
     assert list(tmp_path.rglob("series_name=pooled"))
     assert rows_of(run.store.recommendations(), "series") == bag(("exact",))
@@ -176,7 +176,7 @@ def test_a_job_file_runs_with_its_own_segment_column_and_files_by_unit(spark, tm
     assert rows_of(files, "run_version series cluster rate") == bag(("v7", "exact", "4", "0.1"))
     store = open_run(spark, job, "v7").store
     assert rows_of(store.recommendations(), "model cluster rate") == bag((None, 4, 0.1))
-    assert store.audit_log.read().isEmpty() and list(tmp_path.glob("log/*/*/v*/*.json"))
+    assert store.audit_log.read().isEmpty() and list(tmp_path.glob("log/*/*/commit=*"))
 
 
 @pytest.mark.parametrize(
@@ -246,7 +246,7 @@ def test_both_modes_keep_one_log_in_a_place_and_format_of_its_own(spark, tmp_pat
         log = run.run_all().audit_log.read().collect()
         assert not runs or rows_of(log, "dealer rules_created") == expected
     assert rows_of(notes, "category") < rows_of(log, "category")
-    assert list(tmp_path.glob(f"log/run_version=v1/brand=Acme/v*/*.{file_format}"))
+    assert list(tmp_path.glob(f"log/run_version=v1/brand=Acme/commit=*/part=*/*.{file_format}"))
 
 
 def test_the_command_line_lists_and_stores_queries(spark, data_dir, tmp_path, capsys):
