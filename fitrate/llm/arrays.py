@@ -70,10 +70,15 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return lists.flatten().to_numpy(zero_copy_only=False), lengths.astype(np.int64)
 
 
-def pack(arrays: Arrays) -> bytes:
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Whole numbers, none negative, in the narrowest type that holds them all."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
+def pack(arrays: Arrays, compressed: bool = False) -> bytes:
     """Named arrays as one binary value."""
     payload = io.BytesIO()
-    np.savez(payload, **arrays)
+    (np.savez_compressed if compressed else np.savez)(payload, **arrays)
     return payload.getvalue()
 
 

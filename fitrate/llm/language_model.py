@@ -2,7 +2,12 @@
 
 Every n-gram of the training texts is counted exactly, with no pruning: tasks count what they
 read, and the partial counts meet in hash-range shards, each of which becomes one part of the
-filter. Exact word counts are kept beside it for a unigram baseline.
+filter. Single tokens keep their exact counts beside it, which also gives a unigram baseline.
+
+The filter grows with the corpus, so no executor is ever sent all of it. What is broadcast is a
+second filter, of a fixed number of the most frequent n-grams. A task probes that first, and sends
+only the keys that it does not find to their shards, each once and in four bytes; a shard answers
+with a byte. Texts are read once and never shuffled. The plan is the same at every size.
 
 A text is lower-cased in A-Z and cut at ASCII white space. An end token follows its words and
 also serves as the context of the first. Each order is smoothed towards the one below it,
@@ -15,89 +20,158 @@ which needs nothing but n-gram counts, and lets a false positive add only about
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitrate.llm.arrays import Arrays, offsets_of, owners_of, pack, positions_in, sum_by_key
-from fitrate.llm.batches import Batches, Columns, map_groups, map_slices
+from fitrate.llm.arrays import Arrays, offsets_of, owners_of, pack, positions_in, unpack
+from fitrate.llm.batches import Batches, Columns, map_groups, map_partitions
 from fitrate.llm.bloom import LogFrequencyCode
-from fitrate.llm.shards import SHARD_SCHEMA, Question, cut_by_shard, map_with_lookups
+from fitrate.llm.ngram_counts import (
+    LEAST_FREQUENT_LEVEL,
+    Inquiry,
+    count_in_shards,
+    frequent_part,
+    ngram_keys,
+    with_shard,
+)
+from fitrate.llm.shards import serve
 from fitrate.llm.tables import id_and_text, text_or_empty
-from fitrate.llm.words import extend_ngrams, places_in_text, split_words
+from fitrate.llm.words import places_in_text
 from fitrate.sources.scratch import materialize
 
-Tally = tuple[np.ndarray, np.ndarray]
-
-_END = np.uint64(0xE7037ED1A0B428DB)
-# The lowest bit of a key tells a single token from a longer n-gram.
-_IS_TOKEN = np.uint64(1)
-_KEYS_IN_MEMORY = 1 << 19
-
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """The model's ``order``, the ``prior_weight`` m, and what is added to each token's count."""
+    """The model's ``order``, the ``prior_weight`` m, and what is added to each token's count.
+
+    At most ``frequent`` longer n-grams, and as many tokens, are broadcast.
+    """
 
     order: int = 2
     prior_weight: float = 2000.0
     pseudo_count: float = 0.1
     code: LogFrequencyCode = LogFrequencyCode()
+    frequent: int = 1 << 20
 
     def __post_init__(self) -> None:
         if self.order < 1 or self.prior_weight <= 0 or self.pseudo_count <= 0:
             raise ValueError("order, prior_weight and pseudo_count must be positive")
 
 
+@dataclass(frozen=True)
+class _Scorer:
+    """What tasks need to score: the settings, the number of shards and the broadcast part."""
+
+    settings: NgramSettings
+    shard_count: int
+    frequent: Broadcast[Arrays]
+    mass: float
+
+    def ask(self, batches: Batches) -> Iterator[Columns]:
+        """For each slice: a ``memo`` of what is known, and a request to each shard for the rest."""
+        first = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(batches, start=first):
+            memo, requests = self._memo_and_requests(batch)
+            payloads = [number.to_bytes(8) + request for request in requests.values()]
+            yield [[number], [-1], [None], [pack(memo, compressed=True)]]
+            yield [[number] * len(payloads), list(requests), payloads, [None] * len(payloads)]
+
+    def answer(self, shard: int, arrays: Arrays, requests: Iterator[bytes]) -> Iterator[Columns]:
+        """For each request to a shard: its tokens' exact counts, and its n-grams' levels."""
+        for bundle in batched(requests, 16):
+            tokens, ngrams = zip(*(Inquiry.read_request(request[8:]) for request in bundle))
+            levels = self.settings.code.probe(arrays["filter"], with_shard(np.hstack(ngrams), shard))
+            per_request = np.split(levels.astype(np.uint8), np.cumsum(list(map(len, ngrams)))[:-1])
+            yield [
+                [int.from_bytes(request[:8]) for request in bundle],
+                [shard] * len(bundle),
+                [part.tobytes() for part in per_request],
+                [_token_counts(arrays, part).tobytes() for part in tokens],
+            ]
+
+    def finish(self, _: tuple, batches: Batches) -> Iterator[Columns]:
+        """The scores of one slice, from its memo and the shards' answers."""
+        table = pa.Table.from_batches(batches).sort_by("shard")
+        memo, answers = unpack(table["memo"][0].as_py()), table[1:].to_pydict()
+        levels, per_text, code = memo["levels"], memo["per_text"], self.settings.code
+        places = places_in_text(per_text)
+        unknown = _unknown(levels, places)
+
+        counts = np.frombuffer(b"".join(answers["counts"]), np.int64)
+        counts = Inquiry.in_asked_order(counts, memo, "tokens")
+        found = np.frombuffer(b"".join(answers["levels"]), np.uint8)
+        levels[unknown] = np.append(code.quantise(counts), Inquiry.in_asked_order(found, memo, "ngrams"))
+        known, base = self._baseline(counts, unknown[0], per_text)
+
+        chances = _probabilities(code.expected_counts(levels), places, self.mass, self.settings)
+        score = np.add.reduceat(np.where(places > 0, np.log10(chances), 0), offsets_of(per_text)[:-1])
+        ids = pa.array(memo["ids"], mask=memo["nameless"])
+        yield [ids, per_text - 1, memo["known"] + known, memo["base"] + base, score]
+
+    def _memo_and_requests(self, batch: pa.RecordBatch) -> tuple[Arrays, dict[int, bytes]]:
+        frequent, code = self.frequent.value, self.settings.code
+        keys, places, per_text = ngram_keys(batch["text"], self.settings.order, self.shard_count)
+        distinct, back = np.unique(keys[0], return_inverse=True)
+        counts = _token_counts(frequent, distinct)[back]
+        distinct, back = np.unique(keys[1:], return_inverse=True)
+        probed = code.probe(frequent["filter"], distinct)
+        # A false positive would have to repeat on every level up to the least that is broadcast.
+        probed[probed < LEAST_FREQUENT_LEVEL] = 0
+        levels = np.vstack([code.quantise(counts), probed[back]]).astype(np.uint8)
+
+        unknown = _unknown(levels, places)
+        inquiry = Inquiry.about(keys[0][unknown[0]], keys[1:][unknown[1:]], self.shard_count)
+        known, base = self._baseline(counts[counts > 0], counts > 0, per_text)
+        ids = batch["doc_id"]
+        memo = {"ids": ids.fill_null(0).to_numpy(), "nameless": np.asarray(ids.is_null())}
+        memo |= {"per_text": per_text, "levels": levels, "known": known, "base": base}
+        return memo | inquiry.memo, inquiry.requests
+
+    def _baseline(
+        self, counts: np.ndarray, chosen: np.ndarray, per_text: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Of each text's ``chosen`` tokens, given their counts: the known ones and the base score."""
+        scored = places_in_text(per_text)[chosen] > 0
+        texts, counts = owners_of(per_text)[chosen][scored], counts[scored]
+        logs = np.log10((counts + self.settings.pseudo_count) / self.mass)
+        known = np.bincount(texts[counts > 0], minlength=len(per_text))
+        return known, np.bincount(texts, logs, len(per_text)).astype(float)
+
+
 @dataclass(frozen=True)
 class BloomLanguageModel:
     """The filter's ``shards``, and how many ``tokens`` and distinct ones it has learnt from."""
 
     shards: DataFrame
-    settings: NgramSettings
     tokens: int
     vocabulary: int
+    _scorer: _Scorer
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
 
         ``score`` is the log10 probability of the whole text. ``base_score`` is that under the
         exact unigram counts, and ``n_known`` the number of its tokens that training saw. A null
-        or empty text is one end token. Null and repeated ids are passed on as they are.
+        or empty text is one end token. Null and repeated ids are passed on as they are. A text of
+        any length takes one task about fifteen times its size in memory for each order.
         """
-        settings = self.settings
-        mass = self.tokens + settings.pseudo_count * (self.vocabulary + 1)
-
-        def look_up(shard: Arrays, keys: np.ndarray) -> np.ndarray:
-            values = np.zeros((len(keys), 2), shard["token_counts"].dtype)
-            values[:, 0] = settings.code.probe(shard["filter"], keys)
-            tokens = np.flatnonzero(keys & _IS_TOKEN)
-            found = positions_in(shard["tokens"], keys[tokens])
-            values[tokens[found >= 0], 1] = shard["token_counts"][found[found >= 0]]
-            return values
-
-        def ask(batch: pa.RecordBatch) -> Question:
-            keys, places, per_text = _ngram_keys(batch["text"], settings.order)
-
-            def total(values: np.ndarray) -> np.ndarray:
-                return np.add.reduceat(np.where(places > 0, values, 0), offsets_of(per_text)[:-1])
-
-            def finish(values: np.ndarray) -> Columns:
-                exact = values[: len(places), 1]
-                counts = settings.code.expected_counts(values[:, 0]).reshape(keys.shape)
-                base = np.log10((exact.astype(float) + settings.pseudo_count) / mass)
-                smoothed = np.log10(_probabilities(counts, places, mass, settings))
-                known = total(exact > 0)
-                return [batch["doc_id"], per_text - 1, known, total(base), total(smoothed)]
-
-            return keys.ravel(), finish
-
+        scorer = self._scorer
+        schema = "slice long, shard int, payload binary, memo binary"
+        # Memos and requests are written down together, so that they still fit after any retry.
+        asked = materialize(map_partitions(id_and_text(documents), scorer.ask, schema), "inquiries")
+        schema = "slice long, shard int, levels binary, counts binary"
+        answers = serve(self.shards, asked.where("shard >= 0"), scorer.answer, schema)
+        memos = asked.where("shard < 0").drop("payload")
+        together = answers.unionByName(memos, allowMissingColumns=True)
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        return map_with_lookups(id_and_text(documents), self.shards, look_up, ask, schema)
+        return map_groups(together, ["slice"], scorer.finish, schema)
 
 
 def train_language_model(
@@ -113,52 +187,24 @@ def train_language_model(
     texts = documents.select(text_or_empty().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(math.ceil(size * settings.order / text_bytes_per_shard), 1)
-
-    def count_ngrams(batch: pa.RecordBatch) -> Columns:
-        keys, counts = _tally(batch["text"], settings.order)
-        parts = dict(cut_by_shard(keys, count))
-        return [
-            list(parts),
-            [keys[part].tobytes() for part in parts.values()],
-            [_narrowed(counts[part]).tobytes() for part in parts.values()],
-        ]
-
-    def build_shard(key: tuple, batches: Batches) -> Iterator[Columns]:
-        keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-        rows = (row for batch in batches for row in batch.to_pylist() if row["keys"])
-        for more in _merged_in_rounds(map(_read_tally, rows)):
-            keys, counts = _merge([(keys, counts), more]) if len(keys) else more
-        tokens = (keys & _IS_TOKEN) > 0
-        arrays = {"tokens": keys[tokens], "token_counts": _narrowed(counts[tokens])}
-        payload = pack({"filter": settings.code.build(keys, counts), **arrays})
-        yield [list(key), [payload], [len(payload)], [counts[tokens].sum()], [tokens.sum()]]
-
-    partial = map_slices(texts, count_ngrams, "shard int, keys binary, counts binary")
-    every_shard = documents.sparkSession.range(count).select(F.col("id").cast("int").alias("shard"))
-    built = map_groups(
-        partial.unionByName(every_shard, allowMissingColumns=True),
-        ["shard"],
-        build_shard,
-        f"{SHARD_SCHEMA}, bytes long, tokens long, vocabulary long",
-    )
+    built = count_in_shards(texts, settings.order, count, settings.code, settings.frequent)
     shards = materialize(built, "language-model")
     tokens, vocabulary = shards.agg(F.sum("tokens"), F.sum("vocabulary")).first()
-    return BloomLanguageModel(shards, settings, tokens, vocabulary)
+    frequent = documents.sparkSession.sparkContext.broadcast(frequent_part(shards, settings.code))
+    mass = tokens + settings.pseudo_count * (vocabulary + 1)
+    return BloomLanguageModel(shards, tokens, vocabulary, _Scorer(settings, count, frequent, mass))
 
 
-def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys of the n-grams that end at each token (a row per order), its place, and the sizes.
+def _token_counts(part: Arrays, tokens: np.ndarray) -> np.ndarray:
+    """The exact count of each token in a shard or in the broadcast part; 0 if it is not there."""
+    found, counts = positions_in(part["tokens"], tokens), np.zeros(len(tokens), np.int64)
+    counts[found >= 0] = part["token_counts"][found[found >= 0]]
+    return counts
 
-    Place 0 of each text holds an end token that is context only.
-    """
-    words = split_words(texts, lower_case=True)
-    per_text = words.per_text + 2
-    tokens = np.full(per_text.sum(), _END)
-    tokens[np.arange(len(words.starts)) + 2 * owners_of(per_text - 2) + 1] = words.hashes()
-    keys = [tokens | _IS_TOKEN]
-    for _ in range(1, order):
-        keys.append(extend_ngrams(keys[-1], tokens) & ~_IS_TOKEN)
-    return np.stack(keys), places_in_text(per_text), per_text
+
+def _unknown(levels: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which n-grams, by order and last token, lie within their text and have no level yet."""
+    return (levels == 0) & (places >= np.arange(len(levels))[:, None])
 
 
 def _probabilities(
@@ -175,36 +221,3 @@ def _probabilities(
         smoothed = (shorter + prior * probability) / (context + prior)
         probability = np.where(places >= context_length, smoothed, probability)
     return probability
-
-
-def _tally(texts: pa.Array, order: int) -> Tally:
-    keys, places, _ = _ngram_keys(texts, order)
-    whole = places >= np.maximum(np.arange(order), 1)[:, None]
-    return np.unique(keys[whole], return_counts=True)
-
-
-def _narrowed(counts: np.ndarray) -> np.ndarray:
-    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
-
-
-def _read_tally(row: dict) -> Tally:
-    keys = np.frombuffer(row["keys"], np.uint64)
-    width = len(row["counts"]) // len(keys)
-    return keys, np.frombuffer(row["counts"], f"u{width}").astype(np.int64)
-
-
-def _merge(tallies: list[Tally]) -> Tally:
-    return sum_by_key(*map(np.concatenate, zip(*tallies)))
-
-
-def _merged_in_rounds(tallies: Iterable[Tally]) -> Iterator[Tally]:
-    """Merge as many tallies at a time as memory allows."""
-    held, size = [], 0
-    for tally in tallies:
-        held.append(tally)
-        size += len(tally[0])
-        if size >= _KEYS_IN_MEMORY:
-            yield _merge(held)
-            held, size = [], 0
-    if held:
-        yield _merge(held)

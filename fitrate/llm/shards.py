@@ -6,7 +6,7 @@ A table of shards has the columns ``shard``, ``payload`` (packed arrays) and ``b
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitrate.llm.arrays import Arrays, unpack
-from fitrate.llm.batches import Batches, Columns, map_groups, map_partitions, map_slices, slices
-from fitrate.llm.tables import broadcast_limit
+from fitrate.llm.batches import Batches, Columns, map_groups, map_partitions, slices
 from fitrate.sources.scratch import materialize
 
 SHARD_SCHEMA = "shard int, payload binary"
 
 Answer = Callable[[int, Arrays, Iterator[bytes]], Iterable[Columns]]
-Question = tuple[np.ndarray, Callable[[np.ndarray], Columns]]
 
 _MOST_PARTITIONS = 100_000
 _QUERIES_PER_LANE = 8192
@@ -39,14 +37,6 @@ def shard_of(key: Column, count: int) -> Column:
     return F.shiftrightunsigned(F.shiftrightunsigned(key, 32) * count, 32).cast("int")
 
 
-def cut_by_shard(sorted_keys: np.ndarray, count: int) -> Iterator[tuple[int, slice]]:
-    """Each shard with the stretch of the sorted, unsigned keys that it holds."""
-    shards = (sorted_keys >> 32) * np.uint64(count) >> 32
-    starts = np.flatnonzero(np.diff(shards.astype(np.int64), prepend=-1)).tolist()
-    for start, end in zip(starts, [*starts[1:], len(sorted_keys)]):
-        yield int(shards[start]), slice(start, end)
-
-
 def serve(shards: DataFrame, requests: DataFrame, answer: Answer, schema: str) -> DataFrame:
     """Bring the ``requests`` (``shard``, ``payload``) to their shard and stream them past it.
 
@@ -130,34 +120,6 @@ def with_answers(
     return map_partitions(ordered, run, StructType([*rows.schema, *StructType.fromDDL(answer)]))
 
 
-def map_with_lookups(
-    rows: DataFrame,
-    shards: DataFrame,
-    look_up: Callable[[Arrays, np.ndarray], np.ndarray],
-    ask: Callable[[pa.RecordBatch], Question],
-    schema: str,
-) -> DataFrame:
-    """Map slices of ``rows`` with the help of a hash-sharded structure.
-
-    For a slice, ``ask`` returns the unsigned 64-bit keys it needs and a function that makes the
-    result of their values. ``look_up`` gives one row of integers per key from one shard.
-
-    The shards are broadcast if together they are within ``spark.fitrate.llm.broadcastBytes``.
-    Beyond that they stay put, and each slice's distinct keys travel to them. The same shards
-    answer either way, so the results are the same.
-    """
-    count, size = shards.agg(F.count("*"), F.sum("bytes")).first()
-
-    def ask_once_each(batch: pa.RecordBatch) -> Question:
-        keys, finish = ask(batch)
-        # One spare key makes sure that every slice gets an answer.
-        distinct, back = np.unique(np.append(keys, np.uint64(0)), return_inverse=True)
-        return distinct, lambda values: finish(values[back[:-1]])
-
-    way = _look_up_in_copies if size <= broadcast_limit(rows) else _look_up_at_shards
-    return way(rows, shards, count, look_up, ask_once_each, schema)
-
-
 def _shard_count(shards: DataFrame) -> int:
     return (shards.agg(F.max("shard")).first()[0] or 0) + 1
 
@@ -168,48 +130,3 @@ def _frozen(batch: pa.RecordBatch) -> bytes:
 
 def _thawed(payload: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(payload).read_next_batch()
-
-
-def _look_up_in_copies(
-    rows: DataFrame, shards: DataFrame, count: int, look_up: Callable, ask: Callable, schema: str
-) -> DataFrame:
-    fetched = {row.shard: unpack(row.payload) for row in shards.toLocalIterator()}
-    copies = rows.sparkSession.sparkContext.broadcast(fetched)
-
-    def compute(batch: pa.RecordBatch) -> Columns:
-        keys, finish = ask(batch)
-        parts = cut_by_shard(keys, count)
-        return finish(np.concatenate([look_up(copies.value[at], keys[part]) for at, part in parts]))
-
-    return map_slices(rows, compute, schema)
-
-
-def _look_up_at_shards(
-    rows: DataFrame, shards: DataFrame, count: int, look_up: Callable, ask: Callable, schema: str
-) -> DataFrame:
-    def request(batches: Batches) -> Iterator[Columns]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            keys, _ = ask(_thawed(row["payload"]))
-            parts = dict(cut_by_shard(keys, count))
-            sender = row["slice"].to_bytes(8)
-            yield [list(parts), [sender + keys[part].tobytes() for part in parts.values()]]
-
-    def answer(shard: int, arrays: Arrays, requests: Iterator[bytes]) -> Iterator[Columns]:
-        for bundle in batched(requests, 16):
-            keys = (np.frombuffer(payload, np.uint64, offset=8) for payload in bundle)
-            values = [look_up(arrays, part).astype(np.int64).tobytes() for part in keys]
-            senders = [int.from_bytes(payload[:8]) for payload in bundle]
-            yield [senders, [shard] * len(bundle), values]
-
-    def complete(_: tuple, batches: Batches) -> Iterator[Columns]:
-        own, *answers = pa.Table.from_batches(batches).sort_by("shard")["payload"].to_pylist()
-        keys, finish = ask(_thawed(own))
-        yield finish(np.frombuffer(b"".join(answers), np.int64).reshape(len(keys), -1))
-
-    # Slices are written down with their numbers, so that a retried task finds the same ones.
-    frozen = map_slices(rows, lambda batch: [[_frozen(batch)]], "payload binary")
-    numbered = materialize(frozen.withColumn("slice", F.monotonically_increasing_id()), "slices")
-    requests = map_partitions(numbered, request, SHARD_SCHEMA)
-    answers = serve(shards, requests, answer, f"slice long, {SHARD_SCHEMA}")
-    together = answers.unionByName(numbered.withColumn("shard", F.lit(-1)))
-    return map_groups(together, ["slice"], complete, schema)

@@ -10,7 +10,7 @@ import pytest
 from fitrate.llm import queries
 from fitrate.llm.bloom import LogFrequencyCode
 from fitrate.llm.language_model import NgramSettings, train_language_model
-from fitrate.llm.tables import BROADCAST_BYTES_SETTING
+from fitrate.llm.ngram_counts import Inquiry, with_shard
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, words_of
 
 TRAINING = [(number, prose(number, 150)) for number in range(30)] + ODD_ROWS
@@ -55,17 +55,25 @@ def test_a_level_is_never_too_low_and_seldom_too_high():
     assert code.quantise(np.array([0, 1, 2, 3, 4, 2**40])).tolist() == [0, 1, 2, 2, 3, 41]
 
 
-@pytest.mark.parametrize("limit", [1 << 28, 0], ids=["broadcast", "too large to broadcast"])
-def test_scores_equal_those_from_a_dictionary_of_counts(spark, configure, limit):
-    configure(BROADCAST_BYTES_SETTING, limit)
-    settings = NgramSettings(order=3, prior_weight=20, code=LogFrequencyCode(bits_per_entry=64))
-    model = train_language_model(documents(spark, TRAINING), settings, text_bytes_per_shard=200_000)
+@pytest.mark.parametrize(("order", "frequent"), [(3, 1 << 20), (3, 50), (3, 0), (1, 2)])
+def test_scores_equal_those_from_a_dictionary_however_much_is_broadcast(spark, order, frequent):
+    settings = NgramSettings(order, 20, code=LogFrequencyCode(bits_per_entry=64), frequent=frequent)
+    model = train_language_model(documents(spark, TRAINING), settings, 65_000 * order)
     assert model.shards.count() > 2
     found = sorted(row[1:] for row in model.score(documents(spark, SCORED)).collect())
-    expected = exact_scores([t for _, t in TRAINING], [t for _, t in SCORED], 3, 20)
+    expected = exact_scores([t for _, t in TRAINING], [t for _, t in SCORED], order, 20)
     np.testing.assert_allclose(found, sorted(expected), rtol=1e-5)
 
 
+def test_an_inquiry_names_each_key_once_and_restores_the_order_of_the_answers():
+    short_keys = np.random.default_rng(2).zipf(1.3, 5000).astype(np.uint32)
+    keys = with_shard(short_keys, short_keys % 300)
+    inquiry = Inquiry.about(keys[:0], keys, shards=300)
+    sent = np.concatenate([Inquiry.read_request(each)[1] for each in inquiry.requests.values()])
+    assert sorted(sent) == sorted(set(short_keys))
+    assert Inquiry.in_asked_order(sent, inquiry.memo, "ngrams").tolist() == short_keys.tolist()
+
+
 def test_empty_tables_give_a_model_that_knows_nothing_and_no_scores(spark):
     model = train_language_model(documents(spark, []))
     assert (model.tokens, model.vocabulary) == (0, 0)
