@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fitrate.llm.arrays import as_lists, from_lists
 from fitrate.sources.filesystem import resolve, write_bytes
 from fitrate.sources.scratch import lasting_folder
 
@@ -25,6 +27,8 @@ ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 Columns = Sequence[pa.Array | np.ndarray | list]
 Batches = Iterator[pa.RecordBatch]
 
+_SUMS_PER_STRETCH = 1 << 14
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = threading.Lock()
 
@@ -128,6 +132,29 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
+def sum_over_slices(
+    rows: DataFrame, share: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of the arrays of this ``shape`` that ``share`` makes of each slice of ``rows``.
+
+    The partitions' sums meet stretch by stretch in other tasks, so only the total is fetched.
+    """
+    size, schema = math.prod(shape), "start int, sums array<double>"
+    starts = np.arange(0, size, _SUMS_PER_STRETCH)
+
+    def of_partition(batches: Batches) -> Iterator[Columns]:
+        total = sum(map(share, batches), np.zeros(shape))
+        yield [starts, as_lists(total.ravel(), np.diff(starts, append=size))]
+
+    def of_stretch(start: tuple, batches: Batches) -> Iterator[Columns]:
+        parts = (from_lists(batch["sums"])[0].reshape(batch.num_rows, -1) for batch in batches)
+        yield [list(start), [sum(part.sum(axis=0) for part in parts)]]
+
+    totals = map_groups(map_partitions(rows, of_partition, schema), ["start"], of_stretch, schema)
+    fetched = totals.toArrow().sort_by("start")
+    return from_lists(fetched["sums"])[0].reshape(shape) if fetched.num_rows else np.zeros(shape)
+
+
 def with_computed(
     rows: DataFrame, inputs: Sequence[str], compute: Callable[..., Columns], schema: str
 ) -> DataFrame:

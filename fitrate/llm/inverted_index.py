@@ -1,84 +1,159 @@
 """A block-max inverted index (Ding and Suel, 2011) over sparse vectors with positive weights.
 
-Each term's postings are cut into segments by blocks of rows, and every segment records its
-greatest weight. A query adds these up to bound each block's scores, and reads only the segments
-of blocks whose bound can still reach the top. The result equals that of scoring every row.
+Rows are seated in blocks of similar ones. The short posting lists of a query's rare terms are read
+in full. The long lists of common terms are kept block by block, with each block's greatest weight.
+From these a query bounds every block's scores, and reads only the blocks whose bound can still
+reach the top. The result equals that of scoring every row.
+
+Many queries are answered together, so that reading a block is one matrix product.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
+
 import numpy as np
 
-from fitrate.llm.arrays import Arrays, owners_of, ranges
-from fitrate.llm.vector_search import best_of
+from fitrate.llm import likeness
+from fitrate.llm.arrays import offsets_of, ranges
+
+# Scores that agree to this many decimals are tied, so that rounding cannot decide between rows.
+DECIMALS = 12
+
+_QUERIES_AT_ONCE = 256
+_LANDMARKS = _SEATING_TERMS = 128
+
+
+class SparseRows(NamedTuple):
+    """The entries of ``count`` vectors, ordered by row."""
 
-BLOCK_ROWS = 32
+    rows: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+    count: int
 
-_FIRST_WAVE = 4
 
+class TopRows(NamedTuple):
+    """Each query's best rows in order with their scores, and how many blocks were read in all."""
 
-def build_inverted_index(
-    terms: np.ndarray, weights: np.ndarray, per_row: np.ndarray, vocabulary: int
-) -> Arrays:
-    """Index rows given as runs of ``terms`` (below ``vocabulary``) and their ``weights``.
+    queries: np.ndarray
+    rows: np.ndarray
+    scores: np.ndarray
+    blocks_read: int
 
-    Rows are seated by their heaviest term, which makes blocks alike and their bounds tight.
+
+@dataclass(frozen=True)
+class InvertedIndex:
+    """An index of ``vectors`` over a ``vocabulary`` of that many terms, built on first use.
+
+    The ``long_lists`` commonest terms are kept by block.
     """
-    rows = owners_of(per_row)
-    by_weight = np.argsort(weights, kind="stable")
-    heaviest = np.zeros(len(per_row), np.int64)
-    np.maximum.at(heaviest, rows[by_weight], np.arange(len(rows)))
-    heaviest = by_weight[heaviest]
-    seated = np.lexsort((weights[heaviest], terms[heaviest]))
-    seats = np.argsort(seated)[rows]
-
-    postings = np.lexsort((seats, terms))
-    terms, seats, weights = terms[postings], seats[postings], weights[postings]
-    blocks = seats // BLOCK_ROWS
-    starts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
-    return {
-        "row_of_seat": seated,
-        "term_starts": terms[starts].searchsorted(np.arange(vocabulary + 1)),
-        "segment_starts": np.append(starts, len(terms)),
-        "segment_blocks": blocks[starts],
-        "segment_maxima": np.maximum.reduceat(weights, starts),
-        "posting_places": (seats % BLOCK_ROWS).astype(np.uint8),
-        "posting_weights": weights,
-    }
-
-
-def top_rows(
-    index: Arrays, terms: np.ndarray, weights: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` rows with the highest positive inner products, ties to the earlier row."""
-    starts = index["term_starts"][terms]
-    per_term = index["term_starts"][terms + 1] - starts
-    segments, factors = ranges(starts, per_term), np.repeat(weights, per_term)
-    blocks = index["segment_blocks"][segments]
-    # Bounds and scores are summed in one order, so rounding cannot put a score above its bound.
-    bounds = np.bincount(blocks, factors * index["segment_maxima"][segments])
-
-    def scores_of(wave: np.ndarray) -> np.ndarray:
-        turns = np.full(len(bounds), -1)
-        turns[wave] = np.arange(len(wave))
-        read = np.flatnonzero(turns[blocks] >= 0)
-        first = index["segment_starts"][segments[read]]
-        sizes = index["segment_starts"][segments[read] + 1] - first
-        postings, read = ranges(first, sizes), np.repeat(read, sizes)
-        cells = turns[blocks[read]] * BLOCK_ROWS + index["posting_places"][postings]
-        return np.bincount(cells, factors[read] * index["posting_weights"][postings])
-
-    waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-    best_rows, best_costs = np.empty(0, np.int64), np.empty(0)
-    size = _FIRST_WAVE
-    while len(waiting):
-        wave, waiting, size = waiting[:size], waiting[size:], 4 * size
-        scores = scores_of(wave)
-        cells = np.flatnonzero(scores)
-        rows = index["row_of_seat"][wave[cells // BLOCK_ROWS] * BLOCK_ROWS + cells % BLOCK_ROWS]
-        best_rows, best_costs = best_of(
-            np.concatenate([best_rows, rows]), np.concatenate([best_costs, -scores[cells]]), k
-        )
-        if len(best_rows) == k:
-            waiting = waiting[bounds[waiting] >= -best_costs[-1]]
-    return best_rows, -best_costs
+
+    vectors: SparseRows
+    vocabulary: int
+    block_rows: int = 128
+    long_lists: int = 1024
+
+    def top_rows(self, queries: SparseRows, k: int) -> TopRows:
+        """The ``k`` rows with the highest positive inner products, ties to the earlier row."""
+        found = [TopRows(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), 0)]
+        for first in range(0, queries.count if self.vectors.count else 0, _QUERIES_AT_ONCE):
+            count = min(_QUERIES_AT_ONCE, queries.count - first)
+            own = slice(*queries.rows.searchsorted([first, first + count]))
+            part = SparseRows(queries.rows[own] - first, queries.terms[own], queries.weights[own], count)
+            best = self._search(part, k)
+            found.append(best._replace(queries=best.queries + first))
+        *columns, blocks_read = zip(*found)
+        return TopRows(*map(np.concatenate, columns), sum(blocks_read))
+
+    def _search(self, queries: SparseRows, k: int) -> TopRows:
+        scores = self._scores_of_short_lists(queries)
+        common = self._in_long_lists(queries, self.long_lists)
+        bounds = scores.max(axis=2) + common @ self._block_maxima
+        best, is_read = np.zeros((queries.count, k)), np.zeros(bounds.shape, bool)
+        slack = 10.0 ** (1 - DECIMALS)
+
+        # Each query starts with its most promising block, which sets the bar for the others.
+        for due in (bounds == bounds.max(axis=1, keepdims=True), bounds > 0):
+            for block, (lists, weights) in enumerate(self._blocks):
+                in_reach = (bounds[:, block] > 0) & (bounds[:, block] >= best[:, 0] - slack)
+                asking = np.flatnonzero(due[:, block] & in_reach & ~is_read[:, block])
+                scores[asking, block] += common[asking].take(lists, axis=1) @ weights
+                is_read[asking, block] = True
+                so_far = np.hstack([best[asking], scores[asking, block]])
+                best[asking] = np.partition(so_far, -k, axis=1)[:, -k:]
+
+        bar = np.maximum(best[:, 0] - slack, np.finfo(float).tiny)
+        cells = np.flatnonzero((scores >= bar[:, None, None]) & is_read[:, :, None])
+        askers, seats = np.divmod(cells, scores[0].size)
+        rows, values = self._row_of_seat[seats], scores.ravel()[cells]
+        order = np.lexsort((rows, -values.round(DECIMALS), askers))
+        kept = order[np.arange(len(order)) - askers.searchsorted(askers) < k]
+        return TopRows(askers[kept], rows[kept], values[kept], int(is_read.sum()))
+
+    def _scores_of_short_lists(self, queries: SparseRows) -> np.ndarray:
+        """What the rare terms add to each score, by query, block and place."""
+        starts, seats, weights = self._short_lists
+        sizes = starts[queries.terms + 1] - starts[queries.terms]
+        postings = ranges(starts[queries.terms], sizes)
+        shape = queries.count, len(self._blocks), self.block_rows
+        cells = np.repeat(queries.rows * shape[1] * shape[2], sizes) + seats[postings]
+        products = np.repeat(queries.weights, sizes) * weights[postings]
+        return np.bincount(cells, products, np.prod(shape)).astype(float, copy=False).reshape(shape)
+
+    def _in_long_lists(self, vectors: SparseRows, lists: int) -> np.ndarray:
+        """The vectors' weights for the commonest terms, as a matrix."""
+        matrix, ranks = np.zeros((vectors.count, lists)), self._rank_of_term[vectors.terms]
+        held = ranks < lists
+        matrix[vectors.rows[held], ranks[held]] = vectors.weights[held]
+        return matrix
+
+    @cached_property
+    def _rank_of_term(self) -> np.ndarray:
+        holders = np.bincount(self.vectors.terms, minlength=self.vocabulary)
+        return np.argsort(np.argsort(-holders, kind="stable"))
+
+    @cached_property
+    def _row_of_seat(self) -> np.ndarray:
+        profiles = self._in_long_lists(self.vectors, _SEATING_TERMS)
+        profiles /= np.linalg.norm(profiles, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
+        chain = likeness.chained(profiles[:: len(profiles) // _LANDMARKS + 1])
+        return np.argsort(likeness.places(profiles, chain), kind="stable")
+
+    @property
+    def _seats(self) -> np.ndarray:
+        return np.argsort(self._row_of_seat)[self.vectors.rows]
+
+    @cached_property
+    def _short_lists(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each term's postings start, and their seats and weights. Common terms have none."""
+        terms = self.vectors.terms
+        rare = np.flatnonzero(self._rank_of_term[terms] >= self.long_lists)
+        postings = rare[np.argsort(terms[rare], kind="stable")]
+        starts = offsets_of(np.bincount(terms[rare], minlength=self.vocabulary))
+        return starts, self._seats[postings], self.vectors.weights[postings]
+
+    @cached_property
+    def _blocks(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each block: the long lists that reach it, and their weights by place."""
+        ranks = self._rank_of_term[self.vectors.terms]
+        common = ranks < self.long_lists
+        ranks, weights = ranks[common], self.vectors.weights[common]
+        numbers, places = np.divmod(self._seats[common], self.block_rows)
+        blocks = []
+        for number in range(-(-self.vectors.count // self.block_rows)):
+            own = numbers == number
+            lists, lines = np.unique(ranks[own], return_inverse=True)
+            matrix = np.zeros((len(lists), self.block_rows))
+            matrix[lines, places[own]] = weights[own]
+            blocks.append((lists, matrix))
+        return blocks
+
+    @cached_property
+    def _block_maxima(self) -> np.ndarray:
+        maxima = np.zeros((self.long_lists, len(self._blocks)))
+        for block, (lists, weights) in enumerate(self._blocks):
+            maxima[lists, block] = weights.max(axis=1)
+        return maxima

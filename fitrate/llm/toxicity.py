@@ -1,154 +1,129 @@
 """Score toxicity by the votes of the most similar labelled examples, and name them as evidence.
 
-Texts are TF-IDF vectors, and an example's vote weighs the square of its exact cosine. The votes
-are calibrated isotonically on examples that were kept out of everything else.
+Texts are TF-IDF vectors over all their words, and an example's vote weighs the square of its exact
+cosine. The votes are calibrated isotonically on examples that were kept out of everything else.
 
-A few abusive words are lost in the cosine of two long texts. So, as is usual for nearest
-neighbours in text categorisation (Yang and Pedersen, 1997), the vectors span only the terms that
-the labels show to be telling. Their document frequencies are counted over the whole corpus. One
-more term stands for any word at all, so that a stray word in a long text does not look like the
-same word in a short insult.
+A few abusive words would be lost in the cosine of two long texts. So each term is also weighed by
+``(1 + lift ** 2) / 2``. Its *lift* is the toxic examples that hold it over those that chance would
+give, with one added to both. The weight is about 1 for a neutral or rare term and never under a
+half, so no term is left out. Document frequencies are counted over the whole corpus.
 
-Examples are indexed in shards, which blocks of texts visit; only the vocabulary is broadcast.
+The voting examples are a sample of bounded size, so their index is broadcast and texts are scored
+where they are read, without any shuffle.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain, zip_longest
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitrate.llm.arrays import Arrays, as_lists, from_lists, owners_of, pack, positions_in
-from fitrate.llm.batches import Batches, Columns, map_groups, map_slices, with_computed
+from fitrate.llm.arrays import as_lists, from_lists, owners_of, positions_in
+from fitrate.llm.batches import Columns, sum_over_slices, with_computed
 from fitrate.llm.calibration import Calibration, fit_isotonic
-from fitrate.llm.inverted_index import build_inverted_index, top_rows
-from fitrate.llm.shards import SHARD_SCHEMA, store_shards, visit_every_shard
+from fitrate.llm.inverted_index import InvertedIndex, SparseRows
 from fitrate.llm.tables import bounded_sample, broadcast_if_small, id_and_text, label_per_document
-from fitrate.llm.words import Words, split_terms
+from fitrate.llm.words import split_terms
 from fitrate.operators.large_groups import top_per_group
-from fitrate.sources.scratch import materialize
+from fitrate.sources.scratch import materialize, scratch_scope
+from fitrate.sources.small_tables import literal_table
 
 # A clean vote of this weight is always cast, so that a few distant examples decide little.
-_DOUBT = 1.0
+DOUBT = 0.1
+# This share of a score is the vote itself, which keeps the order where the calibration is level.
+VOTE_SHARE = 0.01
+
 _CALIBRATION_FOLDS = 5
+# Made-up examples with these votes are toxic to the same degree. They guide where real ones are few.
+_PRIOR_VOTES = (0.0, 0.25, 0.5, 0.75, 1.0)
+_JUDGED = (
+    "evidence array<struct<example_id: long, cosine: double, label: double>>, "
+    "vote double, score double"
+)
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """How a model is trained.
 
-    At most ``max_examples`` labelled documents are used, drawn by a hash of their id. A term is
-    telling if it multiplies the odds of toxicity by ``least_odds_ratio`` and its G statistic is
-    at least ``least_significance`` (15.1 is p = 0.0001); the best ``max_terms`` are kept.
+    It learns from at most ``max_examples`` labelled documents, drawn by a hash of their id. A fifth
+    of them calibrate, and the others weigh the terms. Of those, toxic and clean ones in turn become
+    voters, until there are ``max_voters`` or their texts fill ``max_voter_bytes``.
     """
 
     neighbours: int = 15
     max_examples: int = 50_000
-    max_terms: int = 50_000
-    least_odds_ratio: float = 4.0
-    least_significance: float = 15.1
-    postings_per_shard: int = 1 << 20
+    max_voters: int = 8192
+    max_voter_bytes: int = 16 << 20
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class TermSpace:
-    """The sorted hashes of the ``terms`` that vectors span, and their ``idf``."""
+    """The sorted hashes of the voters' ``terms``, and the ``factors`` that weigh each.
+
+    One more factor, the last, is for any other word: that of a neutral term in one document.
+    """
 
     terms: np.ndarray
-    idf: np.ndarray
-
-    def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each row with each of these terms that it holds, and how often."""
-        hashes = words.hashes()
-        sieve = np.zeros(1 << 20, bool)
-        sieve[self.terms >> 44] = True
-        suspects = np.flatnonzero(sieve[hashes >> 44])
-        terms = positions_in(self.terms, hashes[suspects])
-        rows = words.text_offsets.searchsorted(words.starts[suspects], "right") - 1
-        cells, counts = np.unique((rows << 32 | terms)[terms >= 0], return_counts=True)
-        return cells >> 32, cells & 0xFFFFFFFF, counts
-
-    def with_vectors(self, documents: DataFrame) -> DataFrame:
-        """Replace ``text`` by the ``terms`` and ``weights`` of its unit TF-IDF vector.
-
-        The term for any word comes last, with an IDF of 1. Without a telling term there is none.
-        """
+    factors: np.ndarray
 
-        def vectors(texts: pa.Array) -> Columns:
-            words = split_terms(texts)
-            rows, terms, counts = self.occurrences(words)
-            holders = np.unique(rows)
-            ends = rows.searchsorted(holders, "right")
-            rows, terms = np.insert(rows, ends, holders), np.insert(terms, ends, len(self.terms))
-            counts = np.insert(counts, ends, words.per_text[holders])
-            weights = (1 + np.log(counts)) * np.append(self.idf, 1.0)[terms]
-            weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-            per_row = np.bincount(rows, minlength=len(texts))
-            return [as_lists(terms, per_row), as_lists(weights, per_row)]
+    def unit_vectors(self, counted: SparseRows) -> SparseRows:
+        """Weigh counts of words. One that no voter has adds to its text's length and no more."""
+        terms = positions_in(self.terms, counted.terms)
+        weights = (1 + np.log(counted.weights)) * self.factors[terms]
+        weights /= np.sqrt(np.bincount(counted.rows, weights**2))[counted.rows]
+        known = terms >= 0
+        return SparseRows(counted.rows[known], terms[known], weights[known], counted.count)
 
-        schema = "terms array<long>, weights array<double>"
-        return with_computed(documents, ["text"], vectors, schema).drop("text")
+
+@dataclass(frozen=True)
+class Voters:
+    """The examples that vote, in the order of their ``ids``."""
+
+    ids: np.ndarray
+    labels: np.ndarray
+    space: TermSpace
+    index: InvertedIndex
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """A trained classifier. It looks at nothing but the text."""
 
-    space: TermSpace
-    shards: DataFrame
+    voters: Broadcast[Voters]
     neighbours: int
     calibration: Calibration = Calibration((0.0, 1.0), (0.0, 1.0))
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """One row per input row: ``doc_id``, its ``evidence`` and a ``score`` from 0 to 1.
+        """One row per input row: ``doc_id``, ``evidence``, its ``vote`` and a ``score`` from 0 to 1.
 
-        The evidence lists the nearest examples (``example_id``, ``cosine``, ``label``), ties to
-        the smaller id. A text without a telling term, such as a null or empty one, has none and
-        gets the lowest score. Null and repeated ids are passed on as they are.
+        The evidence lists the nearest voters (``example_id``, ``cosine``, ``label``), ties to the
+        smaller id. Only a text that shares no word with any, such as a null or empty one, has none;
+        it gets the lowest score. Null and repeated ids are passed on as they are. A text of any
+        length takes one task about fifteen times its size in memory.
         """
-        return self._scored(id_and_text(documents))
-
-    def _scored(self, texts: DataFrame) -> DataFrame:
-        numbered = self.space.with_vectors(texts).withColumn("row", F.monotonically_increasing_id())
-        vectors = materialize(numbered, "term-vectors")
-        hits = self._hits(vectors.where(F.size("terms") > 0).select("row", "terms", "weights"))
-        nearest = top_per_group(hits, ["row"], [F.desc("cosine"), "example_id"], self.neighbours)
-        example = F.struct("example_id", "cosine", "label").alias("example")
-        in_order = F.array_sort(F.collect_list(F.struct("place", example)))["example"]
-        found = nearest.groupBy("row").agg(in_order.alias("evidence"))
-
-        def total(amount: Column) -> Column:
-            return F.aggregate(amount, F.lit(0.0), lambda so_far, more: so_far + more)
-
-        weights = F.transform("evidence.cosine", lambda cosine: cosine * cosine)
-        toxic = F.zip_with(weights, "evidence.label", lambda weight, label: weight * label)
-        judged = vectors.drop("terms", "weights").join(found, "row", "left").drop("row")
-        judged = judged.withColumn("evidence", F.coalesce("evidence", F.array()))
-        voted = judged.withColumn("score", total(toxic) / (total(weights) + _DOUBT))
-        calibration = self.calibration
-        return with_computed(voted, ["score"], lambda raw: [calibration(raw)], "score double")
-
-    def _hits(self, vectors: DataFrame) -> DataFrame:
-        """The nearest examples of each vector in each shard."""
-        k = self.neighbours
-
-        def search(index: Arrays, block: pa.RecordBatch) -> Columns:
-            terms, per_row = from_lists(block["terms"])
-            weights, _ = from_lists(block["weights"])
-            cuts = np.cumsum(per_row)[:-1]
-            queries = zip(np.split(terms, cuts), np.split(weights, cuts))
-            found, cosines = zip(*(top_rows(index, *query, k) for query in queries))
-            rows, found = np.repeat(block["row"], list(map(len, found))), np.concatenate(found)
-            return [rows, index["ids"][found], np.concatenate(cosines), index["labels"][found]]
-
-        schema = "row long, example_id long, cosine double, label double"
-        return visit_every_shard(self.shards, vectors, search, schema)
+        return self._judged(id_and_text(documents))
+
+    def _judged(self, texts: DataFrame) -> DataFrame:
+        def judge(column: pa.Array) -> Columns:
+            voters = self.voters.value
+            vectors = voters.space.unit_vectors(_word_counts(column))
+            askers, rows, cosines, _ = voters.index.top_rows(vectors, self.neighbours)
+            labels, count = voters.labels[rows], len(column)
+            cast = np.bincount(askers, cosines**2, count) + DOUBT
+            votes = np.bincount(askers, cosines**2 * labels, count) / cast
+            named = {"example_id": voters.ids[rows], "cosine": cosines, "label": labels}
+            evidence = pa.StructArray.from_arrays(list(named.values()), list(named))
+            scores = (1 - VOTE_SHARE) * self.calibration(votes) + VOTE_SHARE * votes
+            return [as_lists(evidence, np.bincount(askers, minlength=count)), votes, scores]
+
+        return with_computed(texts, ["text"], judge, _JUDGED).drop("text")
 
 
 def train_toxicity_model(
@@ -162,14 +137,33 @@ def train_toxicity_model(
     Null labels and ids are ignored. Copies of a text are one example with their mean label and
     smallest id. Without any toxic example every score is 0.
     """
-    examples = _examples(documents, label_per_document(labels, label), settings)
-    calibrates = F.pmod(F.xxhash64(F.lit(settings.seed + 1), "doc_id"), _CALIBRATION_FOLDS) == 0
-    voters = examples.where(~calibrates)
+    spark = documents.sparkSession
+    with scratch_scope(spark):
+        examples = _examples(documents, label_per_document(labels, label), settings)
+        learners = examples.where(~calibrates(settings))
+        ids, known, counted = _fetched(_chosen_voters(learners, settings))
+        space = _weighed(np.unique(counted.terms), learners, documents)
+        index = InvertedIndex(space.unit_vectors(counted), len(space.terms))
+        voters = spark.sparkContext.broadcast(Voters(ids, known, space, index))
+        model = ToxicityModel(voters, settings.neighbours)
+
+        kept_out = examples.where(calibrates(settings)).select("label", "text")
+        votes = model._judged(kept_out).select(F.col("vote").alias("raw"), "label")
+        prior = literal_table(spark, zip(_PRIOR_VOTES, _PRIOR_VOTES), votes.schema)
+        return replace(model, calibration=fit_isotonic(votes.union(prior), default=0.0))
+
 
-    space = _with_idf(_telling_terms(voters, settings), documents)
-    model = ToxicityModel(space, _index(space.with_vectors(voters), settings), settings.neighbours)
-    votes = model._scored(examples.where(calibrates)).withColumnRenamed("score", "raw")
-    return replace(model, calibration=fit_isotonic(votes, default=0.0))
+def calibrates(settings: ToxicitySettings) -> Column:
+    """Whether the example with a row's ``doc_id`` is kept out of training, to calibrate it."""
+    return F.pmod(F.xxhash64(F.lit(settings.seed + 1), "doc_id"), _CALIBRATION_FOLDS) == 0
+
+
+def _word_counts(texts: pa.Array) -> SparseRows:
+    """How often each text has each word, by its hash."""
+    words = split_terms(texts)
+    hashes, codes = np.unique(words.hashes(), return_inverse=True)
+    cells, counts = np.unique(owners_of(words.per_text) << 32 | codes, return_counts=True)
+    return SparseRows(cells >> 32, hashes[cells & 0xFFFFFFFF], counts, len(texts))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
@@ -177,67 +171,64 @@ def _examples(documents: DataFrame, labels: DataFrame, settings: ToxicitySetting
     texts = id_and_text(documents).withColumn("text_hash", F.xxhash64("text"))
     labelled = texts.join(broadcast_if_small(materialize(sample, "labels")), "doc_id")
     distinct = labelled.groupBy("text_hash").agg(
-        F.min("doc_id").alias("doc_id"), F.avg("label").alias("label")
+        F.min("doc_id").alias("doc_id"),
+        F.avg("label").alias("label"),
+        F.max(F.octet_length("text")).alias("bytes"),
     )
     chosen = broadcast_if_small(materialize(distinct, "examples"))
-    return materialize(texts.join(chosen, ["doc_id", "text_hash"]).drop("text_hash"), "examples")
-
-
-def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarray:
-    def count_holders(batch: pa.RecordBatch) -> Columns:
-        words = split_terms(batch["text"])
-        terms, codes = np.unique(words.hashes(), return_inverse=True)
-        cells, _ = np.unique(codes << 32 | owners_of(words.per_text), return_counts=True)
-        codes, labels = cells >> 32, batch["label"].to_numpy()[cells & 0xFFFFFFFF]
-        return [terms.view(np.int64), np.bincount(codes), np.bincount(codes, labels)]
-
-    total, all_toxic = examples.agg(F.count("*"), F.sum("label")).first()
-    if not 0 < (all_toxic or 0) < total:
-        return np.empty(0, np.uint64)
-    partial = map_slices(examples, count_holders, "term long, holders long, toxic double")
-    counts = partial.groupBy("term").sum("holders", "toxic").toDF(*partial.columns)
-
-    holders, toxic, share = F.col("holders"), F.col("toxic"), all_toxic / total
-    significance = 2 * sum(
-        F.when(observed > 0, observed * F.log(F.try_divide(observed, expected))).otherwise(0.0)
-        for size, positive in ((holders, toxic), (total - holders, all_toxic - toxic))
-        for observed, expected in ((positive, size * share), (size - positive, size * (1 - share)))
-    )
-    odds_ratio = (toxic + 0.5) / (holders - toxic + 0.5) * (1 - share) / share
-    telling = counts.where(
-        (odds_ratio >= settings.least_odds_ratio) & (significance >= settings.least_significance)
-    )
-    best = telling.orderBy(significance.desc(), "term").limit(settings.max_terms)
-    return np.sort(best.select("term").toArrow()["term"].to_numpy().view(np.uint64))
-
-
-def _with_idf(terms: np.ndarray, documents: DataFrame) -> TermSpace:
-    unweighted = TermSpace(terms, np.ones(len(terms)))
-
-    def count_holders(batch: pa.RecordBatch) -> Columns:
-        _, found, _ = unweighted.occurrences(split_terms(batch["text"]))
-        held, holders = np.unique(found, return_counts=True)
-        # One more term, which every text holds, counts the documents.
-        return [np.append(held, len(terms)), np.append(holders, batch.num_rows)]
-
-    partial = map_slices(id_and_text(documents), count_holders, "term long, holders long")
-    totals = partial.groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
-    holders = np.zeros(len(terms) + 1)
-    holders[totals["term"].to_numpy()] = totals["holders"].to_numpy()
-    return TermSpace(terms, 1 + np.log((1 + holders[-1]) / (1 + holders[:-1])))
-
-
-def _index(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    vectors = materialize(examples.where(F.size("terms") > 0), "example-vectors")
-    postings = vectors.agg(F.sum(F.size("terms"))).first()[0] or 1
-    count, vocabulary = math.ceil(postings / settings.postings_per_shard), settings.max_terms + 1
-
-    def build(key: tuple, batches: Batches) -> Iterator[Columns]:
-        rows = pa.Table.from_batches(batches).sort_by("doc_id")
-        (terms, per_row), (weights, _) = from_lists(rows["terms"]), from_lists(rows["weights"])
-        index = build_inverted_index(terms, weights, per_row, vocabulary)
-        index |= {"ids": rows["doc_id"].to_numpy(), "labels": rows["label"].to_numpy()}
-        yield [list(key), [pack(index)]]
-
-    dealt = vectors.distinct().withColumn("shard", F.pmod(F.xxhash64("doc_id"), count).cast("int"))
-    return store_shards(map_groups(dealt, ["shard"], build, SHARD_SCHEMA), "example-index")
+    with_texts = texts.join(chosen, ["doc_id", "text_hash"])
+    return materialize(top_per_group(with_texts, ["text_hash"], ["doc_id"], 1), "examples")
+
+
+def _chosen_voters(learners: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    lot = F.xxhash64(F.lit(settings.seed + 2), "text_hash")
+    offered = sorted(learners.select(lot, "text_hash", "label", "bytes").collect())
+    by_class = ([row for row in offered if (row.label >= 0.5) == toxic] for toxic in (True, False))
+    chosen, room = [], settings.max_voter_bytes
+    for row in filter(None, chain.from_iterable(zip_longest(*by_class))):
+        if row.bytes <= room and len(chosen) < settings.max_voters:
+            chosen.append([row.text_hash])
+            room -= row.bytes
+    hashes = literal_table(learners.sparkSession, chosen, learners.select("text_hash").schema)
+    return learners.join(F.broadcast(hashes), "text_hash")
+
+
+def _fetched(voters: DataFrame) -> tuple[np.ndarray, np.ndarray, SparseRows]:
+    """The voters' ids, labels and word counts."""
+
+    def count_words(texts: pa.Array) -> Columns:
+        rows, terms, counts, count = _word_counts(texts)
+        per_text = np.bincount(rows, minlength=count)
+        return [as_lists(terms.view(np.int64), per_text), as_lists(counts, per_text)]
+
+    counted = with_computed(voters, ["text"], count_words, "terms array<long>, counts array<int>")
+    table = counted.drop("text").toArrow().sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+    (terms, per_text), (counts, _) = from_lists(table["terms"]), from_lists(table["counts"])
+    vectors = SparseRows(owners_of(per_text), terms.view(np.uint64), counts, table.num_rows)
+    return table["doc_id"].to_numpy(), table["label"].to_numpy(), vectors
+
+
+def _weighed(terms: np.ndarray, learners: DataFrame, documents: DataFrame) -> TermSpace:
+    """The terms, weighed by their IDF over all documents and their lift among the learners."""
+    shared = documents.sparkSession.sparkContext.broadcast(terms)
+
+    def totals(rows: DataFrame, *amounts: Column) -> np.ndarray:
+        """Each amount summed over the rows that hold each term, and last over all rows."""
+
+        def of_slice(batch: pa.RecordBatch) -> np.ndarray:
+            owners, hashes, *_ = _word_counts(batch["text"])
+            found = positions_in(shared.value, hashes)
+            owners, found, size = owners[found >= 0], found[found >= 0], len(shared.value)
+            columns = (column.to_numpy() for column in batch.columns[1:])
+            return np.array([np.append(np.bincount(found, c[owners], size), c.sum()) for c in columns])
+
+        shape = len(amounts), len(terms) + 1
+        return sum_over_slices(rows.select("text", *amounts), of_slice, shape)
+
+    one = F.lit(1.0).alias("one")
+    (frequencies,) = totals(id_and_text(documents), one)
+    holders, toxic = totals(learners, one, F.col("label"))
+    shared.unpersist()
+    idf = 1 + np.log((1 + max(frequencies[-1], 1)) / (1 + np.append(frequencies[:-1], 1)))
+    lift = (toxic + 1) / (holders * toxic[-1] / max(holders[-1], 1) + 1)
+    return TermSpace(terms, idf * (1 + lift**2) / 2)

@@ -1,13 +1,13 @@
 """Whiten embeddings: centre them, turn them onto their principal axes and give each variance 1.
 
-Tasks sum their share of the mean and then of the centred covariance, and the shares meet line by
-line in other tasks. Only the one finished matrix, whose size depends on the dimension alone, is
-fetched. Its eigenvectors come from mixed-precision refinement; see ``eigenpairs``.
+Tasks sum their share of the mean and then of the centred covariance, and the shares meet in other
+tasks. Only the one finished matrix, whose size depends on the dimension alone, is fetched. Its
+eigenvectors come from mixed-precision refinement; see ``eigenpairs``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,14 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitrate.llm.arrays import as_lists
-from fitrate.llm.batches import Batches, Columns, map_groups, map_partitions, with_computed
+from fitrate.llm.batches import Columns, sum_over_slices, with_computed
 from fitrate.llm.eigenpairs import refined_eigenpairs
 from fitrate.llm.embeddings import count_and_width, has_finite_embedding
 from fitrate.llm.vector_search import as_matrix, widened
 from fitrate.sources.scratch import materialize
 
-_LINES = "line int, values array<double>"
-
 
 @dataclass(frozen=True)
 class Whitening:
@@ -116,20 +114,9 @@ def fit_whitening(vectors: DataFrame, components: int | None = None) -> Whitenin
 
 def _summed(vectors: DataFrame, width: int, share: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The sum of the matrices that ``share`` makes of each slice of the vectors."""
-    shape = share(np.zeros((0, width))).shape
-
-    def sum_slices(batches: Batches) -> Iterator[Columns]:
-        total = sum((share(_in_doubles(batch[0], width)) for batch in batches), np.zeros(shape))
-        yield [np.arange(len(total)), _as_lines(total)]
-
-    def sum_shares(line: tuple, batches: Batches) -> Iterator[Columns]:
-        total = sum(as_matrix(batch["values"]).sum(axis=0, keepdims=True) for batch in batches)
-        yield [list(line), _as_lines(total)]
-
     embeddings = vectors.select(F.col("embedding").cast("array<double>"))
-    shares = map_partitions(embeddings, sum_slices, _LINES)
-    lines = map_groups(shares, ["line"], sum_shares, _LINES).toArrow().sort_by("line")
-    return as_matrix(lines["values"]) if lines.num_rows else np.zeros(shape)
+    shape = share(np.zeros((0, width))).shape
+    return sum_over_slices(embeddings, lambda batch: share(_in_doubles(batch[0], width)), shape)
 
 
 def _in_doubles(embeddings: pa.Array, width: int) -> np.ndarray:

@@ -10,6 +10,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ _SYLLABLES = ("an", "ber", "ço", "di", "el", "fu", "gor", "hä", "is", "ka", "l
 _LOWERED = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Names that the operators use themselves, for columns that they must leave alone or replace.
-CLASHING = ("score", "size", "row", "label", "loss", "quota", "verdict", "shard", "place", "a.b")
+CLASHING = ("score", "size", "row", "label", "loss", "quota", "verdict", "shard", "place", "a.`b")
 
 UNUSABLE_VECTORS = [None, [None, 1.0], [math.nan, 1.0], [1.0, -math.inf]]
 
@@ -99,3 +100,12 @@ def vector_folder(spark: SparkSession, path: Path, rows: Iterable[tuple]) -> str
     table = frame(spark, rows, "vec_id long, embedding array<float>, label int")
     table.repartition(3).write.parquet(f"{path}/embeddings.parquet")
     return str(path)
+
+
+def isotonic_knots(points: Iterable[tuple[float, float]]) -> tuple[list[float], np.ndarray]:
+    """The mean score and label of each level stretch, by the min-max formula."""
+    scores, labels = np.array(sorted(points)).T
+    size = len(scores)
+    means = [[labels[a : b + 1].mean() if a <= b else 0 for b in range(size)] for a in range(size)]
+    fitted = np.round([max(min(means[a][at:]) for a in range(at + 1)) for at in range(size)], 12)
+    return [scores[fitted == level].mean() for level in np.unique(fitted)], np.unique(fitted)

@@ -1,4 +1,4 @@
-"""Exact cosines, evidence and held-out accuracy. The abusive words here are made up."""
+"""Neighbours, votes and scores against brute force. The abusive words here are made up."""
 
 import math
 import random
@@ -7,11 +7,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 
 from fitrate.llm import queries
-from fitrate.llm.inverted_index import build_inverted_index, top_rows
-from fitrate.llm.toxicity import ToxicitySettings, train_toxicity_model
-from tests.llm.corpus import ODD_ROWS, documents, frame, prose
+from fitrate.llm.inverted_index import InvertedIndex, SparseRows
+from fitrate.llm.toxicity import ToxicitySettings, calibrates, train_toxicity_model
+from tests.llm.corpus import ODD_ROWS, documents, frame, isotonic_knots, prose
 
 LABELS = "doc_id long, toxic int"
 INSULTS = ("blorp", "snarg", "würg", "zib")
@@ -26,45 +27,77 @@ def message(number):
 ROWS = [(number, message(number)) for number in range(400)]
 
 
-def test_the_index_finds_what_scoring_every_row_finds():
+def sparse(matrix):
+    return SparseRows(*matrix.nonzero(), matrix[matrix > 0], len(matrix))
+
+
+def test_the_index_finds_what_scoring_every_row_finds_and_skips_unlike_blocks():
     dice = np.random.default_rng(3)
-    matrix = dice.integers(1, 4, (3000, 40)) * (dice.random((3000, 40)) < 0.08) / 4
-    matrix = matrix[matrix.any(axis=1)]
-    rows, terms = matrix.nonzero()
-    index = build_inverted_index(terms, matrix[rows, terms], np.bincount(rows), 41)
-    for query in matrix[:100]:
-        found, scores = top_rows(index, query.nonzero()[0], query[query > 0], k=7)
-        assert found.tolist() == np.argsort(-matrix @ query, kind="stable")[:7].tolist()
-        assert scores.tolist() == (matrix @ query)[found].tolist()
-    assert not len(top_rows(index, np.array([40]), np.ones(1), k=7)[0])
-
-
-def test_unseen_texts_are_judged_by_their_nearest_examples(spark):
-    known = [(number, int(number % 4 == 0)) for number in range(300)]
-    labels = frame(spark, [*known, *known[:9], (304, None), (None, 1), (906, 0), (900, 0)], LABELS)
-    table = documents(spark, ROWS + ODD_ROWS)
-    settings = ToxicitySettings(neighbours=5, postings_per_shard=40)
+    in_own_topic = dice.integers(4, size=(3000, 1)) == np.arange(60) % 4
+    matrix = dice.integers(1, 4, (3000, 60)) * (dice.random((3000, 60)) < 0.3) * in_own_topic / 4
+    matrix[5] = 0
+    index = InvertedIndex(sparse(matrix), 60, block_rows=30, long_lists=40)
+    found = index.top_rows(sparse(matrix[:300]), k=7)
+    for number, scores in enumerate(matrix[:300] @ matrix.T):
+        best = [row for row in np.argsort(-scores, kind="stable")[:7] if scores[row]]
+        assert found.rows[found.queries == number].tolist() == best
+        assert found.scores[found.queries == number].tolist() == scores[best].tolist()
+    assert found.blocks_read < 300 * 100 / 3
+
+
+def brute_force(rows, labels, voters, k):
+    """Each text's nearest voters and its vote, given the labels that the terms are weighed by."""
+    counts = [Counter(regex.findall(r"[\pL\pM\pN]+", (text or "").lower())) for _, text in rows]
+    by_id = {doc_id: own for (doc_id, _), own in zip(rows, counts)}
+    frequencies = Counter(term for own in counts for term in own)
+    holders = Counter(term for doc_id in labels for term in by_id[doc_id])
+    toxic = Counter(term for doc_id in labels if labels[doc_id] for term in by_id[doc_id])
+    share, known = np.mean(list(labels.values())), {t for doc_id in voters for t in by_id[doc_id]}
+
+    def factor(term):
+        lift = (toxic[term] + 1) / (holders[term] * share + 1) if term in known else 1
+        frequency = frequencies[term] if term in known else 1
+        return (1 + math.log((1 + len(rows)) / (1 + frequency))) * (1 + lift**2) / 2
+
+    def vector(own):
+        weights = {term: (1 + math.log(count)) * factor(term) for term, count in own.items()}
+        length = math.hypot(*weights.values())
+        return {term: weight / length for term, weight in weights.items()}
+
+    vectors = {doc_id: vector(by_id[doc_id]) for doc_id in voters}
+    for own in map(vector, counts):
+        cosines = {n: sum(w * own.get(t, 0) for t, w in other.items()) for n, other in vectors.items()}
+        nearest = sorted(filter(cosines.get, voters), key=lambda n: (-round(cosines[n], 12), n))[:k]
+        cast = 0.1 + sum(cosines[n] ** 2 for n in nearest)
+        vote = sum(cosines[n] ** 2 * labels[n] for n in nearest) / cast
+        yield nearest, [cosines[n] for n in nearest], vote
+
+
+@pytest.mark.parametrize("max_voters", [1000, 60], ids=["all vote", "a sample votes"])
+def test_neighbours_votes_and_scores_equal_those_from_comparing_all_examples(spark, max_voters):
+    known = {number: int(number % 4 == 0) for number in range(300)} | {906: 0, 900: 0}
+    given = [*known.items(), (0, 1), (1, 0), (304, None), (None, 1)]
+    rows, settings = ROWS + ODD_ROWS, ToxicitySettings(neighbours=5, max_voters=max_voters)
+    table, labels = documents(spark, rows), frame(spark, given, LABELS)
     model = train_toxicity_model(table, labels, settings=settings)
-    assert len(model.space.terms) == len(INSULTS) and model.shards.count() > 1
     scored = model.score(table).collect()
-    assert len(scored) == len(ROWS + ODD_ROWS)
     assert {row.doc_id for row in scored if row.score >= 0.5} == set(range(0, 400, 4))
 
-    counts = {n: Counter(re.findall("|".join(INSULTS), text.lower())) for n, text in ROWS}
-    holders = Counter(term for own in counts.values() for term in own)
-    idf = [*(1 + math.log((1 + len(scored)) / (1 + holders[term])) for term in INSULTS), 1]
-    lengths = {number: len(re.findall(r"\w+", text)) for number, text in ROWS}
-
-    def vector(number):
-        times = [*(counts[number][term] for term in INSULTS), lengths[number]]
-        weights = np.array([count and 1 + math.log(count) for count in times])
-        return weights * idf / np.linalg.norm(weights * idf)
-
-    examples = {example.example_id for row in scored for example in row.evidence}
-    assert max(examples) < 300
-    for row in (row for row in scored if row.evidence):
-        best = sorted((vector(row.doc_id) @ vector(other) for other in examples), reverse=True)[:5]
-        assert [example.cosine for example in row.evidence] == pytest.approx(best)
+    kept_out = known.keys() & {row.doc_id for row in labels.where(calibrates(settings)).collect()}
+    learnt = {doc_id: label for doc_id, label in known.items() if doc_id not in kept_out}
+    voters = sorted(learnt)
+    if max_voters < len(learnt):
+        voters = model.voters.value.ids.tolist()
+        assert Counter(learnt[doc_id] for doc_id in voters) == {0: 30, 1: 30}
+    expected = list(brute_force(rows, learnt, voters, 5))
+    votes = {doc_id: vote for (doc_id, _), (*_, vote) in zip(rows, expected)}
+    prior = [(step / 4, step / 4) for step in range(5)]
+    knots = isotonic_knots([(votes[doc_id], known[doc_id]) for doc_id in kept_out] + prior)
+    for row, (nearest, cosines, vote) in zip(scored, expected, strict=True):
+        assert [example.example_id for example in row.evidence] == nearest
+        assert [example.cosine for example in row.evidence] == pytest.approx(cosines)
+        assert row.vote == pytest.approx(vote)
+        assert row.score == pytest.approx(0.99 * np.interp(vote, *knots) + 0.01 * vote)
 
 
 def test_a_stray_word_in_a_long_text_is_told_from_a_short_insult(spark):
@@ -87,9 +120,19 @@ def test_without_toxic_examples_every_score_is_zero(spark):
     assert model.score(documents(spark, [])).isEmpty()
 
 
+def labelled_scores(spark, folder):
+    tables = (queries.read_table(spark, folder, name) for name in ("labels", "documents"))
+    return queries.toxicity_scores(spark, folder).join(next(tables), "doc_id").join(*tables, "doc_id")
+
+
 def test_the_query_is_accurate_on_held_out_labels(spark, data_dir):
-    folder = data_dir.replace("sf0.01", "sf0.1")
-    labels = queries.read_table(spark, folder, "labels")
-    rows = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").collect()
+    rows = labelled_scores(spark, data_dir.replace("sf0.01", "sf0.1")).where("held_out").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) > 0.85
     assert np.mean([row.predicted for row in rows if not row.toxic]) < 0.02
+    assert all(row.evidence for row in rows if re.search(r"\b(the|de|der)\b", row.text))
+
+
+def test_a_handful_of_toxic_labels_already_tells_texts_apart(spark, data_dir):
+    rows = labelled_scores(spark, data_dir.replace("sf0.01", "sf0.001")).collect()
+    toxic, clean = (np.array([r.score for r in rows if r.toxic == label]) for label in (1, 0))
+    assert (toxic[:, None] > clean).mean() > 0.9 and len({row.score for row in rows}) > len(rows) / 2
