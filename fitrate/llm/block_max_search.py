@@ -1,45 +1,50 @@
 """Exact top-k search by inner product, with block-max pruning (Mallia, Suel and Tonellotto, 2024).
 
-Each component of an integer vector is a term. A shard's rows, in the order of their ids, are cut
-into blocks, and each block records every term's greatest and least weight. Summed over a query's
+Each component of an integer vector is a term. A shard's rows, with similar ones side by side, are
+cut into blocks, and each block records every term's greatest and least weight. Summed over a query's
 terms these bound the score of all its rows. Blocks are scored through their forward index in
-falling order of that bound, until the next bound is below the k-th best score.
+falling order of that bound, until the next bound is below the k-th best score. The same bound on a
+whole shard spares the query its visit; see ``vector_search``.
 
-How much is skipped depends on the data: most blocks for sparse vectors, or where neighbouring
-ids are alike, and almost none for dense vectors in random order. The result is exact either way.
+How much is skipped depends on the data: most blocks for sparse or clustered vectors, and almost none
+for dense ones that are spread evenly. The result is exact either way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitrate.llm.arrays import Arrays
 from fitrate.llm.vector_search import (
     COMPONENTS_PER_SHARD,
     Hits,
-    best_of,
+    ShardedVectors,
     build_shards,
     finite_vectors,
-    search_shards,
     widened,
 )
 
-# With squared lengths below this over the block size, no score or bound leaves 64 bits.
-_SCORE_RANGE = 2.0**62
 _FIRST_WAVE = 8
+_QUERIES_PER_BAND = 32
+# Scores travel as decimals, and any beyond this as this. They must fit 64 bits only to be returned.
+_LARGEST_SCORE = 10**37
+
+_as_integers = np.frompyfunc(int, 1, 1)
 
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
     """The stored ``shards``, and how their vectors were made integers and cut into blocks."""
 
-    shards: DataFrame
+    shards: ShardedVectors
     scale: float
     block_size: int
 
@@ -47,17 +52,36 @@ class BlockMaxIndex:
         """Each query's ``k`` highest scores: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         Ties go to the smaller id, and rows with the query's own id are left out. Queries that
-        could not be indexed get no rows; those with one id share a list.
+        could not be indexed get no rows; those with one id share a list. Scores are exact for
+        vectors of any length, and the job fails if one that it must return exceeds 64 bits.
         """
-        block_size = self.block_size
+        found = self.shards.search(_quantised(queries, self.scale), _TopScores(k, self.block_size))
+        overflow = F.format_string("the score of %d for %d exceeds 64 bits", "vec_id", "query_id")
+        score = F.coalesce((-F.col("cost")).try_cast("long"), F.raise_error(overflow))
+        return found.withColumn("score", score).drop("cost")
+
+
+@dataclass(frozen=True)
+class _TopScores:
+    """The search whose cost is the negated inner product."""
 
-        def search_shard(shard: Arrays, ids: np.ndarray, block: np.ndarray) -> Iterator[Hits]:
-            width = shard["vectors"].shape[1]
-            for own, query in zip(ids, widened(block, width)[:, :width]):
-                yield top_scores(shard, block_size, query, own, k)[0]
+    k: int
+    block_size: int
+    cost_type: str = "decimal(38, 0)"
+
+    def least_costs(self, queries: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
+        rounding = 1e-9 * np.abs(queries) @ np.maximum(-least, most).T
+        return np.minimum(-_bounds(queries, least.T, most.T) - rounding, float(_LARGEST_SCORE))
 
-        weights = _quantised(queries, self.scale, block_size)
-        return search_shards(self.shards, weights, search_shard, k, "long", F.desc("score"))
+    def in_shard(self, shard: Arrays, ids: np.ndarray, queries: np.ndarray, bars: np.ndarray) -> Hits:
+        width = shard["vectors"].shape[1]
+        queries, found = widened(queries, width)[:, :width], []
+        for band in np.split(np.arange(len(ids)), range(_QUERIES_PER_BAND, len(ids), _QUERIES_PER_BAND)):
+            hits, _ = top_scores(shard, self.block_size, queries[band], ids[band], -bars[band], self.k)
+            found.append(hits._replace(askers=band[hits.askers]))
+        askers, others, costs = map(np.concatenate, zip(*found))
+        held = [Decimal(max(min(int(cost), _LARGEST_SCORE), -_LARGEST_SCORE)) for cost in costs]
+        return Hits(askers, others, pa.array(held, pa.decimal128(38, 0)))
 
 
 def build_block_max_index(
@@ -68,15 +92,13 @@ def build_block_max_index(
 ) -> BlockMaxIndex:
     """Index every row's ``vec_id`` and ``embedding``, each component as ``floor(scale * x)``.
 
-    Rows with a null id take no part, nor do vectors that are null, hold a null, NaN or infinity,
-    or are so large that a score could overflow 64 bits. A repeated row counts once, and a shorter
-    vector is filled up with zeros.
+    Rows with a null id take no part, nor do vectors that are null or hold a null, NaN or infinity.
+    A repeated row counts once, and a shorter vector is filled up with zeros.
     """
     if block_size < 1:
         raise ValueError("block_size must be positive")
-    weights = _quantised(vectors, scale, block_size)
     index = partial(block_bounds, block_size=block_size)
-    shards = build_shards(weights, index, components_per_shard)
+    shards = build_shards(_quantised(vectors, scale), index, components_per_shard)
     return BlockMaxIndex(shards, scale, block_size)
 
 
@@ -90,34 +112,52 @@ def block_bounds(vectors: np.ndarray, block_size: int) -> Arrays:
 
 
 def top_scores(
-    shard: Arrays, block_size: int, query: np.ndarray, own_id: int, k: int
+    shard: Arrays, block_size: int, queries: np.ndarray, own: np.ndarray, bars: np.ndarray, k: int
 ) -> tuple[Hits, int]:
-    """One query's best ids and scores in a shard, and how many blocks had to be scored."""
-    ids, vectors = shard["ids"], shard["vectors"]
-    rising, falling = query > 0, query < 0
-    bounds = np.einsum("t,tb->b", query[rising], shard["greatest"][rising])
-    bounds += np.einsum("t,tb->b", query[falling], shard["least"][falling])
-
-    waiting = np.argsort(-bounds)
-    best_ids, best_costs = ids[:0], ids[:0]
-    scored = 0
-    # Blocks are taken in waves that double, which costs far fewer calls than one at a time.
-    while len(waiting):
-        wave, waiting = np.split(waiting, [max(scored, _FIRST_WAVE)])
-        rows = (wave[:, None] * block_size + np.arange(block_size)).ravel()
-        rows = rows[rows < len(ids)]
-        rows = rows[ids[rows] != own_id]
-        costs = -(vectors.take(rows, axis=0) @ query)
-        best_ids, best_costs = best_of(
-            np.append(best_ids, ids[rows]), np.append(best_costs, costs), k
-        )
-        scored += len(wave)
-        if len(best_ids) == k:
-            waiting = waiting[bounds[waiting] >= -best_costs[-1]]
-    return (best_ids, -best_costs), scored
-
-
-def _quantised(vectors: DataFrame, scale: float, block_size: int) -> DataFrame:
-    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-    in_range = finite_vectors(vectors).where(squares * scale**2 < _SCORE_RANGE / block_size)
-    return in_range.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x * scale)))
+    """A band of queries' best rows in a shard that reach their ``bars``, and the blocks scored.
+
+    In each wave every query names its next blocks, and all named blocks are scored for the whole
+    band by one matrix product. Waves grow, which costs far fewer calls than a block at a time.
+    """
+    ids, least, greatest = shard["ids"], shard["least"], shard["greatest"]
+    with np.errstate(over="ignore"):
+        reach = (np.abs(queries) @ np.maximum(-least, greatest).max(axis=1)).max()
+    # Whole numbers below 2**53 are exact as doubles; beyond that Python's own take over.
+    exact = np.asarray if reach < 2**53 else _as_integers
+    queries = exact(queries)
+    bounds = _bounds(queries, exact(least), exact(greatest))
+    by_bound, is_scored = np.argsort(-bounds, axis=1), np.zeros(bounds.shape[1], bool)
+
+    best = np.repeat(bars.astype(bounds.dtype)[:, None], k, axis=1)
+    found, named = [(own[:0], ids[:0], bounds[0, :0])], 0
+    while named < len(is_scored):
+        wave = by_bound[:, named : max(4 * named, _FIRST_WAVE)]
+        named += wave.shape[1]
+        blocks = np.unique(wave[np.take_along_axis(bounds, wave, axis=1) >= best[:, :1]])
+        if not len(blocks):
+            break
+        rows = (blocks[~is_scored[blocks], None] * block_size + np.arange(block_size)).ravel()
+        rows, is_scored[blocks] = rows[rows < len(ids)], True
+        scores, is_other = queries @ exact(shard["vectors"][rows]).T, ids[rows] != own[:, None]
+        best = np.partition(np.hstack([best, np.where(is_other, scores, -np.inf)]), -k)[:, -k:]
+        askers, places = np.nonzero(is_other & (scores >= best[:, :1]))
+        found.append((askers, ids[rows[places]], -scores[askers, places]))
+
+    askers, others, costs = map(np.concatenate, zip(*found))
+    order = np.lexsort((others, np.unique(costs, return_inverse=True)[1], askers))
+    kept = order[np.arange(len(order)) - askers[order].searchsorted(askers[order]) < k]
+    return Hits(askers[kept], others[kept], costs[kept]), int(is_scored.sum())
+
+
+def _bounds(queries: np.ndarray, least: np.ndarray, greatest: np.ndarray) -> np.ndarray:
+    return np.maximum(queries, 0) @ greatest + np.minimum(queries, 0) @ least
+
+
+def _quantised(vectors: DataFrame, scale: float) -> DataFrame:
+    """Whole components, kept in doubles because these hold far larger ones than 64 bits do."""
+
+    def whole(x: Column) -> Column:
+        large = F.greatest(F.least(x * scale, F.lit(sys.float_info.max)), F.lit(-sys.float_info.max))
+        return F.when(F.abs(x * scale) < 2.0**53, F.floor(x * scale)).otherwise(large)
+
+    return finite_vectors(vectors).withColumn("embedding", F.transform("embedding", whole))

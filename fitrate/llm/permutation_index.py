@@ -5,12 +5,14 @@ vectors that list it, with its place in their lists. A query reads the files of
 pivots to get its Spearman footrule distance to every vector, and exact distances are computed
 in that order. Each round doubles the rows reranked, until a whole round improves nothing. So
 there is no fixed number of candidates: a dense cluster simply takes more rounds.
+
+The files are cut into shards of similar vectors, of which a query visits only those that can hold a
+neighbour; see ``vector_search``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,11 +24,10 @@ from fitrate.llm.tables import bounded_sample
 from fitrate.llm.vector_search import (
     COMPONENTS_PER_SHARD,
     Hits,
+    ShardedVectors,
     as_matrix,
-    best_of,
     build_shards,
     finite_vectors,
-    search_shards,
     widened,
 )
 
@@ -40,7 +41,7 @@ class PermutationIndex:
 
     pivots: np.ndarray
     prefix: int
-    shards: DataFrame
+    shards: ShardedVectors
 
     def search(self, queries: DataFrame, k: int = 10, first_share: float = 0.02) -> DataFrame:
         """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -50,19 +51,9 @@ class PermutationIndex:
         the search exact. Queries that could not be indexed get no rows; those with one id share a
         list.
         """
-        pivots, prefix = self.pivots, self.prefix
-
-        def search_shard(shard: Arrays, ids: np.ndarray, block: np.ndarray) -> Iterator[Hits]:
-            vectors = widened(shard["vectors"], block.shape[1])
-            block = widened(block, vectors.shape[1])
-            at_first = max(math.ceil(first_share * len(vectors)), _FEWEST_RERANKED_PER_RESULT * k)
-            for own, query, nearest in zip(ids, block, nearest_pivots(block, pivots, prefix)):
-                order = np.argsort(footrule_distances(shard, nearest), kind="stable")
-                others = order[shard["ids"][order] != own]
-                yield _rerank(query, shard["ids"], vectors, others, at_first, k)
-
-        usable = _nonzero_vectors(queries)
-        return search_shards(self.shards, usable, search_shard, k, "double", F.asc("score"))
+        search = _Nearest(k, self.pivots, self.prefix, first_share)
+        found = self.shards.search(_nonzero_vectors(queries), search)
+        return found.withColumnRenamed("cost", "score")
 
     def recall(self, queries: DataFrame, k: int = 10, first_share: float = 0.02) -> float:
         """The share of the queries' true ``k`` nearest rows that ``search`` finds."""
@@ -73,6 +64,34 @@ class PermutationIndex:
         return 1.0 if share is None else share
 
 
+@dataclass(frozen=True)
+class _Nearest:
+    """The search whose cost is the Euclidean distance."""
+
+    k: int
+    pivots: np.ndarray
+    prefix: int
+    first_share: float
+    cost_type: str = "double"
+
+    def least_costs(self, queries: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
+        outside = (queries - queries.clip(low, high) for low, high in zip(least, most))
+        return np.column_stack([np.linalg.norm(gaps, axis=1) for gaps in outside])
+
+    def in_shard(self, shard: Arrays, ids: np.ndarray, queries: np.ndarray, bars: np.ndarray) -> Hits:
+        vectors = widened(shard["vectors"], queries.shape[1])
+        queries = widened(queries, vectors.shape[1])
+        share = math.ceil(self.first_share * len(vectors))
+        at_first, found = max(share, _FEWEST_RERANKED_PER_RESULT * self.k), []
+        for asker, nearest in enumerate(nearest_pivots(queries, self.pivots, self.prefix)):
+            order = np.argsort(footrule_distances(shard, nearest), kind="stable")
+            others = order[shard["ids"][order] != ids[asker]]
+            near, distances = _rerank(queries[asker], shard["ids"], vectors, others, at_first, self.k)
+            within = distances <= bars[asker]
+            found.append((np.full(within.sum(), asker), near[within], distances[within]))
+        return Hits(*map(np.concatenate, zip(*found)))
+
+
 def build_permutation_index(
     vectors: DataFrame,
     pivots: int = 1024,
@@ -153,7 +172,7 @@ def _most_scattered(points: np.ndarray, count: int) -> np.ndarray:
 
 def _rerank(
     query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, order: np.ndarray, step: int, k: int
-) -> Hits:
+) -> tuple[np.ndarray, np.ndarray]:
     best_ids, best_distances = ids[:0], np.empty(0)
     done = 0
     while done < len(order):
@@ -162,11 +181,20 @@ def _rerank(
         distances = np.sqrt(np.square(vectors[rows] - query).sum(axis=1))
         if len(best_ids) == k and distances.min() > best_distances[-1]:
             break
-        best_ids, best_distances = best_of(
+        best_ids, best_distances = _best_of(
             np.append(best_ids, ids[rows]), np.append(best_distances, distances), k
         )
     return best_ids, best_distances
 
 
+def _best_of(ids: np.ndarray, costs: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` lowest costs with their ids, in order, ties to the smaller id."""
+    if len(ids) > count:
+        close = costs <= np.partition(costs, count - 1)[count - 1]
+        ids, costs = ids[close], costs[close]
+    best = np.lexsort((ids, costs))[:count]
+    return ids[best], costs[best]
+
+
 def _nonzero_vectors(vectors: DataFrame) -> DataFrame:
     return finite_vectors(vectors).where(F.exists("embedding", lambda x: x != 0))

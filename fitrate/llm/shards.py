@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from fitrate.llm.arrays import Arrays, unpack
 from fitrate.llm.batches import Batches, Columns, map_groups, map_partitions, slices
+from fitrate.operators.hot_keys import join_lookup
 from fitrate.sources.scratch import materialize
 
 SHARD_SCHEMA = "shard int, payload binary"
@@ -25,6 +26,7 @@ Answer = Callable[[int, Arrays, Iterator[bytes]], Iterable[Columns]]
 
 _MOST_PARTITIONS = 100_000
 _QUERIES_PER_LANE = 8192
+_BYTES_PER_LANE = 16 << 20
 
 
 def store_shards(shards: DataFrame, name: str) -> DataFrame:
@@ -37,32 +39,46 @@ def shard_of(key: Column, count: int) -> Column:
     return F.shiftrightunsigned(F.shiftrightunsigned(key, 32) * count, 32).cast("int")
 
 
+def frozen(batch: pa.RecordBatch) -> bytes:
+    """A block of rows as one payload."""
+    return batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()
+
+
+def thawed(payload: bytes) -> pa.RecordBatch:
+    """The block that :func:`frozen` was given."""
+    return pa.ipc.open_stream(payload).read_next_batch()
+
+
 def serve(shards: DataFrame, requests: DataFrame, answer: Answer, schema: str) -> DataFrame:
     """Bring the ``requests`` (``shard``, ``payload``) to their shard and stream them past it.
 
     ``answer`` gets a shard's number, its arrays and its requests. A task holds one shard and
     a few requests at a time, however many there are. Requests to a missing shard get no answer.
     """
-    held = shards.select("shard", "payload", F.lit(False).alias("is_request"))
-    both = held.unionByName(requests.select("shard", "payload", F.lit(True).alias("is_request")))
     partitions = min(_shard_count(shards), _MOST_PARTITIONS)
-    ordered = both.repartitionById(partitions, "shard").sortWithinPartitions("shard", "is_request")
+    both = _together(shards, requests, "shard")
+    return _served(both.repartitionById(partitions, "shard"), answer, schema)
 
-    def run(batches: Batches) -> Iterator[Columns]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for shard, group in groupby(rows, itemgetter("shard")):
-            first = next(group)
-            if not first["is_request"]:
-                payloads = map(itemgetter("payload"), group)
-                yield from answer(shard, unpack(first["payload"]), payloads)
 
-    return map_partitions(ordered, run, schema)
+def serve_in_lanes(shards: DataFrame, requests: DataFrame, answer: Answer, schema: str) -> DataFrame:
+    """As :func:`serve`, for requests that favour some shards. They are computed twice.
+
+    A shard is copied to as many *lanes* as its requests need, and not moved at all without any.
+    """
+    needed = F.ceil(F.sum(F.length("payload")) / _BYTES_PER_LANE).cast("int").alias("lanes")
+    lanes = materialize(requests.groupBy("shard").agg(needed), "lanes")
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    copies = shards.join(lanes, "shard").withColumn("lane", every_lane)
+    own_lane = F.pmod(F.hash("payload"), F.col("lanes"))
+    dealt = join_lookup(requests, lanes, ["shard"]).withColumn("lane", own_lane)
+    both = _together(copies, dealt, "shard", "lane")
+    return _served(both.repartition("shard", "lane"), answer, schema)
 
 
 def visit_every_shard(
     shards: DataFrame,
     queries: DataFrame,
-    search: Callable[[Arrays, pa.RecordBatch], Columns],
+    search: Callable[[Arrays, pa.RecordBatch], Iterable[Columns]],
     schema: str,
 ) -> DataFrame:
     """Call ``search`` for each block of ``queries`` on each of the ``shards``.
@@ -75,10 +91,11 @@ def visit_every_shard(
 
     def as_blocks(key: tuple, batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches):
-            yield [list(key), [_frozen(batch)]]
+            yield [list(key), [frozen(batch)]]
 
     def answer(_: int, arrays: Arrays, requests: Iterator[bytes]) -> Iterator[Columns]:
-        return (search(arrays, _thawed(payload)) for payload in requests)
+        for payload in requests:
+            yield from search(arrays, thawed(payload))
 
     def copies(rows: DataFrame, name: str, times: int) -> DataFrame:
         numbered = rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(times - 1))))
@@ -120,13 +137,24 @@ def with_answers(
     return map_partitions(ordered, run, StructType([*rows.schema, *StructType.fromDDL(answer)]))
 
 
-def _shard_count(shards: DataFrame) -> int:
-    return (shards.agg(F.max("shard")).first()[0] or 0) + 1
+def _together(shards: DataFrame, requests: DataFrame, *keys: str) -> DataFrame:
+    held = shards.select(*keys, F.lit(False).alias("is_request"), "payload")
+    return held.union(requests.select(*keys, F.lit(True), "payload"))
 
 
-def _frozen(batch: pa.RecordBatch) -> bytes:
-    return batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()
+def _served(together: DataFrame, answer: Answer, schema: str) -> DataFrame:
+    keys = together.columns[:-2]
 
+    def run(batches: Batches) -> Iterator[Columns]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, group in groupby(rows, itemgetter(*keys)):
+            first = next(group)
+            if not first["is_request"]:
+                payloads = map(itemgetter("payload"), group)
+                yield from answer(first["shard"], unpack(first["payload"]), payloads)
 
-def _thawed(payload: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(payload).read_next_batch()
+    return map_partitions(together.sortWithinPartitions(*keys, "is_request"), run, schema)
+
+
+def _shard_count(shards: DataFrame) -> int:
+    return (shards.agg(F.max("shard")).first()[0] or 0) + 1

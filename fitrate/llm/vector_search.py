@@ -1,36 +1,108 @@
-"""What the vector searches share: shards of rows, blocks of queries and the final ranking.
+"""What the vector searches share: shards of similar rows, and sending queries only where needed.
 
-Rows are dealt to shards by a hash, so that no cluster of vectors can crowd one task. Every block
-of queries visits every shard, and each shard returns only its best few for each query.
+Rows are put in an order of likeness and cut into shards of equal size, so no cluster of vectors can
+crowd one task. A *directory* holds each shard's mean and bounding box. A query first searches the
+shard with the most promising mean, which gives it a k-th best score. It then visits just the shards
+whose box could still match that, and each returns only the rows that do.
+
+Skipping a shard never loses a result. How many are skipped depends on the data: nearly all if the
+vectors form clusters, and none if they are spread evenly in all directions.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitrate.llm import likeness
 from fitrate.llm.arrays import Arrays, from_lists, pack
-from fitrate.llm.batches import Batches, Columns, map_groups
-from fitrate.llm.shards import SHARD_SCHEMA, store_shards, visit_every_shard
+from fitrate.llm.batches import Batches, Columns, map_groups, map_partitions, with_computed
+from fitrate.llm.embeddings import count_and_width, has_finite_embedding
+from fitrate.llm.shards import SHARD_SCHEMA, frozen, serve_in_lanes, thawed, visit_every_shard
+from fitrate.llm.tables import bounded_sample
 from fitrate.operators.large_groups import top_per_group
 from fitrate.sources.scratch import materialize
 
 COMPONENTS_PER_SHARD = 1 << 19
 
-Hits = tuple[np.ndarray, np.ndarray]
+_LANDMARKS = 1024
+_SHARDS_PER_PAGE = 1024
+_OUTLINE = ("mean", "least", "greatest")
+
+
+class Hits(NamedTuple):
+    """Rows found for a block of queries: the query's place in it, the row's id and its cost."""
+
+    askers: np.ndarray
+    ids: np.ndarray
+    costs: np.ndarray | pa.Array
+
+
+class Search(Protocol):
+    """A search for the ``k`` rows of lowest cost, whose costs have the SQL type ``cost_type``."""
+
+    k: int
+    cost_type: str
+
+    def least_costs(self, queries: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """For each query and box, a cost that no vector within the box can go below."""
+
+    def in_shard(self, shard: Arrays, ids: np.ndarray, queries: np.ndarray, bars: np.ndarray) -> Hits:
+        """Each query's best rows that have another id; those costing over its bar may be left out."""
+
+
+@dataclass(frozen=True)
+class ShardedVectors:
+    """The stored ``shards``, and the pages of their ``directory``."""
+
+    shards: DataFrame
+    directory: DataFrame
+
+    def search(self, queries: DataFrame, search: Search) -> DataFrame:
+        """Each query's best hits over all shards: ``query_id``, ``rank``, ``vec_id`` and ``cost``."""
+        if search.k < 1:
+            raise ValueError("at least one result per query must be asked for")
+        distinct = materialize(queries.distinct(), "queries")
+        first = self._ranked(distinct.withColumn("bar", F.lit(np.inf)), search, _most_promising)
+        last = first.where(F.col("rank") == search.k)
+        bars = last.select(F.col("query_id").alias("vec_id"), F.col("cost").cast("double"))
+        barred = distinct.join(bars, "vec_id", "left").withColumnRenamed("cost", "bar")
+        return self._ranked(materialize(barred.fillna(np.inf, "bar"), "bars"), search, _within_reach)
+
+    def _ranked(self, queries: DataFrame, search: Search, choose: Callable) -> DataFrame:
+        def route(page: Arrays, block: pa.RecordBatch) -> Iterator[Columns]:
+            vectors = as_matrix(block["embedding"])
+            width = max(vectors.shape[1], page["mean"].shape[1])
+            outlines = {name: widened(page[name], width) for name in _OUTLINE}
+            with np.errstate(over="ignore", invalid="ignore"):
+                visits = choose(search, widened(vectors, width), block["bar"].to_numpy(), outlines)
+            for place in np.flatnonzero(visits.any(axis=0)):
+                yield [[page["shards"][place]], [frozen(block.filter(visits[:, place]))]]
+
+        def answer(_: int, shard: Arrays, requests: Iterator[bytes]) -> Iterator[Columns]:
+            for block in map(thawed, requests):
+                ids, bars = block["vec_id"].to_numpy(), block["bar"].to_numpy()
+                hits = search.in_shard(shard, ids, as_matrix(block["embedding"]), _loosened(bars))
+                yield [ids[hits.askers], hits.ids, hits.costs]
+
+        requests = visit_every_shard(self.directory, queries, route, SHARD_SCHEMA)
+        schema = f"query_id long, vec_id long, cost {search.cost_type}"
+        hits = serve_in_lanes(self.shards, requests, answer, schema)
+        ranked = top_per_group(hits, ["query_id"], ["cost", "vec_id"], search.k)
+        return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "cost")
 
 
 def finite_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` in doubles, where neither holds a null, NaN or infinity."""
-    embedding = F.col("embedding").cast("array<double>")
-    is_finite = F.forall(embedding, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    known = vectors.where(F.col("vec_id").isNotNull() & is_finite)
-    return known.select(F.col("vec_id").cast("long"), embedding.alias("embedding"))
+    known = vectors.where(F.col("vec_id").isNotNull() & has_finite_embedding())
+    return known.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
 
 
 def as_matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -47,58 +119,50 @@ def widened(matrix: np.ndarray, width: int) -> np.ndarray:
     return np.pad(matrix, ((0, 0), (0, missing))) if missing > 0 else matrix
 
 
-def best_of(ids: np.ndarray, costs: np.ndarray, count: int) -> Hits:
-    """The ``count`` lowest costs with their ids, in order, ties to the smaller id."""
-    if len(ids) > count:
-        close = costs <= np.partition(costs, count - 1)[count - 1]
-        ids, costs = ids[close], costs[close]
-    best = np.lexsort((ids, costs))[:count]
-    return ids[best], costs[best]
-
-
 def build_shards(
     vectors: DataFrame, index: Callable[[np.ndarray], Arrays], components_per_shard: int
-) -> DataFrame:
-    """Store the distinct rows as shards of ``ids``, ``vectors`` and what ``index`` makes of them.
-
-    A shard's rows are in the order of their ids.
-    """
-    components = vectors.agg(F.sum(F.size("embedding") + 1)).first()[0] or 0
-    count = components // components_per_shard + 1
-    shard = F.pmod(F.xxhash64("vec_id", "embedding"), count).cast("int")
-
-    def build(key: tuple, batches: Batches) -> Iterator[Columns]:
-        rows = pa.Table.from_batches(batches).sort_by("vec_id")
-        matrix = as_matrix(rows["embedding"])
-        arrays = {"ids": rows["vec_id"].to_numpy(), "vectors": matrix, **index(matrix)}
-        yield [list(key), [pack(arrays)]]
-
-    dealt = vectors.distinct().withColumn("shard", shard)
-    return store_shards(map_groups(dealt, ["shard"], build, SHARD_SCHEMA), "vector-index")
-
-
-def search_shards(
-    shards: DataFrame,
-    queries: DataFrame,
-    search: Callable[[Arrays, np.ndarray, np.ndarray], Iterable[Hits]],
-    count: int,
-    score_type: str,
-    best_first: Column,
-) -> DataFrame:
-    """Each query's ``count`` best hits over all shards: query_id, rank, vec_id and score.
-
-    ``search`` gets a shard and a block's ids and vectors, and yields the hits of each query.
-    """
-    if count < 1:
-        raise ValueError("at least one result per query must be asked for")
-
-    def search_block(shard: Arrays, block: pa.RecordBatch) -> Columns:
-        askers = block["vec_id"].to_numpy()
-        ids, scores = zip(*search(shard, askers, as_matrix(block["embedding"])))
-        return [np.repeat(askers, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)]
-
-    schema = f"query_id long, vec_id long, score {score_type}"
-    distinct = materialize(queries.distinct(), "queries")
-    hits = visit_every_shard(shards, distinct, search_block, schema)
-    ranked = top_per_group(hits, ["query_id"], [best_first, "vec_id"], count)
-    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+) -> ShardedVectors:
+    """Store the distinct rows as shards of ``ids``, ``vectors`` and what ``index`` makes of them."""
+    rows, width = count_and_width(vectors)
+    sample = bounded_sample(vectors, _LANDMARKS, F.struct("vec_id", "embedding"), seed=0)
+    chain = likeness.chained(as_matrix(sample.toArrow()["embedding"]))
+
+    def place(embeddings: pa.Array) -> Columns:
+        return [likeness.places(as_matrix(embeddings), chain)]
+
+    def build(batches: Batches) -> Iterator[Columns]:
+        if held := list(batches):
+            table = pa.Table.from_batches(held).sort_by([("place", "ascending"), ("vec_id", "ascending")])
+            matrix = as_matrix(table["embedding"])
+            arrays = {"ids": table["vec_id"].to_numpy(), "vectors": matrix, **index(matrix)}
+            outline = (matrix / len(matrix)).sum(axis=0), matrix.min(axis=0), matrix.max(axis=0)
+            yield [[TaskContext.get().partitionId()], [pack(arrays)], *([line] for line in outline)]
+
+    def list_shards(page: tuple, batches: Batches) -> Iterator[Columns]:
+        table = pa.Table.from_batches(batches)
+        outlines = {name: as_matrix(table[name]) for name in _OUTLINE}
+        yield [list(page), [pack({"shards": table["shard"].to_numpy(), **outlines})]]
+
+    placed = with_computed(vectors.distinct(), ["embedding"], place, "place int")
+    count = rows * (width + 1) // components_per_shard + 1
+    ranged = placed.repartitionByRange(count, "place", F.xxhash64("vec_id", "embedding"))
+    schema = ", ".join([SHARD_SCHEMA, *(f"{name} array<double>" for name in _OUTLINE)])
+    shards = materialize(map_partitions(ranged, build, schema), "vector-index")
+    paged = shards.select("shard", *_OUTLINE, F.expr(f"shard DIV {_SHARDS_PER_PAGE} AS page"))
+    directory = map_groups(paged, ["page"], list_shards, SHARD_SCHEMA)
+    return ShardedVectors(shards, materialize(directory, "vector-directory"))
+
+
+def _most_promising(search: Search, queries: np.ndarray, _: np.ndarray, page: Arrays) -> np.ndarray:
+    costs = search.least_costs(queries, page["mean"], page["mean"])
+    return costs.argmin(axis=1, keepdims=True) == np.arange(costs.shape[1])
+
+
+def _within_reach(search: Search, queries: np.ndarray, bars: np.ndarray, page: Arrays) -> np.ndarray:
+    costs = search.least_costs(queries, page["least"], page["greatest"])
+    return ~np.isfinite(costs) | (costs <= _loosened(bars)[:, None])
+
+
+def _loosened(bars: np.ndarray) -> np.ndarray:
+    """Keeps rounding from shutting out a row that ties with the bar."""
+    return bars + np.abs(bars) * 1e-9

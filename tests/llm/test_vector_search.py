@@ -4,9 +4,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fitrate.llm import queries, sql
+from fitrate.llm import queries, shards, sql, vector_search
 from fitrate.llm.block_max_search import block_bounds, build_block_max_index, top_scores
 from fitrate.llm.permutation_index import (
     build_permutation_index,
@@ -72,7 +73,7 @@ def test_recall_holds_without_clusters_and_inside_a_cluster_of_a_third_of_the_ro
 
 
 def test_top_scores_are_exact_with_ties_repeats_and_odd_vectors(spark):
-    table = vectors(spark, SOUND + SOUND[:5] + ZERO + UNUSABLE + [(600, [1e300])])
+    table = vectors(spark, SOUND + SOUND[:5] + ZERO + UNUSABLE)
     index = build_block_max_index(table, scale=4, components_per_shard=400)
     whole = [(number, [math.floor(4 * x) for x in vector]) for number, vector in SOUND + ZERO]
     expected = brute_force(whole, 50, 5, lambda matrix, query: -matrix @ query)
@@ -80,11 +81,51 @@ def test_top_scores_are_exact_with_ties_repeats_and_odd_vectors(spark):
     assert rows_of(found) == bag(*((*hit, -cost) for *hit, cost in expected))
 
 
+def test_long_vectors_are_scored_exactly_and_only_a_returned_overflow_fails(spark):
+    rows = [(0, [1.0, 1.0]), (1, [3e6, 0.0]), (2, [0.5, 0.5]), (50, [0.0, 3e6])]
+    rows += [(3, [0.0, 2.0**25 + 2.0**-8]), (4, [0.0, -1e300]), (5, [1e30, -1e30])]
+    table = vectors(spark, rows)
+    index = build_block_max_index(table, components_per_shard=8)
+    assert rows_of(index.search(table.where("vec_id % 50 = 0"), k=4)) == bag(
+        (0, 1, 3, 256 * (2**33 + 1)),
+        (0, 2, 1, 256 * 768_000_000),
+        (0, 3, 50, 256 * 768_000_000),
+        (0, 4, 2, 256 * 256),
+        (50, 1, 3, 768_000_000 * (2**33 + 1)),
+        (50, 2, 0, 768_000_000 * 256),
+        (50, 3, 2, 768_000_000 * 128),
+        (50, 4, 1, 0),
+    )
+    with pytest.raises(PySparkException, match="score of 5 for 4 exceeds 64 bits"):
+        index.search(table.where("vec_id = 4"), k=1).collect()
+
+
+@pytest.mark.parametrize("build", [build_permutation_index, build_block_max_index])
+def test_queries_skip_the_shards_of_other_clusters_and_lose_nothing(spark, monkeypatch, build):
+    visits = []
+
+    def count_and_serve(stored, requests, *arguments):
+        visits.append(sum(shards.thawed(row.payload).num_rows for row in requests.collect()))
+        return shards.serve_in_lanes(stored, requests, *arguments)
+
+    monkeypatch.setattr(vector_search, "serve_in_lanes", count_and_serve)
+    monkeypatch.setattr(shards, "_BYTES_PER_LANE", 1000)
+    centres = RANDOM.choice([-1, 1], (20, 32))
+    points = np.round(256 * centres[RANDOM.integers(20, size=4000)] + RANDOM.normal(0, 20, (4000, 32)))
+    table = vectors(spark, enumerate((points / 256).tolist()))
+    found = build(table, components_per_shard=200 * 33).search(table.where("vec_id % 50 = 0"), k=5)
+    cost = distances if build is build_permutation_index else lambda matrix, query: -matrix @ query
+    true = bag(*((q, v) for q, _, v, _ in brute_force(list(enumerate(points)), 50, 5, cost)))
+    recall = (rows_of(found, "query_id vec_id") & true).total() / true.total()
+    assert recall >= (0.95 if build is build_permutation_index else 1)
+    assert visits[0] == 80 and visits[1] < 80 * 21 / 4
+
+
 def test_most_blocks_of_sparse_vectors_are_never_scored():
     weights = RANDOM.integers(-99, 100, size=(4000, 300)) * (RANDOM.random((4000, 300)) < 0.02)
-    shard = {"ids": np.arange(4000), "vectors": weights, **block_bounds(weights, 8)}
-    (_, scores), blocks = top_scores(shard, 8, weights[0], own_id=0, k=5)
-    assert scores.tolist() == sorted((weights[1:] @ weights[0]).tolist(), reverse=True)[:5]
+    shard = {"ids": np.arange(4000), "vectors": weights * 1.0, **block_bounds(weights * 1.0, 8)}
+    hits, blocks = top_scores(shard, 8, weights[:1] * 1.0, np.array([0]), np.array([-math.inf]), 5)
+    assert (-hits.costs).tolist() == sorted((weights[1:] @ weights[0]).tolist(), reverse=True)[:5]
     assert blocks < 500 / 5
 
 
