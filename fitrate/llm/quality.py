@@ -68,7 +68,8 @@ class QualityModel:
     def score(self, documents: DataFrame, column: str = "score") -> DataFrame:
         """Add the chance that each row's text is good, replacing any column of that name.
 
-        Every row is scored, whatever its id; a null text is scored as an empty one.
+        Every row is scored, whatever its id; a null text is scored as an empty one. A text of any
+        length is scored whole, and takes one task about twenty times its size in memory.
         """
 
         def chances(texts: pa.Array) -> Columns:
@@ -79,7 +80,7 @@ class QualityModel:
         return with_computed(documents, ["text"], chances, f"{column} double")
 
     def keep_good(self, documents: DataFrame, least_score: float = 0.5) -> DataFrame:
-        """The rows that score at least ``least_score``, with their own columns."""
+        """The rows that score ``least_score`` or more, so ties stay, with their own columns."""
         score = unused_name(documents, "score")
         return self.score(documents, score).where(F.col(score) >= least_score).drop(score)
 

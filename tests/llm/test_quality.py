@@ -8,7 +8,7 @@ from fitrate.llm import queries
 from fitrate.llm.calibration import pool_adjacent_violators
 from fitrate.llm.quality import FourierFeatures, train_quality_model
 from fitrate.llm.text_statistics import STATISTICS, text_statistics
-from tests.llm.corpus import ODD_ROWS, documents, frame, prose
+from tests.llm.corpus import ODD_ROWS, documents, frame, isotonic_knots, prose
 
 LABELS = "doc_id long, quality int"
 
@@ -64,6 +64,28 @@ def test_partition_sums_give_the_ridge_solution_and_unseen_junk_goes(spark):
     assert scores[0] == scores[1]
 
 
+def test_scores_equal_refitting_without_each_row_and_calibrating_by_brute_force(spark):
+    labels = np.array([int((number % 3 > 0) != (number % 7 == 0)) for number in range(60)])
+    table = documents(spark, ROWS)
+    model = train_quality_model(table, frame(spark, enumerate(labels), LABELS), features=16)
+
+    statistics = text_statistics(pa.array([text for _, text in ROWS]))
+    widths = np.sqrt(len(STATISTICS)) * np.maximum(statistics[:60].std(axis=0), 0.05)
+    dice = np.random.default_rng(0)
+    angles = (statistics - statistics[:60].mean(axis=0)) / widths @ dice.normal(size=(len(widths), 16))
+    design = np.c_[np.cos(angles + dice.uniform(0, 2 * np.pi, 16)) / np.sqrt(8), np.ones(150)]
+
+    def fitted_to(rows):
+        penalised = np.r_[design[rows], np.sqrt(0.1) * np.eye(17)]
+        return design @ np.linalg.lstsq(penalised, np.r_[labels[rows], np.zeros(17)])[0]
+
+    left_out = [fitted_to(np.delete(np.arange(60), row))[row] for row in range(60)]
+    expected = np.interp(fitted_to(np.arange(60)), *isotonic_knots(zip(left_out, labels)))
+    scores = [row.score for row in model.score(table).collect()]
+    assert scores == pytest.approx(expected) and len(set(scores)) > 20
+    assert ROWS[0][0] in [row.doc_id for row in model.keep_good(table, scores[0]).collect()]
+
+
 def test_without_labelled_documents_every_score_is_a_half(spark):
     model = train_quality_model(documents(spark, []), frame(spark, [], LABELS), features=8)
     assert {row.score for row in model.score(documents(spark, ROWS[:3])).collect()} == {0.5}

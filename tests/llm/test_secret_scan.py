@@ -4,9 +4,11 @@ Every key and password here is made up for the test.
 """
 
 import hashlib
+import math
 import random
 import re
 import string
+from collections import Counter
 
 import pytest
 
@@ -87,3 +89,36 @@ def test_the_query_reports_every_pattern_match_and_leaves_prose_alone(spark, dat
         assert set(listed) <= set(row.spans.split(","))
     assert sum(row.n_assign for row in found.values()) > 0
     assert sum(row.n_random for row in found.values()) <= len(found) / 200
+
+
+def log_likelihood(value, samples):
+    """Under a Markov model of ``samples``, worked out from a dictionary of counts."""
+    classes = (" ", string.ascii_lowercase, string.ascii_uppercase, string.digits, "+", "/_-")
+    kind = {symbol: members for members in classes for symbol in members}
+    seen = Counter(step for each in samples for step in zip(f"  {each}", f" {each}", each))
+
+    def times(test):
+        return sum(count for step, count in seen.items() if test(*step))
+
+    def chance(first, second, third):
+        evenly = 1 / len(kind[third])
+        in_class = times(lambda a, b, c: c in kind[third])
+        within = ((times(lambda a, b, c: c == third) + evenly) / (in_class + 1) + evenly) / 2
+        class_step = times(lambda a, b, c: b in kind[second] and c in kind[third]) + 1 / 6
+        by_class = within * class_step / (times(lambda a, b, c: b in kind[second]) + 1)
+        pairs = times(lambda a, b, c: (b, c) == (second, third))
+        by_one = (pairs + by_class) / (times(lambda a, b, c: b == second) + 1)
+        contexts = times(lambda a, b, c: (a, b) == (first, second))
+        by_two = (seen[first, second, third] + by_one) / (contexts + 1)
+        return 0.3 * by_two + 0.3 * by_one + 0.4 * by_class
+
+    return sum(math.log(chance(*step)) for step in zip(f"  {value}", f" {value}", value))
+
+
+def test_log_likelihood_ratios_equal_those_from_dictionaries_of_counts(spark):
+    secrets, names = [BARE_KEY, "Zx81+/Qp0aa7"], ["read_table", "readTable2", "table-name", "a"]
+    samples = [(value, value in secrets) for value in (*secrets, *names, names[0])]
+    model = train_secret_model(frame(spark, samples, SAMPLES).repartition(3))
+    values = [BARE_KEY, "read_name", "Q9/z+", "x", ""]
+    expected = [log_likelihood(v, secrets) - log_likelihood(v, [*names, names[0]]) for v in values]
+    assert model.log_likelihood_ratios(values) == pytest.approx(expected, abs=1e-4)
