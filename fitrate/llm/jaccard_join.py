@@ -9,11 +9,12 @@
    sets. A pair belongs to the first band in which it meets, so it is verified exactly once.
 5. A tile reports each node's number of links and a spanning forest, never the pairs themselves.
 
-No bucket is capped, yet a huge group of near copies need not be compared pair by pair. Followers
-of a crowded leader are first compared with it alone, and those close enough form its *circle*.
-Jaccard distance is a metric, so sets within half the allowed distance of the leader are all linked
-to each other, and their links are counted in bulk. Where only classes matter, the whole distance
-will do. Tiles then verify just the pairs that are not within one circle.
+No bucket is capped, yet a huge group of near copies need not be compared pair by pair. Among the
+followers of a crowded leader, ``twins`` are merged into one. The rest are first compared with the
+leader alone, and those close enough form its *circle*. Jaccard distance is a metric, so sets within
+half the allowed distance of the leader are all linked to each other, and their links are counted in
+bulk. Where only classes matter, the whole distance will do. Tiles then verify just the pairs that
+are not within one circle.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from fitrate.llm.batches import Batches, Columns, map_groups, with_computed
 from fitrate.llm.components import local_roots, with_components
 from fitrate.llm.minhash import Banding, ngram_sets
 from fitrate.llm.tables import broadcast_if_small, id_and_text, text_or_empty, unused_name
+from fitrate.llm.twins import Twins
+from fitrate.operators.hot_keys import join_lookup
 from fitrate.operators.large_groups import top_per_group
 from fitrate.sources.scratch import materialize, materialize_only_result
 
@@ -102,7 +105,8 @@ class JaccardJoin:
             ids = tile["doc_id"].combine_chunks()
             return [ids.take(links[0]), ids.take(links[1]), links[2]]
 
-        found = self._verify(self._tiles(None), list_pairs, "one long, other long, jaccard double")
+        tiles = _Tiling(self._candidates, self._settings).tiles(None)
+        found = self._verify(tiles, list_pairs, "one long, other long, jaccard double")
         ends = F.array_sort(F.array("one", "other"))
         return found.select(ends[0].alias("doc_id"), ends[1].alias("other_id"), "jaccard")
 
@@ -151,28 +155,89 @@ class JaccardJoin:
         once = top_per_group(texts, ["node"], ["doc_id"], 1).drop("place").join(meetings, "node")
         return with_computed(once, ["text"], as_sets, "ngrams binary, size long").drop("text")
 
+    def _verify(
+        self, tiles: DataFrame, report: Callable[[pa.Table, Links], Columns], schema: str
+    ) -> DataFrame:
+        threshold, bands = self._settings.threshold, self.banding.bands
+
+        def verify_tile(key: tuple, batches: Batches) -> Iterator[Columns]:
+            tile = pa.Table.from_batches(batches)
+            yield report(tile, _links(tile, key, bands, threshold))
+
+        return map_groups(tiles, ["leader", "first_chunk", "second_chunk"], verify_tile, schema)
+
+    def _classified_nodes(self, closeness: float) -> DataFrame:
+        """The nodes with their ``n_links`` and the first row of their class, its ``head``.
+
+        The members of a circle of this ``closeness`` are counted as all linked to each other.
+        """
+        tiling, twins = _Tiling(self._candidates, self._settings), None
+        if not tiling.crowded.isEmpty():
+            twins = Twins.among(tiling.around_crowds(), self._settings.threshold)
+            tiling = _Tiling(materialize(twins.merged(self._candidates), "merged"), self._settings)
+        circles = tiling.circles(closeness, self._candidates)
+        found = self._verify(tiling.tiles(circles), _summarise, "node long, root long, links long")
+        if circles is not None:
+            found = found.union(_links_within(circles))
+        found = materialize(found, "links")
+        if twins is not None:
+            found = materialize(twins.spread(found), "links")
+        forest = found.where("node != root").select(
+            F.least("node", "root").alias("low"), F.greatest("node", "root").alias("high")
+        )
+        totals = found.groupBy("node").agg(F.sum("links").alias("links"))
+        linked = with_components(totals.join(self._nodes.select("node", "row"), "node"), forest)
+        linked = materialize(linked, "components")
+        heads = materialize(linked.groupBy("component").agg(F.min("row").alias("head")), "heads")
+        headed = linked.join(broadcast_if_small(heads), "component").select("node", "links", "head")
+        return self._nodes.join(headed, "node", "left").select(
+            "digest",
+            "row",
+            F.coalesce("head", "row").alias("head"),
+            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        )
+
+
+@dataclass(frozen=True)
+class _Tiling:
+    """How the comparisons among ``candidates`` are dealt to tasks of bounded size."""
+
+    candidates: DataFrame
+    settings: JoinSettings
+
     @cached_property
-    def _crowded(self) -> DataFrame:
+    def crowded(self) -> DataFrame:
         """Each ``leader`` whose followers need several ``chunks``."""
-        needed = _by_leader(self._candidates).groupBy("leader").agg(self._chunks().alias("chunks"))
+        needed = _by_leader(self.candidates).groupBy("leader").agg(self._chunks().alias("chunks"))
         return broadcast_if_small(materialize(needed.where("chunks > 1"), "crowded"))
 
+    def around_crowds(self) -> DataFrame:
+        """The followers of crowded leaders, marked as ``crowded``, and all that they meet."""
+        follows = _by_leader(self.candidates).select("node", "leader")
+        crowd = materialize(follows.join(self.crowded, "leader").select("node").distinct(), "crowd")
+        met = follows.join(crowd, "node").select("leader").distinct()
+        near = join_lookup(follows, materialize(met, "met-leaders"), ["leader"]).select("node")
+        marked = near.distinct().join(crowd.withColumn("crowded", F.lit(True)), "node", "left")
+        return self.candidates.join(broadcast_if_small(materialize(marked, "near-crowds")), "node")
+
     def _chunks(self, counts: Column | None = None) -> Column:
         """How many chunks a group's nodes fill, or those of them for which ``counts`` holds."""
         weight = F.greatest("size", F.lit(_LEAST_WEIGHT))
         weight = weight if counts is None else F.when(counts, weight)
-        return F.least(F.ceil(F.sum(weight) / self._settings.ngrams_per_chunk), F.count(weight))
+        return F.least(F.ceil(F.sum(weight) / self.settings.ngrams_per_chunk), F.count(weight))
 
-    def _circles(self, closeness: float) -> DataFrame | None:
+    def circles(self, closeness: float, leaders: DataFrame) -> DataFrame | None:
         """Each ``node`` at least this similar to its smallest leader, if that one is crowded.
 
-        The leader names the ``circle``. Without any crowded leader the result is ``None``.
+        The leader, whose set is among ``leaders``, names the ``circle``. Without any crowded leader
+        the result is ``None``.
         """
-        if self._crowded.isEmpty():
+        if self.crowded.isEmpty():
             return None
 
         def in_chunks(leader: Column, chunk: Column, is_centre: bool) -> DataFrame:
-            led = self._candidates.withColumn("leader", leader).join(self._crowded, "leader")
+            sets = leaders if is_centre else self.candidates
+            led = sets.withColumn("leader", leader).join(self.crowded, "leader")
             marked = led.withColumn("is_centre", F.lit(is_centre)).withColumn("chunk", chunk)
             return marked.select("leader", "chunk", "is_centre", "node", "copies", "ngrams")
 
@@ -188,20 +253,20 @@ class JaccardJoin:
         near = map_groups(followers.union(centres), ["leader", "chunk"], measure, schema)
         return materialize(near, "circles")
 
-    def _tiles(self, circles: DataFrame | None) -> DataFrame:
+    def tiles(self, circles: DataFrame | None) -> DataFrame:
         """Each candidate once for every tile that it is in.
 
         A crowded leader's largest circle gets the last, *inner* chunks to itself. No tile is made
         of two of these.
         """
         if circles is None:
-            members = _by_leader(self._candidates).withColumn("circle", F.lit(None).cast("long"))
-            layouts = self._crowded.selectExpr(
+            members = _by_leader(self.candidates).withColumn("circle", F.lit(None).cast("long"))
+            layouts = self.crowded.selectExpr(
                 "leader", "chunks AS outer_chunks", "0 AS inner_chunks", "NULL AS largest"
             )
         else:
             circled = broadcast_if_small(circles.drop("copies"))
-            members = _by_leader(self._candidates.join(circled, "node", "left"))
+            members = _by_leader(self.candidates.join(circled, "node", "left"))
             layouts = self._layouts(members)
 
         outer, inner = F.coalesce("outer_chunks", F.lit(1)), F.coalesce("inner_chunks", F.lit(0))
@@ -225,7 +290,7 @@ class JaccardJoin:
 
     def _layouts(self, members: DataFrame) -> DataFrame:
         """Each crowded leader's ``largest`` circle, its ``inner_chunks`` and ``outer_chunks``."""
-        crowds = members.join(self._crowded, "leader", "left_semi")
+        crowds = members.join(self.crowded, "leader", "left_semi")
         sizes = crowds.dropna(subset="circle").groupBy("leader", "circle").count()
         largest = F.max(F.struct("count", "circle"))["circle"].alias("largest")
         chosen = materialize(sizes.groupBy("leader").agg(largest), "largest-circles")
@@ -236,42 +301,6 @@ class JaccardJoin:
         )
         return broadcast_if_small(materialize(layouts, "layouts"))
 
-    def _verify(
-        self, tiles: DataFrame, report: Callable[[pa.Table, Links], Columns], schema: str
-    ) -> DataFrame:
-        threshold, bands = self._settings.threshold, self.banding.bands
-
-        def verify_tile(key: tuple, batches: Batches) -> Iterator[Columns]:
-            tile = pa.Table.from_batches(batches)
-            yield report(tile, _links(tile, key, bands, threshold))
-
-        return map_groups(tiles, ["leader", "first_chunk", "second_chunk"], verify_tile, schema)
-
-    def _classified_nodes(self, closeness: float) -> DataFrame:
-        """The nodes with their ``n_links`` and the first row of their class, its ``head``.
-
-        The members of a circle of this ``closeness`` are counted as all linked to each other.
-        """
-        circles = self._circles(closeness)
-        found = self._verify(self._tiles(circles), _summarise, "node long, root long, links long")
-        if circles is not None:
-            found = found.union(_links_within(circles))
-        found = materialize(found, "links")
-        forest = found.where("node != root").select(
-            F.least("node", "root").alias("low"), F.greatest("node", "root").alias("high")
-        )
-        totals = found.groupBy("node").agg(F.sum("links").alias("links"))
-        linked = with_components(totals.join(self._nodes.select("node", "row"), "node"), forest)
-        linked = materialize(linked, "components")
-        heads = materialize(linked.groupBy("component").agg(F.min("row").alias("head")), "heads")
-        headed = linked.join(broadcast_if_small(heads), "component").select("node", "links", "head")
-        return self._nodes.join(headed, "node", "left").select(
-            "digest",
-            "row",
-            F.coalesce("head", "row").alias("head"),
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        )
-
 
 def _row_identity() -> Column:
     """Tells rows apart unless id and text are both equal, and orders them by id, null last."""

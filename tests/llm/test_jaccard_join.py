@@ -116,6 +116,31 @@ def test_a_crowd_of_looser_copies_is_merged_without_comparing_its_pairs(spark, t
     assert tile_rows[0] < len(rows)
 
 
+def test_four_times_a_loose_crowd_takes_hardly_more_tiles(spark, tile_rows):
+    def crowd(size):
+        rows = [(number, edited(numbered(0, 104), number, 1)) for number in range(size)]
+        join = JaccardJoin(documents(spark, rows), JoinSettings(ngrams_per_chunk=16_384))
+        return rows, rows_of(join.classes(), "doc_id class_id n_links")
+
+    rows, found = crowd(400)
+    assert found == brute_force(rows)[0]
+    assert crowd(1600)[1].total() == 1600 and tile_rows[1] < 2 * tile_rows[0]
+
+
+def test_twins_that_are_unlike_each_other_share_a_class_only_through_a_third_text(spark):
+    def filled_in(first, number):
+        return numbered(first, first + 41).replace(f"w{first + 20}", f"name{first + number}")
+
+    rows = [(first + n, filled_in(first, n)) for first in (0, 100) for n in range(30)]
+    endings = [numbered(1000 + 5 * n, 1005 + 5 * n) for n in range(30)]
+    rows += [(200 + n, f"{numbered(200, 230)} {ending}") for n, ending in enumerate(endings)]
+    rows += [(300, numbered(200, 230)), rows[0]]
+    found = JaccardJoin(documents(spark, rows), JoinSettings(ngrams_per_chunk=4096)).classes()
+    expected = brute_force(rows)[0]
+    assert (101, 101, 0) in expected and (229, 200, 1) in expected
+    assert rows_of(found, "doc_id class_id n_links") == expected
+
+
 def test_components_follow_a_long_path_and_a_hub(spark):
     path = random.Random(1).sample(range(60), 60)
     edges = [sorted(pair) for pair in pairwise(path)] + [(leaf, 199) for leaf in range(100, 199)]
