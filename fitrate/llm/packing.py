@@ -38,8 +38,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
     offset 0 without gaps. Repeated rows each get a place, other columns are carried along, and
     the result does not depend on the order or partitioning of the rows.
     """
-    whole = F.struct(*(f"`{name}`" for name in pieces.drop("sequence_id", "offset").columns))
-    wrapped = pieces.select(F.col("length").cast("long"), whole.alias("piece"))
+    unplaced = pieces.drop("sequence_id", "offset")
+    wrapped = unplaced.select(F.col("length").cast("long"), F.struct("*").alias("piece"))
     stored = materialize(wrapped, "pieces")
     histogram = dict(collect_bounded(stored.groupBy("length").count(), capacity, "piece lengths"))
     plan = plan_sequences(histogram, capacity)

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fitrate.llm import queries
+from fitrate.llm.batches import SLICE_BYTES
 from fitrate.sources.scratch import materialize
 from tests.builders import bag, rows_of
 from tests.llm import test_jaccard_join, test_line_dedup, test_packing
-from tests.llm.corpus import ODD_ROWS, documents, frame, words_of
+from tests.llm.corpus import ODD_ROWS, documents, frame, prose, words_of
 
 
 def test_the_stages_filter_clean_thin_mix_and_pack(spark, data_dir):
@@ -41,6 +42,21 @@ def test_the_stages_filter_clean_thin_mix_and_pack(spark, data_dir):
     assert test_packing.checked_sequences(results[4], 2048)
 
 
+def test_a_text_of_over_five_megabytes_passes_every_stage_whole(spark, tmp_path):
+    frame(spark, [], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    line = prose(1, 60).replace("\n", " ")
+    rows = [(1, "\n".join(f"{number} {line}" for number in range(14_000))), (2, "A short one")]
+    assert len(rows[0][1].encode()) > 5 << 20 > SLICE_BYTES
+    docs = documents(spark, rows).withColumn("source", F.col("doc_id").cast("string"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, str(tmp_path)), name)
+    mixed = list(rows_of(docs, "doc_id text").elements())
+    assert set(mixed) == set(rows)
+    packed = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
+    pieces = bag(*(piece[:4] for piece in test_packing.pieces_of(mixed, 2048)))
+    assert rows_of(packed, "doc_id piece start length") == pieces
+
+
 def test_empty_tables_run_through(spark, tmp_path):
     tables = {
         "documents": "doc_id long, text string, lang string, source string, n_chars long",
