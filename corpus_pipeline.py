@@ -21,7 +21,11 @@ from fitrate.sources.scratch import materialize_only_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. A null text is judged as an empty one."""
+    """Drop what the quality classifier rejects.
+
+    A null text is judged as an empty one, and repeated rows share their fate. Unlabelled rows are
+    judged like all others; if no row has a label, all stay.
+    """
     labels = QUALITY_FOLD.others(read_table(spark, sf_dir, "labels"))
     return train_quality_model(docs, labels).keep_good(docs)
 
@@ -31,7 +35,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     cleaned = deduplicate_lines(docs, with_counts=False).withColumn(
         "n_chars", F.length("text").cast("long")
     )
-    return cleaned.select(*(f"`{name}`" for name in docs.columns))
+    return cleaned.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,12 +44,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the standard mix takes it: never, once or twice."""
+    """Give each document as often as the standard mix takes it: never, once or twice.
+
+    A null or empty text has no words, so it counts nothing towards its source's target.
+    """
     return standard_mix(measure_documents(docs)).sample(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence; a document that comes twice is packed twice."""
+    """Place every piece of every row in a sequence; a document that comes twice is packed twice.
+
+    A null or empty text is one piece, of just the end token.
+    """
     return packing_layout(docs)
 
 
