@@ -1,13 +1,13 @@
 """Exact top-k search by inner product, with block-max pruning (Mallia, Suel and Tonellotto, 2024).
 
 Each component of an integer vector is a term. A shard's rows, with similar ones side by side, are
-cut into blocks, and each block records every term's greatest and least weight. Summed over a query's
-terms these bound the score of all its rows. Blocks are scored through their forward index in
-falling order of that bound, until the next bound is below the k-th best score. The same bound on a
-whole shard spares the query its visit; see ``vector_search``.
+cut into blocks, and each block records every term's greatest and least weight. Summed over a
+query's terms these bound the score of all its rows. Blocks are scored through their forward index
+in falling order of that bound, until the next bound is below the k-th best score. The same bound on
+a whole shard spares the query its visit; see ``vector_search``.
 
-How much is skipped depends on the data: most blocks for sparse or clustered vectors, and almost none
-for dense ones that are spread evenly. The result is exact either way.
+How much is skipped depends on the data: most blocks for sparse or clustered vectors, and almost
+none for dense ones that are spread evenly. The result is exact either way.
 """
 
 from __future__ import annotations
@@ -73,12 +73,16 @@ class _TopScores:
         rounding = 1e-9 * np.abs(queries) @ np.maximum(-least, most).T
         return np.minimum(-_bounds(queries, least.T, most.T) - rounding, float(_LARGEST_SCORE))
 
-    def in_shard(self, shard: Arrays, ids: np.ndarray, queries: np.ndarray, bars: np.ndarray) -> Hits:
+    def in_shard(
+        self, shard: Arrays, ids: np.ndarray, queries: np.ndarray, bars: np.ndarray
+    ) -> Hits:
         width = shard["vectors"].shape[1]
         queries, found = widened(queries, width)[:, :width], []
-        for band in np.split(np.arange(len(ids)), range(_QUERIES_PER_BAND, len(ids), _QUERIES_PER_BAND)):
-            hits, _ = top_scores(shard, self.block_size, queries[band], ids[band], -bars[band], self.k)
-            found.append(hits._replace(askers=band[hits.askers]))
+        floors = np.where(bars < float(_LARGEST_SCORE), -bars, -np.inf)
+        for first in range(0, len(ids), _QUERIES_PER_BAND):
+            band = (values[first : first + _QUERIES_PER_BAND] for values in (queries, ids, floors))
+            hits, _ = top_scores(shard, self.block_size, *band, self.k)
+            found.append(hits._replace(askers=first + hits.askers))
         askers, others, costs = map(np.concatenate, zip(*found))
         held = [Decimal(max(min(int(cost), _LARGEST_SCORE), -_LARGEST_SCORE)) for cost in costs]
         return Hits(askers, others, pa.array(held, pa.decimal128(38, 0)))
@@ -157,7 +161,7 @@ def _quantised(vectors: DataFrame, scale: float) -> DataFrame:
     """Whole components, kept in doubles because these hold far larger ones than 64 bits do."""
 
     def whole(x: Column) -> Column:
-        large = F.greatest(F.least(x * scale, F.lit(sys.float_info.max)), F.lit(-sys.float_info.max))
+        large = F.sign(x) * F.least(F.abs(x * scale), F.lit(sys.float_info.max))
         return F.when(F.abs(x * scale) < 2.0**53, F.floor(x * scale)).otherwise(large)
 
     return finite_vectors(vectors).withColumn("embedding", F.transform("embedding", whole))

@@ -177,7 +177,7 @@ class Decontamination:
 
     @cached_property
     def _prefixes(self) -> DataFrame:
-        """Each window's rarest tokens, with its ``sequence`` of tokens and the overlap ``needed``."""
+        """Each window's rarest tokens, with its token ``sequence`` and the overlap ``needed``."""
         placed = self._window_shingles.join(self._tokens, "shingle")
         sequence = F.array_sort(F.collect_list(F.struct("position", "token")))["token"]
         by_window = placed.groupBy("window", F.col("n_words").alias("length"))
@@ -189,7 +189,7 @@ class Decontamination:
         return materialize(sized.withColumn("token", F.explode(prefix)), "prefixes")
 
     def _candidates(self) -> DataFrame:
-        """Each occurrence of a prefix token with its window and the document's tokens ``nearby``."""
+        """Each occurrence of a prefix token, with its window and the tokens ``nearby``."""
         _, reach = self._widths_and_reach
         probing = self._prefixes.groupBy("token").agg(F.min("needed").alias("least_needed"))
         tokens = materialize(self._tokens.join(probing, "token", "left"), "probing-tokens")
@@ -224,7 +224,7 @@ class Decontamination:
         held = F.filter("nearby", lambda at: at.position.between(start, start + count - 1))["token"]
         shared = F.size(F.array_intersect(held, "sequence"))
         contained = stretches.withColumn("shared", shared).where("shared >= needed")
-        verified = contained.where(held == F.col("sequence")) if self.matching.verbatim else contained
+        verified = contained.where((held == F.col("sequence")) | (not self.matching.verbatim))
         end = F.least(start + F.col("length"), "n_words").alias("end")
         containment = (F.col("shared") / F.col("size")).alias("containment")
         return materialize(verified.select("document", "start", end, "window", containment), "hits")
@@ -263,7 +263,8 @@ def _shingled(texts: DataFrame, key: str, widths: Sequence[int]) -> DataFrame:
     placed = texts.select(key, size.alias("n_words"), runs)
 
     def of_width(width: int) -> Column:
-        return F.when(F.col("width") == width, F.concat_ws(" ", *(f"run.{n}" for n in names[:width])))
+        words = (f"run.{name}" for name in names[:width])
+        return F.when(F.col("width") == width, F.concat_ws(" ", *words))
 
     opens = F.coalesce("position", F.lit(0)) == 0
     wanted = F.when(opens, F.lit([0, *widths])).otherwise(F.lit(list(widths)))

@@ -67,7 +67,8 @@ def _refine(matrix: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, float]
     least_gap = norm * max(_CLEAR_GAP * error, np.sqrt(np.finfo(float).eps))
     clusters = _clusters(values, least_gap)
     apart = clusters[:, None] != clusters
-    correction = np.divide(projected + values * skew, values - values[:, None], skew / 2, where=apart)
+    gaps = values - values[:, None]
+    correction = np.divide(projected + values * skew, gaps, out=skew / 2, where=apart)
     vectors = vectors + vectors @ correction
 
     for cluster in np.flatnonzero(np.bincount(clusters) > 1):

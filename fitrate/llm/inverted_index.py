@@ -62,8 +62,8 @@ class InvertedIndex:
         for first in range(0, queries.count if self.vectors.count else 0, _QUERIES_AT_ONCE):
             count = min(_QUERIES_AT_ONCE, queries.count - first)
             own = slice(*queries.rows.searchsorted([first, first + count]))
-            part = SparseRows(queries.rows[own] - first, queries.terms[own], queries.weights[own], count)
-            best = self._search(part, k)
+            entries = queries.rows[own] - first, queries.terms[own], queries.weights[own]
+            best = self._search(SparseRows(*entries, count), k)
             found.append(best._replace(queries=best.queries + first))
         *columns, blocks_read = zip(*found)
         return TopRows(*map(np.concatenate, columns), sum(blocks_read))

@@ -87,7 +87,8 @@ class _Scorer:
         """For each request to a shard: its tokens' exact counts, and its n-grams' levels."""
         for bundle in batched(requests, 16):
             tokens, ngrams = zip(*(Inquiry.read_request(request[8:]) for request in bundle))
-            levels = self.settings.code.probe(arrays["filter"], with_shard(np.hstack(ngrams), shard))
+            keys = with_shard(np.concatenate(ngrams), shard)
+            levels = self.settings.code.probe(arrays["filter"], keys)
             per_request = np.split(levels.astype(np.uint8), np.cumsum(list(map(len, ngrams)))[:-1])
             yield [
                 [int.from_bytes(request[:8]) for request in bundle],
@@ -107,11 +108,13 @@ class _Scorer:
         counts = np.frombuffer(b"".join(answers["counts"]), np.int64)
         counts = Inquiry.in_asked_order(counts, memo, "tokens")
         found = np.frombuffer(b"".join(answers["levels"]), np.uint8)
-        levels[unknown] = np.append(code.quantise(counts), Inquiry.in_asked_order(found, memo, "ngrams"))
+        found = Inquiry.in_asked_order(found, memo, "ngrams")
+        levels[unknown] = np.append(code.quantise(counts), found)
         known, base = self._baseline(counts, unknown[0], per_text)
 
         chances = _probabilities(code.expected_counts(levels), places, self.mass, self.settings)
-        score = np.add.reduceat(np.where(places > 0, np.log10(chances), 0), offsets_of(per_text)[:-1])
+        logs = np.where(places > 0, np.log10(chances), 0)
+        score = np.add.reduceat(logs, offsets_of(per_text)[:-1])
         ids = pa.array(memo["ids"], mask=memo["nameless"])
         yield [ids, per_text - 1, memo["known"] + known, memo["base"] + base, score]
 
@@ -137,7 +140,7 @@ class _Scorer:
     def _baseline(
         self, counts: np.ndarray, chosen: np.ndarray, per_text: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Of each text's ``chosen`` tokens, given their counts: the known ones and the base score."""
+        """Of each text's ``chosen`` tokens with these counts: the known ones and base score."""
         scored = places_in_text(per_text)[chosen] > 0
         texts, counts = owners_of(per_text)[chosen][scored], counts[scored]
         logs = np.log10((counts + self.settings.pseudo_count) / self.mass)

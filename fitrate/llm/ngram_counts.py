@@ -1,8 +1,8 @@
 """Count all n-grams of a corpus in shards, and put questions to these in few bytes.
 
 A token is known by a 64-bit hash, since its count must be exact. A longer n-gram is known by its
-shard and 32 bits of its hash, of which only the latter travel. Two n-grams of a shard then agree far
-more seldom than its Bloom filter errs anyway.
+shard and 32 bits of its hash, of which only the latter travel. Two n-grams of a shard then agree
+far more seldom than its Bloom filter errs anyway.
 """
 
 from __future__ import annotations
@@ -67,7 +67,8 @@ def count_in_shards(
         for kind, found in zip(_KEY_TYPES, (keys[0][whole[0]], keys[1:][whole[1:]])):
             distinct, counts = np.unique(found, return_counts=True)
             for shard, part in _stretches(_shard_of(kind, distinct, shards)):
-                rows.append((shard, kind, *_sent(distinct[part].astype(_KEY_TYPES[kind]), counts[part])))
+                short_keys = distinct[part].astype(_KEY_TYPES[kind])
+                rows.append((shard, kind, *_sent(short_keys, counts[part])))
         return list(map(list, zip(*rows)))
 
     def build_shard(key: tuple, batches: Batches) -> Iterator[Columns]:
@@ -81,9 +82,11 @@ def count_in_shards(
 
         share = frequent * (shard + 1) // shards - frequent * shard // shards
         fit = code.quantise(counts) >= LEAST_FREQUENT_LEVEL
-        offered = *_commonest(tokens, token_counts, share), *_commonest(ngrams[fit], counts[fit], share)
+        offered = _commonest(tokens, token_counts, share)
+        offered += _commonest(ngrams[fit], counts[fit], share)
         offer = pack(dict(zip(("tokens", "token_counts", "ngrams", "counts"), offered)))
-        yield [[shard], [pack(stored)], [offer if share else None], [token_counts.sum()], [len(tokens)]]
+        row = shard, pack(stored), offer if share else None, token_counts.sum(), len(tokens)
+        yield [[value] for value in row]
 
     partial = map_slices(texts, tally_slice, "shard int, kind string, keys binary, repeats binary")
     every_shard = texts.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
@@ -146,7 +149,8 @@ class Inquiry:
         originals = memo[f"{kind}_originals"]
         values = np.empty(len(answers) + len(originals), answers.dtype)
         is_first = np.unpackbits(memo[f"{kind}_is_first"], count=len(values)).view(bool)
-        values[np.flatnonzero(is_first)[np.argsort(memo[f"{kind}_shards"], kind="stable")]] = answers
+        as_sent = np.argsort(memo[f"{kind}_shards"], kind="stable")
+        values[np.flatnonzero(is_first)[as_sent]] = answers
         values[~is_first] = values[originals]
         return values
 

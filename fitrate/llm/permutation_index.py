@@ -78,7 +78,9 @@ class _Nearest:
         outside = (queries - queries.clip(low, high) for low, high in zip(least, most))
         return np.column_stack([np.linalg.norm(gaps, axis=1) for gaps in outside])
 
-    def in_shard(self, shard: Arrays, ids: np.ndarray, queries: np.ndarray, bars: np.ndarray) -> Hits:
+    def in_shard(
+        self, shard: Arrays, ids: np.ndarray, queries: np.ndarray, bars: np.ndarray
+    ) -> Hits:
         vectors = widened(shard["vectors"], queries.shape[1])
         queries = widened(queries, vectors.shape[1])
         share = math.ceil(self.first_share * len(vectors))
@@ -86,7 +88,8 @@ class _Nearest:
         for asker, nearest in enumerate(nearest_pivots(queries, self.pivots, self.prefix)):
             order = np.argsort(footrule_distances(shard, nearest), kind="stable")
             others = order[shard["ids"][order] != ids[asker]]
-            near, distances = _rerank(queries[asker], shard["ids"], vectors, others, at_first, self.k)
+            query = queries[asker]
+            near, distances = _rerank(query, shard["ids"], vectors, others, at_first, self.k)
             within = distances <= bars[asker]
             found.append((np.full(within.sum(), asker), near[within], distances[within]))
         return Hits(*map(np.concatenate, zip(*found)))

@@ -60,7 +60,9 @@ def serve(shards: DataFrame, requests: DataFrame, answer: Answer, schema: str) -
     return _served(both.repartitionById(partitions, "shard"), answer, schema)
 
 
-def serve_in_lanes(shards: DataFrame, requests: DataFrame, answer: Answer, schema: str) -> DataFrame:
+def serve_in_lanes(
+    shards: DataFrame, requests: DataFrame, answer: Answer, schema: str
+) -> DataFrame:
     """As :func:`serve`, for requests that favour some shards. They are computed twice.
 
     A shard is copied to as many *lanes* as its requests need, and not moved at all without any.

@@ -39,7 +39,7 @@ DOUBT = 0.1
 VOTE_SHARE = 0.01
 
 _CALIBRATION_FOLDS = 5
-# Made-up examples with these votes are toxic to the same degree. They guide where real ones are few.
+# Imagined examples that are as toxic as these votes say. They guide where real ones are few.
 _PRIOR_VOTES = (0.0, 0.25, 0.5, 0.75, 1.0)
 _JUDGED = (
     "evidence array<struct<example_id: long, cosine: double, label: double>>, "
@@ -101,7 +101,7 @@ class ToxicityModel:
     calibration: Calibration = Calibration((0.0, 1.0), (0.0, 1.0))
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """One row per input row: ``doc_id``, ``evidence``, its ``vote`` and a ``score`` from 0 to 1.
+        """One row per input row: ``doc_id``, ``evidence``, ``vote`` and a ``score`` from 0 to 1.
 
         The evidence lists the nearest voters (``example_id``, ``cosine``, ``label``), ties to the
         smaller id. Only a text that shares no word with any, such as a null or empty one, has none;
@@ -202,7 +202,8 @@ def _fetched(voters: DataFrame) -> tuple[np.ndarray, np.ndarray, SparseRows]:
         return [as_lists(terms.view(np.int64), per_text), as_lists(counts, per_text)]
 
     counted = with_computed(voters, ["text"], count_words, "terms array<long>, counts array<int>")
-    table = counted.drop("text").toArrow().sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+    table = counted.drop("text").toArrow()
+    table = table.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
     (terms, per_text), (counts, _) = from_lists(table["terms"]), from_lists(table["counts"])
     vectors = SparseRows(owners_of(per_text), terms.view(np.uint64), counts, table.num_rows)
     return table["doc_id"].to_numpy(), table["label"].to_numpy(), vectors
@@ -220,7 +221,7 @@ def _weighed(terms: np.ndarray, learners: DataFrame, documents: DataFrame) -> Te
             found = positions_in(shared.value, hashes)
             owners, found, size = owners[found >= 0], found[found >= 0], len(shared.value)
             columns = (column.to_numpy() for column in batch.columns[1:])
-            return np.array([np.append(np.bincount(found, c[owners], size), c.sum()) for c in columns])
+            return np.array([np.r_[np.bincount(found, c[owners], size), c.sum()] for c in columns])
 
         shape = len(amounts), len(terms) + 1
         return sum_over_slices(rows.select("text", *amounts), of_slice, shape)

@@ -106,7 +106,8 @@ class ProductQuantiser:
             totals = np.zeros(shape, object)
             for batch in batches:
                 matrix = self._as_rows(batch["embedding"])
-                for total, part, found in zip(totals, np.hsplit(matrix, parts), self._search(matrix)):
+                assigned = zip(totals, np.hsplit(matrix, parts), self._search(matrix))
+                for total, part, found in assigned:
                     order = np.argsort(found.entries.astype(np.uint8), kind="stable")
                     counts = np.bincount(found.entries)
                     used = np.flatnonzero(counts)
@@ -124,7 +125,9 @@ class ProductQuantiser:
         return ProductQuantiser(moved.astype(np.int64), self.scale)
 
 
-def train_quantiser(vectors: DataFrame, settings: CodeSettings = CodeSettings()) -> ProductQuantiser:
+def train_quantiser(
+    vectors: DataFrame, settings: CodeSettings = CodeSettings()
+) -> ProductQuantiser:
     """Learn the codebooks from every row's ``embedding``, starting from the smallest ``vec_id``.
 
     Vectors that are null or hold a null, NaN or infinity take no part. A repeated row counts again.

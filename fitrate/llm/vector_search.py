@@ -54,8 +54,10 @@ class Search(Protocol):
     def least_costs(self, queries: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
         """For each query and box, a cost that no vector within the box can go below."""
 
-    def in_shard(self, shard: Arrays, ids: np.ndarray, queries: np.ndarray, bars: np.ndarray) -> Hits:
-        """Each query's best rows that have another id; those costing over its bar may be left out."""
+    def in_shard(
+        self, shard: Arrays, ids: np.ndarray, queries: np.ndarray, bars: np.ndarray
+    ) -> Hits:
+        """Each query's best rows with another id; those that cost over its bar may be left out."""
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,7 @@ class ShardedVectors:
     directory: DataFrame
 
     def search(self, queries: DataFrame, search: Search) -> DataFrame:
-        """Each query's best hits over all shards: ``query_id``, ``rank``, ``vec_id`` and ``cost``."""
+        """Each query's best hits in all shards: ``query_id``, ``rank``, ``vec_id``, ``cost``."""
         if search.k < 1:
             raise ValueError("at least one result per query must be asked for")
         distinct = materialize(queries.distinct(), "queries")
@@ -74,7 +76,8 @@ class ShardedVectors:
         last = first.where(F.col("rank") == search.k)
         bars = last.select(F.col("query_id").alias("vec_id"), F.col("cost").cast("double"))
         barred = distinct.join(bars, "vec_id", "left").withColumnRenamed("cost", "bar")
-        return self._ranked(materialize(barred.fillna(np.inf, "bar"), "bars"), search, _within_reach)
+        barred = materialize(barred.fillna(np.inf, "bar"), "bars")
+        return self._ranked(barred, search, _within_reach)
 
     def _ranked(self, queries: DataFrame, search: Search, choose: Callable) -> DataFrame:
         def route(page: Arrays, block: pa.RecordBatch) -> Iterator[Columns]:
@@ -122,7 +125,7 @@ def widened(matrix: np.ndarray, width: int) -> np.ndarray:
 def build_shards(
     vectors: DataFrame, index: Callable[[np.ndarray], Arrays], components_per_shard: int
 ) -> ShardedVectors:
-    """Store the distinct rows as shards of ``ids``, ``vectors`` and what ``index`` makes of them."""
+    """Store the distinct rows as shards of ``ids``, ``vectors`` and their ``index``."""
     rows, width = count_and_width(vectors)
     sample = bounded_sample(vectors, _LANDMARKS, F.struct("vec_id", "embedding"), seed=0)
     chain = likeness.chained(as_matrix(sample.toArrow()["embedding"]))
@@ -132,7 +135,8 @@ def build_shards(
 
     def build(batches: Batches) -> Iterator[Columns]:
         if held := list(batches):
-            table = pa.Table.from_batches(held).sort_by([("place", "ascending"), ("vec_id", "ascending")])
+            table = pa.Table.from_batches(held)
+            table = table.sort_by([("place", "ascending"), ("vec_id", "ascending")])
             matrix = as_matrix(table["embedding"])
             arrays = {"ids": table["vec_id"].to_numpy(), "vectors": matrix, **index(matrix)}
             outline = (matrix / len(matrix)).sum(axis=0), matrix.min(axis=0), matrix.max(axis=0)
@@ -158,7 +162,9 @@ def _most_promising(search: Search, queries: np.ndarray, _: np.ndarray, page: Ar
     return costs.argmin(axis=1, keepdims=True) == np.arange(costs.shape[1])
 
 
-def _within_reach(search: Search, queries: np.ndarray, bars: np.ndarray, page: Arrays) -> np.ndarray:
+def _within_reach(
+    search: Search, queries: np.ndarray, bars: np.ndarray, page: Arrays
+) -> np.ndarray:
     costs = search.least_costs(queries, page["least"], page["greatest"])
     return ~np.isfinite(costs) | (costs <= _loosened(bars)[:, None])
 

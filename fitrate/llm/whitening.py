@@ -112,7 +112,9 @@ def fit_whitening(vectors: DataFrame, components: int | None = None) -> Whitenin
     return Whitening(count, total, pairs.vectors[:, kept], pairs.values[kept], trace)
 
 
-def _summed(vectors: DataFrame, width: int, share: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+def _summed(
+    vectors: DataFrame, width: int, share: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
     """The sum of the matrices that ``share`` makes of each slice of the vectors."""
     embeddings = vectors.select(F.col("embedding").cast("array<double>"))
     shape = share(np.zeros((0, width))).shape

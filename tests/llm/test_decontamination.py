@@ -38,7 +38,8 @@ def brute_force(text, items, matching):
             for start, stretch in enumerate(stretches):
                 if matching.verbatim and stretch != window:
                     continue
-                if len(shingles & set(runs(stretch, width))) / len(shingles) >= matching.containment:
+                shared = shingles & set(runs(stretch, width))
+                if len(shared) / len(shingles) >= matching.containment:
                     hit.update(range(start, start + len(stretch)))
                     found.add(item_id)
     starts = sorted(place for place in hit if place - 1 not in hit)
@@ -55,7 +56,7 @@ def assert_equals_brute_force(spark, rows, items, matching=Matching()):
 
 
 def test_odd_texts_short_items_and_windows_that_repeat_themselves(spark):
-    items = [(10, QUESTION), (10, QUESTION), (9, QUESTION[:60]), (None, "one id with this"), (3, "")]
+    items = [*[(10, QUESTION)] * 2, (9, QUESTION[:60]), (None, "one id with this"), (3, "")]
     items += [(4, None), (5, "TWICE"), (6, "stays 😀"), (7, "ha ho " * 6), (8, prose(905, 30))]
     rows = [
         (1, f"{prose(1, 20)} {QUESTION.upper()}"),
@@ -81,7 +82,8 @@ def test_no_match_is_lost_among_texts_of_very_few_words(spark, matching):
 
     def texts(count, shortest, longest):
         lengths = (dice.randint(shortest, longest) for _ in range(count))
-        return list(enumerate(" ".join(dice.choices("abcde", (8, 4, 2, 1, 1), k=n)) for n in lengths))
+        drawn = (dice.choices("abcde", (8, 4, 2, 1, 1), k=length) for length in lengths)
+        return list(enumerate(map(" ".join, drawn)))
 
     assert_equals_brute_force(spark, texts(150, 0, 25), texts(12, 5, 12), matching)
 

@@ -72,7 +72,8 @@ def test_scores_equal_refitting_without_each_row_and_calibrating_by_brute_force(
     statistics = text_statistics(pa.array([text for _, text in ROWS]))
     widths = np.sqrt(len(STATISTICS)) * np.maximum(statistics[:60].std(axis=0), 0.05)
     dice = np.random.default_rng(0)
-    angles = (statistics - statistics[:60].mean(axis=0)) / widths @ dice.normal(size=(len(widths), 16))
+    standardised = (statistics - statistics[:60].mean(axis=0)) / widths
+    angles = standardised @ dice.normal(size=(len(widths), 16))
     design = np.c_[np.cos(angles + dice.uniform(0, 2 * np.pi, 16)) / np.sqrt(8), np.ones(150)]
 
     def fitted_to(rows):

@@ -66,7 +66,7 @@ def brute_force(rows, labels, voters, k):
 
     vectors = {doc_id: vector(by_id[doc_id]) for doc_id in voters}
     for own in map(vector, counts):
-        cosines = {n: sum(w * own.get(t, 0) for t, w in other.items()) for n, other in vectors.items()}
+        cosines = {n: sum(w * own.get(t, 0) for t, w in vectors[n].items()) for n in voters}
         nearest = sorted(filter(cosines.get, voters), key=lambda n: (-round(cosines[n], 12), n))[:k]
         cast = 0.1 + sum(cosines[n] ** 2 for n in nearest)
         vote = sum(cosines[n] ** 2 * labels[n] for n in nearest) / cast
@@ -122,7 +122,8 @@ def test_without_toxic_examples_every_score_is_zero(spark):
 
 def labelled_scores(spark, folder):
     tables = (queries.read_table(spark, folder, name) for name in ("labels", "documents"))
-    return queries.toxicity_scores(spark, folder).join(next(tables), "doc_id").join(*tables, "doc_id")
+    labelled = next(tables).join(next(tables), "doc_id")
+    return queries.toxicity_scores(spark, folder).join(labelled, "doc_id")
 
 
 def test_the_query_is_accurate_on_held_out_labels(spark, data_dir):
@@ -135,4 +136,5 @@ def test_the_query_is_accurate_on_held_out_labels(spark, data_dir):
 def test_a_handful_of_toxic_labels_already_tells_texts_apart(spark, data_dir):
     rows = labelled_scores(spark, data_dir.replace("sf0.01", "sf0.001")).collect()
     toxic, clean = (np.array([r.score for r in rows if r.toxic == label]) for label in (1, 0))
-    assert (toxic[:, None] > clean).mean() > 0.9 and len({row.score for row in rows}) > len(rows) / 2
+    assert (toxic[:, None] > clean).mean() > 0.9
+    assert len({row.score for row in rows}) > len(rows) / 2

@@ -98,6 +98,8 @@ def test_long_vectors_are_scored_exactly_and_only_a_returned_overflow_fails(spar
     )
     with pytest.raises(PySparkException, match="score of 5 for 4 exceeds 64 bits"):
         index.search(table.where("vec_id = 4"), k=1).collect()
+    with pytest.raises(PySparkException, match="score of 4 for 0 exceeds 64 bits"):
+        index.search(table.where("vec_id = 0"), k=6).collect()
 
 
 @pytest.mark.parametrize("build", [build_permutation_index, build_block_max_index])
@@ -111,7 +113,8 @@ def test_queries_skip_the_shards_of_other_clusters_and_lose_nothing(spark, monke
     monkeypatch.setattr(vector_search, "serve_in_lanes", count_and_serve)
     monkeypatch.setattr(shards, "_BYTES_PER_LANE", 1000)
     centres = RANDOM.choice([-1, 1], (20, 32))
-    points = np.round(256 * centres[RANDOM.integers(20, size=4000)] + RANDOM.normal(0, 20, (4000, 32)))
+    points = 256 * centres[RANDOM.integers(20, size=4000)]
+    points = np.round(points + RANDOM.normal(0, 20, points.shape))
     table = vectors(spark, enumerate((points / 256).tolist()))
     found = build(table, components_per_shard=200 * 33).search(table.where("vec_id % 50 = 0"), k=5)
     cost = distances if build is build_permutation_index else lambda matrix, query: -matrix @ query

@@ -73,7 +73,8 @@ def assert_equals_brute_force(result, rows):
 
 
 def test_the_query_equals_a_direct_computation(spark, data_dir):
-    assert_equals_brute_force(queries.whitened_embeddings(spark, data_dir), sample_vectors(data_dir))
+    result = queries.whitened_embeddings(spark, data_dir)
+    assert_equals_brute_force(result, sample_vectors(data_dir))
 
 
 def test_copies_are_learnt_once_but_all_get_their_rows(spark, tmp_path):
