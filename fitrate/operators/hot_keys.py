@@ -32,7 +32,7 @@ def join_lookup(
 ) -> DataFrame:
     """An ``inner`` or ``left`` :func:`join_on`, with the hot keys of ``rows`` spread over tasks.
 
-    If ``rows`` are costly to compute, ``sized_like`` names a cheaper table with their keys to sample.
+    If ``rows`` are costly to compute, a cheaper table that is ``sized_like`` them is sampled.
     """
     if how not in ("inner", "left"):
         raise ValueError("copies of a lookup can only serve an inner or a left join")
@@ -71,8 +71,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 
 def _will_be_broadcast(lookup: DataFrame) -> bool:
-    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
+    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -27,8 +27,8 @@ LOT = DEALER_PRODUCT
 def lot_quotas(recommendations: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Each lot's ``lot_size``, and the ``quota`` of it that gets each recommended accessory.
 
-    The quota is the dealer's greatest rate, in whole percent from 0 to 100, of the lot, rounded half
-    up. An unknown rate counts as 0.
+    The quota is the dealer's greatest rate, in whole percent from 0 to 100, of the lot, rounded
+    half up. An unknown rate counts as 0.
     """
     lots = vehicles.groupBy(*LOT).agg(F.count("*").alias("lot_size"))
     percent = F.least(F.greatest("rate_percent", F.lit(0)), F.lit(100))

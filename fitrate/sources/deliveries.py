@@ -81,7 +81,7 @@ class Delivery:
         return rows.select(*(n for n in self.declared.names if n in self.layout.names), *constants)
 
     def scan(self, schema: StructType, **options: str) -> DataFrame:
-        """All rows of the wanted files with their ``_file``, unchecked, with further ``options``."""
+        """All rows of the wanted files with their ``_file``, unchecked, with more ``options``."""
         entry = replace(self.entry, options={**self.entry.options, **options})
         source = F.col("_metadata")
         places = {completeness.FILE: source.file_path, "_split_start": source.file_block_start}
@@ -163,7 +163,7 @@ def unit_of_file(file: str) -> Unit:
 
 
 def failed_read(error: Exception) -> tuple[str, str]:
-    """The file that a job could not read, and why. Any other of ``SPARK_ERRORS`` is raised again."""
+    """The file that a job could not read, and why. Any other Spark error is raised again."""
     cause = error.java_exception if isinstance(error, Py4JJavaError) else error._origin
     file = reason = None
     while cause is not None:

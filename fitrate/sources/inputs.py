@@ -198,7 +198,7 @@ class Inputs:
     def _unit_deliveries(self, table: str) -> Iterator[Delivery]:
         """A delivery per entry and kind of series, since those planned as a whole have no model."""
         rule_sets = RULE_ENTRIES.get(table, {})
-        entries = {name: {QUARTILE: quartile} for quartile, name in rule_sets.items()} or {table: {}}
+        entries = {name: {QUARTILE: value} for value, name in rule_sets.items()} or {table: {}}
         for name, constants in entries.items():
             entry = self.unit_files[name]
             for whole_series, absent in ((False, ()), (True, (MODEL,))):

@@ -6,7 +6,6 @@ All damage here is deliberate and made up for the tests.
 import gzip
 import re
 import shutil
-from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
@@ -46,7 +45,7 @@ FILES = {
         "a.csv": (b"\x89\xff\x00junk\n\x01", "header"),
         "b.csv": (HEADER + b"1,1,\n,2,3\n", None),
         "header only.csv": (HEADER, None),
-        "mistyped.csv": (HEADER + b"1,1,2\n1,2,many\n", f"1 of 2 .* {WEIGHT} is 'many', not bigint"),
+        "typo.csv": (HEADER + b"1,1,2\n1,2,many\n", f"1 of 2 .* {WEIGHT} is 'many', not bigint"),
         "cut.csv": (HEADER + b"1,1,2\n1,2", "malformed: 1,2$"),
         "overlong.csv": (HEADER + b"1,1,2,3\n", "malformed: 1,1,2,3$"),
         "no bytes.csv": (b"", "no bytes"),
