@@ -7,14 +7,16 @@ also across sides and segments.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from fitrate.functions.rates import install_parts, pooled_precision, weighted_rate
 from fitrate.operators.joins import join_on
 from fitrate.operators.large_groups import medians
+from fitrate.sources import schemas
 from fitrate.sources.scratch import materialize
 from fitrate.terms import (
     ACCESSORY,
@@ -38,6 +40,17 @@ POOL_HASH, _TASK = GATHERED_BY = ("_pool_hash", "_task")
 # If rules have this column, each unit's pools are dealt to only so many tasks.
 TASKS_PER_UNIT = "_tasks_per_unit"
 
+# All that a group's rate depends on, unless that is a median. See ``install_parts``.
+TOTALS = schemas.schema(
+    rule_rows=schemas.LONG,
+    quantity_retail_group=schemas.LONG,
+    exact=DecimalType(38, 0),
+    excess=schemas.DOUBLE,
+    heaviest=schemas.LONG,
+    lowest_rate=schemas.DOUBLE,
+    highest_rate=schemas.DOUBLE,
+)
+
 # The pooled levels at which each column still tells rates apart.
 _SEPARATED_AT = {
     SEGMENT: (DISTRICT_LEVEL, SEGMENT_CORRELATION_LEVEL, SEGMENT_LEVEL),
@@ -76,30 +89,47 @@ def group_rates(
     A row may stand for several ``copies`` of a rate; its weight is then their total. Only
     groups that sold nothing and disagree on the rate need a second look, for their median.
     """
-    copies = F.lit(1) if copies is None else copies
-    unanimous = F.min(RATE).eqNullSafe(F.max(RATE))
-    exact, excess = install_parts(F.col(RATE), F.col(WEIGHT))
-    totals = rules.groupBy(*keys).agg(
-        F.sum(copies).alias("rule_rows"),
-        F.sum(WEIGHT).alias(GROUP_WEIGHT),
-        F.sum(exact).alias("exact"),
-        F.sum(excess).alias("excess"),
-        F.max(WEIGHT).alias("heaviest"),
-        F.when(unanimous, F.min(RATE)).alias("median"),
-        ((F.sum(WEIGHT) == 0) & ~unanimous).alias("undecided"),
-    )
-    totals = materialize(totals, "group-totals")
-
-    undecided = totals.where("undecided").drop("median")
+    totals = materialize(merged_totals(as_totals(rules, keys, copies), keys), "group-totals")
+    rated = with_rates(totals, keys, lambda _: rules, copies)
+    return rated.select(*keys, "rule_rows", GROUP_WEIGHT, RATE)
+
+
+def as_totals(rules: DataFrame, keys: Sequence[str], copies: Column | None = None) -> DataFrame:
+    """Each rule as the ``TOTALS`` of a group that has no other."""
+    rate, weight = F.col(RATE), F.col(WEIGHT)
+    values = F.lit(1 if copies is None else copies), weight, *install_parts(rate, weight)
+    return rules.select(*keys, *values, weight, rate, rate).toDF(*keys, *TOTALS.names)
+
+
+def merged_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of totals per group. In whatever steps they are merged, the result is the same."""
+    extremes = {"heaviest": F.max, "lowest_rate": F.min, "highest_rate": F.max}
+    return totals.groupBy(*keys).agg(*(extremes.get(n, F.sum)(n).alias(n) for n in TOTALS.names))
+
+
+def with_rates(
+    totals: DataFrame,
+    keys: Sequence[str],
+    rules: Callable[[int], DataFrame],
+    copies: Column | None = None,
+) -> DataFrame:
+    """Add each group's rate to its stored ``totals``.
+
+    ``rules`` is called only if some groups need their median. It is told the greatest weight in any
+    of them, and must give all their rules.
+    """
+    unanimous = F.col("lowest_rate").eqNullSafe(F.col("highest_rate"))
+    is_undecided = (F.col(GROUP_WEIGHT) == 0) & ~unanimous
+    undecided = totals.where(is_undecided)
+    decided = totals.where(~is_undecided).withColumn("median", F.col("lowest_rate"))
     heaviest, largest = undecided.agg(F.max("heaviest"), F.max("rule_rows")).first()
     if heaviest is not None:
         # Unless returns cancel out sales, this leaves only the rules of dealers without any.
-        unsold = join_on(rules.where(F.col(WEIGHT) <= heaviest), undecided, keys, "left_semi")
-        found = medians(unsold, keys, RATE, copies, largest)
-        decided = join_on(undecided, found.drop("size"), keys)
-        totals = totals.where("NOT undecided").unionByName(decided)
+        light = rules(heaviest).where(F.col(WEIGHT) <= heaviest)
+        found = medians(join_on(light, undecided, keys, "left_semi"), keys, RATE, copies, largest)
+        decided = decided.unionByName(join_on(undecided, found.drop("size"), keys))
     rate = weighted_rate(*map(F.col, ("exact", "excess", GROUP_WEIGHT, "median")))
-    return totals.select(*keys, "rule_rows", GROUP_WEIGHT, rate.alias(RATE))
+    return decided.withColumn(RATE, rate).drop("median")
 
 
 def split_by_threshold(groups: DataFrame, threshold: float) -> DataFrame:

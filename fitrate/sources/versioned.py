@@ -59,7 +59,7 @@ class VersionedTable:
         key: If given, an added row replaces the earlier row with the same key.
         partition_by: Columns that each version is split into folders by.
         rebalance: Whether to gather each partition's rows before writing them.
-        sort_by: Columns that each file is ordered by, so that readers can skip ranges of them.
+        sort_by: Columns that each version is ordered by, so that readers can skip whole files.
     """
 
     spark: SparkSession
@@ -160,7 +160,7 @@ class VersionedTable:
         options = {**self.options, **_MARK_SUCCESS}
         entry = TableEntry(f"{self.path}/v{number:06d}-{kind}", self.format, options)
         rows = rows.select(*self.schema.names)
-        rows = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+        rows = rows.orderBy(*self.sort_by) if self.sort_by else rows
         entry.write(rows, self.partition_by, self.rebalance)
         manifest = {"format": self.format, "folders": self.folders(), **notes}
         write_manifest(self.spark, self.path, manifest)

@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitrate.operators.districts import DISTRICT_GROUP, group_rates, split_by_threshold
+from fitrate.operators import districts
+from fitrate.operators.districts import DISTRICT_GROUP, TOTALS
+from fitrate.operators.hot_keys import join_lookup
 from fitrate.operators.joins import join_on
 from fitrate.operators.screening import rules_to_pool
-from fitrate.operators.units import is_among, units_present
+from fitrate.operators.units import Unit, is_among, units_present
 from fitrate.plans.rollup_job import screened_rules
 from fitrate.sources import schemas
 from fitrate.sources.inputs import Inputs
+from fitrate.sources.scratch import materialize
 from fitrate.sources.versioned import VersionedTable
 from fitrate.streaming.job import StreamJob, add_once
-from fitrate.terms import ACCESSORY, CELL, DEALER, RATE, UNIT, WEIGHT
+from fitrate.terms import ACCESSORY, CELL, DEALER, GROUP_WEIGHT, RATE, WEIGHT
 
 _GROUP_FIELDS = [schemas.RECOMMENDATIONS[name] for name in DISTRICT_GROUP]
 _TALLIES = schemas.schema(
@@ -22,11 +25,11 @@ _TALLIES = schemas.schema(
     rec_retail_installation_rate=schemas.DOUBLE,
     copies=schemas.LONG,
     quantity_retail_grain=schemas.LONG,
+    never_sold=schemas.BOOLEAN,
 )
-DISTRICT_RATES = schemas.schema(
+_RATES = schemas.schema(
     *_GROUP_FIELDS,
-    rule_rows=schemas.LONG,
-    quantity_retail_group=schemas.LONG,
+    *TOTALS,
     rec_retail_installation_rate=schemas.DOUBLE,
     below_threshold=schemas.BOOLEAN,
 )
@@ -35,9 +38,12 @@ DISTRICT_RATES = schemas.schema(
 class DistrictRateStream(StreamJob):
     """Keeps one rate per district group; ``inputs`` supplies sales history and geography.
 
-    A group without sales needs the median of its rates, which no running total can give. So
-    each batch stores how often each rate occurred, and only the groups it touched are pooled
-    again from their tallies. Of the tallies and the sales history it reads only its own units.
+    Each rate is stored with its group's exact running totals, to which a batch adds its own. So a
+    batch costs no more for all that came before it.
+
+    A group without sales needs the median of its rates, which no total can give. For that, each
+    batch also stores how often each rate occurred. The tallies of groups that have never sold lie
+    apart, and the others are read only if returns cancel all of a group's sales.
     """
 
     stateful = False
@@ -46,27 +52,49 @@ class DistrictRateStream(StreamJob):
         super().__init__(inputs.spark, root)
         self.inputs = inputs
         self.threshold = threshold
-        self._tallies = VersionedTable(self.spark, f"{root}/tallies", _TALLIES, partition_by=UNIT)
-        self._rates = VersionedTable(self.spark, f"{root}/rates", DISTRICT_RATES, DISTRICT_GROUP)
+        self._tallies = VersionedTable(
+            self.spark, f"{root}/tallies", _TALLIES, partition_by=["never_sold"], rebalance=False
+        )
+        self._rates = VersionedTable(
+            self.spark, f"{root}/rates", _RATES, key=DISTRICT_GROUP, sort_by=DISTRICT_GROUP
+        )
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream.select(*CELL, DEALER, ACCESSORY, RATE)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
+        if self._rates.has_batch(batch_id):
+            return
         units = units_present(changes)
         # Joined here and not in the stream, where Spark would not split a hot dealer.
         pooled = rules_to_pool(screened_rules(changes, self.inputs.only(units), self.threshold))
-        tallies = pooled.groupBy(*DISTRICT_GROUP, RATE).agg(
+        counted = pooled.groupBy(*DISTRICT_GROUP, RATE).agg(
             F.count("*").alias("copies"), F.sum(WEIGHT).alias(WEIGHT)
         )
-        add_once(self._tallies, tallies, batch_id)
+        tallies = materialize(counted, "tallies")
+        totals = materialize(self._totals_with(tallies, units), "group-totals")
 
-        arrived = self._tallies.read_versions(self._tallies.versions()[-1:])
-        groups = arrived.select(*DISTRICT_GROUP).distinct()
-        of_same_units = self._tallies.read().where(is_among(units))
-        touched = join_on(of_same_units, groups, DISTRICT_GROUP, "left_semi")
-        rates = group_rates(touched, copies=F.col("copies"))
-        add_once(self._rates, split_by_threshold(rates, self.threshold), batch_id)
+        unsold = totals.where(f"{GROUP_WEIGHT} = 0 AND heaviest = 0").select(*DISTRICT_GROUP)
+        flags = unsold.withColumn("never_sold", F.lit(True))
+        flagged = join_lookup(tallies, flags, DISTRICT_GROUP, "left").fillna(False, "never_sold")
+        add_once(self._tallies, flagged, batch_id)
+
+        def stored_tallies(heaviest: int) -> DataFrame:
+            of_same_units = self._tallies.read().where(is_among(units))
+            return of_same_units if heaviest else of_same_units.where("never_sold")
+
+        rates = districts.with_rates(totals, DISTRICT_GROUP, stored_tallies, F.col("copies"))
+        add_once(self._rates, districts.split_by_threshold(rates, self.threshold), batch_id)
 
     def read(self) -> DataFrame:
-        return self._rates.read()
+        published = "rule_rows", GROUP_WEIGHT, RATE, "below_threshold"
+        return self._rates.read().select(*DISTRICT_GROUP, *published)
+
+    def _totals_with(self, tallies: DataFrame, units: list[Unit]) -> DataFrame:
+        """The totals of the groups that a batch touches, with its ``tallies`` added."""
+        stored = self._rates.read_versions(self._rates.versions()).where(is_among(units))
+        groups = tallies.select(*DISTRICT_GROUP).distinct()
+        so_far = self._rates.newest(join_on(stored, groups, DISTRICT_GROUP, "left_semi"))
+        arrived = districts.as_totals(tallies, DISTRICT_GROUP, F.col("copies"))
+        together = arrived.union(so_far.select(*arrived.columns))
+        return districts.merged_totals(together, DISTRICT_GROUP)

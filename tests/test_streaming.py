@@ -95,6 +95,27 @@ def test_district_medians_span_batches_and_give_way_to_sales(spark, tmp_path, fe
     )
 
 
+def test_a_groups_earlier_rules_are_read_only_once_returns_cancel_its_sales(spark, tmp_path):
+    sales = [row(dealer=2, sales=5), row(dealer=3, sales=-10)]
+    given = inputs(spark, sales_history=sales, dealer_geography=[row(dealer=d) for d in (1, 2, 3)])
+    job = DistrictRateStream(given, 0.5, str(tmp_path))
+
+    def after(batch_id, dealer, rate):
+        rules = [row(code="sold", dealer=dealer, rate=rate), row(code="unsold", rate=rate)]
+        job.store(job.changes(table(spark, "dealer_rules", rules)), batch_id)
+        return rows_of(job.read(), "code group_sales rate")
+
+    after(0, 2, 0.1)
+    intact = {file: file.read_bytes() for file in tmp_path.glob("tallies/*/*=false/*.parquet")}
+    # Deliberately corrupted for one batch, which would fail if it read them.
+    for file in intact:
+        file.write_bytes(b"not for reading")
+    assert intact and after(1, 2, 0.2) == bag(("sold", 10, 0.15), ("unsold", 0, 0.15))
+    for file, content in intact.items():
+        file.write_bytes(content)
+    assert after(2, 3, 0.9) == bag(("sold", 0, 0.2), ("unsold", 0, 0.2))
+
+
 def test_a_rate_exactly_on_the_threshold_is_not_below_it_in_any_batches(spark, tmp_path, feed):
     orders = enumerate(permutations([0.1, 0.2, 0.3]))
     rules = [row(code=str(code), rate=rate) for code, rates in orders for rate in rates]
