@@ -2,7 +2,7 @@
 
 Both tables are reduced to one row per key before the join. An ambiguous or missing entry
 becomes a named problem on the row, which the roll-up turns into a quarantine. A hot dealer's rows
-are spread over many tasks.
+are spread over many tasks; for that and for ``sized_like`` see ``hot_keys``.
 """
 
 from __future__ import annotations
@@ -30,7 +30,9 @@ def join_per_dealer(rows: DataFrame, per_dealer: DataFrame, how: str = "left") -
     return join_on(rows, per_dealer, [DEALER], how, null_safe=[DEALER])
 
 
-def attach_sales_weight(rows: DataFrame, sales_history: DataFrame) -> DataFrame:
+def attach_sales_weight(
+    rows: DataFrame, sales_history: DataFrame, sized_like: DataFrame | None = None
+) -> DataFrame:
     """Add the dealer's past sales of the product, 0 if unknown, and count its ``sales_rows``.
 
     Of several history rows the greatest quantity is taken.
@@ -38,7 +40,8 @@ def attach_sales_weight(rows: DataFrame, sales_history: DataFrame) -> DataFrame:
     sales = sales_history.groupBy(*DEALER_PRODUCT).agg(
         F.max(WEIGHT).alias(WEIGHT), F.count("*").alias("sales_rows")
     )
-    return join_lookup(rows, sales, DEALER_PRODUCT, "left").fillna(0, [WEIGHT, "sales_rows"])
+    weighted = join_lookup(rows, sales, DEALER_PRODUCT, "left", sized_like=sized_like)
+    return weighted.fillna(0, [WEIGHT, "sales_rows"])
 
 
 def attach_geography(
@@ -46,8 +49,7 @@ def attach_geography(
 ) -> DataFrame:
     """Add the dealer's region and district, and count its ``geography_rows``.
 
-    Both codes are null unless the dealer is listed exactly once. For ``sized_like`` see
-    :func:`join_lookup`.
+    Both codes are null unless the dealer is listed exactly once.
     """
     listed_once = F.count("*") == 1
     places = geography.groupBy(DEALER).agg(
@@ -59,12 +61,15 @@ def attach_geography(
     return placed.fillna(0, "geography_rows")
 
 
-def attach_lookups(rows: DataFrame, sales_history: DataFrame, geography: DataFrame) -> DataFrame:
+def attach_lookups(
+    rows: DataFrame, sales: DataFrame, geography: DataFrame, sized_like: DataFrame | None = None
+) -> DataFrame:
     """Add all that the roll-up needs to know about a row's dealer.
 
     Sales come first, while the rows still lie in any buckets that they share with them.
     """
-    return attach_geography(attach_sales_weight(rows, sales_history), geography, sized_like=rows)
+    sized_like = rows if sized_like is None else sized_like
+    return attach_geography(attach_sales_weight(rows, sales, sized_like), geography, sized_like)
 
 
 def pool_sizes(rules: DataFrame, geography: DataFrame) -> DataFrame:

@@ -200,7 +200,7 @@ class RunPlan:
         """The lookups are joined to the allocation rows, before accessories multiply them."""
         spark = self.inputs.spark
         lookups = self.inputs.pruned("sales_history"), self.inputs["dealer_geography"]
-        located = attach_lookups(self.allocations.distinct(), *lookups)
+        located = attach_lookups(self.allocations.distinct(), *lookups, sized_like=self.allocations)
         members, _ = side_by_side(
             spark,
             lambda: materialize(located, "members"),
