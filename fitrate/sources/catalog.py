@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitrate.sources import schemas
-from fitrate.sources.filesystem import exists, matching, qualified, write_bytes
+from fitrate.sources.filesystem import escape_wildcards, exists, matching, qualified, write_bytes
+from fitrate.sources.small_tables import literal_table
 from fitrate.terms import DEALER, SERIES, UNIT
 
 # Spark's CSV defaults trim text and confuse empty text with null. With these options null is
@@ -63,6 +64,20 @@ class TableEntry:
         """Read the table with a declared schema."""
         return spark.read.load(self.path, self.format, schema, **self.read_options(spark, schema))
 
+    def read_commits(
+        self, spark: SparkSession, schema: StructType, ids: Collection[str]
+    ) -> DataFrame:
+        """Read the folders ``commit=<id>`` under a path without wildcards, all in one scan.
+
+        The rows also have their ``commit``.
+        """
+        stamped = schemas.schema(*schema, commit=schemas.TEXT)
+        if not ids:
+            return literal_table(spark, [], stamped)
+        folders = f"{escape_wildcards(self.path)}/commit={{{','.join(sorted(ids))}}}"
+        entry = replace(self, path=folders, options={**self.options, "basePath": self.path})
+        return entry.read(spark, stamped).select(*stamped.names)
+
     def read_buckets(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """As :meth:`read`, but telling Spark of the buckets that :meth:`write` made."""
         options = self.read_options(spark, schema) | {"path": qualified(spark, self.path)}

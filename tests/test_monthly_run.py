@@ -9,6 +9,7 @@ import pytest
 
 from fitrate import Inputs, MissingColumnError, MonthlyRun, RowCountError, RunPlan, TableEntry, cli
 from fitrate.job_file import open_run
+from fitrate.plans.queries import republish_recommendations
 from fitrate.sources import schemas
 from fitrate.sources.manifests import write_manifest
 from fitrate.sources.unit_files import write_unit_files
@@ -172,11 +173,18 @@ def test_a_job_file_runs_with_its_own_segment_column_and_files_by_unit(spark, tm
     (tmp_path / "job.json").write_text(json.dumps(job))
     assert cli.main(["run", str(tmp_path / "job.json"), "--run-version", "v7"]) == 1
     assert capsys.readouterr().out == "1 failed, 1 written\n"
+    job_and_version = [str(tmp_path / "job.json"), "--run-version", "v7"]
+    job["parameters"]["rule_aggregation"]["model"] = "district-grain"
+    (tmp_path / "job.json").write_text(json.dumps(job))
+    assert cli.main(["stale", *job_and_version]) == 1
+    assert capsys.readouterr().out == f"levelless {MONTH}: level\n"
     files = spark.read.csv(f"{tmp_path}/output/recommendations", header=True)
     assert rows_of(files, "run_version series cluster rate") == bag(("v7", "exact", "4", "0.1"))
     store = open_run(spark, job, "v7").store
     assert rows_of(store.recommendations(), "model cluster rate") == bag((None, 4, 0.1))
     assert store.audit_log.read().isEmpty() and list(tmp_path.glob("log/*/*/commit=*"))
+    assert cli.main(["run", *job_and_version, "--month", str(MONTH)]) == 0
+    assert capsys.readouterr().out == "2 written\n"
 
 
 @pytest.mark.parametrize(
@@ -199,7 +207,7 @@ def test_files_that_lack_a_column_are_rejected_and_change_nothing(
     before = set(output.rglob("*"))
     delivered = replace(complete, catalog=complete.catalog | {name: entry})
     with pytest.raises(MissingColumnError, match=f"{name} lacks the column {column}"):
-        MonthlyRun(delivered, SETTINGS, str(output), "v1").run_all()
+        MonthlyRun(delivered, SETTINGS, str(output), "v1").run_all(units_per_commit=2)
     assert set(output.rglob("*")) == before
 
 
@@ -249,6 +257,22 @@ def test_both_modes_keep_one_log_in_a_place_and_format_of_its_own(spark, tmp_pat
     assert list(tmp_path.glob(f"log/run_version=v1/brand=Acme/commit=*/part=*/*.{file_format}"))
 
 
+def test_a_revision_covers_the_latest_month_that_a_run_unit_has_allocations_for(spark, tmp_path):
+    boosted = row(correlation="Positive", quartile="high", rate=0.6)
+    top = [boosted | row(month=MONTH + later) for later in range(3)]
+    without_grain = top[2] | row(series="B")
+    tables = folder(
+        spark,
+        tmp_path,
+        allocations=[*top, without_grain],
+        dealer_rules=top,
+        run_manifest=[*top[:2], without_grain, row(month=MONTH + 3)],
+        series_settings=[row()],
+    )
+    revised = republish_recommendations(spark, tables)
+    assert rows_of(revised, "month rate") == bag((MONTH, 0.63), (MONTH + 1, 0.66))
+
+
 def test_the_command_line_lists_and_stores_queries(spark, data_dir, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "check_geography" in capsys.readouterr().out
