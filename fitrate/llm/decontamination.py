@@ -260,7 +260,8 @@ def _shingled(texts: DataFrame, key: str, widths: Sequence[int]) -> DataFrame:
     size, names = F.size("words"), [f"word_{offset}" for offset in range(max(widths))]
     shifted = (F.slice("words", at + 1, size).alias(name) for at, name in enumerate(names))
     runs = F.posexplode_outer(F.arrays_zip(*shifted)).alias("position", "run")
-    placed = texts.select(key, size.alias("n_words"), runs)
+    # Counted first, so that the words themselves need not be carried along with every run.
+    placed = texts.withColumn("n_words", size).select(key, "n_words", runs)
 
     def of_width(width: int) -> Column:
         words = (f"run.{name}" for name in names[:width])
