@@ -12,14 +12,14 @@ from pyspark.sql.types import StructType
 
 from fitrate.errors import MissingColumnError
 from fitrate.functions.rates import nan_to_null
-from fitrate.operators.units import MAX_UNITS, Unit, is_among, run_units
+from fitrate.operators.units import MAX_UNITS, Unit, is_among, run_units, units_present
 from fitrate.session import side_by_side
 from fitrate.sources import completeness, schemas
 from fitrate.sources.catalog import Catalog, TableEntry, folder_catalog
 from fitrate.sources.damage import DamagedFile, damaged_files
 from fitrate.sources.deliveries import Delivery
 from fitrate.sources.filesystem import exists
-from fitrate.sources.scratch import materialize
+from fitrate.sources.scratch import lasting_folder
 from fitrate.sources.small_tables import collect_bounded, literal_table
 from fitrate.terms import (
     GRAINS,
@@ -216,9 +216,11 @@ class Inputs:
 
     @cached_property
     def _stored_manifest(self) -> DataFrame:
-        """Spark prunes folders by a table in files, but not by rows that are part of the plan."""
-        manifest = self["run_manifest"]
-        return materialize(manifest, "manifest") if "run_manifest" in self.given else manifest
+        """The listed units, of checked number. Spark prunes only by a broadcast of stored rows."""
+        units = literal_table(self.spark, units_present(self["run_manifest"]), schemas.RUN_MANIFEST)
+        entry = TableEntry(f"{lasting_folder(self.spark, 'manifest')}/units")
+        entry.write(units)
+        return F.broadcast(entry.read(self.spark, units.schema))
 
     @cached_property
     def _needs_model(self) -> Column:

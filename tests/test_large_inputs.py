@@ -133,7 +133,9 @@ def test_salts_change_no_row_with_null_keys_copies_and_repeated_lookups(
     assert rows_of(salted) == rows_of(join_on(rows, lookup, ["model_number"], how))
 
 
-def test_the_manifest_prunes_folders_so_that_unlisted_ones_are_never_read(spark, tmp_path):
+def test_the_manifest_prunes_folders_so_that_unlisted_ones_are_never_read(
+    spark, tmp_path, unaided_session
+):
     allocations = [row(), row(series="B"), row(series="", dealer=2), row(month=202001)]
     manifest = [row(), row(series="")]
     peer_rules = [row(quartile="medium")]
