@@ -79,16 +79,24 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     with closing(filesystem.create(draft, False)) as stream:
         stream.write(content)
     try:
-        if filesystem.getUri().getScheme() == "file":
-            # Here a rename would replace a rival's file, but a link fails.
-            os.link(*(filesystem.makeQualified(p).toUri().getPath() for p in (draft, location)))
-        elif filesystem.exists(location) or not filesystem.rename(draft, location):
+        if filesystem.getUri().getScheme() == "file" and _linked(filesystem, draft, location):
+            return
+        if filesystem.exists(location) or not filesystem.rename(draft, location):
             error = FileExistsError if filesystem.exists(location) else OSError
             raise error(f"could not make {path}")
     finally:
         filesystem.delete(draft, False)
 
 
+def _linked(disk: JavaObject, draft: JavaObject, location: JavaObject) -> bool:
+    """Try a hard link. Unlike a rename on a disk, it cannot replace a rival's file."""
+    try:
+        os.link(*(disk.makeQualified(path).toUri().getPath() for path in (draft, location)))
+    except OSError:
+        return False
+    return True
+
+
 def partition_path(root: str, **values: str) -> str:
     """``root/name=value/...``, escaped so that no value can leave its folder."""
     folders = (f"{name}={quote(value, safe='')}" for name, value in values.items())

@@ -7,11 +7,11 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from fitrate import MonthlyRun
+from fitrate import MonthlyRun, RunStore, TableEntry
 from fitrate.session import side_by_side
 from fitrate.sources import manifests
 from fitrate.sources.stored_log import StoredLog, part_of_series
-from tests.builders import MONTH, bag, inputs, row, rows_of, settings
+from tests.builders import MONTH, bag, inputs, row, rows_of, settings, table
 
 # The first unit appends an entry for the next business month, which the second unit's marks reach.
 APPENDS, MARKS, APART = ("A", MONTH), ("A", MONTH + 1), ("B", MONTH)
@@ -38,9 +38,9 @@ def contents(store):
     return rows_of(store.recommendations(), "series month"), log
 
 
-def rows_for_outsiders(table):
-    folders = json.loads(max(table.glob("_manifests/*.json")).read_text())["folders"]
-    return sum(pq.read_table(table / name, partitioning=None).num_rows for name in folders)
+def rows_for_outsiders(path):
+    folders = json.loads(max(path.glob("_manifests/*.json")).read_text())["folders"]
+    return sum(pq.read_table(path / name, partitioning=None).num_rows for name in folders)
 
 
 def test_no_update_of_a_manifest_is_lost_among_many_writers(spark, tmp_path):
@@ -54,6 +54,15 @@ def test_no_update_of_a_manifest_is_lost_among_many_writers(spark, tmp_path):
     assert not list(tmp_path.rglob("*.draft*"))
 
 
+def test_writers_that_share_an_output_but_not_their_commits_are_stopped(spark, tmp_path):
+    outputs, log = {"audit_log": TableEntry(f"{tmp_path}/log")}, table(spark, "audit_log", [row()])
+    roots = f"{tmp_path}/one", f"{tmp_path}/other"
+    one, other = (RunStore(spark, root, "v1", settings(), outputs=outputs) for root in roots)
+    one.replace_audit_log(log)
+    with pytest.raises(FileExistsError, match="another root"):
+        other.replace_audit_log(log)
+
+
 @pytest.mark.parametrize(
     ("slow", "fast", "rates", "entries", "log_writes"),
     [
@@ -101,9 +110,9 @@ def test_wherever_a_writer_crashes_its_rates_show_only_with_their_entries(
     def crash(*_):
         raise OSError("power cut")
 
-    def crashing_at_one_table(spark, table, *arguments):
-        write = crash if table.startswith(f"{tmp_path}/{crash_at}/") else write_manifest
-        write(spark, table, *arguments)
+    def crashing_at_one_table(spark, path, *arguments):
+        write = crash if path.startswith(f"{tmp_path}/{crash_at}/") else write_manifest
+        write(spark, path, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(manifests, "write_manifest", crashing_at_one_table)
