@@ -20,12 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitrate.llm.arrays import Arrays, offsets_of, ranges
-from fitrate.llm.tables import bounded_sample
 from fitrate.llm.vector_search import (
     COMPONENTS_PER_SHARD,
     Hits,
     ShardedVectors,
-    as_matrix,
     build_shards,
     finite_vectors,
     widened,
@@ -37,9 +35,8 @@ _FEWEST_RERANKED_PER_RESULT = 8
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The ``pivots``, how many of them represent a vector, and the stored ``shards``."""
+    """How many pivots represent a vector, and the stored ``shards``."""
 
-    pivots: np.ndarray
     prefix: int
     shards: ShardedVectors
 
@@ -51,7 +48,7 @@ class PermutationIndex:
         the search exact. Queries that could not be indexed get no rows; those with one id share a
         list.
         """
-        search = _Nearest(k, self.pivots, self.prefix, first_share)
+        search = _Nearest(k, self.prefix, first_share)
         found = self.shards.search(_nonzero_vectors(queries), search)
         return found.withColumnRenamed("cost", "score")
 
@@ -69,7 +66,6 @@ class _Nearest:
     """The search whose cost is the Euclidean distance."""
 
     k: int
-    pivots: np.ndarray
     prefix: int
     first_share: float
     cost_type: str = "double"
@@ -85,7 +81,8 @@ class _Nearest:
         queries = widened(queries, vectors.shape[1])
         share = math.ceil(self.first_share * len(vectors))
         at_first, found = max(share, _FEWEST_RERANKED_PER_RESULT * self.k), []
-        for asker, nearest in enumerate(nearest_pivots(queries, self.pivots, self.prefix)):
+        lists = nearest_pivots(queries, vectors[shard["pivots"]], self.prefix)
+        for asker, nearest in enumerate(lists):
             order = np.argsort(footrule_distances(shard, nearest), kind="stable")
             others = order[shard["ids"][order] != ids[asker]]
             query = queries[asker]
@@ -104,31 +101,32 @@ def build_permutation_index(
 ) -> PermutationIndex:
     """Index every row's ``vec_id`` and ``embedding``.
 
-    The ``pivots`` are the most scattered rows of a seeded sample of twice as many.
+    Each shard has its own ``pivots``, so that they tell its rows apart however alike these are.
+    They are the most scattered rows of a seeded sample of twice as many.
 
     Rows with a null id, and vectors that are null, zero or hold a null, NaN or infinity, take no
     part. A repeated row counts once, and a shorter vector is filled up with zeros.
     """
     if not 0 < prefix <= pivots:
         raise ValueError("prefix must be between 1 and the number of pivots")
-    usable = _nonzero_vectors(vectors)
-    sample = bounded_sample(usable, 2 * pivots, F.struct("vec_id", "embedding"), seed)
-    points = _most_scattered(as_matrix(sample.toArrow()["embedding"]), pivots)
-    length = min(prefix, len(points))
 
     def index(matrix: np.ndarray) -> Arrays:
-        return inverted_files(nearest_pivots(matrix, points, length), len(points))
+        sample = np.random.default_rng(seed).permutation(len(matrix))[: 2 * pivots]
+        chosen = sample[_most_scattered(matrix[sample], pivots)]
+        files = inverted_files(nearest_pivots(matrix, matrix[chosen], prefix), len(chosen))
+        return {"pivots": chosen, **files}
 
-    return PermutationIndex(points, length, build_shards(usable, index, components_per_shard))
+    shards = build_shards(_nonzero_vectors(vectors), index, components_per_shard)
+    return PermutationIndex(prefix, shards)
 
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
-    """The numbers of each vector's ``prefix`` nearest pivots, nearest first."""
-    shared = min(vectors.shape[1], pivots.shape[1])
+    """The numbers of each vector's ``prefix`` nearest pivots, or of all, nearest first."""
+    prefix = min(prefix, len(pivots))
     norms = np.einsum("ij,ij->i", pivots, pivots)
     lists = []
     for part in np.split(vectors, range(_ROWS_AT_ONCE, len(vectors), _ROWS_AT_ONCE)):
-        distances = norms - 2 * part[:, :shared] @ pivots[:, :shared].T
+        distances = norms - 2 * part @ pivots.T
         nearest = np.argpartition(distances, prefix - 1, axis=1)[:, :prefix]
         order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
         lists.append(np.take_along_axis(nearest, order, axis=1))
@@ -165,12 +163,14 @@ def footrule_distances(files: Arrays, nearest: np.ndarray) -> np.ndarray:
 
 def _most_scattered(points: np.ndarray, count: int) -> np.ndarray:
     """Take in turn the point farthest from those taken, so that no cluster hoards the pivots."""
-    points = np.unique(points, axis=0)
-    gaps, taken = np.full(len(points), np.inf), []
+    centred = points - points.mean(axis=0)
+    products = centred @ centred.T
+    norms, gaps, taken = np.diag(products), np.full(len(points), np.inf), []
     for _ in range(min(count, len(points))):
         taken.append(gaps.argmax())
-        gaps = np.minimum(gaps, np.square(points - points[taken[-1]]).sum(axis=1))
-    return points[taken]
+        gaps = np.fmin(gaps, norms + norms[taken[-1]] - 2 * products[taken[-1]])
+        gaps[taken[-1]] = -np.inf
+    return np.array(taken)
 
 
 def _rerank(
