@@ -45,7 +45,7 @@ def test_the_stages_filter_clean_thin_mix_and_pack(spark, data_dir):
 def test_a_text_of_over_five_megabytes_passes_every_stage_whole(spark, tmp_path):
     frame(spark, [], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     line = prose(1, 60).replace("\n", " ")
-    rows = [(1, "\n".join(f"{number} {line}" for number in range(14_000))), (2, "A short one")]
+    rows = [(1, "\n".join(f"{number} {line}" for number in range(15_000))), (2, "A short one")]
     assert len(rows[0][1].encode()) > 5 << 20 > SLICE_BYTES
     docs = documents(spark, rows).withColumn("source", F.col("doc_id").cast("string"))
     for name, stage in corpus_pipeline.STAGES[:-1]:
