@@ -4,11 +4,16 @@ One lenient scan looks at all files together. It captures the text records that
 declared columns, and notices the files that give fewer rows than they promise, or none. Only these
 suspects are then read strictly, to learn what is wrong with each. The jobs themselves never read
 leniently, so damage can neither be skipped nor turn into nulls.
+
+A file that cannot be read at all ends its scan, which names only that one. The other files are then
+halved and scanned side by side, so however many are damaged, each is read only a few times.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import batched, chain, pairwise
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -16,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitrate.operators.units import MAX_UNITS, Unit
+from fitrate.session import side_by_side
 from fitrate.sources import schemas
 from fitrate.sources.completeness import FILE
 from fitrate.sources.deliveries import SPARK_ERRORS, Delivery, failed_read, unit_of_file
@@ -28,6 +34,10 @@ _RECORD = "_corrupt_record"
 _CAPTURING = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _RECORD}
 _VERIFYING = {"parquet.page.verify-checksum.enabled": "true"}
 _LONGEST_QUOTE = 200
+_SCANS_AT_ONCE = 8
+
+# Makes a job's rows from just the files that meet a condition.
+_FileJob = Callable[[Column], DataFrame]
 
 
 class DamagedFile(NamedTuple):
@@ -49,57 +59,95 @@ def damaged_files(delivery: Delivery) -> list[DamagedFile]:
     """
     if not delivery.is_by_unit or not delivery.files:
         return []
-    reasons: dict[str, str] = {}
-
-    def despite_failures(job: Callable[[Column], DataFrame]) -> list[Row]:
-        """Run a job over the files without a reason yet, giving one to each that it fails on."""
-        while True:
-            try:
-                return collect_bounded(job(~F.col(FILE).isin(*reasons)), MAX_UNITS, "damaged files")
-            except SPARK_ERRORS as error:
-                file, reason = failed_read(error)
-                if file in reasons:
-                    raise
-                delivery.checked_header(file)
-                reasons[file] = reason[: 4 * _LONGEST_QUOTE]
-
+    suspects, reasons = _despite_failures(delivery, delivery.files, _suspects(delivery))
     unexplained = []
-    for file, reason, _ in despite_failures(lambda unjudged: _suspects(delivery, unjudged)):
-        if reason:
+    for file, captured, _ in suspects:
+        if reason := captured or _evident_damage(delivery, file):
             reasons[file] = reason
-        elif delivery.entry.format != "json" and not size_of(delivery.spark, unquote(file)):
-            reasons[file] = "the file has no bytes"
-        elif file not in reasons:
+        else:
             unexplained.append(file)
     if unexplained:
         strict = delivery.scan(delivery.layout, ignoreCorruptFiles="false", **_VERIFYING)
-        suspects = strict.where(F.col(FILE).isin(unexplained))
-        despite_failures(lambda unjudged: suspects.where(unjudged).agg(_every_value(delivery)))
+        doubtful = strict.where(F.col(FILE).isin(unexplained))
+
+        def decoded(wanted: Column) -> DataFrame:
+            return doubtful.where(wanted).agg(_every_value(delivery))
+
+        reasons |= _despite_failures(delivery, unexplained, decoded)[1]
     return [
-        DamagedFile(unit_of_file(file), delivery.table, unquote(file), reason)
+        DamagedFile(unit_of_file(file), delivery.table, unquote(file), reason[: 4 * _LONGEST_QUOTE])
         for file, reason in sorted(reasons.items())
     ]
 
 
-def _suspects(delivery: Delivery, unjudged: Column) -> DataFrame:
-    """Each ``file`` that may be damaged, with the ``reason`` if the scan can already tell."""
-    file, rows = F.col(FILE).alias("file"), F.count("*").alias("rows")
-    if delivery.entry.format in _TEXT_FORMATS:
+def _despite_failures(
+    delivery: Delivery, files: Sequence[str], job: _FileJob
+) -> tuple[list[Row], dict[str, str]]:
+    """The rows that a job makes of the files that it can read, and why it fails on each other."""
+    rows: list[Row] = []
+    reasons: dict[str, str] = {}
+
+    def left_over(stretch: Sequence[str]) -> list[Sequence[str]]:
+        try:
+            rows.extend(collect_bounded(job(_within(stretch)), MAX_UNITS, "damaged files"))
+        except SPARK_ERRORS as error:
+            file, reason = failed_read(error)
+            if file not in stretch:
+                raise
+            delivery.checked_header(file)
+            reasons[file] = reason
+            failed = stretch.index(file)
+            cuts = sorted({0, failed, failed + 1, len(stretch) // 2, len(stretch)})
+            return [stretch[start:end] for start, end in pairwise(cuts) if start != failed]
+        return []
+
+    pending: list[Sequence[str]] = [sorted(files)]
+    while pending:
+        waves = batched([partial(left_over, stretch) for stretch in pending], _SCANS_AT_ONCE)
+        pending = [left for wave in waves for left in chain(*side_by_side(delivery.spark, *wave))]
+    return rows, reasons
+
+
+def _within(stretch: Sequence[str]) -> Column:
+    """Whether a row is from a stretch of sorted files. A scan does not open the others."""
+    return F.col(FILE).between(stretch[0], stretch[-1])
+
+
+def _evident_damage(delivery: Delivery, file: str) -> str | None:
+    """What can be found wrong with a file without starting a job."""
+    if delivery.entry.format != "json" and not size_of(delivery.spark, unquote(file)):
+        return "the file has no bytes"
+    return delivery.footer_problem(file)
+
+
+def _suspects(delivery: Delivery) -> _FileJob:
+    """Finds each ``file`` that may be damaged, with the ``reason`` if the scan can already tell."""
+    is_text, rows = delivery.entry.format in _TEXT_FORMATS, F.count("*").alias("rows")
+    if is_text:
         schema = schemas.schema(*delivery.layout, **{_RECORD: schemas.TEXT})
-        scan = delivery.scan(schema, ignoreCorruptFiles="false", **_CAPTURING).where(unjudged)
-        share = F.format_string("%d of %d records are malformed: ", F.count(_RECORD), F.count("*"))
-        reason = F.concat(share, F.min(_misfit(delivery))).alias("reason")
-        read = scan.groupBy(file).agg(rows, reason, _every_value(delivery))
-        read = read.withColumn("promised", F.col("rows"))
+        scan = delivery.scan(schema, ignoreCorruptFiles="false", **_CAPTURING)
     else:
         scan = delivery.scan(delivery.layout, ignoreCorruptFiles="true", **_VERIFYING)
-        by_file = scan.where(unjudged).groupBy(file)
-        # A count alone is answered from the footers.
-        promised = by_file.agg(F.count("*").alias("promised"), F.lit(None).alias("reason"))
-        read = by_file.agg(rows, _every_value(delivery)).join(promised, "file")
-    listed = literal_table(delivery.spark, zip(delivery.files), schemas.schema(file=schemas.TEXT))
-    doubtful = "rows IS NULL OR rows <> promised OR reason IS NOT NULL"
-    return listed.join(read, "file", "left").where(doubtful).select("file", "reason", "hash")
+    names = schemas.schema(**{FILE: schemas.TEXT})
+    listed = literal_table(delivery.spark, zip(delivery.files), names)
+
+    def among(wanted: Column) -> DataFrame:
+        by_file = scan.where(wanted).groupBy(FILE)
+        if is_text:
+            counts = F.count(_RECORD), F.count("*")
+            share = F.format_string("%d of %d records are malformed: ", *counts)
+            reason = F.concat(share, F.min(_misfit(delivery))).alias("reason")
+            read = by_file.agg(rows, reason, _every_value(delivery))
+            read = read.withColumn("promised", F.col("rows"))
+        else:
+            # A count alone is answered from the footers.
+            promised = by_file.agg(F.count("*").alias("promised"), F.lit(None).alias("reason"))
+            read = by_file.agg(rows, _every_value(delivery)).join(promised, FILE)
+        judged = listed.where(wanted).join(read, FILE, "left")
+        doubtful = "rows IS NULL OR rows <> promised OR reason IS NOT NULL"
+        return judged.where(doubtful).select(FILE, "reason", "hash")
+
+    return among
 
 
 def _every_value(delivery: Delivery) -> Column:

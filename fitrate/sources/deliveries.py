@@ -8,6 +8,7 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,6 +105,15 @@ class Delivery:
         completeness.require_present(self.table, self.declared, present, file)
         return header
 
+    def footer_problem(self, file: str) -> str | None:
+        """Why the footer of a Parquet file cannot be read, if so. No job is started."""
+        if self.entry.format == "parquet":
+            try:
+                self._header(unquote(file))
+            except SPARK_ERRORS as error:
+                return _message(_causes(error)[-1])
+        return None
+
     def _header(self, path: str) -> list[str]:
         if self.entry.format == "parquet":
             return parquet_columns(self.spark, path)
@@ -164,16 +174,23 @@ def unit_of_file(file: str) -> Unit:
 
 def failed_read(error: Exception) -> tuple[str, str]:
     """The file that a job could not read, and why. Any other Spark error is raised again."""
-    cause = error.java_exception if isinstance(error, Py4JJavaError) else error._origin
-    file = reason = None
-    while cause is not None:
-        reason = cause.getMessage() or cause.toString()
-        if reason.startswith("[FAILED_READ_FILE"):
-            file = cause.getMessageParameters().get("path")
-        cause = cause.getCause()
-    if file is None:
+    causes = _causes(error)
+    reads = [cause for cause in causes if _message(cause).startswith("[FAILED_READ_FILE")]
+    if not reads:
         raise error
-    return _as_scans_report(file), " ".join(reason.split())
+    return _as_scans_report(reads[-1].getMessageParameters().get("path")), _message(causes[-1])
+
+
+def _causes(error: Exception) -> list[JavaObject]:
+    """The Java exception behind a Spark error, followed by all that caused it."""
+    causes = [error.java_exception if isinstance(error, Py4JJavaError) else error._origin]
+    while causes[-1] is not None:
+        causes.append(causes[-1].getCause())
+    return causes[:-1]
+
+
+def _message(exception: JavaObject) -> str:
+    return " ".join((exception.getMessage() or exception.toString()).split())
 
 
 def _as_scans_report(uri: str) -> str:

@@ -18,8 +18,8 @@ from fitrate import Inputs, MissingColumnError, MonthlyRun, TableEntry
 from fitrate.plans import queries as plans
 from fitrate.plans.monthly_run import summary_with_damage
 from fitrate.publishing import queries as publishing
+from fitrate.sources import damage, scratch
 from fitrate.sources import queries as sources
-from fitrate.sources import scratch
 from fitrate.sources.inputs import RULE_ENTRIES
 from fitrate.sources.unit_files import with_unit_files, write_rule_files, write_unit_files
 from fitrate.terms import MODEL, RATE, UNIT, WEIGHT
@@ -95,6 +95,33 @@ def test_every_damaged_file_is_named_with_its_unit_and_reason(spark, tmp_path, f
         assert re.search(files[name][1], reason), reason
 
 
+@pytest.fixture
+def scans(monkeypatch):
+    """How many files each search for damage has been given."""
+    sizes, within = [], damage._within
+    monkeypatch.setattr(damage, "_within", lambda files: sizes.append(len(files)) or within(files))
+    return sizes
+
+
+def damaged_names(spark, root, files, file_format):
+    catalog = {"sales_history": TableEntry(deliver(root, files), file_format)}
+    return [Path(file.path).name for file in Inputs(spark, catalog).damaged_files()]
+
+
+def test_many_unreadable_files_do_not_each_cost_a_scan_of_the_table(spark, tmp_path, scans):
+    packed = gzip.compress(HEADER + b"".join(b"1,%d,2\n" % number for number in range(999)))
+    files = {f"{n:02}.csv.gz": packed[:-99] if n % 3 == 1 else packed for n in range(48)}
+    files["typo.csv"] = HEADER + b"1,2,many\n"
+    assert damaged_names(spark, tmp_path, files, "csv") == [n for n in files if files[n] != packed]
+    assert sum(scans) <= len(files) * len(files).bit_length()
+
+
+def test_any_number_of_cut_parquet_files_is_found_in_one_scan(spark, tmp_path, scans):
+    files = {f"{n:02}.parquet": SOUND[: -n - 1] if n % 2 else SOUND for n in range(40)}
+    assert damaged_names(spark, tmp_path, files, "parquet") == list(files)[1::2]
+    assert scans == [40]
+
+
 def test_a_damaged_unit_stores_nothing_until_it_is_mended_and_the_others_run(spark, tmp_path):
     names = ("sound", "mistyped", "both", "unconfigured")
     pool = row(quartile="medium", label=1, vehicles_sold=10, accessories_sold=3, rate=NAN)
@@ -124,8 +151,8 @@ def test_a_damaged_unit_stores_nothing_until_it_is_mended_and_the_others_run(spa
         ("both", MONTH, "unreadable", ["allocations", "peer_rules"], 0, 0, 0.0, 0),
     )
     assert rows_of(store.audit_log.read(), "series") == bag(*[("sound",)] * 2)
-    (damage,) = store.damaged_files().where("series_name = 'mistyped'").collect()
-    assert damage.path.endswith(".csv") and "label is 'seven', not bigint" in damage.reason
+    (file,) = store.damaged_files().where("series_name = 'mistyped'").collect()
+    assert file.path.endswith(".csv") and "label is 'seven', not bigint" in file.reason
 
     shutil.copytree(intact, files, dirs_exist_ok=True)
     assert list(run.stale_units()) == [("both", MONTH), ("mistyped", MONTH)]
