@@ -38,8 +38,12 @@ def contents(store):
     return rows_of(store.recommendations(), "series month"), log
 
 
-def rows_for_outsiders(path):
-    folders = json.loads(max(path.glob("_manifests/*.json")).read_text())["folders"]
+def last_manifest(path):
+    return json.loads(max(path.glob("_manifests/*.json")).read_text())
+
+
+def rows_for_outsiders(path, folders=None):
+    folders = last_manifest(path)["folders"] if folders is None else folders
     return sum(pq.read_table(path / name, partitioning=None).num_rows for name in folders)
 
 
@@ -126,6 +130,9 @@ def test_wherever_a_writer_crashes_its_rates_show_only_with_their_entries(
     assert contents(run.store) == (neither if crash_at in ("log entries", "commits") else both)
     rates, log = (next(tmp_path.glob(f"{name}/*/*")) for name in ("recommendations", "audit_log"))
     assert rows_for_outsiders(rates) == 1
+    assert rows_for_outsiders(log, last_manifest(rates)["audit_log"]) == 1 + NOTES.total()
+    rates_of_log = rows_for_outsiders(rates, last_manifest(log)["recommendations"]["lite"])
+    assert rows_for_outsiders(log) == rates_of_log + NOTES.total()
 
     store = writer(spark, tmp_path).resume(among=[APPENDS])
     assert contents(store) == both and store.unit_records()[APART] == other
