@@ -48,7 +48,7 @@ def match_exact_rules(
 
     ``keep`` names further columns of the tagged ``rules`` to take along.
     """
-    matched = join_on(rules.select(*_EXACT_KEY, ACCESSORY, RATE, *keep), cells, _EXACT_KEY)
+    matched = join_lookup(rules.select(*_EXACT_KEY, ACCESSORY, RATE, *keep), cells, _EXACT_KEY)
     rate = adjust_rate(F.col(RATE), F.col("adjustment"), settings.booster, settings.reducer)
     return matched.withColumn(RATE, rate).distinct()
 
@@ -106,7 +106,7 @@ def assign_dealer_rules(
     own_cells = cells.where(follows_own_rules())
     matched = match_dealer_rules(own_cells, dealer_rules, settings)
     carried = [name for name in members.columns if name not in schemas.ALLOCATIONS.names]
-    owners = join_on(members, own_cells, CELL, "left_semi")
+    owners = join_lookup(members, own_cells, CELL, "left_semi")
     dealers = owners.select(DEALER, *CELL, *carried).distinct()
     return (
         join_on(matched, dealers, [DEALER, *CELL])

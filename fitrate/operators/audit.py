@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitrate.operators.joins import join_on
+from fitrate.operators.hot_keys import join_lookup
 from fitrate.operators.routing import uncovered_cells
 from fitrate.sources import schemas
 from fitrate.sources.scratch import materialize
@@ -36,7 +36,7 @@ def new_models(log: DataFrame) -> DataFrame:
 def flag_new_models(rows: DataFrame, log: DataFrame) -> DataFrame:
     """Add ``new_model``: whether the row's model is among the log's :func:`new_models`."""
     flags = materialize(new_models(log), "new-models").withColumn("new_model", F.lit(True))
-    return join_on(rows, flags, [MODEL], "left").fillna(False, "new_model")
+    return join_lookup(rows, flags, [MODEL], "left").fillna(False, "new_model")
 
 
 def audit_events(allocations: DataFrame, cells: DataFrame, log: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def audit_events(allocations: DataFrame, cells: DataFrame, log: DataFrame) -> Da
         *CELL, rules_created(F.col("tier")).alias("rules_created")
     )
     members = allocations.select(*CELL, BUSINESS_MONTH, DEALER)
-    events = flag_new_models(join_on(members, outcomes, CELL), log)
+    events = flag_new_models(join_lookup(members, outcomes, CELL), log)
     return events.select(*schemas.AUDIT_EVENTS.names).distinct()
 
 
@@ -66,10 +66,16 @@ def append_audit(log: DataFrame, events: DataFrame) -> DataFrame:
     return log.unionByName(entries, allowMissingColumns=True)
 
 
-def mark_no_rules(log: DataFrame, events: DataFrame) -> DataFrame:
-    """Set ``rules_created`` to ``No`` on every entry about an allocation that got no rules."""
+def mark_no_rules(
+    log: DataFrame, events: DataFrame, sized_like: DataFrame | None = None
+) -> DataFrame:
+    """Set ``rules_created`` to ``No`` on every entry about an allocation that got no rules.
+
+    Often repeated entries are spread over tasks; for that and for ``sized_like`` see ``hot_keys``.
+    """
     unserved = events.where(F.col("rules_created") == "No").select(*ENTRY_KEY).distinct()
-    marked = join_on(log, unserved.withColumn("mark", F.lit("No")), ENTRY_KEY, "left")
+    marks = unserved.withColumn("mark", F.lit("No"))
+    marked = join_lookup(log, marks, ENTRY_KEY, "left", sized_like=sized_like)
     return marked.withColumn("rules_created", F.coalesce("mark", "rules_created")).drop("mark")
 
 
@@ -80,5 +86,5 @@ def stamp_brand(log: DataFrame, brand: str) -> DataFrame:
 
 def update_log(log: DataFrame, events: DataFrame, brand: str) -> DataFrame:
     """The whole log after a run: entries appended, unserved dealers marked, brand stamped."""
-    updated = stamp_brand(mark_no_rules(append_audit(log, events), events), brand)
-    return updated.select(*schemas.AUDIT_LOG.names)
+    marked = mark_no_rules(append_audit(log, events), events, sized_like=log)
+    return stamp_brand(marked, brand).select(*schemas.AUDIT_LOG.names)

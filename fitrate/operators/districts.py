@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from fitrate.functions.rates import install_parts, pooled_precision, weighted_rate
+from fitrate.operators.hot_keys import rows_of_groups
 from fitrate.operators.joins import join_on
 from fitrate.operators.large_groups import medians
 from fitrate.sources import schemas
@@ -126,7 +127,8 @@ def with_rates(
     if heaviest is not None:
         # Unless returns cancel out sales, this leaves only the rules of dealers without any.
         light = rules(heaviest).where(F.col(WEIGHT) <= heaviest)
-        found = medians(join_on(light, undecided, keys, "left_semi"), keys, RATE, copies, largest)
+        members = rows_of_groups(light, undecided, keys, "rule_rows")
+        found = medians(members, keys, RATE, copies, largest)
         decided = decided.unionByName(join_on(undecided, found.drop("size"), keys))
     rate = weighted_rate(*map(F.col, ("exact", "excess", GROUP_WEIGHT, "median")))
     return decided.withColumn(RATE, rate).drop("median")

@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 
 from fitrate.operators.joins import join_on
 from fitrate.operators.large_groups import crowded_rows, estimated_sizes
+from fitrate.settings import require_one_of
+from fitrate.sources.scratch import materialize
+from fitrate.sources.small_tables import estimated_bytes
 from fitrate.terms import MODEL
 
 # Several salts per task even out those that the shuffle happens to put together.
 _SALTS_PER_TASK = 4
+# Copies of a lookup row would show in any join that keeps the ones without a match.
+_SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def join_lookup(
@@ -30,14 +35,71 @@ def join_lookup(
     null_safe: Collection[str] = (MODEL,),
     sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """An ``inner`` or ``left`` :func:`join_on`, with the hot keys of ``rows`` spread over tasks.
+    """An inner, left, semi or anti :func:`join_on`, with the hot keys of ``rows`` spread out.
 
     If ``rows`` are costly to compute, a cheaper table that is ``sized_like`` them is sampled.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("copies of a lookup can only serve an inner or a left join")
     sampled = rows if sized_like is None else sized_like
-    salts = {} if rows.isStreaming or _will_be_broadcast(lookup) else hot_keys(sampled, keys)
+    salts = hot_keys(sampled, keys) if _may_crowd_a_task(rows, lookup) else {}
+    return _join_salted(rows, lookup, keys, how, null_safe, salts)
+
+
+def rows_of_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """The rows of some stored ``groups``, whose column ``size`` makes sampling them needless."""
+    salts = _salts_of_groups(rows, groups, keys, size)
+    return _join_salted(rows, groups.select(*keys), keys, "left_semi", (MODEL,), salts)
+
+
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Split rows into those of groups that fit one task and those of crowded groups.
+
+    The second part is ``None`` if no group is crowded. Sizes are only estimated, so callers must
+    give a group the same result in either part. If ``rows`` are costly to compute, pass ``sizes``:
+    any table whose ``count`` adds up to about each group's rows.
+    """
+    counts = estimated_sizes(rows) if sizes is None else sizes
+    totals = counts.groupBy(*keys).agg(F.sum("count").alias("count"))
+    crowded = totals.where(F.col("count") > crowded_rows(rows))
+    if crowded.isEmpty():
+        return rows, None
+    crowded = materialize(crowded, "crowded")
+    salts = _salts_of_groups(rows, crowded, keys, "count")
+
+    def part(how: str) -> DataFrame:
+        return _join_salted(rows, crowded.select(*keys), keys, how, keys, salts)
+
+    return part("left_anti"), part("left_semi")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each key that would crowd its task, and the number of salts that it needs.
+
+    Of more keys than the shuffle has partitions, the smallest holds less than an even share of the
+    rows, so that number bounds the result. A key that shares a hot key's hash is merely salted too.
+    """
+    sampled = estimated_sizes(rows.select(_key_hash(keys).alias("key")))
+    return _salts(sampled.groupBy("key").agg(F.sum("count").alias("size")))
+
+
+def _salts_of_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str
+) -> dict[int, int]:
+    if not _may_crowd_a_task(rows, groups.select(*keys)):
+        return {}
+    return _salts(groups.select(_key_hash(keys), size).toDF("key", "size"))
+
+
+def _join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    null_safe: Collection[str],
+    salts: Mapping[int, int],
+) -> DataFrame:
+    require_one_of(how, _SALTABLE_JOINS, "kind of join")
     if not salts:
         return join_on(rows, lookup, keys, how, null_safe)
 
@@ -53,16 +115,9 @@ def join_lookup(
     return join_on(salted, copies, [*keys, salt], how, null_safe).drop(salt)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hash of each key that would crowd its task, and the number of salts that it needs.
-
-    Of more keys than the shuffle has partitions, the smallest holds less than an even share of the
-    rows, so that number bounds the result. A key that shares a hot key's hash is merely salted too.
-    """
-    limit = max(crowded_rows(rows), 1)
-    partitions = rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
-    sampled = estimated_sizes(rows.select(_key_hash(keys).alias("key")))
-    sizes = sampled.groupBy("key").agg(F.sum("count").alias("size"))
+def _salts(sizes: DataFrame) -> dict[int, int]:
+    limit = max(crowded_rows(sizes), 1)
+    partitions = sizes.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
     largest = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).limit(partitions)
     return {
         key: _SALTS_PER_TASK * min(2 ** math.ceil(math.log2(size / limit)), partitions)
@@ -70,10 +125,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     }
 
 
-def _will_be_broadcast(lookup: DataFrame) -> bool:
+def _may_crowd_a_task(rows: DataFrame, lookup: DataFrame) -> bool:
     settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+    return not rows.isStreaming and estimated_bytes(lookup) > settings.autoBroadcastJoinThreshold()
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitrate.operators.joins import join_on
 from fitrate.sources.scratch import materialize
 
 CROWDED_ROWS_SETTING = "spark.fitrate.crowdedRows"
@@ -28,25 +27,6 @@ def estimated_sizes(rows: DataFrame) -> DataFrame:
     return rows.sample(share, seed=0).withColumn("count", F.lit(1 / share))
 
 
-def split_crowded(
-    rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """Split rows into those of groups that fit one task and those of crowded groups.
-
-    The second part is ``None`` if no group is crowded. Sizes are only estimated, so callers must
-    give a group the same result in either part. If ``rows`` are costly to compute, pass ``sizes``:
-    any table whose ``count`` adds up to about each group's rows.
-    """
-    counts = estimated_sizes(rows) if sizes is None else sizes
-    totals = counts.groupBy(*keys).agg(F.sum("count").alias("count"))
-    crowded = totals.where(F.col("count") > crowded_rows(rows)).select(*keys)
-    if crowded.isEmpty():
-        return rows, None
-    crowded = materialize(crowded, "crowded")
-    small = join_on(rows, crowded, keys, "left_anti", null_safe=keys)
-    return small, join_on(rows, crowded, keys, "left_semi", null_safe=keys)
-
-
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:

@@ -29,8 +29,7 @@ from fitrate.operators.districts import (
     key_at_level,
     pool_keys,
 )
-from fitrate.operators.joins import join_on
-from fitrate.operators.large_groups import split_crowded
+from fitrate.operators.hot_keys import join_lookup, split_crowded
 from fitrate.operators.screening import is_pooled, rules_to_pool, sales_problem, screen_rules
 from fitrate.settings import require_one_of
 from fitrate.sources.scratch import materialize
@@ -116,7 +115,7 @@ def rateless_groups(screened: DataFrame, level: Column) -> DataFrame:
     unknown = pooled.where(F.col(RATE).isNull()).groupBy(*DISTRICT_GROUP)
     unsold = unknown.agg(F.when(F.sum(WEIGHT) == 0, F.count("*")).alias("count"))
     suspects = materialize(unsold.dropna(subset="count"), "suspect-groups")
-    rated = join_on(pooled.dropna(subset=RATE), suspects, DISTRICT_GROUP, "left_semi")
+    rated = join_lookup(pooled.dropna(subset=RATE), suspects, DISTRICT_GROUP, "left_semi")
     both = suspects.unionByName(rated.select(*DISTRICT_GROUP), allowMissingColumns=True)
     alone = F.when(F.count("*") == 1, F.max("count")).alias("count")
     return both.groupBy(*DISTRICT_GROUP).agg(alone).dropna(subset="count")
@@ -194,7 +193,7 @@ def _pool_condensed(rules: DataFrame) -> DataFrame:
     """Add the outcome of pooling to screened rules whose groups may not fit one task."""
     keys = (*DISTRICT_GROUP, *_SCENARIO)
     outcomes = _group_outcomes(group_rates(rules_to_pool(rules), keys)).select(*keys, *_OUTCOME)
-    return join_on(rules, materialize(outcomes, "group-outcomes"), keys, "left")
+    return join_lookup(rules, materialize(outcomes, "group-outcomes"), keys, "left")
 
 
 def _apply_outcomes(rules: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitrate.sources.small_tables import collect_bounded
+from fitrate.sources.small_tables import broadcast_settings, collect_bounded
 from fitrate.terms import GRAINS, MODEL, SEGMENT, SERIES, SERIES_GRAIN, TARGET_MONTH, UNIT
 
 Unit = tuple[str, int]
@@ -64,7 +64,8 @@ def grain_problem(grain: Column) -> Column:
 
 def in_units(rows: DataFrame, units: DataFrame) -> DataFrame:
     """The rows that belong to any of ``units``."""
-    return rows.join(units.select(*UNIT), list(UNIT), "left_semi").select(*rows.columns)
+    listed = broadcast_settings(units.select(*UNIT))
+    return rows.join(listed, list(UNIT), "left_semi").select(*rows.columns)
 
 
 def in_folders_of(rows: DataFrame, units: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def in_folders_of(rows: DataFrame, units: DataFrame) -> DataFrame:
 def in_run(rows: DataFrame, manifest: DataFrame, series_settings: DataFrame) -> DataFrame:
     """The rows of run units, with their ``grain``."""
     grains = series_settings.where(F.col("grain").isin(*GRAINS))
-    return in_units(rows, manifest).join(grains, SERIES)
+    return in_units(rows, manifest).join(broadcast_settings(grains), SERIES)
 
 
 def lacks_model() -> Column:

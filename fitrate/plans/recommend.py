@@ -32,7 +32,7 @@ from fitrate.settings import RunSettings
 from fitrate.sources import schemas
 from fitrate.sources.inputs import Inputs
 from fitrate.sources.scratch import materialize
-from fitrate.sources.small_tables import collect_bounded, literal_table
+from fitrate.sources.small_tables import broadcast_settings, collect_bounded, literal_table
 from fitrate.terms import ACCESSORY, QUARANTINE_REASON, RATE, UNIT
 
 _ROWS_PER_TASK = 1_000_000
@@ -164,7 +164,8 @@ class RunPlan:
         rules = self.located_recommendations
         if by_unit:
             tasks = [(*unit, rows // _ROWS_PER_TASK + 1) for unit, rows in unit_rows.items()]
-            rules = rules.join(literal_table(self.inputs.spark, tasks, _TASKS), list(UNIT))
+            per_unit = broadcast_settings(literal_table(self.inputs.spark, tasks, _TASKS))
+            rules = rules.join(per_unit, list(UNIT))
         else:
             rules = rules.where(is_among(unit_rows))
         limit = crowded_rows(rules)

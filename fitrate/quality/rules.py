@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fitrate.functions.totals import total_if
 from fitrate.operators.best_rates import best_rates
 from fitrate.operators.districts import GATHERED_BY, WIDEST_POOL, gather_pools
+from fitrate.operators.hot_keys import join_lookup, split_crowded
 from fitrate.operators.joins import join_on
-from fitrate.operators.large_groups import medians, split_crowded
+from fitrate.operators.large_groups import medians
 from fitrate.operators.lookups import attach_geography, has_district
 from fitrate.sources.scratch import materialize
 from fitrate.terms import (
@@ -88,10 +89,10 @@ def _spread_in_place(rates: DataFrame) -> DataFrame:
 
 def _spread_by_ranges(rates: DataFrame) -> DataFrame:
     centres = medians(rates, WIDEST_POOL, RATE).toDF(*WIDEST_POOL, "median_rate", "dealers")
-    centred = join_on(rates, materialize(centres, "centres"), WIDEST_POOL)
+    centred = join_lookup(rates, materialize(centres, "centres"), WIDEST_POOL)
     measured = centred.withColumn("distance", F.abs(F.col(RATE) - F.col("median_rate")))
     spreads = medians(measured, WIDEST_POOL, "distance").withColumnRenamed("median", "spread")
-    return join_on(measured, materialize(spreads.drop("size"), "spreads"), WIDEST_POOL)
+    return join_lookup(measured, materialize(spreads.drop("size"), "spreads"), WIDEST_POOL)
 
 
 def rate_outliers(

@@ -6,10 +6,12 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _MONTHS_IN_CALENDAR = 12 * 9999
+_SMALL_BYTES = 10 << 20
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -18,6 +20,19 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """How large Spark takes a table to be before reading it. No job is started."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_settings(settings: DataFrame) -> DataFrame:
+    """Mark a table of settings for broadcast in any session, unless it is larger than 10 MB.
+
+    Such a table has so few keys that a shuffle by them would leave most tasks without rows.
+    """
+    return F.broadcast(settings) if estimated_bytes(settings) <= _SMALL_BYTES else settings
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a list of settings or keys, failing if it is longer than such a list can be."""
     fetched = rows.limit(limit + 1).collect()

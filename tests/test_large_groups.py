@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from fitrate.operators import large_groups
+from fitrate.operators import hot_keys, large_groups
 from fitrate.sources.schemas import DOUBLE, LONG, schema
 from fitrate.sources.small_tables import collect_bounded, literal_table
 from tests.builders import bag, rows_of
@@ -46,9 +46,9 @@ def test_medians_count_copies_and_ignore_missing_values(rows):
 
 
 def test_only_groups_over_the_limit_are_crowded(rows, configure):
-    assert large_groups.split_crowded(rows, ["key"])[1] is None
+    assert hot_keys.split_crowded(rows, ["key"])[1] is None
     configure(large_groups.CROWDED_ROWS_SETTING, 1)
-    small, crowded = large_groups.split_crowded(rows, ["key"])
+    small, crowded = hot_keys.split_crowded(rows, ["key"])
     assert rows_of(small) == bag(VALUES[-1])
     assert rows_of(crowded) == bag(*VALUES[:-1])
 

@@ -9,16 +9,27 @@ from pyspark.sql import functions as F
 
 from fitrate import Inputs, MonthlyRun, RunPlan, TableEntry
 from fitrate.operators.assignment import fan_out_shared_rates
-from fitrate.operators.hot_keys import join_lookup
+from fitrate.operators.audit import flag_new_models, mark_no_rules
+from fitrate.operators.hot_keys import join_lookup, rows_of_groups, split_crowded
 from fitrate.operators.joins import join_on
 from fitrate.operators.large_groups import CROWDED_ROWS_SETTING
 from fitrate.operators.lookups import attach_geography, attach_sales_weight
+from fitrate.operators.units import eligible_allocations
 from fitrate.plans.sql import LITE_RUN
 from fitrate.presets import LITE
 from fitrate.session import BUCKETED_JOINS
 from fitrate.sources.queries import scan_allocation
-from fitrate.terms import DEALER, PROVENANCE, SEGMENT, UNIT
-from tests.builders import SETTINGS, bag, folder, row, rows_of, table
+from fitrate.terms import (
+    DEALER,
+    DISTRICT_LEVEL,
+    GRAINS,
+    MODEL,
+    NEW_MODEL_CATEGORY,
+    PROVENANCE,
+    SEGMENT,
+    UNIT,
+)
+from tests.builders import SETTINGS, bag, folder, inputs, row, rows_of, table
 from tests.comparison import assert_same_rows, run_sql
 
 ROWS = 30_000
@@ -105,7 +116,29 @@ def with_peer_rates(spark):
     return fan_out_shared_rates(members, rates.withColumns(dict.fromkeys(PROVENANCE, F.lit(0))))
 
 
-@pytest.mark.parametrize("join", [with_geography, with_peer_rates])
+def with_new_models(spark):
+    rows = numbered(spark, "allocations", MODEL, f"if(id < {ROWS / 3}, NULL, id)")
+    note = row(model=ROWS - 1, category=NEW_MODEL_CATEGORY)
+    return flag_new_models(rows, table(spark, "audit_log", [note]))
+
+
+def with_marks(spark):
+    log = numbered(spark, "audit_log", DEALER, f"if(id < {ROWS / 3}, 0, id)")
+    return mark_no_rules(log, table(spark, "audit_log", [row(dealer=0, rules_created="No")]))
+
+
+def of_counted_groups(spark):
+    rows = numbered(spark, "dealer_rules", SEGMENT, f"if(id < {ROWS / 3}, 0, id)")
+    return rows_of_groups(rows, rows.groupBy(SEGMENT, MODEL).count(), [SEGMENT, MODEL], "count")
+
+
+def fullest_task(rows):
+    return max(Counter(rows.select(F.spark_partition_id()).toArrow()[0].to_pylist()).values())
+
+
+@pytest.mark.parametrize(
+    "join", [with_geography, with_peer_rates, with_new_models, with_marks, of_counted_groups]
+)
 def test_a_hot_key_in_one_stretch_is_split_without_broadcasts_or_adaptive_execution(
     spark, configure, unaided_session, join
 ):
@@ -121,7 +154,46 @@ def test_a_hot_key_in_one_stretch_is_split_without_broadcasts_or_adaptive_execut
     assert_same_rows(salted, unsalted)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_crowded_group_is_set_apart_without_meeting_in_one_task(
+    spark, configure, unaided_session
+):
+    configure(CROWDED_ROWS_SETTING, 1000)
+    rows = numbered(spark, "dealer_rules", SEGMENT, f"if(id < {ROWS / 3}, NULL, id)")
+    small, crowded = split_crowded(rows, [SEGMENT])
+    assert (small.count(), crowded.count()) == (ROWS * 2 / 3, ROWS / 3)
+    assert fullest_task(crowded) < ROWS / 10
+
+
+def test_a_large_unit_is_not_shuffled_to_meet_its_settings(spark, unaided_session):
+    settings = (table(spark, name, [row()]) for name in ("run_manifest", "series_settings"))
+    eligible = eligible_allocations(numbered(spark, "allocations", DEALER, "id"), *settings)
+    assert shuffles(eligible) == 0 and eligible.count() == ROWS
+
+
+def test_a_run_in_which_every_join_is_salted_stores_the_same(
+    spark, tmp_path, configure, unaided_session
+):
+    dealers = [row(dealer=number, quartile=("low", "high")[number % 2]) for number in range(40)]
+    given = inputs(
+        spark,
+        allocations=[*dealers, row(series="B")],
+        peer_rules=[row(quartile="medium", label=1, vehicles_sold=10, accessories_sold=3)],
+        dealer_rules=[own | row(rate=own[DEALER] / 100) for own in dealers[1::2]],
+        sales_history=[sold | row(sales=2) for sold in dealers[::2]],
+        audit_log=[row(series="B", rules_created="Yes")] * 20,
+    )
+    configure("spark.sql.shuffle.partitions", 2)
+    configure(CROWDED_ROWS_SETTING, 10)
+    by_district = replace(SETTINGS, levels=dict.fromkeys(GRAINS, DISTRICT_LEVEL))
+    store = MonthlyRun(given, by_district, str(tmp_path), "v1").run_all()
+    # The dealers with their own rates sold nothing, so they take the median of 0.01 to 0.39.
+    rates = rows_of(store.recommendations(), "quartile rate")
+    assert rates == bag(*[("low", 0.3), ("high", 0.2)] * 20)
+    entries = rows_of(store.audit_log.read(), "series rules_created")
+    assert entries == bag(*[("A", "Yes")] * 20, *[("B", "No")] * 21)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salts_change_no_row_with_null_keys_copies_and_repeated_lookups(
     spark, configure, unaided_session, how
 ):
