@@ -8,18 +8,19 @@ eigenvectors come from mixed-precision refinement; see ``eigenpairs``.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitrate.llm.arrays import as_lists
+from fitrate.llm.arrays import as_lists, pack, unpack
 from fitrate.llm.batches import Columns, sum_over_slices, with_computed
 from fitrate.llm.eigenpairs import refined_eigenpairs
 from fitrate.llm.embeddings import count_and_width, has_finite_embedding
 from fitrate.llm.vector_search import as_matrix, widened
+from fitrate.sources.filesystem import read_bytes, write_bytes
 from fitrate.sources.scratch import materialize
 
 
@@ -39,6 +40,16 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """The whitening that :meth:`save` stored, to the last bit."""
+        stored = unpack(read_bytes(spark, path))
+        return cls(**{name: part if part.ndim else part.item() for name, part in stored.items()})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the whitening as a new file, so that later vectors can get the same axes."""
+        write_bytes(spark, path, pack(asdict(self)))
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
@@ -58,6 +69,20 @@ class Whitening:
         usable = vectors.where(has_finite_embedding())
         return with_computed(usable, ["embedding"], whiten, "whitened array<double>")
 
+    def restore(self, vectors: DataFrame) -> DataFrame:
+        """Add the ``embedding`` that each ``whitened`` vector stands for, in place of any other.
+
+        What lay along the axes that were not kept is lost. A shorter vector counts as the first
+        components, and further ones are ignored. Rows without a vector are dropped.
+        """
+
+        def coloured(whitened: pa.Array) -> Columns:
+            spread = _in_doubles(whitened, len(self.variances)) * np.sqrt(self.variances)
+            return [_as_lines(spread @ self.axes.T + self.total / max(self.count, 1))]
+
+        known = vectors.where(F.col("whitened").isNotNull())
+        return with_computed(known, ["whitened"], coloured, "embedding array<double>")
+
     def identity_error(self, vectors: DataFrame) -> float:
         """The largest entry by which the covariance of ``vectors``, whitened, misses the identity.
 

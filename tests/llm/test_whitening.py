@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fitrate.llm import queries
 from fitrate.llm.eigenpairs import refined_eigenpairs
-from fitrate.llm.whitening import fit_whitening
+from fitrate.llm.whitening import Whitening, fit_whitening
 from tests.builders import bag, rows_of
 from tests.llm.corpus import UNUSABLE_VECTORS, frame, sample_vectors, vector_folder
 
@@ -105,6 +105,27 @@ def test_flat_axes_are_left_out_and_other_columns_kept(spark):
     assert model.transform(drifted).count() == 3 and model.identity_error(drifted) > 1
 
 
+@pytest.mark.parametrize("components", [None, 2])
+def test_a_stored_whitening_restores_all_but_the_variance_that_it_left_out(
+    spark, tmp_path, components
+):
+    points = RANDOM.normal(size=(80, 5)) * [9, 5, 3, 2, 1] @ rotation(5) + 40
+    table, path = frame(spark, list(enumerate(points.tolist())), VECTORS), str(tmp_path / "model")
+    model = fit_whitening(table, components)
+    model.save(spark, path)
+    loaded = Whitening.load(spark, path)
+    assert loaded.transform(table).collect() == model.transform(table).collect()
+    assert (loaded.count, loaded.total_variance) == (80, model.total_variance)
+
+    restored = loaded.restore(model.transform(table)).orderBy("vec_id").collect()
+    lost = ((np.array([row.embedding for row in restored]) - points) ** 2).sum(axis=1).mean()
+    assert lost == pytest.approx(model.total_variance - model.variances.sum(), abs=1e-9)
+    odd = frame(spark, [(1, None), (2, [])], "vec_id long, whitened array<double>")
+    assert rows_of(loaded.restore(odd), "vec_id embedding") == bag((2, points.mean(0).tolist()))
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [0.1, 0.7], 0)] * 3, [(1, [], 0)]])
 def test_tables_without_variance_have_no_components(spark, tmp_path, rows):
     assert queries.whitened_embeddings(spark, vector_folder(spark, tmp_path, rows)).isEmpty()
