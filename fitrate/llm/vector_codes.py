@@ -12,17 +12,20 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitrate.llm.arrays import as_lists
+from fitrate.llm.arrays import as_lists, pack, positions_in, unpack
 from fitrate.llm.batches import Batches, Columns, map_partitions, with_computed
 from fitrate.llm.embeddings import count_and_width, in_fixed_point
 from fitrate.llm.orchard import Codebook, Nearest, exact_type
 from fitrate.llm.vector_search import as_matrix, widened
+from fitrate.sources.filesystem import read_bytes, write_bytes
 from fitrate.sources.scratch import materialize, scratch_scope
 
 
@@ -52,6 +55,16 @@ class ProductQuantiser:
     codebooks: np.ndarray
     scale: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ProductQuantiser:
+        """The quantiser that :meth:`save` stored."""
+        stored = unpack(read_bytes(spark, path))
+        return cls(stored["codebooks"], float(stored["scale"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the codebooks as a new file. Without them, stored codes cannot be decoded."""
+        write_bytes(spark, path, pack({"codebooks": self.codebooks, "scale": np.array(self.scale)}))
+
     def encode(self, vectors: DataFrame) -> DataFrame:
         """Replace each ``embedding`` by its ``code``, a byte per part, and the code's ``error``.
 
@@ -76,13 +89,22 @@ class ProductQuantiser:
         return coded.drop("embedding")
 
     def decode(self, codes: DataFrame) -> DataFrame:
-        """Add the ``embedding`` that each ``code`` stands for; rows without a code are dropped."""
-        parts, _, length = self.codebooks.shape
+        """Add the ``embedding`` that each ``code`` stands for; rows without a code are dropped.
+
+        It is null for a code that these codebooks cannot have made: one of another length, or with
+        an index beyond their entries.
+        """
+        parts, entries, length = self.codebooks.shape
 
         def look_up(column: pa.Array) -> Columns:
-            indexes = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, parts)
-            values = self.codebooks[np.arange(parts), indexes].ravel() / self.scale
-            return [as_lists(values, np.full(len(column), parts * length))]
+            fitting = np.flatnonzero(pc.binary_length(column).to_numpy() == parts)
+            joined = b"".join(column.take(fitting).to_pylist())
+            indexes = np.frombuffer(joined, np.uint8).reshape(-1, parts)
+            own = (indexes < entries).all(axis=1)
+            values = self.codebooks[np.arange(parts), indexes[own]].ravel() / self.scale
+            vectors = as_lists(values, np.full(own.sum(), parts * length))
+            places = positions_in(fitting[own], np.arange(len(column)))
+            return [vectors.take(pa.array(places, mask=places < 0))]
 
         known = codes.where(F.col("code").isNotNull())
         return with_computed(known, ["code"], look_up, "embedding array<double>")
@@ -92,9 +114,13 @@ class ProductQuantiser:
         matrix = widened(as_matrix(embeddings), parts * length)[:, : parts * length]
         return matrix.astype(exact_type(matrix, self.codebooks.reshape(entries, -1)))
 
+    @cached_property
+    def _with_neighbours(self) -> list[Codebook]:
+        return [Codebook.of(entries) for entries in self.codebooks]
+
     def _search(self, matrix: np.ndarray) -> list[Nearest]:
         parts = np.hsplit(matrix, len(self.codebooks))
-        return [Codebook.of(book).nearest(part) for book, part in zip(self.codebooks, parts)]
+        return [book.nearest(part) for book, part in zip(self._with_neighbours, parts)]
 
     def _improved(self, whole: DataFrame) -> ProductQuantiser:
         """One of Lloyd's rounds: each used entry becomes the floor of its parts' mean."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fitrate.llm import queries
 from fitrate.llm.orchard import Codebook
-from fitrate.llm.vector_codes import CodeSettings, train_quantiser
+from fitrate.llm.vector_codes import CodeSettings, ProductQuantiser, train_quantiser
 from tests.builders import bag, rows_of
 from tests.llm.corpus import UNUSABLE_VECTORS, frame, sample_vectors, vector_folder
 
@@ -89,6 +89,24 @@ def test_decoding_is_off_by_exactly_the_error_and_other_columns_are_kept(spark):
         assert error == round(math.dist(original + [0] * (6 - len(original)), restored) ** 2)
 
 
+def test_stored_codebooks_give_the_same_codes_and_decode_earlier_ones(spark, tmp_path):
+    table = frame(spark, list(enumerate(RANDOM.normal(size=(300, 4)).tolist())), VECTORS)
+    quantiser = train_quantiser(table, CodeSettings(parts=2, entries=256, rounds=1))
+    quantiser.save(spark, str(tmp_path / "codebooks"))
+    loaded = ProductQuantiser.load(spark, str(tmp_path / "codebooks"))
+    coded = quantiser.encode(table)
+    assert loaded.encode(table).collect() == coded.collect()
+    assert loaded.decode(coded).collect() == quantiser.decode(coded).collect()
+
+
+@pytest.mark.parametrize("own", [[], [(4, b"\1\0", [2.0, 3.0])]])
+def test_codes_of_other_codebooks_decode_to_null_and_shift_no_others(spark, own):
+    quantiser = ProductQuantiser(np.array([[[1], [2]], [[3], [4]]]), 1.0)
+    rows = [(0, b"\1", None), (1, b"\0\1\1", None), (2, b"", None), (3, b"\0\2", None), *own]
+    codes = frame(spark, [(5, None), *(row[:2] for row in rows)], "vec_id long, code binary")
+    assert rows_of(quantiser.decode(codes.coalesce(1))) == bag(*rows)
+
+
 def test_an_empty_table_gives_no_codes(spark, tmp_path):
     assert queries.vector_codes(spark, vector_folder(spark, tmp_path, [])).isEmpty()
     with pytest.raises(ValueError, match="fits a byte"):
