@@ -96,6 +96,26 @@ class Decontamination:
         reported = join_lookup(rows, found, ["document"], "left")
         return reported.select("document.doc_id", "n_words", *lists)
 
+    def item_report(self) -> DataFrame:
+        """How far each item has leaked, for leaving it out of an evaluation.
+
+        One row per ``item_id``, with its distinct windows as ``n_windows``, how many of them were
+        matched as ``n_found``, and the ``n_documents`` that match any. Items without an id share
+        one row, and documents count once if both id and text are equal.
+        """
+        found = self._matches.select("window").distinct().withColumn("found", F.lit(True))
+        windows = join_lookup(self._items, found, ["window"], "left")
+        matched = self._matches.select("document", "window").distinct()
+        holders = join_lookup(matched, self._items, ["window"]).drop("window").distinct()
+        rows = self.benchmark.select("item_id")
+        for counted in (windows, holders):
+            rows = rows.unionByName(counted, allowMissingColumns=True)
+        return rows.groupBy("item_id").agg(
+            F.count("window").alias("n_windows"),
+            F.count("found").alias("n_found"),
+            F.count("document").alias("n_documents"),
+        )
+
     def clean_documents(self) -> DataFrame:
         """The input rows that hold no benchmark passage, with all their columns."""
         rows, spans = self._documents_with_spans()

@@ -137,3 +137,20 @@ def test_the_query_matches_its_sql(spark, data_dir):
     clean = found.filter(found["n_hit"].to_numpy() == 0)
     assert set(clean["items_sha256"].to_pylist()) == {hashlib.sha256().hexdigest()}
     assert 0 < clean.num_rows < found.num_rows
+
+
+def test_each_item_is_reported_with_its_leaked_windows_and_their_documents(spark):
+    items = [*[(1, QUESTION)] * 2, (2, prose(905, 30)), (3, "old town"), (4, None), (None, "sea")]
+    rows = [(number, QUESTION) for number in range(5)] + [(5, QUESTION[:60]), (6, None)]
+    rows += [(7, " ".join(words(prose(905, 30))[5:17]))] * 2
+
+    def expected(item_id, text):
+        length = min(len(words(text)), 10)
+        windows = set(runs(words(text), length)) if length else set()
+        held = [windows & set(runs(words(own), length)) for _, own in set(rows)]
+        return item_id, len(windows), len(set().union(*held)), sum(map(bool, held))
+
+    search = Decontamination(documents(spark, rows), frame(spark, items, ITEMS))
+    reported = rows_of(search.item_report())
+    assert reported == bag(*(expected(*item) for item in set(items)))
+    assert {(1, 8, 8, 6), (4, 0, 0, 0)} <= reported.keys()
