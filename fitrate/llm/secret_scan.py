@@ -112,23 +112,27 @@ class SecretModel:
         cells, owners = _transitions(values)
         return np.bincount(owners, self.log_ratios[cells], len(values))
 
-    def scan(self, documents: DataFrame, least_evidence: float = 8.0) -> DataFrame:
+    def scan(
+        self, documents: DataFrame, least_evidence: float = 8.0, whole_matches: bool = False
+    ) -> DataFrame:
         """Add ``spans``, the secrets of each whole text, replacing any column of that name.
 
         A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and the
-        models' ``evidence``. It covers the secret, not the name that it is assigned to. Pattern
-        matches are always reported; a ``random`` span needs ``least_evidence`` and must not lie
-        within one of them. Spans are ordered by start, then as in ``KINDS``. Every row is
-        scanned whatever its id, and a null or empty text has no spans.
+        models' ``evidence``. It covers the secret, and with ``whole_matches`` also the name that
+        this is assigned to. Pattern matches are always reported; a ``random`` span needs
+        ``least_evidence`` and must not lie within one of them. Spans are ordered by start, then as
+        in ``KINDS``. Every row is scanned whatever its id, and a null or empty text has no spans.
         """
         schema = "spans array<struct<kind: string, start: long, end: long, evidence: double>>"
-        return with_computed(
-            documents, ["text"], lambda texts: [self._spans(texts, least_evidence)], schema
-        )
 
-    def _spans(self, texts: pa.Array, least_evidence: float) -> list[list[tuple]]:
+        def spans(texts: pa.Array) -> Columns:
+            return [self._spans(texts, least_evidence, whole_matches)]
+
+        return with_computed(documents, ["text"], spans, schema)
+
+    def _spans(self, texts: pa.Array, least_evidence: float, whole: bool) -> list[list[tuple]]:
         found = [
-            (row, kind, *match.span(group), match[group])
+            (row, kind, *match.span(0 if whole else group), match[group])
             for kind, (pattern, group, shortest) in _PATTERNS.items()
             for row, match in _matches(texts, pattern)
             if len(match[group]) >= shortest

@@ -77,7 +77,7 @@ def test_the_query_reports_every_pattern_match_and_leaves_prose_alone(spark, dat
     found = {row.doc_id: row for row in queries.secret_findings(spark, data_dir).collect()}
     for document in run_sql("FROM documents", data_dir).to_pylist():
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, pattern, group, shortest in kinds
             for match in re.finditer(pattern, document["text"])
             if len(match[group]) >= shortest
@@ -91,6 +91,16 @@ def test_the_query_reports_every_pattern_match_and_leaves_prose_alone(spark, dat
     assert sum(row.n_random for row in found.values()) <= len(found) / 200
 
 
+def test_the_query_lists_an_assignment_from_the_start_of_its_name(spark, tmp_path):
+    texts = ["😀 secret = '0123456789abcdef'", "0123456789abcdefapikey:abcdefghijkl", None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    listed = ["assign:2:28,hex:12:28", "hex:0:17,assign:16:35", ""]
+    digests = [hashlib.sha256(spans.encode()).hexdigest() for spans in listed]
+    assert [row.base_sha256 for row in found] == digests
+    assert found[0].spans == listed[0]
+
+
 def log_likelihood(value, samples):
     """Under a Markov model of ``samples``, worked out from a dictionary of counts."""
     classes = (" ", string.ascii_lowercase, string.ascii_uppercase, string.digits, "+", "/_-")
