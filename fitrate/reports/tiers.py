@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fitrate.operators.districts import DISTRICT_GROUP, WIDEST_POOL, key_at_level
 from fitrate.operators.large_groups import top_per_group
+from fitrate.operators.tasks import SCATTERED, TASK, task_key
 from fitrate.sources.scratch import materialize
 from fitrate.terms import (
     ACCESSORY,
@@ -30,6 +31,8 @@ CANDIDATE = (MODEL, DEALER, ACCESSORY)
 TIER_INPUT = (*DISTRICT_GROUP, DEALER, GROUP_WEIGHT, LEVEL)
 SAMPLE_INPUT = (*STRATUM, *CANDIDATE, RATE)
 
+_PARTS_PER_STRATUM = 256
+
 
 def count_rates_in_force(
     rules: DataFrame, keys: Sequence[str], counts: Mapping[str, Column]
@@ -43,7 +46,7 @@ def count_rates_in_force(
     shared = {name: key_at_level(name, level) for name in (SEGMENT, CORRELATION_SIDE, QUARTILE)}
     groups = (
         rules.withColumns(shared)
-        .groupBy(*dict.fromkeys([*keys, LEVEL, *WIDEST_POOL, *shared]))
+        .groupBy(*dict.fromkeys([*keys, LEVEL, *WIDEST_POOL, *shared, *task_key(rules)]))
         .agg(F.count("*").alias("size"), *(F.count_if(c).alias(n) for n, c in counts.items()))
     )
     rates = F.when(level == DEALER_LEVEL, F.col("size")).when(level.isNotNull(), 1).otherwise(0)

@@ -11,7 +11,7 @@ from fitrate.functions.classes import translate
 from fitrate.functions.rates import safe_rate
 from fitrate.operators.fallback import fallback_denominator, fallback_numerator
 from fitrate.operators.joins import join_on
-from fitrate.operators.rollup import COARSEST_LEVEL, THRESHOLD, roll_up_scenarios
+from fitrate.operators.rollup import COARSEST_LEVEL, THRESHOLD, Sizes, roll_up_scenarios
 from fitrate.operators.screening import accepted
 from fitrate.reports.tiers import count_rates_in_force
 from fitrate.terms import (
@@ -64,12 +64,15 @@ def sweep_thresholds(
     return totals.select(translate(F.col(THRESHOLD), numbers).alias("scenario"), "*")
 
 
-def compare_levels(rules: DataFrame, threshold: float, min_move: float) -> DataFrame:
+def compare_levels(
+    rules: DataFrame, threshold: float, min_move: float, sizes: Sizes = None
+) -> DataFrame:
     """Per unit and roll-up level: the rates left to maintain and the rules that moved.
 
-    A rule has moved if its rate changed by more than ``min_move``.
+    A rule has moved if its rate changed by more than ``min_move``. ``rules`` and ``sizes`` are as
+    for the roll-up.
     """
-    rolled = roll_up_scenarios(rules, [(threshold, level) for level in SETTING_NAMES])
+    rolled = roll_up_scenarios(rules, [(threshold, level) for level in SETTING_NAMES], sizes)
     sound = F.col(QUARANTINE_REASON).isNull()
     counts = {
         "rule_rows": sound,

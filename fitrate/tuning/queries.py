@@ -26,8 +26,8 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_level_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rates each roll-up level leaves, and how many it moves noticeably."""
-    recommendations = standard_plan(spark, data_dir).located_recommendations
-    return pooling.compare_levels(recommendations, LITE.threshold, NOTICEABLE_MOVE)
+    rules, layout = standard_plan(spark, data_dir).roll_up_input()
+    return pooling.compare_levels(rules, LITE.threshold, NOTICEABLE_MOVE, layout)
 
 
 def fallback_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

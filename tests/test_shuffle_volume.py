@@ -131,3 +131,11 @@ def test_a_large_area_is_spread_over_tasks(plan):
     rates = RunPlan(plan.inputs.replacing(dealer_geography=one_district), SETTINGS)
     tasks = Counter(rates.recommendations().select(F.spark_partition_id()).collect())
     assert tasks.total() == RATES and max(tasks.values()) <= TASK_ROWS
+
+
+def test_levels_are_compared_where_they_were_rolled_up(plan):
+    rules, layout = plan.roll_up_input()
+    compared = pooling.compare_levels(rules, 0.5, 0.05, layout)
+    assert shuffled_rows(compared) < RATES / 10
+    expected = pooling.compare_levels(plan.located_recommendations, 0.5, 0.05)
+    assert rows_of(compared) == rows_of(expected)
