@@ -139,3 +139,9 @@ def test_levels_are_compared_where_they_were_rolled_up(plan):
     assert shuffled_rows(compared) < RATES / 10
     expected = pooling.compare_levels(plan.located_recommendations, 0.5, 0.05)
     assert rows_of(compared) == rows_of(expected)
+
+
+def test_comparing_routes_shuffles_the_shared_rates_of_neither_run(plan):
+    impact = compare_routes(plan, plan.inputs["rule_routes"])
+    assert shuffled_rows(impact) < RATES / 10
+    assert tuple(impact.groupBy().sum("standard_rows", "custom_rows").first()) == (RATES, RATES)
