@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitrate.functions.rates import rate_percent
+from fitrate.operators.joins import join_on
+from fitrate.operators.tasks import TASK, task_key
 from fitrate.terms import ACCESSORY, DEALER_PRODUCT, RATE
 
 RATE_KEY = (*DEALER_PRODUCT, ACCESSORY)
@@ -17,12 +19,29 @@ RATE_COLUMNS = (*RATE_KEY, RATE)
 
 
 def best_rates(recommendations: DataFrame, *carried: str) -> DataFrame:
-    """The greatest rate per key, and the greatest value of each ``carried`` column."""
+    """The greatest rate per key, and the greatest value of each ``carried`` column.
+
+    Recommendations that still have their ``TASK`` keep it, and are not shuffled.
+    """
     greatest = (F.max(name).alias(name) for name in (RATE, *carried))
-    return recommendations.groupBy(*RATE_KEY).agg(*greatest)
+    return recommendations.groupBy(*RATE_KEY, *task_key(recommendations)).agg(*greatest)
 
 
 def best_percents(recommendations: DataFrame, *carried: str) -> DataFrame:
     """As :func:`best_rates`, with the rate as a whole ``rate_percent``."""
     rates = best_rates(recommendations, *carried)
     return rates.withColumn("rate_percent", rate_percent(F.col(RATE))).drop(RATE)
+
+
+def join_per_product(rates: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    """An inner or left join of best rates or percents with a table by dealer and product.
+
+    Rates that are still in their tasks cross the network as one list per dealer and product.
+    """
+    if not task_key(rates):
+        return join_on(rates, lookup, DEALER_PRODUCT, how)
+    listed = [name for name in (ACCESSORY, RATE, "rate_percent") if name in rates.columns]
+    by_product = rates.groupBy(*rates.drop(*listed).columns)
+    lists = by_product.agg(F.collect_list(F.struct(*listed)).alias("_rates")).drop(TASK)
+    joined = join_on(lists, lookup, DEALER_PRODUCT, how)
+    return joined.select("*", F.inline("_rates")).drop("_rates")

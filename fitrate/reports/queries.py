@@ -107,7 +107,7 @@ def recommendation_value(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = plan.inputs["retail_reports"]
     resolved = resolve_numbers(plan.inputs["dealer_renumbering"])
     months = months_present(plan.inputs["run_manifest"], F.col(TARGET_MONTH))
-    recommendations = plan.recommendations(value.VALUE_INPUT)
+    recommendations = plan.gathered_recommendations(value.VALUE_INPUT)
     return value.value_by_district(recommendations, reports, resolved, months)
 
 

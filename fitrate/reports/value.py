@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitrate.functions.totals import total
-from fitrate.operators.best_rates import RATE_COLUMNS, best_rates
+from fitrate.operators.best_rates import RATE_COLUMNS, best_rates, join_per_product
 from fitrate.operators.joins import join_on
 from fitrate.retail.renumbering import with_latest_number
 from fitrate.retail.vehicles import fitting_profiles, standing_reports
 from fitrate.sources.scratch import materialize
+from fitrate.sources.small_tables import broadcast_settings
 from fitrate.terms import (
     ACCESSORY,
     BUSINESS_MONTH,
@@ -49,8 +50,9 @@ def value_by_district(
     pieces = history.select(*UNIT, F.inline("listed"))
     prices = pieces.groupBy(*UNIT, ACCESSORY).agg(F.avg("msrp_cents").alias("price"))
     sales = fitting_profiles(with_latest_number(history, resolved), DEALER_PRODUCT)
-    rates = join_on(best_rates(recommendations, WEIGHT, *DISTRICT), sales, DEALER_PRODUCT, "left")
-    rates = join_on(rates, materialize(prices, "prices"), [*UNIT, ACCESSORY], "left")
+    rates = join_per_product(best_rates(recommendations, WEIGHT, *DISTRICT), sales, "left")
+    prices = broadcast_settings(materialize(prices, "prices"))
+    rates = join_on(rates, prices, [*UNIT, ACCESSORY], "left")
 
     installs = F.coalesce(F.try_element_at("fitted", F.col(ACCESSORY)), F.lit(0))
     is_priced = F.col("price").isNotNull() & F.col("vehicles").isNotNull()

@@ -145,3 +145,11 @@ def test_comparing_routes_shuffles_the_shared_rates_of_neither_run(plan):
     impact = compare_routes(plan, plan.inputs["rule_routes"])
     assert shuffled_rows(impact) < RATES / 10
     assert tuple(impact.groupBy().sum("standard_rows", "custom_rows").first()) == (RATES, RATES)
+
+
+def test_rates_meet_past_sales_as_one_list_per_product(plan, gathered, stored, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    past = plan.inputs["retail_reports"], resolve_numbers(plan.inputs["dealer_renumbering"]), MONTHS
+    values = value_by_district(gathered, *past)
+    assert shuffled_rows(values) < RATES / 4
+    assert rows_of(values) == rows_of(value_by_district(stored, *past))
