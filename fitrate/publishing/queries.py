@@ -23,7 +23,7 @@ def dealer_rate_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rate sheet per dealer, product and month, as read back from the published JSON."""
     plan = standard_plan(spark, data_dir)
     geography, path = plan.inputs["dealer_geography"], scratch_folder(spark, "rate-sheets")
-    return publish_rate_sheets(plan.recommendations(SHEET_INPUT), geography, path)
+    return publish_rate_sheets(plan.gathered_recommendations(SHEET_INPUT), geography, path)
 
 
 def recommendation_history(spark: SparkSession, data_dir: str) -> DataFrame:

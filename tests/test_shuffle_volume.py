@@ -153,3 +153,10 @@ def test_rates_meet_past_sales_as_one_list_per_product(plan, gathered, stored, c
     values = value_by_district(gathered, *past)
     assert shuffled_rows(values) < RATES / 4
     assert rows_of(values) == rows_of(value_by_district(stored, *past))
+
+
+def test_rates_are_put_on_sheets_before_they_are_shuffled(plan, gathered, stored):
+    geography = plan.inputs["dealer_geography"]
+    sheets = rate_sheets(gathered, geography)
+    assert shuffled_rows(sheets) < RATES / 10
+    assert rows_of(sheets) == rows_of(rate_sheets(stored, geography))
