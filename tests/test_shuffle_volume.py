@@ -155,6 +155,13 @@ def test_rates_meet_past_sales_as_one_list_per_product(plan, gathered, stored, c
     assert rows_of(values) == rows_of(value_by_district(stored, *past))
 
 
+def test_tasks_leave_room_for_every_threshold(plan):
+    thresholds = [0.1, 0.2, 0.3, 0.4, 0.5]
+    swept = pooling.sweep_thresholds(plan.located_recommendations, thresholds, WHOLE_DISTRICT_LEVEL)
+    # The rules are sampled and not counted, so a task may be somewhat over its share.
+    assert rows_per_task(swept) * len(thresholds) < 1.5 * TASK_ROWS
+
+
 def test_rates_are_put_on_sheets_before_they_are_shuffled(plan, gathered, stored):
     geography = plan.inputs["dealer_geography"]
     sheets = rate_sheets(gathered, geography)
