@@ -10,13 +10,12 @@ account's lot is planned by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitrate.functions.months import floor_divide
-from fitrate.operators.best_rates import best_percents
+from fitrate.operators.best_rates import best_percents, join_per_product
 from fitrate.operators.hot_keys import join_lookup
-from fitrate.operators.joins import join_on
 from fitrate.operators.large_groups import with_running_totals
 from fitrate.sources.scratch import materialize
 from fitrate.terms import ACCESSORY, DEALER, DEALER_PRODUCT, PRODUCT
@@ -33,10 +32,21 @@ def lot_quotas(recommendations: DataFrame, vehicles: DataFrame) -> DataFrame:
     lots = vehicles.groupBy(*LOT).agg(F.count("*").alias("lot_size"))
     percent = F.least(F.greatest("rate_percent", F.lit(0)), F.lit(100))
     quota = floor_divide(F.col("lot_size") * percent + 50, 100).alias("quota")
-    rated = join_on(best_percents(recommendations), lots, LOT)
+    rated = join_per_product(best_percents(recommendations), lots)
     return rated.select(*LOT, "lot_size", ACCESSORY, quota)
 
 
+def _turns(quotas: Column) -> Column:
+    """A lot's sorted quotas, each with the place in the circle at which it ``start``s."""
+
+    def turn(item: Column, earlier: Column) -> Column:
+        dealt = F.slice(quotas["quota"], 1, earlier)
+        start = F.aggregate(dealt, F.lit(0).cast("long"), lambda so_far, quota: so_far + quota)
+        return item.withField("start", start)
+
+    return F.transform(quotas, turn)
+
+
 def plan_fitments(recommendations: DataFrame, vehicles: DataFrame) -> DataFrame:
     """The sorted ``accessories`` to fit to each vehicle whose lot has recommendations.
 
@@ -44,10 +54,9 @@ def plan_fitments(recommendations: DataFrame, vehicles: DataFrame) -> DataFrame:
     that id, so the same vehicles always get the same lists.
     """
     vehicles = materialize(vehicles.select("vehicle_id", *LOT), "vehicles")
-    dealt_so_far = F.sum("quota").over(Window.partitionBy(*LOT).orderBy(ACCESSORY))
-    turn = F.struct(ACCESSORY, "quota", (dealt_so_far - F.col("quota")).alias("start"))
-    turns = lot_quotas(recommendations, vehicles).withColumn("turn", turn).groupBy(*LOT, "lot_size")
-    deals = materialize(turns.agg(F.array_sort(F.collect_list("turn")).alias("turns")), "deals")
+    by_lot = lot_quotas(recommendations, vehicles).groupBy(*LOT, "lot_size")
+    quotas = by_lot.agg(F.sort_array(F.collect_list(F.struct(ACCESSORY, "quota"))).alias("turns"))
+    deals = materialize(quotas.withColumn("turns", _turns(F.col("turns"))), "deals")
 
     def reaches_vehicle(turn: Column) -> Column:
         return F.pmod(F.col("running_vehicles") - 1 - turn.start, F.col("lot_size")) < turn.quota

@@ -47,7 +47,7 @@ def plan_vehicle_fitments(spark: SparkSession, data_dir: str) -> DataFrame:
     vehicles = standing_reports(plan.inputs["retail_reports"])
     rates, resolved = side_by_side(
         spark,
-        lambda: plan.recommendations(RATE_COLUMNS),
+        lambda: plan.gathered_recommendations(RATE_COLUMNS),
         lambda: resolve_numbers(plan.inputs["dealer_renumbering"]),
     )
     by_unit = with_latest_number(vehicles, resolved).withColumnRenamed(BUSINESS_MONTH, TARGET_MONTH)

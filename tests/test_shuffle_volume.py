@@ -167,3 +167,11 @@ def test_rates_are_put_on_sheets_before_they_are_shuffled(plan, gathered, stored
     sheets = rate_sheets(gathered, geography)
     assert shuffled_rows(sheets) < RATES / 10
     assert rows_of(sheets) == rows_of(rate_sheets(stored, geography))
+
+
+def test_rates_meet_their_lots_as_lists(plan, gathered, stored, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    vehicles = plan.inputs["allocations"]
+    quotas = lot_quotas(gathered, vehicles)
+    assert shuffled_rows(quotas) < RATES / 4
+    assert rows_of(quotas) == rows_of(lot_quotas(stored, vehicles))
