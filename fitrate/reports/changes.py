@@ -9,6 +9,7 @@ from fitrate.functions.classes import translate
 from fitrate.functions.months import shift_month
 from fitrate.functions.rates import rate_percent
 from fitrate.operators.best_rates import RATE_KEY
+from fitrate.operators.tasks import task_count
 from fitrate.operators.units import in_units
 from fitrate.sources.scratch import materialize
 from fitrate.terms import (
@@ -43,6 +44,7 @@ def rate_changes(recommendations: DataFrame, min_points: int) -> DataFrame:
     both = new.unionByName(old, allowMissingColumns=True)
     pairs = (
         in_units(both, in_units(units, _shifted(units, 1)))
+        .repartition(task_count(percents, percents.count()), *DEALER_PRODUCT)
         .groupBy(*RATE_KEY)
         .agg(*(F.max(name).alias(name) for name in ("old_percent", "new_percent")))
     )

@@ -175,3 +175,7 @@ def test_rates_meet_their_lots_as_lists(plan, gathered, stored, configure):
     quotas = lot_quotas(gathered, vehicles)
     assert shuffled_rows(quotas) < RATES / 4
     assert rows_of(quotas) == rows_of(lot_quotas(stored, vehicles))
+
+
+def test_changes_are_found_in_tasks_of_bounded_size(stored):
+    assert rows_per_task(rate_changes(stored, min_points=5)) <= TASK_ROWS
