@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitrate.operators import districts
-from fitrate.operators.districts import DISTRICT_GROUP, TOTALS
+from fitrate.operators.districts import (
+    DISTRICT_GROUP,
+    GATHERED_BY,
+    POOL_HASH,
+    TOTALS,
+    with_pool_hash,
+)
+from fitrate.operators.gathering import PoolLayout
 from fitrate.operators.hot_keys import join_lookup
 from fitrate.operators.joins import join_on
+from fitrate.operators.lookups import pool_sizes
 from fitrate.operators.screening import rules_to_pool
+from fitrate.operators.tasks import TASK, task_count, task_key
 from fitrate.operators.units import Unit, is_among, units_present
 from fitrate.plans.rollup_job import screened_rules
 from fitrate.sources import schemas
 from fitrate.sources.inputs import Inputs
 from fitrate.sources.scratch import materialize
-from fitrate.sources.versioned import VersionedTable
+from fitrate.sources.versioned import VERSION, VersionedTable
 from fitrate.streaming.job import StreamJob, add_once
-from fitrate.terms import ACCESSORY, CELL, DEALER, GROUP_WEIGHT, RATE, WEIGHT
+from fitrate.terms import ACCESSORY, CELL, DEALER, DISTRICT, GROUP_WEIGHT, PRODUCT, RATE, WEIGHT
+
+# If the stored rows are this many times a batch's, it pays to pick its groups out of them first.
+_SMALL_BATCH_RATIO = 10
 
 _GROUP_FIELDS = [schemas.RECOMMENDATIONS[name] for name in DISTRICT_GROUP]
 _TALLIES = schemas.schema(
@@ -68,16 +82,17 @@ class DistrictRateStream(StreamJob):
         units = units_present(changes)
         # Joined here and not in the stream, where Spark would not split a hot dealer.
         pooled = rules_to_pool(screened_rules(changes, self.inputs.only(units), self.threshold))
-        counted = pooled.groupBy(*DISTRICT_GROUP, RATE).agg(
-            F.count("*").alias("copies"), F.sum(WEIGHT).alias(WEIGHT)
-        )
-        tallies = materialize(counted, "tallies")
-        totals = materialize(self._totals_with(tallies, units), "group-totals")
+        layout = PoolLayout.of(pool_sizes(changes, self.inputs["dealer_geography"]))
+        tallies = materialize(_tallied(pooled, layout), "tallies")
+        totals = materialize(self._totals_with(tallies, units, layout), "group-totals")
 
         unsold = totals.where(f"{GROUP_WEIGHT} = 0 AND heaviest = 0").select(*DISTRICT_GROUP)
         flags = unsold.withColumn("never_sold", F.lit(True))
-        flagged = join_lookup(tallies, flags, DISTRICT_GROUP, "left").fillna(False, "never_sold")
-        add_once(self._tallies, flagged, batch_id)
+        # A tally with any weight shows that its group has sold, and need not be looked up.
+        weightless = F.col(WEIGHT) == 0
+        flagged = join_lookup(tallies.where(weightless), flags, DISTRICT_GROUP, "left")
+        flagged = flagged.unionByName(tallies.where(~weightless), allowMissingColumns=True)
+        add_once(self._tallies, flagged.fillna(False, "never_sold"), batch_id)
 
         def stored_tallies(heaviest: int) -> DataFrame:
             of_same_units = self._tallies.read().where(is_among(units))
@@ -88,13 +103,41 @@ class DistrictRateStream(StreamJob):
 
     def read(self) -> DataFrame:
         published = "rule_rows", GROUP_WEIGHT, RATE, "below_threshold"
-        return self._rates.read().select(*DISTRICT_GROUP, *published)
+        stored = self._rates.read_versions(self._rates.versions())
+        together = stored.repartition(task_count(stored, stored.count()), *PRODUCT, *DISTRICT)
+        return self._rates.newest(together).select(*DISTRICT_GROUP, *published)
 
-    def _totals_with(self, tallies: DataFrame, units: list[Unit]) -> DataFrame:
+    def _totals_with(self, tallies: DataFrame, units: list[Unit], layout: PoolLayout) -> DataFrame:
         """The totals of the groups that a batch touches, with its ``tallies`` added."""
         stored = self._rates.read_versions(self._rates.versions()).where(is_among(units))
-        groups = tallies.select(*DISTRICT_GROUP).distinct()
-        so_far = self._rates.newest(join_on(stored, groups, DISTRICT_GROUP, "left_semi"))
+        new_rows, stored_rows = tallies.count(), stored.count()
+        if new_rows * _SMALL_BATCH_RATIO < stored_rows:
+            groups = tallies.select(*DISTRICT_GROUP).distinct()
+            stored = join_on(stored, groups, DISTRICT_GROUP, "left_semi")
+
         arrived = districts.as_totals(tallies, DISTRICT_GROUP, F.col("copies"))
-        together = arrived.union(so_far.select(*arrived.columns))
-        return districts.merged_totals(together, DISTRICT_GROUP)
+        arrived, crowded = layout.split(arrived)
+        if crowded is not None:
+            arrived = arrived.unionByName(districts.merged_totals(crowded, DISTRICT_GROUP))
+        so_far = stored.select(*arrived.columns, VERSION)
+        both = arrived.unionByName(so_far, allowMissingColumns=True)
+        together = replace(layout, rows=new_rows + stored_rows).gather(both)
+
+        group, is_new = Window.partitionBy(*GATHERED_BY, *DISTRICT_GROUP), F.col(VERSION).isNull()
+        is_newest = F.col(VERSION) == F.max(VERSION).over(group)
+        counts = is_new | (is_newest & F.max(is_new).over(group))
+        current = together.withColumn("counts", counts).where("counts")
+        return districts.merged_totals(current, (*DISTRICT_GROUP, TASK)).drop(TASK)
+
+
+def _tallied(pooled: DataFrame, layout: PoolLayout) -> DataFrame:
+    """How often each rate occurs in each group. In order, the tallies compress well."""
+
+    def tally(rules: DataFrame) -> DataFrame:
+        alike = rules.groupBy(*DISTRICT_GROUP, RATE, *task_key(rules))
+        return alike.agg(F.count("*").alias("copies"), F.sum(WEIGHT).alias(WEIGHT)).drop(TASK)
+
+    small, crowded = layout.split(pooled)
+    tallies = with_pool_hash(tally(layout.gather(small))).sortWithinPartitions(POOL_HASH)
+    tallies = tallies.drop(POOL_HASH)
+    return tallies if crowded is None else tallies.unionByName(tally(crowded))

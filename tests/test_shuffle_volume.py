@@ -179,3 +179,11 @@ def test_rates_meet_their_lots_as_lists(plan, gathered, stored, configure):
 
 def test_changes_are_found_in_tasks_of_bounded_size(stored):
     assert rows_per_task(rate_changes(stored, min_points=5)) <= TASK_ROWS
+
+
+def test_a_batch_and_the_stored_totals_meet_in_one_shuffle(plan, stored, tmp_path, writes):
+    job = DistrictRateStream(plan.inputs, 2.0, str(tmp_path))
+    for batch_id in range(2):
+        job.store(job.changes(stored), batch_id)
+    assert [len(found) for path, found in writes.items() if "group-totals" in path] == [1, 1]
+    assert job.read().groupBy().sum("rule_rows").first()[0] == 2 * RATES
