@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fitrate.functions.months import shift_month
 from fitrate.operators.best_rates import best_percents
+from fitrate.operators.tasks import task_count
 from fitrate.sources import schemas
 from fitrate.sources.versioned import VERSION, Version, VersionedTable
 from fitrate.terms import ACCESSORY, DEALER, MODEL, SERIES, TARGET_MONTH
@@ -28,8 +29,14 @@ PERIODS = schemas.schema(
 
 
 def advance_periods(current: DataFrame, recommendations: DataFrame, month: int) -> DataFrame:
-    """Extend or close the ``current`` periods and open new ones for ``month``."""
-    percents = best_percents(recommendations.where(F.col(TARGET_MONTH) == month))
+    """Extend or close the ``current`` periods and open new ones for ``month``.
+
+    Both tables are counted first, so they should be stored ones. Each is then shuffled once.
+    """
+    rates = recommendations.where(F.col(TARGET_MONTH) == month)
+    tasks = task_count(rates, max(rates.count(), current.count()))
+    current, rates = (rows.repartition(tasks, DEALER, SERIES, MODEL) for rows in (current, rates))
+    percents = best_percents(rates)
     opened = percents.withColumns({"valid_from": F.lit(month), "valid_to": F.lit(month)})
     adjoins = F.col("valid_to") >= shift_month(F.lit(month), -1)
     return (

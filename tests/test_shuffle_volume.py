@@ -187,3 +187,9 @@ def test_a_batch_and_the_stored_totals_meet_in_one_shuffle(plan, stored, tmp_pat
         job.store(job.changes(stored), batch_id)
     assert [len(found) for path, found in writes.items() if "group-totals" in path] == [1, 1]
     assert job.read().groupBy().sum("rule_rows").first()[0] == 2 * RATES
+
+
+def test_a_month_and_the_current_periods_are_shuffled_once_each(spark, stored):
+    current = advance_periods(spark.createDataFrame([], PERIODS), stored, MONTHS[0])
+    periods = advance_periods(materialize(current, "current"), stored, MONTHS[1])
+    assert shuffled_rows(periods) == RATES and rows_per_task(periods) <= TASK_ROWS
