@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitrate.functions.rates import stable_round
-from fitrate.operators.best_rates import best_rates
-from fitrate.operators.joins import join_on
+from fitrate.operators.best_rates import best_rates, join_per_product
 from fitrate.operators.large_groups import top_per_group
 from fitrate.retail.vehicles import equipped_vehicles, fitting_profiles
 from fitrate.terms import (
@@ -30,7 +29,7 @@ def rates_beside_sales(recommendations: DataFrame, reports: DataFrame, *carried:
     as_recommended = {"dealer_number": DEALER, BUSINESS_MONTH: TARGET_MONTH}
     vehicles = equipped_vehicles(reports).withColumnsRenamed(as_recommended)
     sales = fitting_profiles(vehicles, DEALER_PRODUCT)
-    compared = join_on(best_rates(recommendations, *carried), sales, DEALER_PRODUCT)
+    compared = join_per_product(best_rates(recommendations, *carried), sales)
     return compared.withColumns(
         {
             "expected": F.col(RATE) * F.col("vehicles"),

@@ -96,7 +96,7 @@ def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def dealer_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's three dealers furthest below their recommended installs in each month."""
     plan = standard_plan(spark, data_dir)
-    recommendations = plan.recommendations([*RATE_COLUMNS, *DISTRICT])
+    recommendations = plan.gathered_recommendations([*RATE_COLUMNS, *DISTRICT])
     return backtest.greatest_shortfalls(recommendations, plan.inputs["retail_reports"], count=3)
 
 

@@ -193,3 +193,11 @@ def test_a_month_and_the_current_periods_are_shuffled_once_each(spark, stored):
     current = advance_periods(spark.createDataFrame([], PERIODS), stored, MONTHS[0])
     periods = advance_periods(materialize(current, "current"), stored, MONTHS[1])
     assert shuffled_rows(periods) == RATES and rows_per_task(periods) <= TASK_ROWS
+
+
+def test_shortfalls_are_summed_without_shuffling_single_rates(plan, gathered, stored, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    reports = plan.inputs["retail_reports"]
+    greatest = backtest.greatest_shortfalls(gathered, reports, 3)
+    assert shuffled_rows(greatest) < RATES / 4
+    assert rows_of(greatest) == rows_of(backtest.greatest_shortfalls(stored, reports, 3))
