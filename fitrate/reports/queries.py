@@ -37,7 +37,7 @@ def tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 @keeps_only_result
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 20 recommendations per unit and level, for manual sign-off."""
-    recommendations = standard_plan(spark, data_dir).recommendations(tiers.SAMPLE_INPUT)
+    recommendations = standard_plan(spark, data_dir).gathered_recommendations(tiers.SAMPLE_INPUT)
     return tiers.stratified_sample(recommendations, size=20)
 
 

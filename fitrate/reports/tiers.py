@@ -75,11 +75,25 @@ def stratified_sample(recommendations: DataFrame, size: int, seed: int = 0) -> D
     """Draw ``size`` recommendations from every unit and roll-up level, each equally likely.
 
     Candidates are ordered by a hash of their key, so the same input and ``seed`` give the same
-    sample in any row order and after any task retry.
+    sample in any row order and after any task retry. Each task counts and draws from its own part
+    of a stratum, and passes on only what it drew.
     """
-    distinct = recommendations.groupBy(*STRATUM, *CANDIDATE).agg(F.max(RATE).alias(RATE))
-    candidates = materialize(distinct, "candidates")
-    lot = F.xxhash64(F.lit(seed), *STRATUM, *CANDIDATE)
-    drawn = top_per_group(candidates, STRATUM, [lot, *CANDIDATE], size).drop("place")
-    sizes = candidates.groupBy(*STRATUM).agg(F.count("*").alias("candidates"))
-    return drawn.join(sizes, list(STRATUM))
+    part = F.when(F.col(TASK) == SCATTERED, F.pmod(F.xxhash64(*CANDIDATE), _PARTS_PER_STRATUM))
+    if task_key(recommendations):
+        rows = recommendations.withColumn("part", part)
+    else:
+        rows = recommendations.withColumn(TASK, F.lit(SCATTERED)).withColumn("part", part)
+        rows = rows.repartition(*STRATUM, "part")
+    candidates = rows.groupBy(*STRATUM, *CANDIDATE, TASK, "part").agg(F.max(RATE).alias(RATE))
+    lots = candidates.withColumn("lot", F.xxhash64(F.lit(seed), *STRATUM, *CANDIDATE))
+
+    in_part = Window.partitionBy(*STRATUM, TASK, "part").orderBy("lot", *CANDIDATE)
+    whole_part = in_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = {"turn": F.row_number().over(in_part), "candidates": F.count("*").over(whole_part)}
+    finalists = lots.withColumns(counts).where(F.col("turn") <= size)
+
+    once_per_part = F.when(F.col("turn") == 1, F.col("candidates"))
+    in_stratum = F.sum(once_per_part).over(Window.partitionBy(*STRATUM))
+    counted = finalists.withColumn("candidates", in_stratum)
+    drawn = top_per_group(counted, STRATUM, ["lot", *CANDIDATE], size)
+    return drawn.select(*SAMPLE_INPUT, "candidates")

@@ -201,3 +201,10 @@ def test_shortfalls_are_summed_without_shuffling_single_rates(plan, gathered, st
     greatest = backtest.greatest_shortfalls(gathered, reports, 3)
     assert shuffled_rows(greatest) < RATES / 4
     assert rows_of(greatest) == rows_of(backtest.greatest_shortfalls(stored, reports, 3))
+
+
+def test_each_task_passes_on_only_the_candidates_that_it_drew(gathered, stored, writes):
+    sample = stratified_sample(gathered, size=5)
+    assert not writes and shuffled_rows(sample) < RATES / 10
+    assert rows_of(sample) == rows_of(stratified_sample(stored, size=5))
+    assert sum(size for *_, size in rows_of(sample, "month level candidates")) == RATES
