@@ -208,3 +208,9 @@ def test_each_task_passes_on_only_the_candidates_that_it_drew(gathered, stored,
     assert not writes and shuffled_rows(sample) < RATES / 10
     assert rows_of(sample) == rows_of(stratified_sample(stored, size=5))
     assert sum(size for *_, size in rows_of(sample, "month level candidates")) == RATES
+
+
+def test_a_writer_of_one_month_shuffles_only_its_dealers_and_own_rates(plan, tmp_path, writes):
+    store = MonthlyRun(plan.inputs, SETTINGS, str(tmp_path), "v1").run_units([("A", MONTH)])
+    (found,) = (found for path, found in writes.items() if path.startswith(store.published_folder))
+    assert found == [(len(DEALERS) - 1 + len(CODES), 2)]
