@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitrate.functions.months import floor_divide
 from fitrate.operators.best_rates import RATE_COLUMNS, best_percents
+from fitrate.operators.hot_keys import split_crowded
 from fitrate.operators.large_groups import with_running_totals
+from fitrate.operators.tasks import regroup, task_count
 from fitrate.sources.scratch import materialize
 from fitrate.terms import ACCESSORY, DEALER, DISTRICT, TARGET_MONTH, WEIGHT
 
 ORDER_INPUT = (*RATE_COLUMNS, WEIGHT, *DISTRICT)
 
+_ORDER = (TARGET_MONTH, ACCESSORY, *DISTRICT)
+_PRECEDENCE = ("claim", DEALER)
+
 
 def order_quantities(recommendations: DataFrame) -> DataFrame:
     """Each dealer's need of an accessory in a month, in hundredths, and the ``pieces`` it gets.
@@ -21,16 +28,32 @@ def order_quantities(recommendations: DataFrame) -> DataFrame:
     the pieces left go to the greatest remainders, ties to the smaller dealer number. So rounding
     neither starves nor oversupplies a district, however large it is.
     """
-    order, need = (TARGET_MONTH, ACCESSORY, *DISTRICT), F.col("need_hundredths")
+    need = F.col("need_hundredths")
     needs = (
-        best_percents(recommendations, WEIGHT, *DISTRICT)
-        .groupBy(DEALER, *order)
+        regroup(best_percents(recommendations, WEIGHT, *DISTRICT), [DEALER, TARGET_MONTH])
+        .groupBy(DEALER, *_ORDER)
         .agg(F.sum(F.col("rate_percent") * F.col(WEIGHT)).alias("need_hundredths"))
         .where(need > 0)
         .withColumn("claim", -(need % 100))
     )
     amounts = {"dealers": F.lit(1), "remainder": need % 100}
-    ranked = with_running_totals(materialize(needs, "needs"), order, ["claim", DEALER], amounts)
+    ranked = _ranked(materialize(needs, "needs"), amounts)
     gets_spare = 100 * (F.col("running_dealers") - 1) < F.col("total_remainder")
     pieces = (floor_divide(need, 100) + gets_spare.cast("long")).alias("pieces")
     return ranked.select(TARGET_MONTH, DEALER, ACCESSORY, *DISTRICT, need, pieces)
+
+
+def _ranked(needs: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    """Add each order's running totals. Only crowded orders pay for being spread over tasks."""
+    small, crowded = split_crowded(needs, _ORDER)
+    in_turn = Window.partitionBy(*_ORDER).orderBy(*_PRECEDENCE)
+    ends = {"running": Window.currentRow, "total": Window.unboundedFollowing}
+    sums = {
+        f"{kind}_{name}": F.sum(amount).over(in_turn.rowsBetween(Window.unboundedPreceding, end))
+        for kind, end in ends.items()
+        for name, amount in amounts.items()
+    }
+    ranked = small.repartition(task_count(needs, needs.count()), *_ORDER).withColumns(sums)
+    if crowded is None:
+        return ranked
+    return ranked.unionByName(with_running_totals(crowded, _ORDER, _PRECEDENCE, amounts))

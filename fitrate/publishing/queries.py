@@ -38,7 +38,7 @@ def recommendation_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accessory_order_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole pieces to order for each dealer, which add up to its district's need rounded up."""
-    return order_quantities(standard_plan(spark, data_dir).recommendations(ORDER_INPUT))
+    return order_quantities(standard_plan(spark, data_dir).gathered_recommendations(ORDER_INPUT))
 
 
 def plan_vehicle_fitments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -214,3 +214,11 @@ def test_a_writer_of_one_month_shuffles_only_its_dealers_and_own_rates(plan, tmp
     store = MonthlyRun(plan.inputs, SETTINGS, str(tmp_path), "v1").run_units([("A", MONTH)])
     (found,) = (found for path, found in writes.items() if path.startswith(store.published_folder))
     assert found == [(len(DEALERS) - 1 + len(CODES), 2)]
+
+
+def test_only_crowded_orders_are_cut_into_ranges(gathered, stored, configure, writes):
+    pieces = rows_of(order_quantities(gathered))
+    assert not any("ranges" in path for path in writes)
+    configure(CROWDED_ROWS_SETTING, 5)
+    assert rows_of(order_quantities(stored)) == pieces
+    assert any("ranges" in path for path in writes)
