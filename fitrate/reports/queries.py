@@ -89,7 +89,7 @@ def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommended against really fitted accessories, per unit and accessory."""
     plan = standard_plan(spark, data_dir)
     reports = plan.inputs["retail_reports"]
-    return backtest.accuracy_by_accessory(plan.recommendations(RATE_COLUMNS), reports)
+    return backtest.accuracy_by_accessory(plan.gathered_recommendations(RATE_COLUMNS), reports)
 
 
 @keeps_only_result

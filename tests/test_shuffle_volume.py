@@ -222,3 +222,11 @@ def test_only_crowded_orders_are_cut_into_ranges(gathered, stored, configure, wr
     configure(CROWDED_ROWS_SETTING, 5)
     assert rows_of(order_quantities(stored)) == pieces
     assert any("ranges" in path for path in writes)
+
+
+def test_a_backtest_shuffles_no_single_rates(plan, gathered, stored, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    reports = plan.inputs["retail_reports"]
+    accuracy = backtest.accuracy_by_accessory(gathered, reports)
+    assert shuffled_rows(accuracy) < RATES / 4
+    assert rows_of(accuracy) == rows_of(backtest.accuracy_by_accessory(stored, reports))
