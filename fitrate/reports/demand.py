@@ -9,6 +9,7 @@ from fitrate.functions.classes import translate
 from fitrate.functions.rates import stable_round
 from fitrate.operators.best_rates import RATE_COLUMNS, best_rates
 from fitrate.operators.large_groups import top_per_group
+from fitrate.operators.tasks import regroup
 from fitrate.sources.scratch import LoopState, materialize
 from fitrate.terms import ACCESSORY, DEALER, DISTRICT, RATE, TARGET_MONTH, WEIGHT
 
@@ -22,7 +23,7 @@ def dealer_demand(recommendations: DataFrame, *carried: str) -> DataFrame:
 
     A dealer is expected to sell as many vehicles of a product as it did before.
     """
-    rates = best_rates(recommendations, WEIGHT, *carried)
+    rates = regroup(best_rates(recommendations, WEIGHT, *carried), [DEALER, TARGET_MONTH])
     return rates.groupBy(TARGET_MONTH, DEALER, ACCESSORY).agg(
         F.sum(F.col(RATE) * F.col(WEIGHT)).alias("demand"),
         F.sum(WEIGHT).alias("vehicles"),

@@ -52,13 +52,13 @@ def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def accessory_demand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected installs per district, region and nation, for supply planning."""
     columns = (*demand.DEMAND_INPUT, *DISTRICT)
-    return demand.demand_by_area(standard_plan(spark, data_dir).recommendations(columns))
+    return demand.demand_by_area(standard_plan(spark, data_dir).gathered_recommendations(columns))
 
 
 @keeps_only_result
 def top_accessories_per_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dealer's five accessories with the most expected installs in each month."""
-    recommendations = standard_plan(spark, data_dir).recommendations(demand.DEMAND_INPUT)
+    recommendations = standard_plan(spark, data_dir).gathered_recommendations(demand.DEMAND_INPUT)
     return demand.top_accessories(recommendations, count=5)
 
 

@@ -230,3 +230,9 @@ def test_a_backtest_shuffles_no_single_rates(plan, gathered, stored, configure):
     accuracy = backtest.accuracy_by_accessory(gathered, reports)
     assert shuffled_rows(accuracy) < RATES / 4
     assert rows_of(accuracy) == rows_of(backtest.accuracy_by_accessory(stored, reports))
+
+
+def test_demand_takes_one_shuffle_of_the_rates_to_bounded_tasks(gathered, stored):
+    demand = dealer_demand(gathered)
+    assert shuffled_rows(demand) < 1.1 * RATES and rows_per_task(demand) <= TASK_ROWS
+    assert rows_of(demand) == rows_of(dealer_demand(stored))
