@@ -22,11 +22,11 @@ from fitrate.retail.renumbering import resolve_numbers
 from fitrate.sources.schemas import RECOMMENDATIONS
 from fitrate.sources.scratch import materialize
 from fitrate.streaming.district_rates import DistrictRateStream
-from fitrate.terms import WHOLE_DISTRICT_LEVEL
+from fitrate.terms import RATE, WHOLE_DISTRICT_LEVEL
 from fitrate.tuning import pooling
 from fitrate.tuning.routes import compare_routes
 from tests import builders
-from tests.builders import MONTH, SETTINGS, row, rows_of
+from tests.builders import MONTH, SETTINGS, bag, row, rows_of
 
 DEALERS, CODES, MONTHS = range(60), range(50), (MONTH, MONTH + 1)
 RATES = len(DEALERS) * len(CODES) * len(MONTHS)
@@ -236,3 +236,12 @@ def test_demand_takes_one_shuffle_of_the_rates_to_bounded_tasks(gathered, stored
     demand = dealer_demand(gathered)
     assert shuffled_rows(demand) < 1.1 * RATES and rows_per_task(demand) <= TASK_ROWS
     assert rows_of(demand) == rows_of(dealer_demand(stored))
+
+
+def test_only_dealers_near_a_group_without_a_rate_are_searched_for_one(plan, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    unknown = plan.inputs["dealer_rules"].withColumn(RATE, F.lit(None).cast("double"))
+    findings = RunPlan(plan.inputs.replacing(dealer_rules=unknown), SETTINGS).findings()
+    assert shuffled_rows(findings) < RATES / 10
+    each_month = [(None, (len(DEALERS) - 1) * len(CODES)), ("no group rate", len(CODES))]
+    assert rows_of(findings, "quarantine_reason count") == bag(*each_month * len(MONTHS))
