@@ -245,3 +245,10 @@ def test_only_dealers_near_a_group_without_a_rate_are_searched_for_one(plan, con
     assert shuffled_rows(findings) < RATES / 10
     each_month = [(None, (len(DEALERS) - 1) * len(CODES)), ("no group rate", len(CODES))]
     assert rows_of(findings, "quarantine_reason count") == bag(*each_month * len(MONTHS))
+
+
+def test_dealers_are_not_shuffled_to_count_their_shared_rates(plan, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    findings = plan.findings()
+    assert shuffled_rows(findings) < len(DEALERS)
+    assert findings.groupBy().sum("count").first()[0] == RATES
