@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fitrate import MonthlyRun, RunPlan
 from fitrate.operators.large_groups import CROWDED_ROWS_SETTING
+from fitrate.operators.lookups import attach_lookups
 from fitrate.operators.rollup import roll_up
 from fitrate.publishing.fitments import lot_quotas
 from fitrate.publishing.history import PERIODS, advance_periods
@@ -19,10 +20,10 @@ from fitrate.reports.demand import dealer_demand
 from fitrate.reports.tiers import stratified_sample
 from fitrate.reports.value import value_by_district
 from fitrate.retail.renumbering import resolve_numbers
-from fitrate.sources.schemas import RECOMMENDATIONS
+from fitrate.sources.schemas import DEALER_RECOMMENDATIONS, RECOMMENDATIONS
 from fitrate.sources.scratch import materialize
 from fitrate.streaming.district_rates import DistrictRateStream
-from fitrate.terms import RATE, WHOLE_DISTRICT_LEVEL
+from fitrate.terms import DEALER, RATE, WHOLE_DISTRICT_LEVEL
 from fitrate.tuning import pooling
 from fitrate.tuning.routes import compare_routes
 from tests import builders
@@ -252,3 +253,24 @@ def test_dealers_are_not_shuffled_to_count_their_shared_rates(plan, configure):
     findings = plan.findings()
     assert shuffled_rows(findings) < len(DEALERS)
     assert findings.groupBy().sum("count").first()[0] == RATES
+
+
+def test_rules_meet_sales_and_geography_in_one_shuffle_to_bounded_tasks(plan, stored, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    lookups = plan.inputs["sales_history"], plan.inputs["dealer_geography"]
+    located = attach_lookups(stored.select(*DEALER_RECOMMENDATIONS.names), *lookups)
+    assert shuffled_rows(located) == RATES + sum(lookup.count() for lookup in lookups)
+    assert rows_per_task(located) <= TASK_ROWS
+    columns = "month dealer code sales region district"
+    assert rows_of(located, columns) == rows_of(stored, columns)
+
+
+def test_a_hot_dealer_gets_its_lookups_in_several_tasks(plan, stored, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 10)
+    rules = stored.select(*DEALER_RECOMMENDATIONS.names, F.col(DEALER).alias("outlet"))
+    rules = rules.withColumn(DEALER, F.least(DEALER, F.lit(1)))
+    located = attach_lookups(rules, plan.inputs["sales_history"], plan.inputs["dealer_geography"])
+    placed = located.withColumn("task", F.spark_partition_id())
+    tasks = Counter(rule.task for rule in placed.collect())
+    assert tasks.total() == RATES and max(tasks.values()) <= TASK_ROWS
