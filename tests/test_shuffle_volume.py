@@ -274,3 +274,9 @@ def test_a_hot_dealer_gets_its_lookups_in_several_tasks(plan, stored, configure)
     placed = located.withColumn("task", F.spark_partition_id())
     tasks = Counter(rule.task for rule in placed.collect())
     assert tasks.total() == RATES and max(tasks.values()) <= TASK_ROWS
+
+
+def test_comparing_routes_locates_the_dealers_once(plan, writes):
+    impact = compare_routes(RunPlan(plan.inputs, SETTINGS), plan.inputs["rule_routes"])
+    assert sum("fitrate-members" in path for path in writes) == 1
+    assert tuple(impact.groupBy().sum("standard_rows", "custom_rows").first()) == (RATES, RATES)
