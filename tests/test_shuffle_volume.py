@@ -23,7 +23,7 @@ from fitrate.retail.renumbering import resolve_numbers
 from fitrate.sources.schemas import DEALER_RECOMMENDATIONS, RECOMMENDATIONS
 from fitrate.sources.scratch import materialize
 from fitrate.streaming.district_rates import DistrictRateStream
-from fitrate.terms import DEALER, RATE, WHOLE_DISTRICT_LEVEL
+from fitrate.terms import CELL, DEALER, RATE, WHOLE_DISTRICT_LEVEL
 from fitrate.tuning import pooling
 from fitrate.tuning.routes import compare_routes
 from tests import builders
@@ -280,3 +280,22 @@ def test_comparing_routes_locates_the_dealers_once(plan, writes):
     impact = compare_routes(RunPlan(plan.inputs, SETTINGS), plan.inputs["rule_routes"])
     assert sum("fitrate-members" in path for path in writes) == 1
     assert tuple(impact.groupBy().sum("standard_rows", "custom_rows").first()) == (RATES, RATES)
+
+
+def test_own_rates_are_stored_by_dealer_and_without_the_columns_of_their_cells(spark, writes):
+    best = [row(dealer=dealer, quartile="high") for dealer in (3, 1, 2)]
+    given = builders.inputs(
+        spark,
+        allocations=[own | row(correlation=side) for own in best for side in ("None", "Positive")],
+        dealer_rules=[own | row(rate=rate) for rate in (0.7, 0.8, 0.8) for own in best],
+    )
+    boosted = RunPlan(given, builders.settings(booster=0.5))
+    rates = boosted.located_recommendations
+    # Two cells follow the same rules; in the boosted one the cap makes both rates equal.
+    expected = [(dealer, rate) for dealer in (1, 2, 3) for rate in (0.7, 0.8, 1.0)]
+    assert rows_of(rates, "dealer rate") == bag(*expected)
+    unstored = boosted.dealer_recommendations()
+    assert rows_of(rates.select(*unstored.columns)) == rows_of(unstored)
+    (files,) = (spark.read.parquet(path) for path in writes if "fitrate-own-rates" in path)
+    assert not set(CELL) & set(files.columns)
+    assert [rate[DEALER] for rate in files.collect()] == [dealer for dealer, _ in expected]
