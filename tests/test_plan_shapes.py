@@ -7,12 +7,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fitrate import Inputs
+from fitrate.operators.districts import DISTRICT_GROUP
 from fitrate.operators.large_groups import top_per_group
 from fitrate.operators.lookups import attach_geography, attach_sales_weight
 from fitrate.operators.rollup import roll_up, roll_up_scenarios
 from fitrate.presets import standard_plan, standard_run
 from fitrate.retail.vehicles import VehicleTable
-from fitrate.terms import DEALER, LEVELS, SEGMENT_LEVEL, WEIGHT
+from fitrate.sources.schemas import RECOMMENDATIONS
+from fitrate.terms import DEALER, LEVELS, NEW_PRODUCT, RATE, SEGMENT_LEVEL, WEIGHT
 from tests.builders import report, table
 
 
@@ -36,6 +38,17 @@ def count(operator, plan):
     return len(re.findall(rf"\b{operator} ", plan))
 
 
+def columns_leaving(operator, rows):
+    """The names of the columns that leave each such operator of the plan."""
+    found, steps = [], [rows._jdf.queryExecution().executedPlan().initialPlan()]
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(n) for n in range(step.children().size())]
+        if step.nodeName() == operator:
+            found.append(set(step.schema().fieldNames()))
+    return found
+
+
 def test_fanning_rates_out_to_dealers_needs_no_shuffle(recommendations, plan_of):
     plan = plan_of(recommendations)
     assert count("Exchange", plan) == 0
@@ -50,6 +63,18 @@ def test_rolling_up_takes_one_shuffle_and_one_sort_however_many_scenarios(recomm
         assert (count("Exchange", plan), count("Sort", plan), count("Window", plan)) == (1, 1, 2)
 
 
+def test_the_keys_of_a_group_pass_the_sort_and_the_windows_in_bundles(recommendations):
+    rolled = roll_up(recommendations, 0.2, SEGMENT_LEVEL).select(*RECOMMENDATIONS.names)
+    steps = columns_leaving("Sort", rolled) + columns_leaving("Window", rolled)
+    assert [columns & set(DISTRICT_GROUP) for columns in steps] == [set()] * 3
+
+
+def test_bundling_shuffles_no_column_that_was_not_asked_for(recommendations):
+    rolled = roll_up(recommendations, 0.2, SEGMENT_LEVEL).select(DEALER, RATE)
+    (shuffled,) = columns_leaving("Exchange", rolled)
+    assert DEALER in shuffled and not {"correl", NEW_PRODUCT} & shuffled
+
+
 def test_a_run_shuffles_its_largest_table_once_and_writes_no_copy_of_it(
     spark, data_dir, monkeypatch
 ):
