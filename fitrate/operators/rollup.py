Pool rules once for all levels in rollup_level_comparison

Symptom: rollup_level_comparison spent most of its CPU in the one stage that pools and counts rules.
Evidence: That stage took 572 of 682 JVM CPU seconds on the large input. It copied each rule five times before the sort and both windows, then counted rates in hash tables keyed by every group.
Fix: Levels that share a threshold are sorted and pooled once, and a rule is copied only afterwards. The windows also say how many rules share each rate, so rates are counted by group size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4632 -> 2233 s, shuffle 2.03 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 751 -> 404 MB; at 6 GB of input CPU 23235 -> 9414 s, shuffle 12.98 -> 13.03 GB, spill 2.65 -> 3.04 GB, read 6.51 -> 6.51 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 3847 -> 1937 s, shuffle 2.42 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 785 -> 370 MB.

@@ -58,7 +58,10 @@ from fitrate.terms import (
     QUARTILE,
     RATE,
     SEGMENT,
+    SEGMENT_LEVEL,
+    SHARED_BY,
     WEIGHT,
+    WHOLE_DISTRICT_LEVEL,
 )
 
 # A roll-up's two parameters travel with the rules as columns, so they can differ between rules.
@@ -66,6 +69,7 @@ THRESHOLD, COARSEST_LEVEL = "threshold", "coarsest_level"
 NO_GROUP_RATE = "no group rate"
 _SCENARIO = (THRESHOLD, COARSEST_LEVEL)
 _OUTCOME = ("pooled_rate", "pooled_sales", "pooled_level")
+_LEVEL_OUTCOME = (*_OUTCOME, SHARED_BY)
 
 Sizes = DataFrame | PoolLayout | None
 
@@ -93,9 +97,16 @@ def roll_up_scenarios(
 ) -> DataFrame:
     """Roll rules up once per ``(threshold, coarsest_level)``, which the result has as columns.
 
-    Rules are copied for the scenarios after the shuffle, so they cross the network once.
+    Rules are copied for the scenarios after the shuffle, so they cross the network once. Scenarios
+    that differ only in their level have the same district groups. For them a rule is copied only
+    after it was pooled, and ``rules_sharing_rate`` counts the rules of its final group or pool.
     """
-    each = [F.struct(*_scenario(*scenario)) for scenario in dict.fromkeys(scenarios)]
+    scenarios = list(dict.fromkeys(scenarios))
+    each = [F.struct(*_scenario(*scenario)) for scenario in scenarios]
+    thresholds = {threshold for threshold, _ in scenarios}
+    if len(scenarios) > 1 and len(thresholds) == 1:
+        widest = [*_scenario(*thresholds, WHOLE_DISTRICT_LEVEL), F.lit(1).alias(SHARED_BY)]
+        return _roll_up(rules, widest, sizes, levels=[level for _, level in scenarios])
     return _roll_up(rules, [F.inline(F.array(*each))], sizes, copies=len(each))
 
 
@@ -165,21 +176,26 @@ def _scenario(threshold: float, level: str | Column) -> list[Column]:
 
 
 def _roll_up(
-    rules: DataFrame, scenario: Sequence[Column], sizes: Sizes, copies: int = 1
+    rules: DataFrame,
+    scenario: Sequence[Column],
+    sizes: Sizes,
+    copies: int = 1,
+    levels: Sequence[str] = (),
 ) -> DataFrame:
+    """Given ``levels``, the scenario must pool whole districts, and is finished at each of them."""
     if not isinstance(sizes, PoolLayout):
         layout = PoolLayout.of(estimated_sizes(rules) if sizes is None else sizes)
-        return _roll_up(rules, scenario, layout, copies).drop(TASK)
+        return _roll_up(rules, scenario, layout, copies, levels).drop(TASK)
 
     def screened(part: DataFrame) -> DataFrame:
         return screen_rules(part.select("*", *scenario), F.col(THRESHOLD), F.col(COARSEST_LEVEL))
 
     small, crowded = sizes.split(rules)
-    pooled = _pool_in_place(screened(sizes.gather(small, copies))).drop(POOL_HASH)
+    pooled = _pool_in_place(screened(sizes.gather(small, copies)), levels).drop(POOL_HASH)
     if crowded is not None:
-        condensed = _pool_condensed(screened(sizes.on_arrival(crowded)))
+        condensed = _pool_condensed(screened(sizes.on_arrival(crowded)), levels)
         pooled = pooled.unionByName(condensed.withColumn(TASK, F.lit(SCATTERED)))
-    return _apply_outcomes(pooled)
+    return _apply_outcomes(_copy_per_level(pooled, levels) if levels else pooled)
 
 
 def _window_totals(window: WindowSpec, rate: Column, weight: Column) -> dict[str, Column]:
@@ -194,8 +210,15 @@ def _window_totals(window: WindowSpec, rate: Column, weight: Column) -> dict[str
     }
 
 
-def _pool_in_place(rules: DataFrame) -> DataFrame:
-    """Add the outcome of pooling to gathered, screened rules."""
+def _rate_and_sales(suffix: str = "") -> tuple[Column, Column]:
+    """What the :func:`_window_totals` come to, if their names were given this ``suffix``."""
+    names = ("_high", "_low", "_rest", "_excess", "_sales", "_median")
+    high, low, rest, excess, sales, median = (F.col(name + suffix) for name in names)
+    return weighted_rate(exact_installs(high, low, rest), excess, sales, median), sales
+
+
+def _pool_in_place(rules: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Add the outcome of pooling to gathered, screened rules, or one for each of ``levels``."""
     level = F.col(COARSEST_LEVEL)
     divisions = {
         "_pool_segment": key_at_level(SEGMENT, level),
@@ -208,23 +231,26 @@ def _pool_in_place(rules: DataFrame) -> DataFrame:
     }
     packed = {bundle: F.struct(*names) for bundle, names in bundles.items()}
     unpacked = {name: F.col(bundle)[name] for bundle, names in bundles.items() for name in names}
-    pooled = _pool_bundled(rules.withColumns(divisions).withColumns(packed))
+    pooled = _pool_bundled(rules.withColumns(divisions).withColumns(packed), levels)
     return pooled.withColumns(unpacked).drop(*divisions, *bundles)
 
 
-def _pool_bundled(rules: DataFrame) -> DataFrame:
+def _pool_bundled(rules: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Pool rules by their ``_pool``, which names the level, and their ``_group`` within it."""
     level = F.col("_pool")[COARSEST_LEVEL]
     # A group's keys extend its pool's, so one sort serves both windows.
     keys = (*GATHERED_BY, THRESHOLD, "_pool")
     pool = Window.partitionBy(*keys)
+    if levels:
+        rules, keys = rules.withColumn("_segment", F.col("_group")[SEGMENT]), (*keys, "_segment")
     group = Window.partitionBy(*keys, "_group").orderBy(RATE)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sales, exact = F.col("_sales"), exact_installs(*map(F.col, ("_high", "_low", "_rest")))
-    rate = weighted_rate(exact, F.col("_excess"), sales, F.col("_median"))
+    rate, sales = _rate_and_sales()
 
     totals = _window_totals(whole_group, F.col(RATE), F.col(WEIGHT))
     totals["_place"] = F.row_number().over(group)
+    if levels:
+        totals["_rules"] = F.sum(SHARED_BY).over(whole_group)
     of_group = {"_group_rate": rate, "_group_sales": sales}
     grouped = rules.withColumns(totals).withColumns(of_group)
 
@@ -233,27 +259,83 @@ def _pool_bundled(rules: DataFrame) -> DataFrame:
     # A weak group enters its pool once, through its first rule.
     enters = weak & (F.col("_place") == 1)
     entry = {"_entry_rate": F.when(enters, group_rate), "_entry_sales": F.when(enters, group_sales)}
-    pool_totals = _window_totals(pool, *map(F.col, entry))
-    outcome = {
-        "pooled_rate": F.when(weak, rate).otherwise(group_rate),
-        "pooled_sales": F.when(weak, sales).otherwise(group_sales),
-        "pooled_level": F.when(weak, level).otherwise(DISTRICT_LEVEL),
-    }
+    if levels:
+        entry["_entry_rules"] = F.when(enters, F.col("_rules"))
+        pool_totals, outcome = _outcomes_by_level(pool.orderBy("_segment"), weak, levels)
+    else:
+        pool_totals = _window_totals(pool, *map(F.col, entry))
+        outcome = {
+            "pooled_rate": F.when(weak, rate).otherwise(group_rate),
+            "pooled_sales": F.when(weak, sales).otherwise(group_sales),
+            "pooled_level": F.when(weak, level).otherwise(DISTRICT_LEVEL),
+        }
     pooled = grouped.withColumns(entry).withColumns(pool_totals).withColumns(outcome)
-    return pooled.drop(*totals, *of_group, *entry)
-
-
-def _group_outcomes(groups: DataFrame) -> DataFrame:
+    return pooled.drop(*totals, *of_group, *entry, *pool_totals, "_segment")
+
+
+def _outcome_names(*levels: str) -> list[str]:
+    return [f"{name}_{level}" for level in levels for name in _LEVEL_OUTCOME]
+
+
+def _outcomes_by_level(
+    by_segment: WindowSpec, weak: Column, levels: Sequence[str]
+) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The totals of a rule's pools at ``levels``, and the outcomes that follow from them."""
+    of_group = F.col("_group_rate"), F.col("_group_sales"), F.lit(DISTRICT_LEVEL), F.col("_rules")
+    totals, outcomes = {}, {}
+    for level in levels:
+        outcome, suffix = of_group, f"_{level}"
+        if level in COARSE_LEVELS:
+            totals |= {n + suffix: total for n, total in _pool_totals(by_segment, level).items()}
+            of_pool = *_rate_and_sales(suffix), F.lit(level), F.col("_rules" + suffix)
+            outcome = [F.when(weak, new).otherwise(old) for new, old in zip(of_pool, of_group)]
+        outcomes.update(zip(_outcome_names(level), outcome))
+    return totals, outcomes
+
+
+def _pool_totals(by_segment: WindowSpec, level: str) -> dict[str, Column]:
+    """The totals of the weak groups in a rule's district, segment, or side of its segment."""
+
+    def totals(frame: WindowSpec, among: Column) -> dict[str, Column]:
+        entry = ("_entry_rate", "_entry_sales", "_entry_rules")
+        rate, sales, rules = (F.when(among, F.col(name)) for name in entry)
+        return _window_totals(frame, rate, sales) | {"_rules": F.sum(rules).over(frame)}
+
+    district = by_segment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    segment = by_segment.rangeBetween(Window.currentRow, Window.currentRow)
+    if level == WHOLE_DISTRICT_LEVEL:
+        return totals(district, F.lit(True))
+    if level == SEGMENT_LEVEL:
+        return totals(segment, F.lit(True))
+    is_negative = F.col("_group")[CORRELATION_SIDE] == "Negative"
+    negative, other = totals(segment, is_negative), totals(segment, ~is_negative)
+    return {name: F.when(is_negative, negative[name]).otherwise(other[name]) for name in other}
+
+
+def _copy_per_level(rules: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Each rule once per level, with that level's outcome."""
+    values = [value for level in levels for value in (F.lit(level), *_outcome_names(level))]
+    each = F.stack(F.lit(len(levels)), *values).alias(COARSEST_LEVEL, *_LEVEL_OUTCOME)
+    copies = rules.drop(COARSEST_LEVEL, SHARED_BY).select("*", each).drop(*_outcome_names(*levels))
+    # The rules were screened for pooling, but at the dealer level only their sales must be sound.
+    unpooled = F.col(COARSEST_LEVEL) == DEALER_LEVEL
+    reason = F.when(unpooled, sales_problem()).otherwise(F.col(QUARANTINE_REASON))
+    screened = copies.withColumns({"kept": unpooled | F.col("kept"), QUARANTINE_REASON: reason})
+    return screened.withColumn(SHARED_BY, F.when(is_pooled(), F.col(SHARED_BY)).otherwise(1))
+
+
+def _group_outcomes(groups: DataFrame, levels: Sequence[str] = ()) -> DataFrame:
     """Send each group through the windows as a single rule, which leaves its rate as it is."""
     no_reason = F.lit(None).cast("string")
     as_rule = {WEIGHT: F.col(GROUP_WEIGHT), "kept": F.lit(False), QUARANTINE_REASON: no_reason}
-    return _pool_in_place(gather_pools(groups.withColumns(as_rule)))
+    return _pool_in_place(gather_pools(groups.withColumns(as_rule)), levels)
 
 
-def _pool_condensed(rules: DataFrame) -> DataFrame:
+def _pool_condensed(rules: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Add the outcome of pooling to screened rules whose groups may not fit one task."""
     keys = (*DISTRICT_GROUP, *_SCENARIO)
-    outcomes = _group_outcomes(group_rates(rules_to_pool(rules), keys)).select(*keys, *_OUTCOME)
+    groups = group_rates(rules_to_pool(rules), keys).withColumnRenamed("rule_rows", SHARED_BY)
+    outcomes = _group_outcomes(groups, levels).select(*keys, *(_outcome_names(*levels) or _OUTCOME))
     return join_lookup(rules, materialize(outcomes, "group-outcomes"), keys, "left")
 
 

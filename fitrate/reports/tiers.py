@@ -22,6 +22,7 @@ from fitrate.terms import (
     QUARTILE,
     RATE,
     SEGMENT,
+    SHARED_BY,
     UNIT,
 )
 
@@ -40,16 +41,20 @@ def count_rates_in_force(
     """Per ``keys``, the rates to maintain (``rate_groups``) and rows that meet ``counts``.
 
     Every dealer-level rule is one rate, and so is every pooled group. Rules without a level
-    have none.
+    have none. Where rules say how many share their rate, groups of one size are counted together.
     """
     level = F.col(LEVEL)
     shared = {name: key_at_level(name, level) for name in (SEGMENT, CORRELATION_SIDE, QUARTILE)}
+    if SHARED_BY in rules.columns:
+        alike, pooled = [SHARED_BY], F.expr(f"size DIV {SHARED_BY}")
+    else:
+        alike, pooled = [*WIDEST_POOL, *shared], F.lit(1)
     groups = (
         rules.withColumns(shared)
-        .groupBy(*dict.fromkeys([*keys, LEVEL, *WIDEST_POOL, *shared, *task_key(rules)]))
+        .groupBy(*dict.fromkeys([*keys, LEVEL, *alike, *task_key(rules)]))
         .agg(F.count("*").alias("size"), *(F.count_if(c).alias(n) for n, c in counts.items()))
     )
-    rates = F.when(level == DEALER_LEVEL, F.col("size")).when(level.isNotNull(), 1).otherwise(0)
+    rates = F.when(level == DEALER_LEVEL, F.col("size")).when(level.isNull(), 0).otherwise(pooled)
     totals = (F.sum(name).alias(name) for name in counts)
     return groups.groupBy(*keys).agg(F.sum(rates).alias("rate_groups"), *totals)
 

@@ -19,6 +19,7 @@ LEVEL = "rule_agg_level"
 NEW_PRODUCT = "no_quartile_new_grain"
 USES_FALLBACK = "no_model_history_quartile_segment"
 QUARANTINE_REASON = "quarantine_reason"
+SHARED_BY = "rules_sharing_rate"
 
 # A unit is processed independently of all others. A cell is the allocation rows of a unit
 # that follow the same rules; a rule set is one of the unit's seven rule tables.
