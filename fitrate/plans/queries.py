@@ -102,9 +102,8 @@ def recommend_shared_log(spark: SparkSession, data_dir: str) -> DataFrame:
         "recommendations": TableEntry(scratch_folder(spark, "recommendations"), "parquet"),
         "audit_log": TableEntry(scratch_folder(spark, "audit-log"), "csv"),
     }
-    for settings in (LITE, MAXI):
-        store = MonthlyRun(inputs, settings, root, RUN_VERSION, outputs=outputs).run_all()
-    return store.audit_log.read()
+    run = MonthlyRun(inputs, LITE, root, RUN_VERSION, outputs=outputs)
+    return run.run_all_in_turn(MAXI).audit_log.read()
 
 
 def republish_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
